@@ -1,0 +1,83 @@
+"""Running named jobs one after another, each after the jobs that it depends on."""
+
+import json
+import logging
+import time
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import asdict, dataclass, field, replace
+from graphlib import TopologicalSorter
+
+from pyspark.sql import DataFrame
+
+from millrace.run import JobReport, LoadType, Run, Status
+from millrace.sinks.error_log import StepGuard
+from millrace.storage.warehouse import Warehouse
+
+logger = logging.getLogger(__name__)
+
+
+@dataclass(frozen=True)
+class Environment:
+    """Where a run reads its inputs and keeps its tables, and how it was asked to behave."""
+
+    name: str
+    read: Callable[[str], DataFrame]
+    warehouse: Warehouse
+    run: Run = field(default_factory=Run)
+    restart: bool = False
+    settings: Mapping = field(default_factory=dict)
+
+
+@dataclass(frozen=True)
+class Job:
+    """What a job does, and the names of the jobs whose tables it reads."""
+
+    action: Callable[[Environment], JobReport]
+    needs: Sequence[str] = ()
+
+
+def run_jobs(
+    jobs: Mapping[str, Job], environment: Environment, names: Sequence[str] = ()
+) -> list[JobReport]:
+    """Run the named jobs, by default all, and print the overall status as one line of JSON.
+
+    Unknown jobs and missing or circular dependencies are refused before anything runs. A job that
+    raises is written to the error log, and the jobs that depend on a failed one are blocked.
+    """
+    reports: dict[str, JobReport] = {}
+    for name in _in_dependency_order(jobs, names or list(jobs)):
+        waited_for = [reports[need] for need in jobs[name].needs if need in reports]
+        if overall_status(waited_for) is Status.OK:
+            reports[name] = _run_job(name, jobs[name], environment)
+        else:
+            reports[name] = JobReport(name, LoadType.SKIPPED, status=Status.BLOCKED)
+    finished = list(reports.values())
+    summary = {"environment": environment.name, "run_id": environment.run.run_id}
+    summary |= {"status": overall_status(finished), "jobs": list(map(asdict, finished))}
+    print(json.dumps(summary))
+    return finished
+
+
+def overall_status(reports: Sequence[JobReport]) -> Status:
+    """OK if every job was."""
+    return Status.OK if all(each.status is Status.OK for each in reports) else Status.FAILED
+
+
+def _in_dependency_order(jobs: Mapping[str, Job], names: Sequence[str]) -> list[str]:
+    if unknown := sorted(set(names) - set(jobs)):
+        raise ValueError(f"unknown jobs {unknown}; choose from {list(jobs)}")
+    needs = {name: job.needs for name, job in jobs.items()}
+    if missing := sorted({need for needed in needs.values() for need in needed} - set(jobs)):
+        raise ValueError(f"jobs depend on {missing}, which are not defined")
+    return [name for name in TopologicalSorter(needs).static_order() if name in names]
+
+
+def _run_job(name: str, job: Job, environment: Environment) -> JobReport:
+    started = time.perf_counter()
+    try:
+        with StepGuard(environment.warehouse.error_log(), environment.name) as guard:
+            outcome = guard.run(name, lambda: job.action(environment))
+    except Exception as error:
+        logger.exception("job %s failed", name)
+        outcome = JobReport(name, LoadType.SKIPPED, status=Status.FAILED, message=str(error))
+    return replace(outcome, job=name, elapsed_ms=int(1000 * (time.perf_counter() - started)))
