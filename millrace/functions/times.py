@@ -10,6 +10,7 @@ from datetime import datetime
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+_EPOCH = datetime(1970, 1, 1)
 _DURATION = re.compile(
     r"[0-9]+ (microsecond|millisecond|second|minute|hour|day|week|month|year)s?", re.IGNORECASE
 )
@@ -39,12 +40,23 @@ def hours_between(start: Column, end: Column) -> Column:
 
 def whole_seconds(time: Column) -> Column:
     """Cut off the fraction of a second."""
-    return time - F.make_dt_interval(secs=F.date_part(F.lit("SECOND"), time) % 1)
+    return _from_epoch_seconds(_epoch_seconds(time))
 
 
 def wall_clock(utc_time: Column, zone: str) -> Column:
     """What a clock in ``zone`` shows at a UTC time, in whole seconds."""
-    return F.convert_timezone(F.lit("UTC"), F.lit(zone), whole_seconds(utc_time))
+    # convert_timezone would look both zones up again for every row.
+    shifted = F.from_utc_timestamp(F.timestamp_seconds(_epoch_seconds(utc_time)), zone)
+    return _from_epoch_seconds(F.unix_seconds(shifted))
+
+
+def _epoch_seconds(time: Column) -> Column:
+    # The cast cuts toward zero, so counting starts before any real time.
+    return (time - moment(datetime.min)).cast("bigint") - int((_EPOCH - datetime.min).total_seconds())
+
+
+def _from_epoch_seconds(seconds: Column) -> Column:
+    return moment(_EPOCH) + seconds.cast("interval second")
 
 
 def period_key(year: Column, month: Column) -> Column:

@@ -84,7 +84,10 @@ def as_changes(deltas: DataFrame) -> DataFrame:
 
 
 def real_gains(deltas: DataFrame, ignore: Sequence[str] = ()) -> DataFrame:
-    """The gains of a delta frame that equal no loss when the ``ignore`` columns are left out."""
+    """The gains of a delta frame that equal no loss when the ``ignore`` columns are left out.
+
+    The frame is read for both its gains and its losses, so a costly one should be written first.
+    """
     require_columns(deltas, ignore, "ignoring columns")
     gains, losses = deltas.where(F.col(DELTA) > 0), deltas.where(F.col(DELTA) < 0)
     return without_match(gains, losses, columns_except(deltas, DELTA, *ignore))

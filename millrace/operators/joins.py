@@ -53,6 +53,12 @@ def skew_safe_join(
     return left.join(right, on, how).select(output)
 
 
+def join_one_to_one(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Left-join two frames that have one row per key, nulls equal. No key can be hot here."""
+    partners = _with_struct_key(right, keys).drop(*keys)
+    return _with_struct_key(left, keys).join(partners, _KEY, "left").drop(_KEY)
+
+
 def _with_struct_key(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return rows.withColumn(_KEY, F.struct(*(comparable(rows, key) for key in keys)))
 

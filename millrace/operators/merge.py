@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from millrace.frames import fits_broadcast
 from millrace.operators.dedup import Order, latest_per_key
-from millrace.operators.joins import skew_safe_join, with_match, without_match
+from millrace.operators.joins import join_one_to_one, with_match, without_match
 
 _INCOMING = "_incoming"
 
@@ -43,4 +43,4 @@ def label_merge_outcome(
 ) -> DataFrame:
     """Say of each batch row whether merging it is 'updated' or 'inserted' in the target."""
     known = target.select(*keys, F.lit("updated").alias(column))
-    return skew_safe_join(batch, known, keys, nulls_match=True).fillna({column: "inserted"})
+    return join_one_to_one(batch, known, keys).fillna({column: "inserted"})

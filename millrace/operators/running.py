@@ -7,17 +7,15 @@ other slices are carried in afterwards.
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
-from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from millrace.operators.dedup import hash_first
 from millrace.operators.joins import skew_safe_join
 from millrace.operators.skew import hot_key_test, shuffle_partitions
 from millrace.storage.scratch import materialize
 
-_SLICE = "_slice"
+_PART = "_part"
 
 
 @dataclass(frozen=True)
@@ -29,17 +27,27 @@ class Running:
     combine: Callable[[Column, Column], Column]
     looks_ahead: bool = False
 
-    def window(self, keys: Sequence[str], order: Sequence[str]) -> WindowSpec:
-        """The other rows on this aggregate's side of the current one."""
+    def over(self, value: Column, keys: Sequence[str], order: Sequence[str]) -> Column:
+        """The aggregate of the other rows on its side of the current one."""
         # Frames that reach to the end take quadratic time, so looking ahead reverses the order.
         direction = F.desc if self.looks_ahead else F.asc
         ordered = Window.partitionBy(*keys).orderBy(*map(direction, order))
-        return ordered.rowsBetween(Window.unboundedPreceding, -1)
+        return self.aggregate(value).over(ordered.rowsBetween(Window.unboundedPreceding, -1))
+
+    def total(self, order: Sequence[str]) -> Column:
+        """The aggregate of a whole group, whose rows come in no particular order."""
+        if self.aggregate is _nearest:
+            return F.max_by(self.value, F.struct(*order))
+        return self.aggregate(self.value)
+
+
+def _nearest(value: Column) -> Column:
+    return F.last(value, ignorenulls=True)
 
 
 def previous_row(*names: str) -> Running:
     """These columns of the row just before, as a struct; null for a key's first row."""
-    return Running(F.struct(*names), partial(F.last, ignorenulls=True), F.coalesce)
+    return Running(F.struct(*names), _nearest, F.coalesce)
 
 
 def least_after(name: str) -> Running:
@@ -57,52 +65,42 @@ def with_running(
 ) -> DataFrame:
     """Add running aggregates to the distinct rows, which ``order`` must tell apart within a key."""
     is_hot = hot_key_test(rows, keys)
+    ordinary = rows if is_hot is None else rows.where(~is_hot)
+    # One shuffle serves the removal of copies and all windows.
+    gathered = ordinary.withColumn(_PART, F.xxhash64(*keys)).repartition(_PART).distinct()
+    result = _within_parts(gathered, keys, order, columns).drop(_PART)
     if is_hot is None:
-        return _per_key(rows, keys, order, columns)
-    ordinary = _per_key(rows.where(~is_hot), keys, order, columns)
-    return ordinary.unionByName(_per_slice(rows.where(is_hot), keys, order, columns))
+        return result
+    return result.unionByName(_across_slices(rows.where(is_hot), keys, order, columns))
 
 
-def _per_key(
+def _within_parts(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], columns: Mapping[str, Running]
 ) -> DataFrame:
-    # One shuffle serves the removal of copies and all windows.
-    gathered = rows.withColumn("_key_hash", hash_first(keys)[0]).repartition("_key_hash").distinct()
-    values = {
-        name: running.aggregate(running.value).over(running.window(["_key_hash", *keys], order))
-        for name, running in columns.items()
-    }
-    return gathered.withColumns(values).drop("_key_hash")
+    return rows.withColumns(
+        {name: each.over(each.value, [_PART, *keys], order) for name, each in columns.items()}
+    )
 
 
-def _per_slice(
+def _across_slices(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], columns: Mapping[str, Running]
 ) -> DataFrame:
-    ranges = rows.distinct().repartitionByRange(shuffle_partitions(rows.sparkSession), *keys, *order)
+    slices = shuffle_partitions(rows.sparkSession)
+    ranges = rows.distinct().repartitionByRange(slices, *keys, *order)
     # Range bounds come from a sample, so the slices are written down before they are read twice.
-    sliced = materialize(ranges.withColumn(_SLICE, F.spark_partition_id()))
-    slice_keys = [*keys, _SLICE]
-    whole_slice = (
-        Window.partitionBy(slice_keys)
-        .orderBy(*order)
-        .rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    )
-    totals = sliced.select(
-        *slice_keys,
-        *(r.aggregate(r.value).over(whole_slice).alias(name) for name, r in columns.items()),
-    ).distinct()
-    carried = totals.select(
-        *slice_keys,
-        *(
-            running.aggregate(F.col(name)).over(running.window(keys, [_SLICE])).alias(f"_far_{name}")
-            for name, running in columns.items()
-        ),
-    )
-    near = _per_key(sliced, slice_keys, order, columns)
-    return skew_safe_join(near, carried, slice_keys, "inner", nulls_match=True).select(
-        *rows.columns,
-        *(r.combine(F.col(name), F.col(f"_far_{name}")).alias(name) for name, r in columns.items()),
+    sliced = materialize(ranges.withColumn(_PART, F.spark_partition_id()))
+    # Each slice boundary splits at most one key, so there are at most slices + hot keys totals.
+    far = (
+        sliced.groupBy(_PART, *keys)
+        .agg(*(each.total(order).alias(name) for name, each in columns.items()))
+        .withColumns({name: each.over(F.col(name), keys, [_PART]) for name, each in columns.items()})
+        .select(_PART, *keys, F.struct(*columns).alias("_far"))
     )
+    near = _within_parts(sliced, keys, order, columns)
+    both = skew_safe_join(near, materialize(far), [_PART, *keys], nulls_match=True)
+    return both.withColumns(
+        {name: each.combine(F.col(name), F.col("_far")[name]) for name, each in columns.items()}
+    ).drop(_PART, "_far")
 
 
 def with_descending_rank(rows: DataFrame, keys: Sequence[str], value: str, rank: str) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 TASK_ROWS_SETTING = "spark.millrace.maxRowsPerKeyInTask"
-DEFAULT_TASK_ROWS = 500_000
+DEFAULT_TASK_ROWS = 50_000
 MAX_HOT_KEYS = 1000
 
 

@@ -16,6 +16,7 @@ from millrace.plans.portfolio.current import KEY
 from millrace.run import JobReport
 from millrace.sinks.rejects import divert_rejects
 from millrace.sources.versioned import VersionedSource
+from millrace.storage.scratch import materialize, working_folder
 from millrace.storage.table import Table
 from millrace.storage.warehouse import Warehouse
 
@@ -26,11 +27,12 @@ def merge_real_changes(
     source: VersionedSource, consumer: Consumer, errors: Table, ignore: Sequence[str] = AUDIT_COLUMNS
 ) -> JobReport:
     """Merge the rows that are new or changed in more than the ignored columns. Nothing is deleted."""
+    with working_folder(errors.spark) as folder:
 
-    def changed_rows(processed: int | None, latest: int | None) -> DataFrame:
-        return real_gains(source.deltas(processed, latest), ignore)
+        def changed_rows(processed: int | None, latest: int | None) -> DataFrame:
+            return real_gains(materialize(source.deltas(processed, latest), folder), ignore)
 
-    return _merge_rows(source, consumer, errors, changed_rows, reload_if_empty=True)
+        return _merge_rows(source, consumer, errors, changed_rows, reload_if_empty=True)
 
 
 def merge_recent_rows(

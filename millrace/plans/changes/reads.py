@@ -13,6 +13,7 @@ from millrace.operators.changes import DELTA, as_changes, real_gains, repeat_row
 from millrace.plans.changes.source import AUDIT_COLUMNS, portfolio_history
 from millrace.plans.portfolio.current import KEY
 from millrace.sources.versioned import VersionedSource
+from millrace.storage.scratch import materialize
 
 
 def read_as_of(source: VersionedSource, times: Sequence[datetime | str]) -> DataFrame:
@@ -66,7 +67,7 @@ def net_changelog(spark: SparkSession, data_dir: str) -> DataFrame:
 def effective_upserts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the rows that are new or really changed for the gold consumer."""
     source = portfolio_history(spark, data_dir)
-    deltas = source.deltas(source.tagged("gold"), source.latest())
+    deltas = materialize(source.deltas(source.tagged("gold"), source.latest()))
     return repeat_rows(real_gains(deltas, AUDIT_COLUMNS), DELTA)
 
 

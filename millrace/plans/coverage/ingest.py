@@ -16,7 +16,7 @@ from millrace.plans.coverage.cleaning import (
     with_normal_fund,
     year_month,
 )
-from millrace.run import JobReport, Run, report
+from millrace.run import JobReport, Run, Status, report
 from millrace.sources.pages import Pulls, field_types
 from millrace.storage.table import Table
 from millrace.storage.warehouse import Warehouse
@@ -43,12 +43,20 @@ def refresh_clean_table(pulls: Pulls, target: Table, failed_pulls: Table, run: R
 
 
 def _load(rows: DataFrame, pulls: Pulls, target: Table, failed_pulls: Table) -> JobReport:
+    """Log the failed pulls and overwrite the target, unless an outage would thereby wipe it."""
     failed = F.col("outcome") == "failed"
     with cached(pulls.audit()) as audit:
         failures = failed_pulls.append(audit.where(failed))
-        extracted = audit.where(~failed).agg(F.sum("record_count")).first()[0] or 0
-    loaded = target.overwrite(rows)
-    return report(target.name, rows_extracted=extracted, rows_loaded=loaded, failed_pulls=failures)
+        extracted = audit.where(~failed).agg(F.sum("record_count")).first()[0]
+    every_pull_failed = failures > 0 and extracted is None
+    loaded = 0 if every_pull_failed and target.exists() else target.overwrite(rows)
+    return report(
+        target.name,
+        status=Status.FAILED if every_pull_failed else Status.OK,
+        rows_extracted=extracted or 0,
+        rows_loaded=loaded,
+        failed_pulls=failures,
+    )
 
 
 def coverage_full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -43,9 +43,7 @@ def merge_silver(env: Environment) -> JobReport:
     def first_per_key(reports: DataFrame) -> DataFrame:
         return earliest_per_key(reports.where(all_present(KEY)), KEY, ["report_id"])
 
-    silver = _silver(env.warehouse)
-    if env.restart:
-        silver.restart()
+    silver = env.prepared(_silver(env.warehouse))
     return follow_table(_bronze(env.warehouse), silver, first_per_key, with_normal_fund)
 
 
@@ -55,9 +53,7 @@ def merge_gold(env: Environment) -> JobReport:
     def monthly_total(reports: DataFrame) -> DataFrame:
         return reports.groupBy(*MONTH).agg(F.sum("total_covered").alias("total_covered"))
 
-    gold = _gold(env.warehouse)
-    if env.restart:
-        gold.restart()
+    gold = env.prepared(_gold(env.warehouse))
     return follow_table(_silver(env.warehouse).target, gold, monthly_total)
 
 

@@ -9,6 +9,7 @@ from graphlib import TopologicalSorter
 
 from pyspark.sql import DataFrame
 
+from millrace.plans.incremental import Consumer
 from millrace.run import JobReport, LoadType, Run, Status
 from millrace.sinks.error_log import StepGuard
 from millrace.storage.warehouse import Warehouse
@@ -27,6 +28,12 @@ class Environment:
     restart: bool = False
     settings: Mapping = field(default_factory=dict)
 
+    def prepared(self, consumer: Consumer) -> Consumer:
+        """The consumer, restarted if this run asks for that."""
+        if self.restart:
+            consumer.restart()
+        return consumer
+
 
 @dataclass(frozen=True)
 class Job:

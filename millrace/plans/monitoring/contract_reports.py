@@ -31,20 +31,14 @@ def write_quality_report(
 
 def repeated_keys(feed: DataFrame, key: Sequence[str], compared: Sequence[str]) -> DataFrame:
     """The keys with several rows, with their distinct updates and variants of ``compared``."""
-    per_variant = feed.groupBy(*key, *compared).agg(
-        F.count("*").alias("rows"),
-        F.count_distinct("update_id").alias("updates"),
-        F.min("received_at").alias("first"),
-        F.max("received_at").alias("last"),
-    )
     return (
-        per_variant.groupBy(*key)
+        feed.groupBy(*key)
         .agg(
-            F.sum("rows").alias("row_count"),
-            F.sum("updates").alias("distinct_updates"),
-            F.count("*").alias("variants"),
-            F.min("first").alias("first_received"),
-            F.max("last").alias("last_received"),
+            F.count("*").alias("row_count"),
+            F.count_distinct("update_id").alias("distinct_updates"),
+            F.count_distinct(F.struct(*compared)).alias("variants"),
+            F.min("received_at").alias("first_received"),
+            F.max("received_at").alias("last_received"),
         )
         .where(F.col("row_count") > 1)
     )

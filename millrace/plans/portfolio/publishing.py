@@ -15,7 +15,7 @@ from millrace.plans.portfolio.current import UPDATE_ORDER, with_received_day, wi
 from millrace.quality.contract import DataContract, portfolio_contract
 from millrace.quality.timeliness import retention_tier
 from millrace.run import JobReport, report
-from millrace.sinks.files import FILE_FORMATS, write_files
+from millrace.sinks.files import write_files
 from millrace.sinks.rejects import broken_rules
 from millrace.sources.files import read_files
 from millrace.storage.scratch import scratch_folder
@@ -49,17 +49,21 @@ def publish_portfolio(
 
 
 def export_by_day(feed: DataFrame, path: str) -> DataFrame:
-    """Export the feed under ``path`` in every file format; return totals read from the files."""
-    dated = with_received_day(feed)
-    exports = []
-    for file_format in FILE_FORMATS:
-        folder = f"{path}/{file_format}"
-        write_files(dated, folder, file_format, partition_by=["received_day"])
-        found = read_files(feed.sparkSession, folder, file_format, dated.schema)
-        exports.append(found.withColumn("file_format", F.lit(file_format)))
+    """Export the feed under ``path`` in every file format; return totals read from the files.
+
+    Only the first export shuffles the rows into days. The others are written from its files.
+    """
+    dated, by_day = with_received_day(feed), ["received_day"]
+
+    def exported(rows: DataFrame, file_format: str) -> DataFrame:
+        write_files(rows, f"{path}/{file_format}", file_format, by_day)
+        return read_files(feed.sparkSession, f"{path}/{file_format}", file_format, dated.schema)
+
+    parquet = exported(dated.hint("rebalance", *by_day), "parquet")
+    found = {"parquet": parquet, "csv": exported(parquet, "csv"), "json": exported(parquet, "json")}
     reason = F.col("eligibility_reason")
     return (
-        union_all(exports)
+        union_all(rows.withColumn("file_format", F.lit(name)) for name, rows in found.items())
         .groupBy("file_format", "received_day")
         .agg(
             F.count("*").alias("row_count"),

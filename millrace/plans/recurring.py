@@ -1,0 +1,168 @@
+"""The flows that the command line runs again and again against a lasting warehouse."""
+
+import os
+
+from millrace.plans.changes.audit_log import deliver_commits
+from millrace.plans.changes.consumers import (
+    OFFER_GROUP,
+    follow_history,
+    merge_real_changes,
+    offer_totals,
+)
+from millrace.plans.changes.source import open_history
+from millrace.plans.coverage.ingest import land_records, refresh_clean_table
+from millrace.plans.coverage.layers import LAYER_JOBS
+from millrace.plans.customers.layers import (
+    clean_customer_table,
+    load_raw_customers,
+    merge_clean_customers,
+    publish_customer_analytics,
+    read_customer_files,
+)
+from millrace.plans.flow import Environment, Job
+from millrace.plans.incremental import Consumer
+from millrace.plans.monitoring.contract_reports import write_quality_report
+from millrace.plans.portfolio.commercial import build_eligibility, price_portfolio
+from millrace.plans.portfolio.current import KEY
+from millrace.plans.portfolio.publishing import publish_portfolio, publishing_contract
+from millrace.plans.upkeep.history import plan_file_deletions
+from millrace.run import JobReport, report
+from millrace.sources.live_api import PagedApi
+from millrace.sources.pages import Pulls
+from millrace.storage.table import Table
+from millrace.storage.upkeep import compact, tidy_after_load
+
+TOKEN_VARIABLE = "MILLRACE_API_TOKEN"
+
+
+def _fetch_pages(env: Environment) -> JobReport:
+    """Pull the API that the ``api`` settings describe; without them, take recorded responses."""
+    if "api" in env.settings:
+        api = PagedApi(token=os.environ.get(TOKEN_VARIABLE), **env.settings["api"])
+        responses = api.fetch(env.warehouse.spark)
+    else:
+        responses = env.read("coverage_pages")
+    target = env.warehouse.table("coverage_responses")
+    return report(target.name, responses=target.overwrite(responses))
+
+
+def _fetched_pulls(env: Environment) -> Pulls:
+    responses = env.warehouse.table("coverage_responses").read()
+    return Pulls(responses, env.settings.get("api", {}).get("max_pages"))
+
+
+def _land_pages(env: Environment) -> JobReport:
+    tables = map(env.warehouse.table, ("coverage_raw", "coverage_raw_failed_pulls"))
+    return land_records(_fetched_pulls(env), *tables)
+
+
+def _clean_pages(env: Environment) -> JobReport:
+    tables = map(env.warehouse.table, ("coverage_clean", "coverage_clean_failed_pulls"))
+    return refresh_clean_table(_fetched_pulls(env), *tables, env.run)
+
+
+def _customer_bronze(env: Environment) -> JobReport:
+    """Load the CSV delivery that ``customer_files`` names; without it, the customer table."""
+    if "customer_files" in env.settings:
+        records = read_customer_files(env.warehouse.spark, env.settings["customer_files"])
+    else:
+        records = env.read("customer_master")
+    return load_raw_customers(records, env.warehouse.table("customer_bronze"), env.run)
+
+
+def _customer_silver(env: Environment) -> JobReport:
+    table = env.warehouse.table
+    return merge_clean_customers(
+        table("customer_bronze").read(),
+        env.read("countries"),
+        env.prepared(clean_customer_table(env.warehouse)),
+        table("customer_errors"),
+        env.settings.get("customer_lookback"),
+    )
+
+
+def _customer_gold(env: Environment) -> JobReport:
+    customers = clean_customer_table(env.warehouse).target.read()
+    target = env.warehouse.keyed_table("customer_gold", ["customer_id"])
+    return publish_customer_analytics(customers, env.read("portfolio_feed"), target, env.restart)
+
+
+def _published(env: Environment) -> Table:
+    return env.warehouse.table("portfolio_published", partition_by=["update_day"])
+
+
+def _publish(env: Environment) -> JobReport:
+    feed, quarantine = env.read("portfolio_feed"), env.warehouse.table("portfolio_quarantine")
+    return publish_portfolio(feed, publishing_contract(), _published(env), quarantine)
+
+
+def _check_quality(env: Environment) -> JobReport:
+    target = env.warehouse.table("portfolio_quality")
+    return write_quality_report(_published(env).read(), publishing_contract(), env.run.clock, target)
+
+
+def _eligibility(env: Environment) -> JobReport:
+    inputs = ("customer_master", "material_catalog", "vendor_products", "commercial_rules")
+    return build_eligibility(*map(env.read, inputs), env.warehouse, env.run.clock.date())
+
+
+def _pricing(env: Environment) -> JobReport:
+    inputs = ("customer_master", "material_catalog", "commercial_rules")
+    priced = price_portfolio(_published(env).read(), *map(env.read, inputs), env.run.clock.date())
+    target = env.warehouse.table("portfolio_priced")
+    return report(target.name, rows_loaded=target.overwrite(priced))
+
+
+def _compact_published(env: Environment) -> JobReport:
+    table = _published(env)
+    rewritten = compact(table)
+    return report(table.name, rows_rewritten=rewritten, orphan_folders=tidy_after_load(table).count())
+
+
+def _sync_silver(env: Environment) -> JobReport:
+    consumer = env.prepared(Consumer.named(env.warehouse, "portfolio_silver", KEY))
+    errors = env.warehouse.table("portfolio_errors")
+    return merge_real_changes(open_history(env.read), consumer, errors)
+
+
+def _sync_gold(env: Environment) -> JobReport:
+    consumer = env.prepared(Consumer.named(env.warehouse, "portfolio_gold", OFFER_GROUP))
+    return follow_history(open_history(env.read), consumer, offer_totals)
+
+
+def _sync_audit_log(env: Environment) -> JobReport:
+    log = env.warehouse.table("portfolio_audit")
+    return deliver_commits(open_history(env.read), log, env.warehouse.progress(log.name))
+
+
+def _list_deletions(env: Environment) -> JobReport:
+    inputs = map(env.read, ("file_entries", "portfolio_snapshots"))
+    return plan_file_deletions(*inputs, env.warehouse, env.run.clock)
+
+
+FLOWS = {
+    "api": {
+        "fetch": Job(_fetch_pages),
+        "land": Job(_land_pages, needs=["fetch"]),
+        "clean": Job(_clean_pages, needs=["fetch"]),
+    },
+    "coverage": LAYER_JOBS,
+    "customers": {
+        "bronze": Job(_customer_bronze),
+        "silver": Job(_customer_silver, needs=["bronze"]),
+        "gold": Job(_customer_gold, needs=["silver"]),
+    },
+    "portfolio": {
+        "eligibility": Job(_eligibility),
+        "publish": Job(_publish),
+        "quality": Job(_check_quality, needs=["publish"]),
+        "pricing": Job(_pricing, needs=["quality"]),
+        "compact": Job(_compact_published, needs=["publish"]),
+    },
+    "changes": {
+        "silver": Job(_sync_silver),
+        "gold": Job(_sync_gold),
+        "audit": Job(_sync_audit_log),
+        "upkeep": Job(_list_deletions),
+    },
+}

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from millrace.operators.joins import skew_safe_join
+from millrace.operators.joins import join_one_to_one
 from millrace.storage.table import Table
 from millrace.storage.upkeep import TARGET_FILE_BYTES, compact, sweep_orphans
 
@@ -20,7 +20,7 @@ def compact_and_measure(
     compact(table, target_bytes)
     measured = table.read().groupBy(table.partition_by).agg(*controls)
     for counts in (before, file_counts("files_after")):
-        measured = skew_safe_join(measured, counts, table.partition_by, nulls_match=True)
+        measured = join_one_to_one(measured, counts, table.partition_by)
     return measured
 
 
@@ -41,7 +41,7 @@ def sweep_and_measure(table: Table, *controls: Column) -> DataFrame:
     swept = orphans.groupBy(partitions).agg(*(count.alias(name) for name, count in outcomes.items()))
     measured = rows.groupBy(table.partition_by).agg(*controls)
     return (
-        skew_safe_join(measured, swept, table.partition_by, nulls_match=True)
+        join_one_to_one(measured, swept, table.partition_by)
         .fillna(0, list(outcomes))
         .select(*swept.columns, *measured.columns[len(partitions) :])
     )

@@ -1,5 +1,6 @@
 """Spark session set-up. Jobs give the same rows in any session; these settings add speed."""
 
+import os
 import sys
 from collections.abc import Mapping
 
@@ -12,9 +13,17 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Recording the Python call site of every column costs several JVM calls per expression.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Incremental and streaming jobs run the same plans many times; the default keeps only 100.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
+# On one machine files are cheap to open and to list, and 200 shuffle tasks are far too many.
+LOCAL_SETTINGS = {
+    "spark.sql.files.openCostInBytes": "512k",
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "2000",
+    "spark.sql.shuffle.partitions": str(os.cpu_count()),
+}
 
 
 def build_session(
@@ -22,7 +31,11 @@ def build_session(
 ) -> SparkSession:
     """Return the running session, or start one with ``settings`` laid over the defaults."""
     merged = {**DEFAULT_SETTINGS, **(settings or {})}
-    return SparkSession.builder.appName(app_name).config(map=merged).getOrCreate()
+    spark = SparkSession.builder.appName(app_name).config(map=merged).getOrCreate()
+    if is_local(spark):
+        for name in LOCAL_SETTINGS.keys() - spark.conf.getAll.keys():
+            spark.conf.set(name, LOCAL_SETTINGS[name])
+    return spark
 
 
 def is_local(spark: SparkSession) -> bool:

@@ -13,7 +13,6 @@ _WRITE_OPTIONS = {
     "csv": {**CSV_DIALECT, **CSV_TIME_FORMATS},
     "json": LOSSLESS_JSON,
 }
-FILE_FORMATS = tuple(_WRITE_OPTIONS)
 
 
 def write_files(
@@ -24,10 +23,13 @@ def write_files(
     mode: str = "overwrite",
     **options: object,
 ) -> int:
-    """Write rows to a folder, by default replacing an earlier export, and count them."""
-    if file_format not in FILE_FORMATS:
-        raise ValueError(f"unknown file format {file_format!r}; use {sorted(FILE_FORMATS)}")
-    rows, observation = counted(rows.hint("rebalance", *partition_by) if partition_by else rows)
+    """Write rows to a folder, by default replacing an earlier export, and count them.
+
+    Each task writes a file for every partition that it has rows of, so rebalance scattered rows.
+    """
+    if file_format not in _WRITE_OPTIONS:
+        raise ValueError(f"unknown file format {file_format!r}; use {sorted(_WRITE_OPTIONS)}")
+    rows, observation = counted(rows)
     settings = {**_WRITE_OPTIONS[file_format], **options}
     rows.write.save(path, file_format, mode, list(partition_by) or None, **settings)
     return observation.get["rows"]

@@ -12,7 +12,9 @@ from millrace.storage.table import Table
 
 def broken_rules(rules: Mapping[str, Column]) -> Column:
     """The names of the rules that are false for a row. An unknown outcome breaks nothing."""
-    return F.array_compact(F.array(*(F.when(~holds, name) for name, holds in rules.items())))
+    # array_compact would take the whole projection out of generated code.
+    names = (F.when(~holds, name).otherwise("") for name, holds in rules.items())
+    return F.array_remove(F.array(*names), "")
 
 
 def divert_rejects(

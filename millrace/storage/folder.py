@@ -3,7 +3,7 @@
 import json
 import uuid
 from bisect import bisect_left
-from functools import cached_property
+from functools import cached_property, lru_cache
 
 from pyspark.sql import SparkSession
 
@@ -19,12 +19,13 @@ def unique_name() -> str:
 class Folder:
     """A path together with the session whose Hadoop settings resolve it."""
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, parent: "Folder | None" = None):
         self.spark = spark
         self.path = str(path).rstrip("/")
+        self._parent = parent
 
     def __truediv__(self, name: str) -> "Folder":
-        return Folder(self.spark, f"{self.path}/{name}")
+        return Folder(self.spark, f"{self.path}/{name}", self)
 
     @property
     def name(self) -> str:
@@ -37,6 +38,8 @@ class Folder:
 
     @cached_property
     def _file_system(self):
+        if self._parent:
+            return self._parent._file_system
         return self._location.getFileSystem(self.spark._jsc.hadoopConfiguration())
 
     def uri(self) -> str:
@@ -93,6 +96,8 @@ class RecordLog:
     def __init__(self, folder: Folder):
         self.folder = folder
         self._known = 0
+        self._file = lru_cache(maxsize=8)(lambda number: folder / _file_name(number))
+        self._text = lru_cache(maxsize=8)(lambda number: folder.read_text(_file_name(number)))
 
     def __len__(self) -> int:
         # Numbers have no gaps, so a galloping search finds the last without listing the folder.
@@ -105,11 +110,11 @@ class RecordLog:
         return self._known
 
     def _has(self, number: int) -> bool:
-        return (self.folder / _file_name(number)).exists()
+        return self._file(number).exists()
 
     def get(self, number: int) -> dict:
         """The record with this number."""
-        return json.loads(self.folder.read_text(_file_name(number)))
+        return json.loads(self._text(number))
 
     def last(self) -> dict:
         """The newest record, or an empty one if there is none."""

@@ -13,7 +13,7 @@ from millrace.functions.times import duration
 from millrace.keyvalue.loader import IS_DELETE, StoreLoader
 from millrace.keyvalue.store import ITEM_KEY
 from millrace.operators.dedup import latest_per_key
-from millrace.operators.joins import lookup, skew_safe_join
+from millrace.operators.joins import lookup
 from millrace.plans.coverage import cleaning as coverage
 from millrace.plans.portfolio.current import DATA_COLUMNS, KEY, UPDATE_ORDER
 from millrace.plans.store.loads import stand_in_loader
@@ -74,7 +74,7 @@ def timeliness(max_delay_hours: int) -> Column:
 
 
 def append_each_once(rows: DataFrame, id_column: str, target: Table) -> StreamLoad:
-    """Append the rows whose id the target does not have yet.
+    """Append the rows whose id the target does not have yet. Rows with one id are copies.
 
     Only the id column of the target is read, and only within the batch's range of ids. Ids that
     grow with time thereby skip nearly all of a large target.
@@ -82,7 +82,7 @@ def append_each_once(rows: DataFrame, id_column: str, target: Table) -> StreamLo
     ids = F.col(id_column)
 
     def write_batch(batch: DataFrame, _: int) -> None:
-        unseen = batch.distinct()
+        unseen = batch.dropDuplicates([id_column])
         if target.exists():
             low, high = batch.agg(F.min(ids), F.max(ids)).first()
             seen = target.read().select(ids).where(ids.between(low, high))
@@ -108,7 +108,7 @@ def apply_requests(requests: DataFrame, loader: StoreLoader, ledger: KeyedTable)
             _merge_winners(accepted.select(identity), ledger)
             # A replayed batch finds its own requests in the ledger and so sends them again.
             contenders = latest_per_key(accepted, ITEM_KEY, _REQUEST_ORDER)
-            loader.send(skew_safe_join(contenders, ledger.read(), identity, "left_semi"))
+            loader.send(contenders.join(ledger.read(), identity, "left_semi"))
 
     return StreamLoad(ranked, write_batch)
 
