@@ -11,6 +11,8 @@ from millrace.operators.skew import hot_key_test, shuffle_partitions
 
 _KEY = "_join_key"
 _SALT = "_join_salt"
+# Salts are hashed to tasks, so with only one per task some tasks would get several and some none.
+_SALTS_PER_TASK = 4
 
 
 def comparable(rows: DataFrame, name: str) -> Column:
@@ -64,7 +66,7 @@ def _with_struct_key(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def _salted(left: DataFrame, right: DataFrame, is_hot: Column) -> tuple[DataFrame, DataFrame]:
-    salts = shuffle_partitions(left.sparkSession)
+    salts = _SALTS_PER_TASK * shuffle_partitions(left.sparkSession)
     # The input partition is the same when a task is retried, and it also separates equal rows.
     one_salt = F.when(is_hot, F.spark_partition_id() % salts).otherwise(0)
     every_salt = F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))

@@ -28,6 +28,8 @@ def local_session() -> SparkSession:
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "6g",
+            # Tests run many tiny jobs, for which the JVM's optimising compiler never pays off.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "America/New_York",
         },
