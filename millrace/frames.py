@@ -49,10 +49,14 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
+def broadcast_limit(spark: SparkSession) -> int:
+    """The session's broadcast threshold in bytes; negative if broadcasts are switched off."""
+    return spark._jconf.autoBroadcastJoinThreshold()
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
     """Check the frame's size against the session's broadcast threshold."""
-    threshold = rows.sparkSession._jconf.autoBroadcastJoinThreshold()
-    return estimated_bytes(rows) <= threshold
+    return estimated_bytes(rows) <= broadcast_limit(rows.sparkSession)
 
 
 @contextmanager

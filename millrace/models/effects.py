@@ -84,12 +84,14 @@ def train_effects(
     ``rows`` is read once per factor, so it should be cached or written down.
     """
     intercept = rows.agg(correction(F.lit(0.0))).first()[0] or 0.0
-    scored, schemas = EffectModel(intercept).score(rows), []
+    scored, effects = EffectModel(intercept).score(rows), []
     for index, factor in enumerate(factors):
+        if effects:
+            scored = _add_effects(scored, effects[-1])
         fitted = scored.groupBy(*factor).agg(correction(F.col(SCORE)).alias(_EFFECT))
         fitted.write.parquet((folder / f"effects_{index}").path)
-        scored = _add_effects(scored, _read_effects(folder, index, fitted.schema))
-        schemas.append(fitted.schema.jsonValue())
+        effects.append(_read_effects(folder, index, fitted.schema))
+    schemas = [table.schema.jsonValue() for table in effects]
     folder.publish_text(_DESCRIPTION, json.dumps({"intercept": intercept, "effects": schemas}))
 
 

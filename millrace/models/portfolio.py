@@ -77,7 +77,7 @@ def score_prices(updates: DataFrame, materials: DataFrame, model: Folder) -> Dat
 
 def price_errors(scored: DataFrame, training: DataFrame) -> dict[str, float | None]:
     """The model's median log error, and that of predicting each currency's median price."""
-    priced = training.where(F.col("price") > 0)
+    priced = training.where(F.col("price") > 0).select("update_id", "currency", "price").distinct()
     median = F.percentile_approx("price", 0.5).alias("median_price")
     compared = lookup(scored, priced.groupBy("currency").agg(median), "currency", ["median_price"])
     baseline = F.coalesce("median_price", priced.select(median).scalar())

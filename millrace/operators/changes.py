@@ -94,7 +94,11 @@ def real_gains(deltas: DataFrame, ignore: Sequence[str] = ()) -> DataFrame:
 
 
 def upserts_of(changelog: DataFrame, ignore: Sequence[str] = ()) -> DataFrame:
-    """The inserted rows of an already netted changelog that are new or really changed."""
+    """The inserted rows of an already netted changelog that are new or really changed.
+
+    The metadata columns may carry a leading underscore, as in the change views of table formats.
+    """
+    changelog = changelog.withColumnsRenamed({f"_{name}": name for name in CHANGELOG_METADATA})
     deltas = changelog.select(*data_columns(changelog), change_weight().alias(DELTA))
     return real_gains(deltas, ignore).drop(DELTA)
 

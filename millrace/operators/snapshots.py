@@ -41,7 +41,7 @@ def _file_weight() -> Column:
 
 
 def file_usage(entries: DataFrame, snapshots: DataFrame, retained: Column) -> DataFrame:
-    """One row per ``file_path`` that some snapshot uses, and whether a ``retained`` one does.
+    """Per ``file_path`` that some snapshot uses: is it in a ``retained`` one, and ``in_latest``?
 
     A file's use changes only at its own entries, so files are never paired with all snapshots: a
     spell of use includes a retained snapshot exactly if the next entry falls into a later step.
@@ -58,7 +58,7 @@ def file_usage(entries: DataFrame, snapshots: DataFrame, retained: Column) -> Da
         .where(F.col("uses") > 0)
         .withColumn("retained", F.coalesce("next", open_step) > F.col("step"))
         .groupBy("file_path")
-        .agg(F.bool_or("retained").alias("retained"))
+        .agg(F.bool_or("retained").alias("retained"), F.bool_or(F.isnull("next")).alias("in_latest"))
     )
 
 

@@ -7,5 +7,5 @@ package's ``sql`` module states those results independently, in DuckDB's SQL, fo
 
 from datetime import datetime
 
-# The moment at which the end-to-end runs judge validity, freshness and age.
+# The moment at which the end-to-end runs measure validity, freshness and age.
 REPORTING_TIME = datetime(2025, 7, 1)

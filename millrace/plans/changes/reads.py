@@ -34,7 +34,8 @@ def read_as_of(source: VersionedSource, times: Sequence[datetime | str]) -> Data
 def vanished_keys(source: VersionedSource, old: int | None, new: int | None) -> DataFrame:
     """The keys with rows in the old snapshot and none in the new, and what they had."""
     return (
-        source.copies(_old=old, _new=new)
+        source.around_changes(old, new, KEY)
+        .copies(_old=old, _new=new)
         .groupBy(*KEY)
         .agg(
             F.sum("_old").alias("rows_removed"),

@@ -184,6 +184,6 @@ def coverage_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def coverage_trend_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Forecast June 2025 for each fund with a year of sound figures, to judge its next report."""
+    """Forecast June 2025 for each fund with a year of sound figures, to check its next report."""
     reports = read_dataset(spark, data_dir, "coverage_reports")
     return forecast_by_fund(reports, first_month=(2020, 1), target_month=(2025, 6), min_months=12)

@@ -1,16 +1,19 @@
-"""Passing coverage reports on: to a reporting database, and through the quarantine."""
+"""Passing coverage reports on: to the catalog, to a reporting database and through the quarantine."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.datasets import read_dataset
 from millrace.frames import cached
-from millrace.plans.coverage.cleaning import COUNTS, first_reports, report_checks
-from millrace.run import JobReport, report
+from millrace.functions.times import moment
+from millrace.operators.joins import with_match
+from millrace.plans.coverage.cleaning import COUNTS, FIELDS, first_reports, report_checks
+from millrace.run import JobReport, LoadType, report
 from millrace.sinks.database import replace_database_table
 from millrace.sinks.error_log import ErrorLog
 from millrace.sources.database import Database, read_database_table
-from millrace.storage.scratch import materialize
+from millrace.storage.catalog_table import CatalogTable
+from millrace.storage.scratch import materialize, working_folder
 from millrace.storage.table import Table
 from millrace.storage.warehouse import Warehouse
 
@@ -24,6 +27,28 @@ def load_sound_reports(reports: DataFrame, target: Table, log: ErrorLog) -> JobR
         return report(target.name, rows_loaded=target.overwrite(sound))
 
 
+def publish_years(reports: DataFrame, arrivals: DataFrame, target: Table | CatalogTable) -> JobReport:
+    """Rebuild, from all ``reports``, only the year partitions for which reports have arrived."""
+    affected = with_match(reports, arrivals, ["report_year"])
+    loaded = target.overwrite_partitions(first_reports(affected, *COUNTS))
+    return report(target.name, LoadType.INCREMENTAL, rows_loaded=loaded)
+
+
+def coverage_catalog_publish(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the clean rows as a catalog table by year, refresh it with 2025's reports, read it."""
+    reports = read_dataset(spark, data_dir, "coverage_reports")
+    early = F.col("received_at") < moment("2025-01-01")
+    with working_folder(spark) as folder:
+        name = f"coverage_{folder.name.replace('-', '_')}"
+        table = CatalogTable(spark, name, ["report_year"], folder.uri())
+        try:
+            publish_years(reports.where(early), reports.where(early), table)
+            publish_years(reports, reports.where(~early), table)
+            return materialize(table.read().select(*FIELDS, "report_id"))
+        finally:
+            spark.sql("DROP TABLE IF EXISTS IDENTIFIER(:name)", {"name": name})
+
+
 def error_quarantine_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine the faulty reports and return the log: one entry per report and failed check."""
     warehouse = Warehouse.scratch(spark)

@@ -136,6 +136,8 @@ FROM loads
 
 DATABASE_EXPORT_SQL = f"WITH {_KEPT} SELECT {', '.join(FIELDS)}, report_id FROM kept"
 
+COVERAGE_CATALOG_PUBLISH_SQL = DATABASE_EXPORT_SQL
+
 ERROR_QUARANTINE_LOG_SQL = f"""
 SELECT DISTINCT report_id, step, 'coverage_reports' AS source, fund FROM (
     SELECT report_id, fund,

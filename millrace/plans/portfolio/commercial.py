@@ -12,6 +12,7 @@ from millrace.functions.pricing import net_price
 from millrace.operators.dedup import latest_per_key
 from millrace.operators.joins import lookup, skew_safe_join
 from millrace.operators.rules import with_winning_rule
+from millrace.operators.skew import shuffle_partitions
 from millrace.plans import REPORTING_TIME
 from millrace.plans.customers.current import current_customers, with_country
 from millrace.plans.portfolio.current import KEY, current_rows
@@ -90,7 +91,9 @@ def build_eligibility(
     audience = ["sales_org", "segment"]
     with working_folder(warehouse.spark) as folder:
         assortments = materialize(decide_assortments(customers, known_offers, rules, day), folder)
-        rows = skew_safe_join(customers, assortments, audience, "inner", nulls_match=True)
+        # Each customer turns into a whole assortment, so tasks sized by the input would be few.
+        spread = customers.repartition(shuffle_partitions(warehouse.spark), "customer_id")
+        rows = skew_safe_join(spread, assortments, audience, "inner", nulls_match=True)
         loaded = warehouse.table(ELIGIBILITY_TABLE).overwrite(rows.drop(*audience))
     return report(ELIGIBILITY_TABLE, rows_loaded=loaded)
 

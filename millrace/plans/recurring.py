@@ -27,7 +27,7 @@ from millrace.plans.portfolio.current import KEY
 from millrace.plans.portfolio.publishing import publish_portfolio, publishing_contract
 from millrace.plans.upkeep.history import plan_file_deletions
 from millrace.run import JobReport, report
-from millrace.sources.live_api import PagedApi
+from millrace.sources.live_api import PagedApi, fetch_pull
 from millrace.sources.pages import Pulls
 from millrace.storage.table import Table
 from millrace.storage.upkeep import compact, tidy_after_load
@@ -39,7 +39,7 @@ def _fetch_pages(env: Environment) -> JobReport:
     """Pull the API that the ``api`` settings describe; without them, take recorded responses."""
     if "api" in env.settings:
         api = PagedApi(token=os.environ.get(TOKEN_VARIABLE), **env.settings["api"])
-        responses = api.fetch(env.warehouse.spark)
+        responses = fetch_pull(env.warehouse.spark, api)
     else:
         responses = env.read("coverage_pages")
     target = env.warehouse.table("coverage_responses")

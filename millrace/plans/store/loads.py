@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.datasets import read_dataset
-from millrace.keyvalue.folder_store import FolderStore
+from millrace.keyvalue.folder_store import folder_store_for
 from millrace.keyvalue.items import PAYLOAD, fits, pack_items
 from millrace.keyvalue.loader import StoreLoader
 from millrace.keyvalue.store import ITEM_KEY
@@ -20,7 +20,7 @@ def stand_in_loader(
     warehouse: Warehouse, source: DataFrame, attributes: tuple[str, ...] = ATTRIBUTES
 ) -> StoreLoader:
     """A loader for a new store inside the warehouse, large enough for the items of ``source``."""
-    store = FolderStore.sized_for(warehouse.root / "store", source)
+    store = folder_store_for(source, warehouse.root / "store")
     return StoreLoader(store, attributes, warehouse.table("store_rejects"))
 
 

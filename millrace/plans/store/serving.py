@@ -59,7 +59,8 @@ def requests_between(source: VersionedSource, old: int | None, new: int | None)
 
     before, after = F.col("before"), F.col("after")
     return (
-        source.copies(_old=old, _new=new)
+        source.around_changes(old, new, KEY)
+        .copies(_old=old, _new=new)
         .where(all_non_empty(KEY))
         .groupBy(hash_first(KEY))
         .agg(item_in("_old").alias("before"), item_in("_new").alias("after"))

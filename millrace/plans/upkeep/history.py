@@ -64,6 +64,13 @@ def plan_file_deletions(
     return report(DELETION_LIST, status=status, expired_files=expired or 0, orphan_files=orphans or 0)
 
 
+def lost_files(entries: DataFrame, snapshots: DataFrame, keep_last: int = 2) -> DataFrame:
+    """The files that a retained snapshot needs but storage lacks, and whether the latest does."""
+    needed = file_usage(entries, snapshots, is_retained(keep_last)).where("retained")
+    stored = entries.where(F.col("entry_kind") == "LISTED").select("file_path").distinct()
+    return needed.join(stored, "file_path", "left_anti").select("file_path", "in_latest")
+
+
 def shorten_history(
     source: VersionedSource, changelog: Table, snapshots: Table, keep_last: int = 5
 ) -> VersionedSource:
@@ -109,6 +116,11 @@ def daily_maintenance(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.table(DELETION_LIST).read()
 
 
+def missing_data_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the files whose loss has left a retained snapshot unreadable."""
+    return lost_files(*_file_records(spark, data_dir))
+
+
 def expire_old_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Shorten the history to its last five versions and the tagged ones; return its changelog."""
     warehouse = Warehouse.scratch(spark)

@@ -3,6 +3,10 @@
 from millrace.plans.changes.sql import HISTORY, changes_between
 
 _IS_LIVE = "count(*) FILTER (entry_kind = 'ADDED') > count(*) FILTER (entry_kind = 'REMOVED')"
+_FILE_USES = f"""{HISTORY}, uses AS (
+    SELECT later.v, file_path FROM file_entries JOIN versions own USING (snapshot_id)
+    JOIN versions later ON later.v >= own.v GROUP BY 1, 2 HAVING {_IS_LIVE}
+)"""
 
 
 def _retained(keep_last: int) -> str:
@@ -10,13 +14,17 @@ def _retained(keep_last: int) -> str:
                 WHERE len(consumer_tags) > 0 OR v > (SELECT count(*) FROM versions) - {keep_last})"""
 
 
+MISSING_DATA_FILES_SQL = f"""
+WITH {_FILE_USES}
+SELECT file_path, max(v) = (SELECT max(v) FROM versions) AS in_latest
+FROM uses JOIN {_retained(2)} USING (v)
+WHERE file_path NOT IN (SELECT file_path FROM file_entries WHERE entry_kind = 'LISTED')
+GROUP BY file_path
+"""
+
 DAILY_MAINTENANCE_SQL = f"""
-WITH {HISTORY},
-uses AS (
-    SELECT later.v, file_path FROM file_entries JOIN versions own USING (snapshot_id)
-    JOIN versions later ON later.v >= own.v GROUP BY 1, 2 HAVING {_IS_LIVE}
-),
-judged AS (
+WITH {_FILE_USES},
+listed AS (
     SELECT file_path,
            CASE WHEN file_path IN (SELECT file_path FROM uses JOIN {_retained(2)} USING (v)) THEN NULL
                 WHEN file_path IN (SELECT file_path FROM uses) THEN 'expired'
@@ -24,7 +32,7 @@ judged AS (
            max(size_bytes) AS size_bytes
     FROM file_entries WHERE entry_kind = 'LISTED' GROUP BY file_path
 )
-FROM judged WHERE reason IS NOT NULL
+FROM listed WHERE reason IS NOT NULL
 """
 
 EXPIRE_OLD_VERSIONS_SQL = changes_between(

@@ -45,5 +45,8 @@ def is_local(spark: SparkSession) -> bool:
 
 
 def ship_with_tasks(module_name: str) -> None:
-    """Send a module's code along with the tasks that use it, so workers need no installation."""
+    """Send a module's code along with the tasks that use it, so workers need no installation.
+
+    The classes and functions that travel must not use any other part of this package.
+    """
     cloudpickle.register_pickle_by_value(sys.modules[module_name])

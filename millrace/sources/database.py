@@ -2,6 +2,7 @@
 
 from collections.abc import Mapping
 from dataclasses import dataclass, field
+from functools import partial
 from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
@@ -35,6 +36,11 @@ class Database:
         connections = int(properties.pop("connections", cls.connections))
         return cls(properties.pop("url", None) or _in_process_url(spark), properties, connections)
 
+    def read(self, spark: SparkSession, relation: str, **split: object) -> DataFrame:
+        """A table or a subquery, over one connection unless ``split`` says how to divide it."""
+        properties = {**_READ_OPTIONS, **self.properties}
+        return spark.read.jdbc(self.url, relation, properties=properties, **split)
+
 
 def _in_process_url(spark: SparkSession) -> str:
     if not is_local(spark):
@@ -55,13 +61,9 @@ def read_database_table(
     rows when ids are uneven. So that split only reads the ids, and their quantiles decide the
     ranges in which the rows are read. The outer ranges are open and the first takes the nulls.
     """
-    properties = {**_READ_OPTIONS, **database.properties}
     dialect = getattr(spark._jvm, "org.apache.spark.sql.jdbc.JdbcDialects").get(database.url)
     column = dialect.quoteIdentifier(split_by)
-
-    def read(relation: str, **split: object) -> DataFrame:
-        return spark.read.jdbc(database.url, relation, properties=properties, **split)
-
+    read = partial(database.read, spark)
     low, high = read(f"(SELECT MIN({column}) AS lo, MAX({column}) AS hi FROM {table}) ids").first()
     readers = database.connections
     if low == high or readers == 1:

@@ -74,24 +74,6 @@ class PagedApi:
         if not self.token:
             raise ValueError("a live fetch needs an access token")
 
-    def fetch(self, spark: SparkSession, pull_id: int = 1) -> DataFrame:
-        """Pull all pages and return the responses, saved so that no retry of a task asks again.
-
-        The page count is unknown, so reader ``i`` of ``n`` takes pages i, i + n, ... until one
-        fails or is short. At most ``n - 1`` requests go past the end.
-        """
-        schema = StructType.fromDDL(RESPONSE_SCHEMA)
-        arrow_schema = to_arrow_schema(schema)
-
-        def read(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                for first_page in batch["id"].to_pylist():
-                    for response in self.responses_from(first_page, pull_id):
-                        yield pa.RecordBatch.from_pylist([response], arrow_schema)
-
-        first_pages = spark.range(1, self.readers + 1, numPartitions=self.readers)
-        return materialize(first_pages.mapInArrow(read, schema))
-
     def responses_from(self, first_page: int, pull_id: int) -> Iterator[dict]:
         """One reader's share of a pull: a row for every attempt at each of its pages."""
         for page in count(first_page, self.readers):
@@ -128,6 +110,25 @@ class PagedApi:
             self.sleep(backoff if reply.retry_after is None else reply.retry_after)
 
 
+def fetch_pull(spark: SparkSession, api: PagedApi, pull_id: int = 1) -> DataFrame:
+    """Pull all pages and return the responses, saved so that no later step asks for them again.
+
+    The page count is unknown, so reader ``i`` of ``n`` takes pages i, i + n, ... until one fails
+    or is short. At most ``n - 1`` requests go past the end.
+    """
+    schema = StructType.fromDDL(RESPONSE_SCHEMA)
+    arrow_schema = to_arrow_schema(schema)
+
+    def read(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for first_page in batch["id"].to_pylist():
+                for response in api.responses_from(first_page, pull_id):
+                    yield pa.RecordBatch.from_pylist([response], arrow_schema)
+
+    first_pages = spark.range(1, api.readers + 1, numPartitions=api.readers)
+    return materialize(first_pages.mapInArrow(read, schema))
+
+
 def _record_count(body: str | None) -> int | None:
     try:
         page = json.loads(body or "")

@@ -5,12 +5,14 @@ read here starts by summing those per distinct row, so equal rows never pile up
 Snapshots are named by id, and ``None`` names the empty table before the first commit.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from copy import copy
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from millrace.frames import broadcast_limit, fits_broadcast
 from millrace.functions.times import moment
 from millrace.operators.changes import (
     CHANGE_TYPE,
@@ -27,6 +29,7 @@ from millrace.operators.snapshots import SNAPSHOT_ORDER, with_steps
 
 _COMMIT = "commit_snapshot_id"
 _ROW_HASH = "_row_hash"
+_HASH_BYTES = 8
 
 
 class VersionedSource:
@@ -87,10 +90,25 @@ class VersionedSource:
 
     def within(self, groups: DataFrame) -> "VersionedSource":
         """The history of just the rows that match one of ``groups`` in that frame's columns."""
-        matching = with_match(self.changelog, groups, groups.columns)
-        narrowed = VersionedSource(matching, self.snapshots, self.balanced)
-        narrowed._commit_times = self._commit_times
-        return narrowed
+        return self._narrowed(with_match(self.changelog, groups, groups.columns))
+
+    def around_changes(
+        self, old: int | None, new: int | None, columns: Sequence[str]
+    ) -> "VersionedSource":
+        """A history that may omit the rows sharing ``columns`` with no change between snapshots.
+
+        If the changes are few enough for their hashes to be broadcast, the rest of a large history
+        is dropped at the scan and never shuffled. Otherwise the whole history is returned.
+        """
+        if old is None or fits_broadcast(self.changelog):
+            return self
+        commits = self.snapshots.where(self.up_to(new) & ~self.up_to(old)).select("snapshot_id")
+        hashed = self.changelog.withColumn(_ROW_HASH, F.xxhash64(*columns))
+        changed = skew_safe_join(hashed, commits.toDF(_COMMIT), [_COMMIT], "left_semi")
+        if changed.count() * _HASH_BYTES > broadcast_limit(changed.sparkSession):
+            return self
+        nearby = hashed.join(F.broadcast(changed.select(_ROW_HASH)), _ROW_HASH, "left_semi")
+        return self._narrowed(nearby.drop(_ROW_HASH))
 
     def copies(self, **snapshots: int | None) -> DataFrame:
         """Each distinct data row with, per keyword, its number of copies in that snapshot."""
@@ -108,9 +126,8 @@ class VersionedSource:
         if self.balanced:
             changes = self._net_changes({DELTA: self.up_to(new) & ~self.up_to(old)})
         else:
-            changes = self.copies(_old=old, _new=new).select(
-                *self.columns, (F.col("_new") - F.col("_old")).alias(DELTA)
-            )
+            copies = self.around_changes(old, new, self.columns).copies(_old=old, _new=new)
+            changes = copies.select(*self.columns, (F.col("_new") - F.col("_old")).alias(DELTA))
         return changes.where(F.col(DELTA) != 0)
 
     def timeline(self, chosen: Column) -> DataFrame:
@@ -154,6 +171,11 @@ class VersionedSource:
         """A window over one data row's timeline. It needs no further shuffle."""
         return Window.partitionBy(_ROW_HASH, *self.columns).orderBy("step")
 
+    def _narrowed(self, changelog: DataFrame) -> "VersionedSource":
+        narrowed = copy(self)
+        narrowed.changelog = changelog
+        return narrowed
+
     def _net_changes(self, counts_in: dict[str, Column]) -> DataFrame:
         flags = self.snapshots.groupBy(F.col("snapshot_id").alias(_COMMIT)).agg(
             *(F.bool_or(condition).alias(name) for name, condition in counts_in.items())

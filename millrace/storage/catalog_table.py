@@ -3,15 +3,20 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from millrace.frames import empty_frame
+from millrace.functions.predicates import all_of
+from millrace.operators.merge import upsert
 from millrace.storage.schema import evolve
-from millrace.storage.scratch import counted
+from millrace.storage.scratch import counted, materialize, working_folder
 
+FORMATS_WITH_MERGE = ("delta", "hudi", "iceberg")
 _OVERWRITE_MODE = "spark.sql.sources.partitionOverwriteMode"
 
 
 class CatalogTable:
-    """A table named ``[catalog.]schema.table``. Each load returns the number of rows it wrote.
+    """A table named ``[catalog.]schema.table``. Writes return the number of rows written.
 
     Loads are as atomic as the table's ``provider`` makes them; plain Parquet's are not.
     """
@@ -66,10 +71,27 @@ class CatalogTable:
             self.spark.conf.set(_OVERWRITE_MODE, previous_mode)
         return observation.get["rows"]
 
+    def merge(self, batch: DataFrame, keys: Sequence[str]) -> None:
+        """Update every column where the key matches, insert otherwise, and never delete.
+
+        A table format does that itself. Any other table is rewritten from a staged copy.
+        """
+        if not self.exists():
+            self.overwrite(batch)
+        elif self.provider in FORMATS_WITH_MERGE:
+            same_key = all_of(
+                F.col(f"batch.{key}").eqNullSafe(F.col(f"{self.name}.{key}")) for key in keys
+            )
+            merge = batch.alias("batch").mergeInto(self.name, same_key)
+            merge.whenMatched().updateAll().whenNotMatched().insertAll().merge()
+        else:
+            with working_folder(self.spark) as folder:
+                self.overwrite(materialize(upsert(self.read(), batch, keys), folder))
+
     def truncate(self) -> None:
         """Remove all rows. A missing table is left missing."""
         if self.exists():
-            self.overwrite(self.spark.createDataFrame([], self.read().schema))
+            self.overwrite(empty_frame(self.spark, self.read().schema))
 
     def _clustered(self, rows: DataFrame) -> DataFrame:
         return rows.hint("rebalance", *self.partition_by) if self.partition_by else rows

@@ -97,8 +97,11 @@ class Table:
     def files(self) -> DataFrame:
         """The current data files: their partition columns, ``path`` and ``length`` in bytes."""
         partitions = self.read().select(self.partition_by).schema.fields
-        listing = self._scan("binaryFile", StructType(_FILE_FIELDS + partitions), self.commit().folders)
-        return listing.select(*self.partition_by, "path", "length")
+        schema = StructType(_FILE_FIELDS + partitions)
+        listing = self._scan("binaryFile", schema, self.commit().folders)
+        # Spark plans tasks by file size although no content is read.
+        tasks = self.spark.sparkContext.defaultParallelism
+        return listing.select(*self.partition_by, "path", "length").coalesce(tasks)
 
     def overwrite(self, rows: DataFrame, marker: Any = None) -> int:
         """Replace all rows, and the schema with them."""

@@ -79,6 +79,7 @@ def sweep_orphans(
     inside_table = F.substr("path", F.lit(len(table.data.uri()) + 2))
     listing = (
         reader.load(table.data.path)
+        .coalesce(spark.sparkContext.defaultParallelism)
         .groupBy(F.regexp_replace(inside_table, "/?[^/]*$", "").alias("folder"))
         .agg(
             F.count("*").alias("files"),

@@ -9,7 +9,7 @@ import pytest
 
 from millrace.plans.coverage.ingest import refresh_clean_table
 from millrace.run import Run, Status
-from millrace.sources.live_api import PagedApi, Reply, post_json
+from millrace.sources.live_api import PagedApi, Reply, fetch_pull, post_json
 from millrace.sources.pages import Pulls
 
 URL = "https://api.example/query"
@@ -81,7 +81,7 @@ def test_transport_failures_become_replies(monkeypatch, failure, reply):
 @pytest.mark.parametrize(("records", "max_pages", "expected"), [(23, None, 23), (8, 0, 8), (23, 4, 8)])
 def test_parallel_readers_fetch_every_record_once(spark, records, max_pages, expected):
     api = PagedApi(URL, "made-up", page_size=2, max_pages=max_pages, readers=3, send=serving(records))
-    found = Pulls(api.fetch(spark), max_pages).records(["fund"]).orderBy("page_number", "record_no")
+    found = Pulls(fetch_pull(spark, api), max_pages).records(["fund"]).orderBy("page_number", "record_no")
     assert [row.fund for row in found.collect()] == [f"f{n}" for n in range(expected)]
 
 
@@ -90,7 +90,7 @@ def test_a_failed_pull_is_logged_and_does_not_wipe_the_table(spark, warehouse):
 
     def refresh(send):
         api = PagedApi(URL, "made-up", page_size=2, readers=2, send=send)
-        return refresh_clean_table(Pulls(api.fetch(spark)), target, failures, run)
+        return refresh_clean_table(Pulls(fetch_pull(spark, api)), target, failures, run)
 
     assert refresh(serving(5)).counts == {"rows_extracted": 5, "rows_loaded": 5, "failed_pulls": 0}
     assert refresh(serving(9, broken_page=3)).status is Status.FAILED

@@ -1,4 +1,4 @@
-"""The models, judged on updates that they were not trained on."""
+"""The models, measured on updates that they were not trained on."""
 
 import math
 from datetime import datetime

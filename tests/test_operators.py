@@ -123,7 +123,7 @@ def test_one_delete_cancels_every_equal_insert_and_is_itself_never_returned(spar
         *[("INSERT", 1, 2), ("INSERT", 1, 2), ("DELETE", 2, 1)],
     ]
     bare = small_frame(spark, rows, "change_type string, k int, audit int")
-    changelog = bare.withColumns({"change_ordinal": F.lit(0), "commit_snapshot_id": F.lit(1)})
+    changelog = bare.withColumns({"_change_ordinal": F.lit(0), "_commit_snapshot_id": F.lit(1)})
     assert bag(changes.upserts_of(changelog, ignore=["audit"])) == {(1, 2): 2}
     with pytest.raises(ValueError, match="commit_snapshot_id"):
         changes.upserts_of(bare)

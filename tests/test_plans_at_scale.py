@@ -1,18 +1,26 @@
 """Properties of the physical plans on which large tables depend."""
 
 import re
+import subprocess
+import sys
 
 import pytest
+from pyspark import cloudpickle
 from pyspark.sql import functions as F
 
+from millrace.keyvalue.dynamodb import DynamoDbStore
+from millrace.keyvalue.folder_store import FolderStore
+from millrace.keyvalue.store import Backoff
 from millrace.operators.changes import repeat_rows
 from millrace.operators.joins import skew_safe_join
 from millrace.operators.skew import TASK_ROWS_SETTING
-from millrace.plans.changes.reads import changes_since_date
+from millrace.plans.changes.reads import changes_since_date, vanished_keys
+from millrace.plans.changes.source import portfolio_history
 from millrace.plans.customers import cleaning
 from millrace.plans.monitoring import contract_reports, profiles, service_levels
 from millrace.plans.portfolio import analytics, commercial, loads
-from tests.support import physical_plan, settings
+from millrace.sources.live_api import PagedApi
+from tests.support import bag, physical_plan, settings
 
 NO_MERGING_OF_SMALL_TASKS = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
 
@@ -74,6 +82,23 @@ def test_a_hot_key_is_joined_by_many_tasks(spark, as_if_huge, hot_key):
         assert largest_task_share(skew_safe_join(facts, names, ["k"])) < 0.25
 
 
+def test_few_changes_to_a_large_history_drop_the_rest_at_the_scan(spark, awkward_dir):
+    source = portfolio_history(spark, awkward_dir)
+    span = source.tagged("store"), source.latest()
+    expected = bag(source.deltas(*span)), bag(vanished_keys(source, *span))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "4000"}):
+        assert source.around_changes(*span, source.columns).changelog.count() < source.changelog.count()
+        assert (bag(source.deltas(*span)), bag(vanished_keys(source, *span))) == expected
+
+
+def test_workers_need_no_installation_of_the_package():
+    # The address and the token are made up.
+    api = PagedApi("https://api.example", "made-up")
+    travellers = [api, FolderStore("file:/store", 1), DynamoDbStore("items", dict), Backoff()]
+    unpickle = "import pickle, sys; sys.modules['millrace'] = None; pickle.load(sys.stdin.buffer)"
+    subprocess.run([sys.executable, "-c", unpickle], input=cloudpickle.dumps(travellers), check=True)
+
+
 def test_many_copies_of_one_row_are_emitted_by_many_tasks(spark):
     with settings(spark, {TASK_ROWS_SETTING: "100"}):
         assert largest_task_share(repeat_rows(spark.sql("SELECT 'x' AS v, 8000 AS n"), "n")) < 0.2

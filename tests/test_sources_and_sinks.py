@@ -6,6 +6,7 @@ from decimal import Decimal
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from millrace.datasets import read_dataset
@@ -64,6 +65,21 @@ def test_database_readers_share_uneven_ids_evenly_and_lose_nothing(spark):
     assert shares == pytest.approx([rows.count() / 4] * 4, rel=0.2)
 
 
+def test_a_delivery_doubled_by_a_repeated_task_is_made_again(spark, monkeypatch):
+    write, doubled = DataFrameWriter.jdbc, []
+
+    def write_twice_at_first(writer, url, table, mode, properties):
+        write(writer, url, table, mode, properties)
+        if not doubled:
+            doubled.append(table)
+            write(writer, url, table, "append", properties)
+
+    monkeypatch.setattr(DataFrameWriter, "jdbc", write_twice_at_first)
+    database = Database.from_settings(spark)
+    assert replace_database_table(spark.range(9), database, "repeated") == 9
+    assert bag(database.read(spark, "repeated")) == bag(spark.range(9))
+
+
 def test_rejects_include_unknown_outcomes_and_are_not_doubled_by_a_replay(spark, warehouse):
     rows, errors = small_frame(spark, zip([1, -1, None]), "v int"), warehouse.table("errors")
     for _ in range(2):

@@ -55,6 +55,17 @@ def test_every_load_strategy(spark, dated_table):
     assert dated_table.read().dtypes == [("v", "int"), ("day", "date")]
 
 
+def test_a_catalog_table_is_merged_by_its_format_or_else_rewritten(spark, tmp_path):
+    table = CatalogTable(spark, "merged", location=str(tmp_path / "merged"))
+    for batch in ([(1, 1), (2, 2), (None, 3)], [(2, None), (None, 4), (5, 5)]):
+        table.merge(small_frame(spark, batch, PAIR), ["k"])
+    assert bag(table.read()) == bag([(1, 1), (2, None), (None, 4), (5, 5)])
+    # No table format is installed, so this shows only that Spark resolves the statement.
+    with pytest.raises(Exception, match="does not support MERGE INTO"):
+        CatalogTable(spark, "merged", provider="delta").merge(small_frame(spark, batch, PAIR), ["k"])
+    spark.sql("DROP TABLE merged")
+
+
 def test_a_missing_table_cannot_be_read(warehouse):
     for table in (warehouse.table("absent"), warehouse.keyed_table("absent", ["k"])):
         with pytest.raises(MissingTableError):
