@@ -52,7 +52,8 @@ def wall_clock(utc_time: Column, zone: str) -> Column:
 
 def _epoch_seconds(time: Column) -> Column:
     # The cast cuts toward zero, so counting starts before any real time.
-    return (time - moment(datetime.min)).cast("bigint") - int((_EPOCH - datetime.min).total_seconds())
+    before_epoch = int((_EPOCH - datetime.min).total_seconds())
+    return (time - moment(datetime.min)).cast("bigint") - before_epoch
 
 
 def _from_epoch_seconds(seconds: Column) -> Column:

@@ -22,7 +22,7 @@ THROTTLING_CODES = (
 
 @dataclass
 class DynamoDbStore:
-    """``connect`` makes a low-level client in each task, as ``partial(boto3.client, "dynamodb")``."""
+    """Each task calls ``connect``, such as ``partial(boto3.client, "dynamodb")``, for a client."""
 
     table: str
     connect: Callable[[], Any]

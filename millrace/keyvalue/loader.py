@@ -57,7 +57,9 @@ class StoreLoader:
         Only the request that decides each key is sent. A first run has nothing to delete.
         """
         if puts is None or deletes is None:
-            raise ValueError("a load needs its write set and its delete set, even if they are empty")
+            raise ValueError(
+                "a load needs its write set and its delete set, even if they are empty"
+            )
         requests = puts.withColumn(IS_DELETE, F.lit(False))
         if not first_run:
             removals = deletes.select(*ITEM_KEY, F.lit(True).alias(IS_DELETE))
@@ -88,7 +90,9 @@ class StoreLoader:
         """
         segment = F.crc32(F.concat(*ITEM_KEY).cast("binary")) % self.store.segments
         sent = (
-            requests.select(IS_DELETE, *(name for name in self.attributes if name in requests.columns))
+            requests.select(
+                IS_DELETE, *(name for name in self.attributes if name in requests.columns)
+            )
             .repartitionById(self.store.segments, segment.cast("int"))
             .sortWithinPartitions(IS_DELETE)
             .mapInArrow(_sender(self.store, self.backoff), "written long, deleted long")

@@ -29,7 +29,9 @@ ELIGIBILITY_FACTORS = (["segment"], ["segment", "category"], ["vendor_id"], list
 PRICE_FACTORS = (["currency"], ["category"], ["material_code"], ["currency"], ["vendor_id"])
 
 
-def _eligibility_features(updates: DataFrame, records: DataFrame, materials: DataFrame) -> DataFrame:
+def _eligibility_features(
+    updates: DataFrame, records: DataFrame, materials: DataFrame
+) -> DataFrame:
     distinct = updates.select("update_id", *KEY, "is_eligible").distinct()
     return with_segment_and_category(distinct, records, materials)
 
@@ -49,12 +51,14 @@ def score_eligibility(
 ) -> DataFrame:
     """Each distinct update with its ``probability`` of being eligible under a saved model."""
     scored = EffectModel.load(model).score(_eligibility_features(updates, records, materials))
-    return scored.select("update_id", "is_eligible", probability_of(F.col(SCORE)).alias("probability"))
+    return scored.select(
+        "update_id", "is_eligible", probability_of(F.col(SCORE)).alias("probability")
+    )
 
 
 def _price_features(updates: DataFrame, materials: DataFrame) -> DataFrame:
-    distinct = updates.select("update_id", "material_code", "vendor_id", "currency", "price").distinct()
-    return lookup(distinct, materials, "material_code", ["category"])
+    needed = updates.select("update_id", "material_code", "vendor_id", "currency", "price")
+    return lookup(needed.distinct(), materials, "material_code", ["category"])
 
 
 def train_prices(updates: DataFrame, materials: DataFrame, model: Folder) -> None:

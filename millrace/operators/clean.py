@@ -37,7 +37,9 @@ def parse_columns(
     """
     parsed = {name: parse_text(name, data_type, padding) for name, data_type in types.items()}
     if failures:
-        lost = [(F.col(name).isNotNull() & new.isNull()).cast("int") for name, new in parsed.items()]
+        lost = [
+            (F.col(name).isNotNull() & new.isNull()).cast("int") for name, new in parsed.items()
+        ]
         parsed[failures] = sum(lost, F.lit(0))
     return rows.withColumns(parsed)
 

@@ -39,6 +39,13 @@ def _one_per_key(
     return chosen.select(*keys, "_survivor.*").select(rows.columns)
 
 
+def require_unique_keys(rows: DataFrame, keys: Sequence[str]) -> None:
+    """Raise ``ValueError`` if some key has several rows, with no order to choose between them."""
+    repeated = rows.groupBy(*keys).count().where(F.col("count") > 1).first()
+    if repeated:
+        raise ValueError(f"keys must be unique, but {repeated.asDict()} is not")
+
+
 def leaders_per_group(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], limit: int
 ) -> DataFrame:

@@ -23,7 +23,8 @@ def with_winning_rule(
         F.struct(*precedence).alias("precedence"),
         F.struct(*columns_except(rules, *dimensions)).alias("rule"),
     )
-    best = rules.groupBy(F.struct(*dimensions).alias("_pattern")).agg(F.min(candidate).alias("_best"))
+    pattern = F.struct(*dimensions).alias("_pattern")
+    best = rules.groupBy(pattern).agg(F.min(candidate).alias("_best"))
     if fits_broadcast(best):
         return _look_up_patterns(rows, F.broadcast(best), dimensions)
     decided = _look_up_patterns(rows.select(*dimensions).distinct(), best, dimensions)
@@ -39,6 +40,8 @@ def _look_up_patterns(rows: DataFrame, best: DataFrame, dimensions: Sequence[str
     matched = rows.withColumn("_patterns", F.array(*patterns))
     for index in range(len(patterns)):
         found = best.toDF(f"_pattern_{index}", f"_best_{index}")
-        matched = matched.join(found, F.get("_patterns", index) == F.col(f"_pattern_{index}"), "left")
+        matched = matched.join(
+            found, F.get("_patterns", index) == F.col(f"_pattern_{index}"), "left"
+        )
     winner = F.least(*(f"_best_{index}" for index in range(len(patterns))))
     return matched.select(*rows.columns, winner["rule"].alias("rule"))

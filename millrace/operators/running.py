@@ -93,7 +93,9 @@ def _across_slices(
     far = (
         sliced.groupBy(_PART, *keys)
         .agg(*(each.total(order).alias(name) for name, each in columns.items()))
-        .withColumns({name: each.over(F.col(name), keys, [_PART]) for name, each in columns.items()})
+        .withColumns(
+            {name: each.over(F.col(name), keys, [_PART]) for name, each in columns.items()}
+        )
         .select(_PART, *keys, F.struct(*columns).alias("_far"))
     )
     near = _within_parts(sliced, keys, order, columns)
@@ -105,7 +107,7 @@ def _across_slices(
 
 def with_descending_rank(rows: DataFrame, keys: Sequence[str], value: str, rank: str) -> DataFrame:
     """Add 1 plus the number of the group's rows with a greater value; null for a null value."""
-    ties = rows.where(F.col(value).isNotNull()).groupBy(*keys, value).agg(F.count("*").alias("_ties"))
+    ties = rows.where(F.isnotnull(value)).groupBy(*keys, value).agg(F.count("*").alias("_ties"))
     ranks = with_running(ties, keys, [value], _greater=sum_after("_ties")).select(
         *keys, value, (F.coalesce("_greater", F.lit(0)) + 1).cast("int").alias(rank)
     )

@@ -29,7 +29,7 @@ def is_retained(keep_last: int) -> Column:
 
 
 def with_steps(snapshots: DataFrame, chosen: Column) -> DataFrame:
-    """Number the ``chosen`` snapshots as ``step`` 1, 2, ...; the others join the next one's step."""
+    """Number the ``chosen`` snapshots as ``step`` 1, 2, ...; any other takes the next step."""
     earlier = Window.orderBy(*SNAPSHOT_ORDER).rowsBetween(Window.unboundedPreceding, -1)
     flagged = numbered_snapshots(snapshots).withColumn("chosen", chosen)
     return flagged.withColumn("step", (F.count_if("chosen").over(earlier) + 1).cast("int"))
@@ -58,7 +58,9 @@ def file_usage(entries: DataFrame, snapshots: DataFrame, retained: Column) -> Da
         .where(F.col("uses") > 0)
         .withColumn("retained", F.coalesce("next", open_step) > F.col("step"))
         .groupBy("file_path")
-        .agg(F.bool_or("retained").alias("retained"), F.bool_or(F.isnull("next")).alias("in_latest"))
+        .agg(
+            F.bool_or("retained").alias("retained"), F.bool_or(F.isnull("next")).alias("in_latest")
+        )
     )
 
 

@@ -24,9 +24,12 @@ OFFER_GROUP = ("material_code", "vendor_id", "currency")
 
 
 def merge_real_changes(
-    source: VersionedSource, consumer: Consumer, errors: Table, ignore: Sequence[str] = AUDIT_COLUMNS
+    source: VersionedSource,
+    consumer: Consumer,
+    errors: Table,
+    ignore: Sequence[str] = AUDIT_COLUMNS,
 ) -> JobReport:
-    """Merge the rows that are new or changed in more than the ignored columns. Nothing is deleted."""
+    """Merge the rows that are new or changed beyond the ignored columns. Nothing is deleted."""
     with working_folder(errors.spark) as folder:
 
         def changed_rows(processed: int | None, latest: int | None) -> DataFrame:
@@ -63,7 +66,9 @@ def _merge_rows(
 
     def load(gains: DataFrame, write: Callable[[DataFrame], int]) -> Counts:
         with cached(gains.withColumnRenamed(DELTA, "copies")) as rows:
-            keyed, rejected = divert_rejects(rows, all_present(KEY), errors, "null in the key", latest)
+            keyed, rejected = divert_rejects(
+                rows, all_present(KEY), errors, "null in the key", latest
+            )
             merged = write(latest_per_key(keyed.drop("copies"), KEY, ROW_ORDER))
         return {"rows_merged": merged, "rows_rejected": rejected}
 
@@ -103,7 +108,9 @@ def follow_history(
             lambda groups: summary(source.within(groups), refreshed=True),
         )
 
-    return consumer.advance(latest, load_all, load_changes, source.has_version, reload_if_empty=False)
+    return consumer.advance(
+        latest, load_all, load_changes, source.has_version, reload_if_empty=False
+    )
 
 
 def offer_totals(rows: DataFrame) -> DataFrame:
@@ -128,7 +135,7 @@ def _silver(spark: SparkSession) -> tuple[Consumer, Table]:
 
 
 def silver_incremental_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the silver tag's snapshot, merge the real changes since, find no more; return the table."""
+    """Load the silver tag's snapshot, merge the real changes since, then skip an idle run."""
     source = portfolio_history(spark, data_dir)
     consumer, errors = _silver(spark)
     for visible in (source.as_it_stood(source.tagged("silver")), source, source):
@@ -137,7 +144,7 @@ def silver_incremental_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def silver_incremental_by_date(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the silver tag's snapshot, merge by date with a day's look-back, and return the table."""
+    """Load the silver tag's snapshot, then merge by date with a day's look-back."""
     source = portfolio_history(spark, data_dir)
     consumer, errors = _silver(spark)
     for visible in (source.as_it_stood(source.tagged("silver")), source):

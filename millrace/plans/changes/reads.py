@@ -56,7 +56,9 @@ def latest_version_read(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def version_as_of_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the table as it stood on 1, 15 and 25 June 2025."""
-    return read_as_of(portfolio_history(spark, data_dir), ["2025-06-01", "2025-06-15", "2025-06-25"])
+    return read_as_of(
+        portfolio_history(spark, data_dir), ["2025-06-01", "2025-06-15", "2025-06-25"]
+    )
 
 
 def net_changelog(spark: SparkSession, data_dir: str) -> DataFrame:

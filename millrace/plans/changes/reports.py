@@ -6,16 +6,16 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from millrace.datasets import read_dataset
+from millrace.frames import as_rows
 from millrace.functions.predicates import is_true
 from millrace.operators.changes import date_bound, rewritten_contents
 from millrace.operators.snapshots import numbered_snapshots, with_steps
 from millrace.plans.changes.source import AUDIT_COLUMNS, portfolio_history
-from millrace.quality.checks import as_rows
 from millrace.sources.versioned import VersionedSource
 
 
 def backlog_by_consumer(source: VersionedSource, ignore: Sequence[str]) -> DataFrame:
-    """Per consumer: its snapshot, the commits since, and the net and real changes that they hold."""
+    """Per consumer: its snapshot, the commits since, and their net and real changes."""
     watched = (F.size("consumer_tags") > 0) | (F.col("later_snapshots") == 0)
     position = F.struct("step", "snapshot_id", F.col("later_snapshots").alias("commits_behind"))
     consumers = (

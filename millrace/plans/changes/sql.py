@@ -28,7 +28,8 @@ def _tagged(consumer: str) -> str:
 
 
 def _tag_time(consumer: str) -> str:
-    return f"(SELECT date_trunc('second', committed_at) FROM versions WHERE v = {_tagged(consumer)})"
+    version = _tagged(consumer)
+    return f"(SELECT date_trunc('second', committed_at) FROM versions WHERE v = {version})"
 
 
 def _rows(version: str) -> str:
@@ -36,15 +37,18 @@ def _rows(version: str) -> str:
 
 
 def row_per_key(rows: str) -> str:
+    """A subquery of the row that speaks for each whole key."""
     return f"""(SELECT * FROM {rows} WHERE {WHOLE_KEY}
                 QUALIFY row_number() OVER (PARTITION BY {KEY} ORDER BY {_GREATEST_FIRST}) = 1)"""
 
 
 def equal_in(left: str, right: str, columns: str) -> str:
+    """A condition that two relations agree in these columns, nulls equal."""
     return " AND ".join(f"{left}.{c} IS NOT DISTINCT FROM {right}.{c}" for c in columns.split(", "))
 
 
 def since_tag(consumer: str) -> str:
+    """A WITH clause of ``earlier``, ``latest``, ``gained``, ``lost`` and ``upserts`` for a tag."""
     return f"""WITH {HISTORY},
     earlier AS {_rows(_tagged(consumer))}, latest AS {_rows(_LATEST)},
     gained AS (FROM latest EXCEPT ALL FROM earlier), lost AS (FROM earlier EXCEPT ALL FROM latest),
@@ -77,7 +81,8 @@ SELECT as_of, snapshot_id, {DATA} FROM chosen JOIN versions USING (v) JOIN held
 """
 
 NET_CHANGELOG_SQL = f"""
-{since_tag("gold")} SELECT 'INSERT' AS change_type, * FROM gained UNION ALL SELECT 'DELETE', * FROM lost
+{since_tag("gold")}
+SELECT 'INSERT' AS change_type, * FROM gained UNION ALL SELECT 'DELETE', * FROM lost
 """
 
 EFFECTIVE_UPSERTS_SQL = f"{since_tag('gold')} FROM upserts"
@@ -96,7 +101,8 @@ WHERE {_tagged("export")} = 0
 """
 
 UNCHANGED_REWRITES_SQL = f"""
-SELECT {CONTENT}, count(DISTINCT commit_snapshot_id) AS rewrites, max(change_ordinal) AS last_ordinal
+SELECT {CONTENT}, count(DISTINCT commit_snapshot_id) AS rewrites,
+       max(change_ordinal) AS last_ordinal
 FROM portfolio_changelog i SEMI JOIN portfolio_changelog d
   ON d.change_type = 'DELETE' AND {equal_in("i", "d", f"commit_snapshot_id, {CONTENT}")}
 WHERE change_type = 'INSERT' GROUP BY ALL
@@ -129,7 +135,8 @@ written AS (
 ),
 sizes AS (SELECT v, count(*) AS copies FROM held GROUP BY v)
 SELECT snapshot_id, v::INT AS version_no, coalesce(sum(i), 0)::BIGINT AS inserts,
-       coalesce(sum(d), 0)::BIGINT AS deletes, coalesce(sum(least(i, d)), 0)::BIGINT AS carried_over,
+       coalesce(sum(d), 0)::BIGINT AS deletes,
+       coalesce(sum(least(i, d)), 0)::BIGINT AS carried_over,
        coalesce(max(copies), 0) AS rows_after
 FROM versions LEFT JOIN written USING (snapshot_id) LEFT JOIN sizes USING (v) GROUP BY 1, 2
 """

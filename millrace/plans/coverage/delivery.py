@@ -1,4 +1,4 @@
-"""Passing coverage reports on: to the catalog, to a reporting database and through the quarantine."""
+"""Passing coverage reports on: to the catalog, to a database and through the quarantine."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,7 +27,9 @@ def load_sound_reports(reports: DataFrame, target: Table, log: ErrorLog) -> JobR
         return report(target.name, rows_loaded=target.overwrite(sound))
 
 
-def publish_years(reports: DataFrame, arrivals: DataFrame, target: Table | CatalogTable) -> JobReport:
+def publish_years(
+    reports: DataFrame, arrivals: DataFrame, target: Table | CatalogTable
+) -> JobReport:
     """Rebuild, from all ``reports``, only the year partitions for which reports have arrived."""
     affected = with_match(reports, arrivals, ["report_year"])
     loaded = target.overwrite_partitions(first_reports(affected, *COUNTS))
@@ -35,7 +37,7 @@ def publish_years(reports: DataFrame, arrivals: DataFrame, target: Table | Catal
 
 
 def coverage_catalog_publish(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the clean rows as a catalog table by year, refresh it with 2025's reports, read it."""
+    """Publish the clean rows as a catalog table by year, then refresh it with 2025's arrivals."""
     reports = read_dataset(spark, data_dir, "coverage_reports")
     early = F.col("received_at") < moment("2025-01-01")
     with working_folder(spark) as folder:

@@ -34,7 +34,9 @@ def _gold(warehouse: Warehouse) -> Consumer:
 def load_bronze(env: Environment) -> JobReport:
     """Overwrite the raw layer with the distinct reports."""
     target = _bronze(env.warehouse)
-    return report(target.name, rows_loaded=target.overwrite(env.read("coverage_reports").distinct()))
+    return report(
+        target.name, rows_loaded=target.overwrite(env.read("coverage_reports").distinct())
+    )
 
 
 def merge_silver(env: Environment) -> JobReport:

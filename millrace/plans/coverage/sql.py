@@ -96,7 +96,8 @@ fields AS (
 typed AS (SELECT *, replace(lower(json_type(record -> field_name)), 'varchar', 'string') AS found
           FROM fields)
 SELECT field_name,
-       if(found IN ('bigint', 'ubigint', 'double'), 'number', coalesce(found, 'absent')) AS json_type,
+       if(found IN ('bigint', 'ubigint', 'double'), 'number', coalesce(found, 'absent'))
+           AS json_type,
        count(*) AS record_count, count(DISTINCT pull_id) AS pull_count,
        field_name IN {FIELDS} AS declared
 FROM typed GROUP BY 1, 2
@@ -193,7 +194,8 @@ FROM pairs WHERE months_missing > 0
 """
 
 COVERAGE_RESTATEMENTS_SQL = f"""
-SELECT report_year, report_month, fund, count(*) AS reports, count(DISTINCT ({_COUNTS})) AS variants,
+SELECT report_year, report_month, fund, count(*) AS reports,
+       count(DISTINCT ({_COUNTS})) AS variants,
        first(total_covered ORDER BY report_id) AS first_total,
        last(total_covered ORDER BY report_id) AS last_total,
        last_total::BIGINT - first_total AS difference

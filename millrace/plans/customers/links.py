@@ -16,13 +16,17 @@ def ownership_roots(records: DataFrame) -> DataFrame:
     """Per customer: its top owning account, its distance from it and the size of that group."""
     roots = find_roots(current_customers(records, "parent_customer_id").toDF("node", "parent"))
     sizes = roots.groupBy("root").count()
-    return skew_safe_join(roots, sizes, ["root"]).toDF("customer_id", "root_id", "depth", "group_size")
+    return skew_safe_join(roots, sizes, ["root"]).toDF(
+        "customer_id", "root_id", "depth", "group_size"
+    )
 
 
 def duplicate_clusters(records: DataFrame) -> DataFrame:
     """Per customer id: the least id linked to it through shared identifiers, and how many are."""
     known = records.where(F.isnotnull("customer_id")).withColumnRenamed("customer_id", "node")
-    tokens = [F.concat(F.lit(f"{name}:"), ascii_lower(without_whitespace(name))) for name in IDENTIFIERS]
+    tokens = [
+        F.concat(F.lit(f"{name}:"), ascii_lower(without_whitespace(name))) for name in IDENTIFIERS
+    ]
     memberships = known.select("node", F.explode(F.array(*tokens)).alias("token")).dropna()
     followers = connected_components(link_by_shared_token(memberships))
     sizes = followers.groupBy("component").agg((F.count("*") + 1).alias("size"))

@@ -58,7 +58,8 @@ FROM (
 FILTER_VALUE_LISTS_SQL = """
 SELECT record_id, customer_id, source_system, segment, account_status, country_code
 FROM customer_master
-WHERE source_system IN ('ERP', 'MOBILE', 'WEBSHOP') AND account_status NOT IN ('INACTIVE', 'DELETED')
+WHERE source_system IN ('ERP', 'MOBILE', 'WEBSHOP')
+  AND account_status NOT IN ('INACTIVE', 'DELETED')
 """
 
 FILTER_CONTAINS_ANY_SQL = """
@@ -100,18 +101,21 @@ CUSTOMER_GROUP_ROOTS_SQL = f"""
 WITH RECURSIVE customers AS {CUSTOMERS},
 descent AS (
     SELECT customer_id, customer_id AS root_id, 0 AS depth FROM customers
-    WHERE parent_customer_id IS NULL OR parent_customer_id NOT IN (SELECT customer_id FROM customers)
+    WHERE parent_customer_id IS NULL
+       OR parent_customer_id NOT IN (SELECT customer_id FROM customers)
     UNION ALL
     SELECT c.customer_id, root_id, depth + 1
     FROM descent d JOIN customers c ON c.parent_customer_id = d.customer_id
 )
-SELECT customer_id, root_id, depth, nullif(count(depth) OVER (PARTITION BY root_id), 0) AS group_size
+SELECT customer_id, root_id, depth,
+       nullif(count(depth) OVER (PARTITION BY root_id), 0) AS group_size
 FROM customers LEFT JOIN descent USING (customer_id)
 """
 
 CUSTOMER_DUPLICATE_CLUSTERS_SQL = f"""
 WITH RECURSIVE raw_tokens AS (
-    SELECT customer_id, unnest(['t' || {_stripped("tax_number")}, 'e' || {_stripped("email")}]) AS raw
+    SELECT customer_id,
+           unnest(['t' || {_stripped("tax_number")}, 'e' || {_stripped("email")}]) AS raw
     FROM customer_master WHERE customer_id IS NOT NULL
 ),
 tokens AS (

@@ -1,4 +1,4 @@
-"""The course of an incremental job: restart, load in full, skip or load changes, then save progress.
+"""The course of an incremental job: load in full, load changes or skip, then save progress.
 
 Progress is saved last and names the version that was read, not whichever is newest by then. A job
 that stops in between repeats its load, which merges make harmless.

@@ -70,7 +70,9 @@ def portfolio_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def field_rule_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the rows that break each of the contract's field rules."""
-    return count_rule_violations(read_dataset(spark, data_dir, "portfolio_feed"), portfolio_contract())
+    return count_rule_violations(
+        read_dataset(spark, data_dir, "portfolio_feed"), portfolio_contract()
+    )
 
 
 def duplicate_key_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -61,7 +61,8 @@ checks AS (
            generate_subscripts(results, 1) <= 4 AS is_share
     FROM measured
 )
-SELECT check_name, observed, threshold, if(check_name = 'freshness', 'warning', 'error') AS severity,
+SELECT check_name, observed, threshold,
+       if(check_name = 'freshness', 'warning', 'error') AS severity,
        coalesce(if(is_share, observed >= threshold, observed <= threshold), false) AS passed
 FROM checks
 """
@@ -94,8 +95,8 @@ FROM portfolio_feed GROUP BY 1
 
 DAILY_VOLUME_CHECK_SQL = """
 WITH days AS (
-    SELECT unnest(generate_series(min(received_at)::DATE, max(received_at)::DATE, INTERVAL 1 DAY))::DATE
-               AS received_day
+    SELECT unnest(generate_series(min(received_at)::DATE, max(received_at)::DATE,
+                                  INTERVAL 1 DAY))::DATE AS received_day
     FROM portfolio_feed
 )
 SELECT received_day, count(update_id) AS row_count,
@@ -120,7 +121,8 @@ GROUP BY 1, 2
 """
 
 EXACT_COLUMN_PROFILE_SQL = "\nUNION ALL ".join(
-    f"""SELECT '{name}' AS column_name, count(*) AS row_count, count(*) - count({name}) AS null_count,
+    f"""SELECT '{name}' AS column_name, count(*) AS row_count,
+        count(*) - count({name}) AS null_count,
         count(DISTINCT {name}) AS distinct_estimate FROM portfolio_feed"""
     for name in DATA_COLUMNS
 )
@@ -141,6 +143,7 @@ EXACT_VALUE_COUNTS_SQL = "\nUNION ALL ".join(
 )
 
 SORTED_DELAYS_SQL = """
-SELECT vendor_id, list_sort(list(date_diff('microsecond', last_updated, received_at) / 1e6)) AS delays
+SELECT vendor_id,
+       list_sort(list(date_diff('microsecond', last_updated, received_at) / 1e6)) AS delays
 FROM portfolio_feed WHERE last_updated IS NOT NULL GROUP BY vendor_id
 """

@@ -30,7 +30,9 @@ def row_net_price() -> Column:
     return net_price(*map(F.col, ("price", "discount_percentage", "tax_rate"))).alias("net_price")
 
 
-def _with_rule(rows: DataFrame, rules: DataFrame, kind: str, day: date, *outcomes: str) -> DataFrame:
+def _with_rule(
+    rows: DataFrame, rules: DataFrame, kind: str, day: date, *outcomes: str
+) -> DataFrame:
     """Add ``rule``: the id and outcomes of the winning rule of a kind that is in force on a day."""
     out_of_force = is_true((F.col("valid_from") > day) | (F.col("valid_to") <= day))
     in_force = rules.where((F.col("rule_kind") == kind) & ~out_of_force)
@@ -98,7 +100,9 @@ def build_eligibility(
     return report(ELIGIBILITY_TABLE, rows_loaded=loaded)
 
 
-def with_segment_and_category(rows: DataFrame, records: DataFrame, materials: DataFrame) -> DataFrame:
+def with_segment_and_category(
+    rows: DataFrame, records: DataFrame, materials: DataFrame
+) -> DataFrame:
     """Add the customer's ``segment`` and the material's ``category``; null where unknown."""
     segmented = lookup(rows, current_customers(records, "segment"), "customer_id", ["segment"])
     return lookup(segmented, materials, "material_code", ["category"])
@@ -160,4 +164,6 @@ def lookup_enrich(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every update its customer's segment and country and its material's attributes."""
     read = partial(read_dataset, spark, data_dir)
     updates = read("portfolio_feed").select("update_id", "customer_id", "material_code")
-    return describe_updates(updates, *map(read, ("customer_master", "countries", "material_catalog")))
+    return describe_updates(
+        updates, *map(read, ("customer_master", "countries", "material_catalog"))
+    )

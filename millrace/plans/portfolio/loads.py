@@ -33,7 +33,7 @@ AUDIT_CLOCK = datetime(2025, 7, 1, microsecond=750_000)
 
 
 def append_delivery(delivery: DataFrame, target: Table) -> JobReport:
-    """Append a delivery unchanged. The job fails if it wrote more or fewer rows than it was given."""
+    """Append a delivery unchanged. The job fails unless it wrote as many rows as it read."""
     extracted, loaded = delivery.count(), target.append(delivery)
     status = Status.OK if extracted == loaded else Status.FAILED
     counts = {"rows_extracted": extracted, "rows_loaded": loaded}
@@ -56,7 +56,7 @@ def append_if_compatible(
 
 
 def replace_days(delivery: DataFrame, target: Table, tidy: bool = True) -> JobReport:
-    """Replace the update days that a delivery covers; ``tidy`` then clears old versions and files."""
+    """Replace the days that a delivery covers; ``tidy`` then clears old versions and files."""
     load_type = LoadType.INCREMENTAL if target.exists() else LoadType.INITIAL
     loaded = target.overwrite_partitions(with_update_day(delivery))
     if tidy:
@@ -115,7 +115,9 @@ def merge_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return target.read()
 
 
-def local_audit_times(spark: SparkSession, data_dir: str, clock: datetime = AUDIT_CLOCK) -> DataFrame:
+def local_audit_times(
+    spark: SparkSession, data_dir: str, clock: datetime = AUDIT_CLOCK
+) -> DataFrame:
     """Stamp every update with the run, and give its times as local wall-clock times."""
     received, updated = (
         wall_clock(F.col(name), LOCAL_ZONE) for name in ("received_at", "last_updated")

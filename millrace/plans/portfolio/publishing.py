@@ -35,9 +35,13 @@ def publish_portfolio(
     contract.check_schema(feed)
     rules = contract.row_conditions()
     offends = all_of(rules.values()).eqNullSafe(False)
-    rejected = quarantine.overwrite(feed.where(offends).withColumn("broken_rules", broken_rules(rules)))
+    rejected = quarantine.overwrite(
+        feed.where(offends).withColumn("broken_rules", broken_rules(rules))
+    )
     accepted = feed.where(~offends).select("update_id", *contract.fields)
-    written = published.overwrite(with_update_day(latest_per_key(accepted, contract.key, UPDATE_ORDER)))
+    written = published.overwrite(
+        with_update_day(latest_per_key(accepted, contract.key, UPDATE_ORDER))
+    )
     read = feed.count()
     return report(
         published.name,
@@ -93,7 +97,9 @@ def apply_retention(
     return (
         union_all(rows.withColumn("tier", F.lit(name)) for name, rows in measured.items())
         .groupBy("tier", "update_day")
-        .agg(F.count("*").alias("row_count"), F.count_distinct("customer_id").alias("customer_count"))
+        .agg(
+            F.count("*").alias("row_count"), F.count_distinct("customer_id").alias("customer_count")
+        )
     )
 
 
@@ -102,13 +108,17 @@ def portfolio_validated_publish(spark: SparkSession, data_dir: str) -> DataFrame
     warehouse = Warehouse.scratch(spark)
     published = warehouse.table("portfolio_published", partition_by=["update_day"])
     feed = read_dataset(spark, data_dir, "portfolio_feed")
-    publish_portfolio(feed, publishing_contract(), published, warehouse.table("portfolio_quarantine"))
+    publish_portfolio(
+        feed, publishing_contract(), published, warehouse.table("portfolio_quarantine")
+    )
     return published.read()
 
 
 def daily_file_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the feed by day as Parquet, CSV and JSON, and return each export's control totals."""
-    return export_by_day(read_dataset(spark, data_dir, "portfolio_feed"), scratch_folder(spark).path)
+    return export_by_day(
+        read_dataset(spark, data_dir, "portfolio_feed"), scratch_folder(spark).path
+    )
 
 
 def retention_tiers(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -36,7 +36,8 @@ offers AS (
 ),
 pairs AS (SELECT customer_id, segment, offers.* FROM {CUSTOMERS} JOIN offers USING (sales_org)),
 decided AS (SELECT *, ({_WINNING_RULE}) AS rule_id FROM pairs o)
-SELECT customer_id, material_code, d.vendor_id, rule_id, coalesce(is_eligible, false) AS is_eligible,
+SELECT customer_id, material_code, d.vendor_id, rule_id,
+       coalesce(is_eligible, false) AS is_eligible,
        if(rule_id IS NULL, 'no rule', reason) AS eligibility_reason, list_price AS price, currency
 FROM decided d LEFT JOIN rules USING (rule_id)
 """
@@ -75,13 +76,16 @@ FROM (VALUES (1), (2), (3)) d(delivery_no) LEFT JOIN feed ON n <= delivery_no GR
 
 OVERWRITE_DAY_PARTITIONS_SQL = """
 SELECT *, last_updated::DATE AS update_day FROM portfolio_feed
-QUALIFY received_at >= '2025-06-15' OR max(received_at) OVER (PARTITION BY update_day) < '2025-06-15'
+QUALIFY received_at >= '2025-06-15'
+     OR max(received_at) OVER (PARTITION BY update_day) < '2025-06-15'
 """
 
 MERGE_UPSERT_SQL = f"""
 WITH keyed AS (SELECT * FROM portfolio_feed WHERE {WHOLE_KEY}),
-target AS (SELECT * EXCLUDE (received_at) FROM keyed WHERE received_at < '2025-06-15' {NEWEST_OF_KEY}),
-batch AS (SELECT * EXCLUDE (received_at) FROM keyed WHERE received_at >= '2025-06-15' {NEWEST_OF_KEY})
+target AS (SELECT * EXCLUDE (received_at) FROM keyed
+           WHERE received_at < '2025-06-15' {NEWEST_OF_KEY}),
+batch AS (SELECT * EXCLUDE (received_at) FROM keyed
+           WHERE received_at >= '2025-06-15' {NEWEST_OF_KEY})
 SELECT *, 'kept' AS merge_result FROM target ANTI JOIN batch USING ({KEY})
 UNION ALL SELECT *, 'updated' FROM batch SEMI JOIN target USING ({KEY})
 UNION ALL SELECT *, 'inserted' FROM batch ANTI JOIN target USING ({KEY})
@@ -159,11 +163,13 @@ SELECT update_id, {KEY}, last_updated, price, lag(price) OVER history AS previou
            history ROWS BETWEEN CURRENT ROW AND UNBOUNDED FOLLOWING) AS arrived_late
 FROM (SELECT DISTINCT * FROM portfolio_feed WHERE {WHOLE_KEY} AND last_updated IS NOT NULL)
 WINDOW history AS (PARTITION BY {KEY} ORDER BY last_updated, update_id)
-QUALIFY row_number() OVER history > 1 AND price IS NOT NULL AND price IS DISTINCT FROM previous_price
+QUALIFY row_number() OVER history > 1
+    AND price IS NOT NULL AND price IS DISTINCT FROM previous_price
 """
 
 PORTFOLIO_DASHBOARD_TOTALS_SQL = f"""
-SELECT ['segment_category', 'segment', 'category', 'total'][grouping(segment, category) + 1] AS grain,
+SELECT ['segment_category', 'segment', 'category', 'total'][grouping(segment, category) + 1]
+           AS grain,
        segment, category, count(*) AS offers, count(*) FILTER (is_eligible) AS eligible_offers,
        eligible_offers / offers AS eligible_share, count(DISTINCT customer_id) AS customer_count,
        count(DISTINCT vendor_id) AS vendor_count

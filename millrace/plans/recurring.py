@@ -98,7 +98,9 @@ def _publish(env: Environment) -> JobReport:
 
 def _check_quality(env: Environment) -> JobReport:
     target = env.warehouse.table("portfolio_quality")
-    return write_quality_report(_published(env).read(), publishing_contract(), env.run.clock, target)
+    return write_quality_report(
+        _published(env).read(), publishing_contract(), env.run.clock, target
+    )
 
 
 def _eligibility(env: Environment) -> JobReport:
@@ -116,7 +118,8 @@ def _pricing(env: Environment) -> JobReport:
 def _compact_published(env: Environment) -> JobReport:
     table = _published(env)
     rewritten = compact(table)
-    return report(table.name, rows_rewritten=rewritten, orphan_folders=tidy_after_load(table).count())
+    orphans = env.warehouse.table("orphan_folders").overwrite(tidy_after_load(table))
+    return report(table.name, rows_rewritten=rewritten, orphan_folders=orphans)
 
 
 def _sync_silver(env: Environment) -> JobReport:

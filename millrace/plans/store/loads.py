@@ -25,7 +25,7 @@ def stand_in_loader(
 
 
 def apply_load(loader: StoreLoader, requests: DataFrame, first_run: bool) -> JobReport:
-    """Apply the puts among the requests in their order, then the deletes unless it is a first run."""
+    """Apply the puts among the requests in order, then the deletes unless it is a first run."""
     kind = F.col("request_kind")
     puts, deletes = requests.where(kind == "put"), requests.where(kind == "delete")
     return loader.load(puts, deletes, first_run, put_order=["load_no", "request_id"])
@@ -33,8 +33,8 @@ def apply_load(loader: StoreLoader, requests: DataFrame, first_run: bool) -> Job
 
 def size_puts(requests: DataFrame, sized: Table, rejects: Table) -> None:
     """Write every distinct put with its compressed payload and size, and log the oversized ones."""
-    puts = requests.where(F.col("request_kind") == "put").select("request_id", *ATTRIBUTES).distinct()
-    measured = puts.withColumn("payload_bytes", F.octet_length(PAYLOAD).cast("long"))
+    puts = requests.where(F.col("request_kind") == "put").select("request_id", *ATTRIBUTES)
+    measured = puts.distinct().withColumn("payload_bytes", F.octet_length(PAYLOAD).cast("long"))
     sized.overwrite(
         pack_items(measured, ATTRIBUTES).select(
             "request_id",
@@ -73,5 +73,7 @@ def store_item_sizing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compress the payload of every put and say whether its item fits the store's size limit."""
     warehouse = Warehouse.scratch(spark)
     sized = warehouse.table("store_items")
-    size_puts(read_dataset(spark, data_dir, "store_requests"), sized, warehouse.table("store_rejects"))
+    size_puts(
+        read_dataset(spark, data_dir, "store_requests"), sized, warehouse.table("store_rejects")
+    )
     return sized.read()

@@ -11,7 +11,7 @@ from millrace.storage.upkeep import TARGET_FILE_BYTES, compact, sweep_orphans
 def compact_and_measure(
     table: Table, *controls: Column, target_bytes: int = TARGET_FILE_BYTES
 ) -> DataFrame:
-    """Compact a table; give per partition the ``controls`` afterwards and its files before and after."""
+    """Compact a table; give each partition's ``controls`` and its files before and after."""
 
     def file_counts(name: str) -> DataFrame:
         return table.files().groupBy(table.partition_by).agg(F.count("*").alias(name))
@@ -25,7 +25,7 @@ def compact_and_measure(
 
 
 def sweep_and_measure(table: Table, *controls: Column) -> DataFrame:
-    """Sweep up orphans; give per partition the files deleted and spared, and then the ``controls``."""
+    """Sweep up orphans; give each partition's deleted and spared files and its ``controls``."""
     orphans = sweep_orphans(table)
     rows = table.read()
     partitions = [
@@ -38,7 +38,9 @@ def sweep_and_measure(table: Table, *controls: Column) -> DataFrame:
         f"{action}_files": F.sum(F.when(F.col("action") == action, F.col("files")))
         for action in ("deleted", "spared")
     }
-    swept = orphans.groupBy(partitions).agg(*(count.alias(name) for name, count in outcomes.items()))
+    swept = orphans.groupBy(partitions).agg(
+        *(count.alias(name) for name, count in outcomes.items())
+    )
     measured = rows.groupBy(table.partition_by).agg(*controls)
     return (
         join_one_to_one(measured, swept, table.partition_by)

@@ -29,7 +29,11 @@ DELETION_LIST = "files_to_delete"
 
 
 def plan_file_deletions(
-    entries: DataFrame, snapshots: DataFrame, warehouse: Warehouse, now: datetime, keep_last: int = 2
+    entries: DataFrame,
+    snapshots: DataFrame,
+    warehouse: Warehouse,
+    now: datetime,
+    keep_last: int = 2,
 ) -> JobReport:
     """List the snapshots to retain, and the stored files that are 'expired' or an 'orphan'.
 
@@ -46,7 +50,9 @@ def plan_file_deletions(
     deletions.truncate()
 
     def condemn(files: DataFrame, reason: str) -> int:
-        return deletions.append(files.select("file_path", F.lit(reason).alias("reason"), "size_bytes"))
+        return deletions.append(
+            files.select("file_path", F.lit(reason).alias("reason"), "size_bytes")
+        )
 
     def expire_snapshots() -> int:
         kept = numbered_snapshots(snapshots).where(retained).select(snapshots.columns)
@@ -61,7 +67,9 @@ def plan_file_deletions(
         expired = guard.run("expire_snapshots", expire_snapshots)
         orphans = guard.run("find_orphans", find_orphans)
     status = Status.FAILED if guard.failures else Status.OK
-    return report(DELETION_LIST, status=status, expired_files=expired or 0, orphan_files=orphans or 0)
+    return report(
+        DELETION_LIST, status=status, expired_files=expired or 0, orphan_files=orphans or 0
+    )
 
 
 def lost_files(entries: DataFrame, snapshots: DataFrame, keep_last: int = 2) -> DataFrame:

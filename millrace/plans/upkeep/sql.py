@@ -10,8 +10,8 @@ _FILE_USES = f"""{HISTORY}, uses AS (
 
 
 def _retained(keep_last: int) -> str:
-    return f"""(FROM versions
-                WHERE len(consumer_tags) > 0 OR v > (SELECT count(*) FROM versions) - {keep_last})"""
+    return f"""(FROM versions WHERE len(consumer_tags) > 0
+                OR v > (SELECT count(*) FROM versions) - {keep_last})"""
 
 
 MISSING_DATA_FILES_SQL = f"""
@@ -26,7 +26,8 @@ DAILY_MAINTENANCE_SQL = f"""
 WITH {_FILE_USES},
 listed AS (
     SELECT file_path,
-           CASE WHEN file_path IN (SELECT file_path FROM uses JOIN {_retained(2)} USING (v)) THEN NULL
+           CASE WHEN file_path IN (SELECT file_path FROM uses JOIN {_retained(2)} USING (v))
+                THEN NULL
                 WHEN file_path IN (SELECT file_path FROM uses) THEN 'expired'
                 WHEN max(modified_at) < '2025-06-30' THEN 'orphan' END AS reason,
            max(size_bytes) AS size_bytes

@@ -1,12 +1,12 @@
 """Measuring a table against its contract. All checks are aggregations with partial results."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from millrace.frames import union_all
+from millrace.frames import as_rows, union_all
 from millrace.functions.predicates import all_of, is_true
 from millrace.functions.times import hours_between, moment
 from millrace.quality.contract import Check, DataContract
@@ -34,11 +34,6 @@ def count_rule_violations(rows: DataFrame, contract: DataContract) -> DataFrame:
     return as_rows(rows, results).withColumn("passed", F.col("violations") == 0)
 
 
-def as_rows(rows: DataFrame, results: Sequence[Column]) -> DataFrame:
-    """Compute structs of aggregates over the whole frame in one pass and give each as a row."""
-    return rows.agg(F.array(*results).alias("results")).select(F.inline("results"))
-
-
 def evaluate_checks(rows: DataFrame, contract: DataContract, as_of: datetime) -> DataFrame:
     """One row per check: ``observed``, ``threshold``, ``severity`` and whether it ``passed``.
 
@@ -47,7 +42,9 @@ def evaluate_checks(rows: DataFrame, contract: DataContract, as_of: datetime) ->
     shared_pass, own_passes = [], []
     for name, check in contract.checks.items():
         if check.kind == "sql":
-            own_passes.append(as_rows(_run_sql(rows, check.sql), [_verdict(name, check, F.max("n"))]))
+            own_passes.append(
+                as_rows(_run_sql(rows, check.sql), [_verdict(name, check, F.max("n"))])
+            )
         elif check.kind == "uniqueness":
             share = F.try_divide(F.count("*"), F.sum("count"))
             per_key = rows.groupBy(*check.columns).count()
@@ -85,7 +82,9 @@ def _verdict(name: str, check: Check, measure: Column) -> Column:
     )
 
 
-def missing_parents(rows: DataFrame, parents: Mapping[str, DataFrame], *measures: Column) -> DataFrame:
+def missing_parents(
+    rows: DataFrame, parents: Mapping[str, DataFrame], *measures: Column
+) -> DataFrame:
     """Per column, the non-null values that its parent's column of the same name lacks.
 
     Rows are reduced to their distinct values, with ``measures`` of each, before they meet the

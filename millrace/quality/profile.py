@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from millrace.quality.checks import as_rows
+from millrace.frames import as_rows
 
 # 2^14 registers give a standard error of 0.8 percent.
 _HLL_BITS = 14
@@ -42,7 +42,9 @@ def key_growth(rows: DataFrame, keys: Sequence[str], day: str) -> DataFrame:
     by_day = Window.orderBy(F.unix_date(day))
 
     def estimate(days_back: int) -> Column:
-        return F.hll_sketch_estimate(F.hll_union_agg("sketch").over(by_day.rangeBetween(days_back, 0)))
+        return F.hll_sketch_estimate(
+            F.hll_union_agg("sketch").over(by_day.rangeBetween(days_back, 0))
+        )
 
     return (
         rows.groupBy(day)

@@ -48,7 +48,9 @@ class ErrorLog:
         one_line = F.replace("error", F.lit("\n"), F.lit("\\n"))
         one_line = F.replace(one_line, F.lit("\r"), F.lit("\\r"))
         lines = entries.select("source", "step", "row", "dt", one_line.alias("error"))
-        return write_files(lines, self.folder.path, "csv", mode="append", emptyValue="''", **_QUOTING)
+        return write_files(
+            lines, self.folder.path, "csv", mode="append", emptyValue="''", **_QUOTING
+        )
 
     def quarantine(self, rows: DataFrame, source: str, checks: Mapping[str, Column]) -> DataFrame:
         """Log each row, as JSON, once per check that is false for it; return the other rows."""
@@ -59,7 +61,9 @@ class ErrorLog:
             as_json(F.struct(*rows.columns)).alias("row"),
             moment(utc_now()).alias("dt"),
         )
-        self.append(failures.withColumn("error", F.concat(F.lit("the row fails the check "), "step")))
+        self.append(
+            failures.withColumn("error", F.concat(F.lit("the row fails the check "), "step"))
+        )
         return rows.where(~offends)
 
 
@@ -81,7 +85,9 @@ class StepGuard:
 
     def __exit__(self, *raised: object) -> None:
         if self.failures:
-            self.log.append(small_frame(self.log.folder.spark, self.failures, LOG_SCHEMA).coalesce(1))
+            self.log.append(
+                small_frame(self.log.folder.spark, self.failures, LOG_SCHEMA).coalesce(1)
+            )
 
     def run(
         self, step: str | None, action: Callable[[], Result], context: DataFrame | None = None

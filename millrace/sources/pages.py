@@ -154,6 +154,8 @@ def field_types(responses: DataFrame, declared: Sequence[str]) -> DataFrame:
         .agg(F.count("*").alias("records"))
         .select("pull_id", "records", F.inline(F.array_union("shape", absent)))
         .groupBy("field_name", "json_type")
-        .agg(F.sum("records").alias("record_count"), F.count_distinct("pull_id").alias("pull_count"))
+        .agg(
+            F.sum("records").alias("record_count"), F.count_distinct("pull_id").alias("pull_count")
+        )
         .withColumn("declared", F.array_contains(expected, F.col("field_name")))
     )

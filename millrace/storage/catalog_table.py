@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from millrace.frames import empty_frame
 from millrace.functions.predicates import all_of
+from millrace.operators.dedup import require_unique_keys
 from millrace.operators.merge import upsert
 from millrace.storage.schema import evolve
 from millrace.storage.scratch import counted, materialize, working_folder
@@ -76,6 +77,7 @@ class CatalogTable:
 
         A table format does that itself. Any other table is rewritten from a staged copy.
         """
+        require_unique_keys(batch, keys)
         if not self.exists():
             self.overwrite(batch)
         elif self.provider in FORMATS_WITH_MERGE:

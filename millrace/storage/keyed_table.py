@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millrace.frames import estimated_bytes
+from millrace.functions.predicates import is_true
 from millrace.operators.merge import upsert
 from millrace.storage.folder import Folder
 from millrace.storage.schema import evolve
@@ -67,7 +68,7 @@ class KeyedTable:
             return rows
         batches = self._pending.read(pending_version).where(F.col(_BATCH_NO) > folded)
         merged = upsert(rows, batches, self.keys, self.newest_by, batch_order=[_BATCH_NO])
-        return merged.where(~F.col(_REMOVED).eqNullSafe(True)).drop(_BATCH_NO, _REMOVED)
+        return _without_removed(merged).drop(_BATCH_NO)
 
     def overwrite(self, rows: DataFrame) -> int:
         """Replace all rows with ``rows``, which has one row per key."""
@@ -85,7 +86,7 @@ class KeyedTable:
         else:
             changes = batch.withColumn(_REMOVED, F.lit(False))
         if not self.exists():
-            return self.overwrite(changes.where(~F.col(_REMOVED)).drop(_REMOVED))
+            return self.overwrite(_without_removed(changes))
         evolve(self._main.read().schema, changes.schema, required=self.keys)
         batch_no = self._pending.version() + 1
         numbered = changes.withColumn(_BATCH_NO, F.lit(batch_no))
@@ -114,3 +115,7 @@ class KeyedTable:
         if len(self._pending.commit().folders) >= MAX_PENDING_BATCHES:
             return True
         return estimated_bytes(self._pending.read()) > estimated_bytes(self._main.read())
+
+
+def _without_removed(rows: DataFrame) -> DataFrame:
+    return rows.where(~is_true(F.col(_REMOVED))).drop(_REMOVED)

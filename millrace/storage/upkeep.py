@@ -22,7 +22,8 @@ VERSIONS_KEPT_AFTER_LOAD = 5
 
 def files_needed(size_bytes: Column, target_bytes: int = TARGET_FILE_BYTES) -> Column:
     """How many files of the target size hold this many bytes; at least one."""
-    return F.greatest(F.ceil(size_bytes.cast("decimal(20,0)") / target_bytes), F.lit(1)).cast("long")
+    exact = size_bytes.cast("decimal(20,0)") / target_bytes
+    return F.greatest(F.ceil(exact), F.lit(1)).cast("long")
 
 
 def compact(table: Table, target_bytes: int = TARGET_FILE_BYTES) -> int:
@@ -35,7 +36,9 @@ def compact(table: Table, target_bytes: int = TARGET_FILE_BYTES) -> int:
     crowded = (
         table.files()
         .groupBy(partitions)
-        .agg(F.count("*").alias("_found"), files_needed(F.sum("length"), target_bytes).alias("_due"))
+        .agg(
+            F.count("*").alias("_found"), files_needed(F.sum("length"), target_bytes).alias("_due")
+        )
         .where(F.col("_found") > F.col("_due"))
     )
     # This frame has one row per partition, so numbering the new files in one task is cheap.
@@ -45,7 +48,9 @@ def compact(table: Table, target_bytes: int = TARGET_FILE_BYTES) -> int:
     if not new_files:
         return 0
     # Hashing a row's place, not its values, also spreads a large group of equal rows.
-    rows = table.read().withColumn("_place", F.xxhash64("_metadata.file_path", "_metadata.row_index"))
+    rows = table.read().withColumn(
+        "_place", F.xxhash64("_metadata.file_path", "_metadata.row_index")
+    )
     file_no = F.col("_last_file") - 1 - F.pmod("_place", "_due")
     arranged = (
         _with_layout(rows, layout, partitions)

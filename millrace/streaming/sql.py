@@ -49,7 +49,8 @@ WITH arrivals AS (
 )
 SELECT vendor_id, min(received_at) AS spell_start, max(received_at) AS spell_end,
        count(*) AS row_count
-FROM (SELECT *, count(*) FILTER (resumes) OVER (PARTITION BY vendor_id ORDER BY received_at) AS spell
+FROM (SELECT *, count(*) FILTER (resumes) OVER (PARTITION BY vendor_id ORDER BY received_at)
+                    AS spell
       FROM arrivals)
 GROUP BY vendor_id, spell
 """

@@ -20,7 +20,9 @@ from millrace.plans.coverage.cleaning import COUNTS, FIELDS
 
 MAX_INT = 2**31 - 1
 MIB = 1024 * 1024
-CUSTOMERS = [*["CUST-00007"] * 4, "CUST-00001", "CUST-123456", " CUST-00001", "CUST-00002\n", "", None]
+CUSTOMERS = [
+    *["CUST-00007"] * 4, "CUST-00001", "CUST-123456", " CUST-00001", "CUST-00002\n", "", None
+]
 MATERIALS = [*["MAT-00001"] * 4, "MAT-00002", "MAT-00003", "mat-9", "", None]
 VENDORS = [*["VEND-001"] * 3, "VEND-002", "VEND-003", "VEND-\U0001f69a", "VEND-！", "", None]
 FUNDS = ["Río Uno", " río \t uno\r\n", "RÍO UNO", "O'Dos, \"b\"\\", " \v", "", None]
@@ -84,7 +86,9 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
         "customer_master": _customer_records(dice),
         "coverage_pages": _responses(dice),
         "coverage_reports": _reports(dice),
-        "portfolio_feed": dice.rows(900, "update_id", {"received_at": TIMES, **PORTFOLIO_POOLS}, 90),
+        "portfolio_feed": dice.rows(
+            900, "update_id", {"received_at": TIMES, **PORTFOLIO_POOLS}, 90
+        ),
         "portfolio_snapshots": snapshots,
         "portfolio_changelog": _changelog(dice, commits),
         "store_requests": _requests(dice),
@@ -96,7 +100,9 @@ def write_tables(folder: Path, tables: dict[str, list[dict]]) -> str:
     """Write every input table to the folder; those not given are empty."""
     for name, ddl in SCHEMAS.items():
         schema = to_arrow_schema(StructType.fromDDL(ddl))
-        pq.write_table(pa.Table.from_pylist(tables.get(name, []), schema), folder / f"{name}.parquet")
+        pq.write_table(
+            pa.Table.from_pylist(tables.get(name, []), schema), folder / f"{name}.parquet"
+        )
     return str(folder)
 
 
@@ -140,7 +146,9 @@ def _customer_records(dice: _Dice) -> list[dict]:
         "extracted_at": TIMES[:9],
         "customer_id": ids,
         "full_name": FUNDS,
-        "birth_date": ["2000-02-29", "1900-02-29", " 1990-01-02 ", "\t1990-01-02", "1990-1-2", None],
+        "birth_date": [
+            "2000-02-29", "1900-02-29", " 1990-01-02 ", "\t1990-01-02", "1990-1-2", None
+        ],
         "country_code": ["XA", "X A\t", "xa", " ", None],
         "sales_org": ["S1", "S1", "S2", "S3", "", None],
         "source_system": ["ERP", "MOBILE", "erp", None],
@@ -221,7 +229,9 @@ def _snapshots(dice: _Dice) -> list[dict]:
 
 def _changelog(dice: _Dice, commits: list[int]) -> list[dict]:
     contents = [dice.row(PORTFOLIO_POOLS) for _ in range(150)]
-    pools = {"commit_snapshot_id": commits, "change_type": [*["INSERT"] * 4, *["DELETE"] * 3, "other"]}
+    pools = {
+        "commit_snapshot_id": commits, "change_type": [*["INSERT"] * 4, *["DELETE"] * 3, "other"]
+    }
     changes = []
     for _ in range(700):
         change = dice.choice(contents) | dice.row(pools)

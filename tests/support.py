@@ -19,6 +19,8 @@ from millrace.session import build_session
 
 # With these, a handful of rows takes the paths meant for very large and very skewed tables.
 AS_IF_HUGE = {"spark.sql.autoBroadcastJoinThreshold": "-1", TASK_ROWS_SETTING: "3"}
+# Tests run many tiny jobs, for which the JVM's optimising compiler never pays off.
+JVM_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
 
 
 def local_session() -> SparkSession:
@@ -28,8 +30,7 @@ def local_session() -> SparkSession:
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "6g",
-            # Tests run many tiny jobs, for which the JVM's optimising compiler never pays off.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            "spark.driver.extraJavaOptions": JVM_OPTIONS,
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "America/New_York",
         },
@@ -63,7 +64,9 @@ def table_of(spark: SparkSession, name: str, *rows: dict) -> DataFrame:
     """Rows in the schema of an input table, with null for every column not given."""
     columns = StructType.fromDDL(SCHEMAS[name]).names
     assert all(set(row) <= set(columns) for row in rows)
-    return small_frame(spark, [[row.get(column) for column in columns] for row in rows], SCHEMAS[name])
+    return small_frame(
+        spark, [[row.get(column) for column in columns] for row in rows], SCHEMAS[name]
+    )
 
 
 def bag(rows: DataFrame | list) -> Counter:

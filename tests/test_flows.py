@@ -79,7 +79,9 @@ def test_an_environment_is_laid_over_the_defaults(settings_file):
 
 @pytest.mark.parametrize("flow", FLOWS)
 def test_every_flow_runs_from_the_command_line(spark, settings_file, capsys, flow):
-    assert main([flow, "--env", "dev", "--settings", str(settings_file), "--clock", "2025-07-01"]) == 0
+    assert (
+        main([flow, "--env", "dev", "--settings", str(settings_file), "--clock", "2025-07-01"]) == 0
+    )
     assert {job["job"] for job in json.loads(capsys.readouterr().out)["jobs"]} == set(FLOWS[flow])
 
 

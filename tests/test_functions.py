@@ -46,7 +46,10 @@ def test_a_whole_match_does_not_forgive_a_final_line_feed(check):
     [
         ("int", {" +030\n": 30, "7.5": None, "2147483648": None, "0" * 40 + "1": 1, "": None}),
         ("bigint", {"2147483648": 2**31, "1e3": None}),
-        ("decimal(4,2)", {"-1.005": Decimal("-1.01"), "99.995": None, "0." + "4" * 50: Decimal("0.44")}),
+        (
+            "decimal(4,2)",
+            {"-1.005": Decimal("-1.01"), "99.995": None, "0." + "4" * 50: Decimal("0.44")},
+        ),
         ("date", {"2024-02-29": date(2024, 2, 29), "2023-02-29": None, "0000-01-01": None}),
     ],
 )

@@ -40,7 +40,9 @@ def test_a_follower_loads_then_refreshes_then_skips_then_reloads(spark, warehous
     def run(*rows):
         if rows:
             raw.overwrite(small_frame(spark, rows, PAIR))
-        outcome = follow_table(raw, totals, lambda rows: rows.groupBy("k").agg(F.sum("v").alias("v")))
+        outcome = follow_table(
+            raw, totals, lambda rows: rows.groupBy("k").agg(F.sum("v").alias("v"))
+        )
         return outcome.load_type, dict(totals.target.read().collect())
 
     assert run((1, 1), (2, 2), (None, 3)) == ("initial", {1: 1, 2: 2, None: 3})
@@ -63,7 +65,9 @@ def test_restarting_a_consumer_that_never_ran_succeeds(warehouse):
     assert consumer.progress.position() is None
 
 
-def test_a_merge_that_stops_before_saving_progress_is_repeated_harmlessly(source, warehouse, monkeypatch):
+def test_a_merge_that_stops_before_saving_progress_is_repeated_harmlessly(
+    source, warehouse, monkeypatch
+):
     consumer, errors = Consumer.named(warehouse, "silver", KEY), warehouse.table("errors")
     tagged = source.tagged("silver")
     consumers.merge_real_changes(source.as_it_stood(tagged), consumer, errors)
@@ -80,7 +84,9 @@ def test_a_merge_that_stops_before_saving_progress_is_repeated_harmlessly(source
     assert consumer.target.version() == version
 
 
-def test_faulty_sources_and_settings_are_refused_before_any_load(spark, source, warehouse, tmp_path):
+def test_faulty_sources_and_settings_are_refused_before_any_load(
+    spark, source, warehouse, tmp_path
+):
     consumer, errors = Consumer.named(warehouse, "silver", KEY), warehouse.table("errors")
     with pytest.raises(AnalysisException):
         portfolio_history(spark, str(tmp_path))
@@ -107,7 +113,9 @@ def test_a_shortened_history_keeps_each_retained_snapshot_and_tag(source, wareho
     assert bag(short.deltas(gold, latest)) == bag(source.deltas(gold, latest))
 
 
-def test_the_orphan_search_runs_although_expiry_fails(spark, warehouse, source, awkward_dir, monkeypatch):
+def test_the_orphan_search_runs_although_expiry_fails(
+    spark, warehouse, source, awkward_dir, monkeypatch
+):
     monkeypatch.setattr(upkeep, "numbered_snapshots", stop)
     entries = read_dataset(spark, awkward_dir, "file_entries")
     outcome = upkeep.plan_file_deletions(entries, source.snapshots, warehouse, REPORTING_TIME)
@@ -116,7 +124,9 @@ def test_the_orphan_search_runs_although_expiry_fails(spark, warehouse, source,
     assert [entry.step for entry in warehouse.error_log().read().collect()] == ["expire_snapshots"]
 
 
-def test_delivered_customer_files_load_unchanged_and_only_once(spark, warehouse, awkward_dir, tmp_path):
+def test_delivered_customer_files_load_unchanged_and_only_once(
+    spark, warehouse, awkward_dir, tmp_path
+):
     records, path = read_dataset(spark, awkward_dir, "customer_master"), str(tmp_path / "delivery")
     write_files(records, path, "csv")
     target, run = warehouse.table("raw"), Run("run-1", datetime(2025, 7, 1, 0, 0, 0, 750_000))
@@ -139,8 +149,12 @@ def test_a_look_back_finds_customers_that_landed_late(spark, warehouse):
         inputs = table_of(spark, "customer_master", *rows), table_of(spark, "countries")
         return layers.merge_clean_customers(*inputs, consumer, errors, lookback).load_type
 
-    assert [run(records[:1]), run(records), run(records, "2 days")] == ["initial", "skipped", "incremental"]
-    assert dict(consumer.target.read().select("customer_id", "record_id").collect()) == {"a": 0, "b": 1}
+    assert [
+        run(records[:1]), run(records), run(records, "2 days")
+    ] == ["initial", "skipped", "incremental"]
+    assert dict(
+        consumer.target.read().select("customer_id", "record_id").collect()
+    ) == {"a": 0, "b": 1}
 
 
 def test_the_curated_customers_are_merged_or_on_request_rebuilt(spark, warehouse):
@@ -148,18 +162,26 @@ def test_the_curated_customers_are_merged_or_on_request_rebuilt(spark, warehouse
 
     def publish(name, rebuild=False):
         ddl = "customer_id string, segment string, country string"
-        layers.publish_customer_analytics(small_frame(spark, [(name, None, None)], ddl), feed, target, rebuild)
+        layers.publish_customer_analytics(
+            small_frame(spark, [(name, None, None)], ddl), feed, target, rebuild
+        )
         return {row.customer_id for row in target.read().collect()}
 
     assert [publish("a"), publish("b"), publish("c", rebuild=True)] == [{"a"}, {"a", "b"}, {"c"}]
 
 
-def test_publishing_accounts_for_every_row_and_names_the_broken_rules(spark, warehouse, awkward_dir):
+def test_publishing_accounts_for_every_row_and_names_the_broken_rules(
+    spark, warehouse, awkward_dir
+):
     feed = read_dataset(spark, awkward_dir, "portfolio_feed")
-    published, quarantine = warehouse.table("published", ["update_day"]), warehouse.table("quarantine")
+    published, quarantine = warehouse.table(
+        "published", ["update_day"]
+    ), warehouse.table("quarantine")
     counts = publish_portfolio(feed, publishing_contract(), published, quarantine).counts
     rejected = quarantine.read().collect()
-    assert (counts["rows_rejected"], counts["rows_published"]) == (len(rejected), published.read().count())
+    assert (
+        counts["rows_rejected"], counts["rows_published"]
+    ) == (len(rejected), published.read().count())
     assert counts.pop("rows_read") == feed.count() == sum(counts.values())
     assert all(row.broken_rules for row in rejected)
     assert all(("price.not_null" in row.broken_rules) == (row.price is None) for row in rejected)
@@ -168,10 +190,14 @@ def test_publishing_accounts_for_every_row_and_names_the_broken_rules(spark, war
 def test_a_refused_delivery_is_logged_with_its_offending_columns(spark, warehouse):
     target, log = warehouse.table("evolving"), warehouse.error_log()
     target.overwrite(small_frame(spark, [(1, 1)], PAIR))
-    outcome = append_if_compatible("late", small_frame(spark, [("x",)], "v string"), target, ["k"], log)
+    outcome = append_if_compatible(
+        "late", small_frame(spark, [("x",)], "v string"), target, ["k"], log
+    )
     assert outcome.status is Status.FAILED
     assert bag(target.read()) == bag([(1, 1)])
-    assert log.read().first().error.startswith("k is required but missing; v is string instead of int")
+    assert log.read().first().error.startswith(
+        "k is required but missing; v is string instead of int"
+    )
 
 
 def test_loads_by_day_keep_five_versions(spark, warehouse):

@@ -36,7 +36,9 @@ def item_bytes(request):
 
 def applied(requests):
     items = {}
-    for request in sorted(requests, key=lambda r: (r.load_no, r.request_kind != "put", r.request_id)):
+    for request in sorted(
+        requests, key=lambda r: (r.load_no, r.request_kind != "put", r.request_id)
+    ):
         key = request.pk, request.sk
         if request.request_kind == "delete":
             items.pop(key, None)
@@ -70,7 +72,9 @@ def test_items_are_measured_after_compression(spark, any_dir, requests):
     by_id = {request.request_id: request for request in requests}
     for sized in loads.store_item_sizing(spark, any_dir).collect():
         request = by_id[sized.request_id]
-        assert (sized.payload_gzip and gzip.decompress(sized.payload_gzip).decode()) == request.payload
+        assert (
+            (sized.payload_gzip and gzip.decompress(sized.payload_gzip).decode()) == request.payload
+        )
         assert sized.item_bytes == item_bytes(request)
         assert sized.accepted == (sized.item_bytes <= MAX_ITEM_BYTES)
 

@@ -53,7 +53,9 @@ def test_a_request_carries_the_token_and_the_query_but_logs_show_no_token():
 
 
 def test_waits_follow_retry_after_or_else_grow():
-    statuses, waits, _ = scripted(Reply(429, retry_after=2), Reply(), Reply(200, "<html>"), EMPTY_PAGE)
+    statuses, waits, _ = scripted(
+        Reply(429, retry_after=2), Reply(), Reply(200, "<html>"), EMPTY_PAGE
+    )
     assert (statuses, waits) == ([429, None, 200, 200], [2, 1.5, 2.25])
 
 
@@ -65,7 +67,10 @@ def test_a_page_gets_five_attempts_but_a_refusal_only_one():
 @pytest.mark.parametrize(
     ("failure", "reply"),
     [
-        (urllib.error.HTTPError(URL, 429, "", {"Retry-After": "3"}, io.BytesIO()), Reply(429, None, 3)),
+        (
+            urllib.error.HTTPError(URL, 429, "", {"Retry-After": "3"}, io.BytesIO()),
+            Reply(429, None, 3),
+        ),
         (urllib.error.HTTPError(URL, 503, "", {"Retry-After": "soon"}, io.BytesIO()), Reply(503)),
         (TimeoutError(), Reply()),
     ],
@@ -78,10 +83,16 @@ def test_transport_failures_become_replies(monkeypatch, failure, reply):
     assert post_json(URL, {}, {}, 1) == reply
 
 
-@pytest.mark.parametrize(("records", "max_pages", "expected"), [(23, None, 23), (8, 0, 8), (23, 4, 8)])
+@pytest.mark.parametrize(
+    ("records", "max_pages", "expected"), [(23, None, 23), (8, 0, 8), (23, 4, 8)]
+)
 def test_parallel_readers_fetch_every_record_once(spark, records, max_pages, expected):
-    api = PagedApi(URL, "made-up", page_size=2, max_pages=max_pages, readers=3, send=serving(records))
-    found = Pulls(fetch_pull(spark, api), max_pages).records(["fund"]).orderBy("page_number", "record_no")
+    api = PagedApi(
+        URL, "made-up", page_size=2, max_pages=max_pages, readers=3, send=serving(records)
+    )
+    found = Pulls(
+        fetch_pull(spark, api), max_pages
+    ).records(["fund"]).orderBy("page_number", "record_no")
     assert [row.fund for row in found.collect()] == [f"f{n}" for n in range(expected)]
 
 

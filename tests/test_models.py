@@ -15,7 +15,8 @@ from tests.support import bag, run_sql, scale_dir
 
 RECENT = f"FROM portfolio_feed WHERE received_at >= '{TRAINING_CUTOFF}'"
 BASELINE_ERROR = f"""
-WITH past AS (SELECT DISTINCT * FROM portfolio_feed WHERE received_at < '{TRAINING_CUTOFF}' AND price > 0)
+WITH past AS (SELECT DISTINCT * FROM portfolio_feed
+              WHERE received_at < '{TRAINING_CUTOFF}' AND price > 0)
 SELECT median(abs(ln(coalesce(usual, (SELECT median(price) FROM past)) / price)))
 FROM (SELECT DISTINCT * {RECENT} AND price > 0)
 LEFT JOIN (SELECT currency, median(price) AS usual FROM past GROUP BY 1) USING (currency)
@@ -25,7 +26,9 @@ LEFT JOIN (SELECT currency, median(price) AS usual FROM past GROUP BY 1) USING (
 @pytest.mark.parametrize("scale", ["sf0.001", "sf0.01"])
 def test_eligible_updates_outrank_the_others(spark, scale):
     scored = eligibility_model(spark, scale_dir(scale)).collect()
-    yes, no = (np.array([r.probability for r in scored if r.is_eligible is f]) for f in (True, False))
+    yes, no = (
+        np.array([r.probability for r in scored if r.is_eligible is f]) for f in (True, False)
+    )
     assert np.mean(np.sign(yes[:, None] - no) + 1) / 2 >= 0.8
 
 
@@ -59,10 +62,14 @@ def test_every_update_is_scored_without_a_look_at_its_own_answer(
     assert blind == pytest.approx({row[0]: row[2] for row in scored})
 
 
-@pytest.mark.parametrize(("model", "neutral"), [(eligibility_model, 0.5), (price_imputation_model, 1)])
+@pytest.mark.parametrize(
+    ("model", "neutral"), [(eligibility_model, 0.5), (price_imputation_model, 1)]
+)
 def test_a_model_without_training_rows_gives_a_neutral_value(spark, tmp_path, model, neutral):
     feed = [{"update_id": 1, "received_at": datetime(2025, 6, 20)}]
-    assert bag(model(spark, write_tables(tmp_path, {"portfolio_feed": feed}))) == {(1, None, neutral): 1}
+    assert bag(
+        model(spark, write_tables(tmp_path, {"portfolio_feed": feed}))
+    ) == {(1, None, neutral): 1}
 
 
 def test_the_area_under_the_curve_counts_ties_as_half(spark):

@@ -63,7 +63,9 @@ def test_null_keys_group_together_and_null_orders_lowest(spark):
 
 def test_leaders_come_with_the_size_of_their_whole_group(spark):
     rows = small_frame(spark, [(None, v) for v in (5, 3, 9, 4)] + [(1, 7)], PAIR)
-    found = leaders_per_group(rows, ["k"], ["v"], 2).select("k", "leaders.v", "group_rows").collect()
+    found = leaders_per_group(rows, ["k"], ["v"], 2).select(
+        "k", "leaders.v", "group_rows"
+    ).collect()
     assert {row.k: (row.v, row.group_rows) for row in found} == {None: ([3, 4], 4), 1: ([7], 1)}
 
 

@@ -64,7 +64,9 @@ def test_filters_reach_the_scan(spark, sample_dir, job, pushed):
 
 
 def test_a_lookup_reads_only_the_columns_it_needs(spark, sample_dir):
-    schemas = re.findall("ReadSchema: (.*)", physical_plan(commercial.lookup_enrich(spark, sample_dir)))
+    schemas = re.findall(
+        "ReadSchema: (.*)", physical_plan(commercial.lookup_enrich(spark, sample_dir))
+    )
     assert "struct<update_id:bigint,customer_id:string,material_code:string>" in schemas
     assert not any("notes" in schema for schema in schemas)
 
@@ -75,7 +77,9 @@ def test_nothing_is_broadcast_beyond_the_size_check(spark, sample_dir, as_if_hug
 
 @pytest.mark.parametrize("hot_key", ["7", "NULL"])
 def test_a_hot_key_is_joined_by_many_tasks(spark, as_if_huge, hot_key):
-    facts = spark.range(0, 30_000, numPartitions=16).selectExpr(f"if(id % 3 > 0, {hot_key}, id) AS k")
+    facts = spark.range(0, 30_000, numPartitions=16).selectExpr(
+        f"if(id % 3 > 0, {hot_key}, id) AS k"
+    )
     names = spark.range(30_000).selectExpr("id AS k", "string(id) AS name")
     with settings(spark, NO_MERGING_OF_SMALL_TASKS):
         assert largest_task_share(facts.join(names, "k", "left")) > 0.66
@@ -87,7 +91,9 @@ def test_few_changes_to_a_large_history_drop_the_rest_at_the_scan(spark, awkward
     span = source.tagged("store"), source.latest()
     expected = bag(source.deltas(*span)), bag(vanished_keys(source, *span))
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "4000"}):
-        assert source.around_changes(*span, source.columns).changelog.count() < source.changelog.count()
+        assert source.around_changes(
+            *span, source.columns
+        ).changelog.count() < source.changelog.count()
         assert (bag(source.deltas(*span)), bag(vanished_keys(source, *span))) == expected
 
 
@@ -96,7 +102,9 @@ def test_workers_need_no_installation_of_the_package():
     api = PagedApi("https://api.example", "made-up")
     travellers = [api, FolderStore("file:/store", 1), DynamoDbStore("items", dict), Backoff()]
     unpickle = "import pickle, sys; sys.modules['millrace'] = None; pickle.load(sys.stdin.buffer)"
-    subprocess.run([sys.executable, "-c", unpickle], input=cloudpickle.dumps(travellers), check=True)
+    subprocess.run(
+        [sys.executable, "-c", unpickle], input=cloudpickle.dumps(travellers), check=True
+    )
 
 
 def test_many_copies_of_one_row_are_emitted_by_many_tasks(spark):

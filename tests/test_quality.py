@@ -38,7 +38,9 @@ def test_a_contract_is_read_from_a_document(spark, tmp_path, suffix):
     path = tmp_path / f"contract.{suffix}"
     path.write_text(json.dumps(DOCUMENT))
     values = ["2025-01-15T10:30:00Z", "2025-02-30T10:30:00", "yesterday", None]
-    found = count_rule_violations(small_frame(spark, zip(values), "at string"), DataContract.load(path))
+    found = count_rule_violations(
+        small_frame(spark, zip(values), "at string"), DataContract.load(path)
+    )
     assert bag(found) == bag([("at", "format", 2, False)])
 
 
@@ -60,7 +62,9 @@ def test_a_schema_must_have_the_required_columns_in_their_types(spark):
 def test_only_checks_of_severity_error_fail_the_job(spark, warehouse):
     def status(rows, contract):
         target = warehouse.table("report")
-        outcome = contract_reports.write_quality_report(rows, contract, datetime(2025, 7, 1), target)
+        outcome = contract_reports.write_quality_report(
+            rows, contract, datetime(2025, 7, 1), target
+        )
         assert not target.read().where("NOT passed").isEmpty()
         return outcome.status
 
@@ -70,7 +74,9 @@ def test_only_checks_of_severity_error_fail_the_job(spark, warehouse):
 
 
 def test_sampled_rows_can_be_recovered_from_their_json(spark, awkward_dir):
-    feed = {row.update_id: row for row in read_dataset(spark, awkward_dir, "portfolio_feed").collect()}
+    feed = {
+        row.update_id: row for row in read_dataset(spark, awkward_dir, "portfolio_feed").collect()
+    }
     for sample in contract_reports.error_context_sample(spark, awkward_dir).collect():
         row = json.loads(sample.row_json, parse_float=Decimal)
         for name in ("received_at", "last_updated"):
@@ -106,7 +112,9 @@ def test_every_hot_value_is_found_and_no_cold_one(spark, any_dir):
 
 
 def test_delay_percentiles_are_within_one_percent_of_their_rank(spark, any_dir):
-    truth = {r["vendor_id"]: r["delays"] for r in run_sql(any_dir, sql.SORTED_DELAYS_SQL).to_pylist()}
+    truth = {
+        r["vendor_id"]: r["delays"] for r in run_sql(any_dir, sql.SORTED_DELAYS_SQL).to_pylist()
+    }
     found = service_levels.approx_delay_percentiles(spark, any_dir).collect()
     assert len(found) == len(truth)
     for row in found:
@@ -114,7 +122,9 @@ def test_delay_percentiles_are_within_one_percent_of_their_rank(spark, any_dir):
         assert count == len(delays)
         assert row.on_time_share == sum(delay <= 43_200 for delay in delays) / count
         assert row.objective_met == (row.on_time_share >= 0.95)
-        for share, value in ((0.5, row.p50_seconds), (0.95, row.p95_seconds), (0.99, row.p99_seconds)):
+        for share, value in (
+            (0.5, row.p50_seconds), (0.95, row.p95_seconds), (0.99, row.p99_seconds)
+        ):
             low = max(math.floor((share - 0.01) * count), 1)
             high = min(math.ceil((share + 0.01) * count), count)
             assert delays[low - 1] <= value <= delays[high - 1]

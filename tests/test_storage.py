@@ -60,9 +60,13 @@ def test_a_catalog_table_is_merged_by_its_format_or_else_rewritten(spark, tmp_pa
     for batch in ([(1, 1), (2, 2), (None, 3)], [(2, None), (None, 4), (5, 5)]):
         table.merge(small_frame(spark, batch, PAIR), ["k"])
     assert bag(table.read()) == bag([(1, 1), (2, None), (None, 4), (5, 5)])
+    with pytest.raises(ValueError, match="must be unique"):
+        table.merge(small_frame(spark, [(1, 1), (1, 2)], PAIR), ["k"])
     # No table format is installed, so this shows only that Spark resolves the statement.
     with pytest.raises(Exception, match="does not support MERGE INTO"):
-        CatalogTable(spark, "merged", provider="delta").merge(small_frame(spark, batch, PAIR), ["k"])
+        CatalogTable(spark, "merged", provider="delta").merge(
+            small_frame(spark, batch, PAIR), ["k"]
+        )
     spark.sql("DROP TABLE merged")
 
 
@@ -94,7 +98,10 @@ def test_merges_match_a_dictionary_before_and_after_folding(spark, warehouse):
     dice, expected, versions = random.Random(5), {}, []
     for size in (30, 3, 5, 0, 25, 4):
         table = warehouse.keyed_table("merged", ["k"])
-        batch = [(k, dice.randrange(9), dice.random() < 0.3) for k in dice.sample([None, *range(40)], size)]
+        batch = [
+            (k, dice.randrange(9), dice.random() < 0.3)
+            for k in dice.sample([None, *range(40)], size)
+        ]
         table.merge(small_frame(spark, batch, f"{PAIR}, gone boolean"), removed="gone")
         for key, value, gone in batch:
             expected[key] = value
@@ -147,7 +154,9 @@ def test_compaction_keeps_the_rows_and_the_old_version(spark, warehouse, partiti
 
 def test_compaction_splits_a_large_partition_of_equal_rows_evenly(spark, warehouse):
     table = warehouse.table("hot", ["day"])
-    copies = spark.range(0, 9000, numPartitions=9).select(F.lit(1).alias("v"), F.lit(MONDAY).alias("day"))
+    copies = spark.range(0, 9000, numPartitions=9).select(
+        F.lit(1).alias("v"), F.lit(MONDAY).alias("day")
+    )
     table.overwrite_partitions(copies, arranged=True)
     compact(table, target_bytes=table.files().agg(F.sum("length")).first()[0] // 3 + 1)
     sizes = [row["count"] for row in table.read().groupBy("_metadata.file_path").count().collect()]
