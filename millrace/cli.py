@@ -9,13 +9,30 @@ from functools import partial
 from pathlib import Path
 
 from millrace.datasets import read_dataset
-from millrace.plans.flow import Environment, overall_status, run_jobs
-from millrace.plans.recurring import FLOWS
+from millrace.plans.changes.flows import CHANGE_JOBS
+from millrace.plans.coverage.flows import API_JOBS
+from millrace.plans.coverage.layers import LAYER_JOBS
+from millrace.plans.customers.flows import CUSTOMER_JOBS
+from millrace.plans.monitoring.flows import MONITORING_JOBS
+from millrace.plans.portfolio.flows import PORTFOLIO_JOBS
+from millrace.plans.runner import Environment, overall_status, run_jobs
+from millrace.plans.store.flows import STORE_JOBS
 from millrace.run import Run, Status, utc_now
 from millrace.session import build_session
 from millrace.storage.scratch import clear_scratch
 from millrace.storage.warehouse import Warehouse
+from millrace.streaming.flows import STREAM_JOBS
 
+FLOWS = {
+    "api": API_JOBS,
+    "coverage": LAYER_JOBS,
+    "customers": CUSTOMER_JOBS,
+    "portfolio": PORTFOLIO_JOBS,
+    "changes": CHANGE_JOBS,
+    "store": STORE_JOBS,
+    "streams": STREAM_JOBS,
+    "monitoring": MONITORING_JOBS,
+}
 _REQUIRED_SETTINGS = ("data_dir", "warehouse")
 
 

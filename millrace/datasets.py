@@ -58,3 +58,9 @@ SCHEMAS = {
 def read_dataset(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read ``<data_dir>/<name>.parquet``, a file or a folder, with its declared schema."""
     return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+
+
+def stream_dataset(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """The same table as a stream of the files that are added to it."""
+    # A stream accepts a single file only if the path is a pattern.
+    return spark.readStream.schema(SCHEMAS[name]).parquet(f"{data_dir}/{{{name}}}.parquet")

@@ -12,8 +12,8 @@ from millrace.functions.predicates import all_present
 from millrace.functions.times import moment
 from millrace.operators.dedup import earliest_per_key
 from millrace.plans.coverage.cleaning import KEY, MONTH, with_normal_fund
-from millrace.plans.flow import Environment, Job, run_jobs
 from millrace.plans.incremental import Consumer, follow_table
+from millrace.plans.runner import Environment, Job, run_jobs
 from millrace.run import JobReport, report
 from millrace.storage.table import Table
 from millrace.storage.warehouse import Warehouse

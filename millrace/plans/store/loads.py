@@ -1,5 +1,7 @@
 """Applying numbered loads of put and delete requests to a key-value store."""
 
+from collections import Counter
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -8,10 +10,10 @@ from millrace.keyvalue.folder_store import folder_store_for
 from millrace.keyvalue.items import PAYLOAD, fits, pack_items
 from millrace.keyvalue.loader import StoreLoader
 from millrace.keyvalue.store import ITEM_KEY
-from millrace.run import JobReport
+from millrace.run import JobReport, LoadType, report
 from millrace.sinks.rejects import divert_rejects
 from millrace.storage.table import Table
-from millrace.storage.warehouse import Warehouse
+from millrace.storage.warehouse import Progress, Warehouse
 
 ATTRIBUTES = (*ITEM_KEY, "gsi1_pk", "gsi1_sk", "gsi2_pk", "gsi2_sk", PAYLOAD)
 
@@ -31,6 +33,19 @@ def apply_load(loader: StoreLoader, requests: DataFrame, first_run: bool) -> Job
     return loader.load(puts, deletes, first_run, put_order=["load_no", "request_id"])
 
 
+def apply_new_loads(requests: DataFrame, loader: StoreLoader, progress: Progress) -> JobReport:
+    """Apply, in order, the loads after the one saved last, and save each when it is done."""
+    load_no, applied = F.col("load_no"), progress.position()
+    waiting = requests if applied is None else requests.where(load_no > applied)
+    totals = Counter()
+    for number in waiting.agg(F.sort_array(F.collect_set(load_no))).first()[0]:
+        first_run = progress.position() is None
+        totals.update(apply_load(loader, waiting.where(load_no == number), first_run).counts)
+        progress.save(number)
+    load_type = LoadType.INITIAL if applied is None else LoadType.INCREMENTAL
+    return report("store_loads", load_type if totals else LoadType.SKIPPED, **totals)
+
+
 def size_puts(requests: DataFrame, sized: Table, rejects: Table) -> None:
     """Write every distinct put with its compressed payload and size, and log the oversized ones."""
     puts = requests.where(F.col("request_kind") == "put").select("request_id", *ATTRIBUTES)
@@ -51,10 +66,9 @@ def size_puts(requests: DataFrame, sized: Table, rejects: Table) -> None:
 def store_incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply all loads to an empty store in order, and return the items that it then holds."""
     requests = read_dataset(spark, data_dir, "store_requests")
-    loader = stand_in_loader(Warehouse.scratch(spark), requests)
-    loads = requests.agg(F.sort_array(F.collect_set("load_no"))).first()[0]
-    for load_no in loads:
-        apply_load(loader, requests.where(F.col("load_no") == load_no), load_no == loads[0])
+    warehouse = Warehouse.scratch(spark)
+    loader = stand_in_loader(warehouse, requests)
+    apply_new_loads(requests, loader, warehouse.progress("store"))
     return loader.read()
 
 

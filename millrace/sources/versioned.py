@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from millrace.frames import broadcast_limit, fits_broadcast
+from millrace.functions.predicates import any_of
 from millrace.functions.times import moment
 from millrace.operators.changes import (
     CHANGE_TYPE,
@@ -177,12 +178,13 @@ class VersionedSource:
         return narrowed
 
     def _net_changes(self, counts_in: dict[str, Column]) -> DataFrame:
-        flags = self.snapshots.groupBy(F.col("snapshot_id").alias(_COMMIT)).agg(
+        # A changelog that is partitioned by commit is pruned to these commits at run time.
+        needed = self.snapshots.where(any_of(counts_in.values()))
+        flags = needed.groupBy(F.col("snapshot_id").alias(_COMMIT)).agg(
             *(F.bool_or(condition).alias(name) for name, condition in counts_in.items())
         )
-        needed = flags.where(F.array_contains(F.array(*counts_in), True))
         return (
-            skew_safe_join(self.changelog, needed, [_COMMIT], "inner")
+            skew_safe_join(self.changelog, flags, [_COMMIT], "inner")
             .groupBy(self.columns)
             .agg(*(F.sum(F.when(F.col(name), change_weight())).alias(name) for name in counts_in))
         )

@@ -1,7 +1,7 @@
 """Running a streaming load until its input is used up, and replaying a table as a stream."""
 
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -27,9 +27,17 @@ class StreamLoad:
         writer = self.rows.writeStream.outputMode("update").foreachBatch(self.write_batch)
         return writer.trigger(**trigger).start(checkpointLocation=checkpoint.path)
 
-    def catch_up(self, checkpoint: Folder) -> None:
-        """Process all that has arrived since the checkpoint, then stop."""
-        self.start(checkpoint, availableNow=True).awaitTermination()
+    def catch_up(self, checkpoint: Folder) -> int:
+        """Process all that has arrived since the checkpoint, stop, and count the batches."""
+        written = []
+
+        def write_and_count(batch: DataFrame, batch_id: int) -> None:
+            self.write_batch(batch, batch_id)
+            written.append(batch_id)
+
+        counting = replace(self, write_batch=write_and_count)
+        counting.start(checkpoint, availableNow=True).awaitTermination()
+        return len(written)
 
 
 def replay(table: DataFrame, load: Callable[[DataFrame], StreamLoad], batches: int = 3) -> None:

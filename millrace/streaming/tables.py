@@ -92,6 +92,12 @@ def append_each_once(rows: DataFrame, id_column: str, target: Table) -> StreamLo
     return StreamLoad(rows, write_batch)
 
 
+def keep_each_update(feed: DataFrame, target: Table) -> StreamLoad:
+    """Append every update once, marked by its timeliness under the portfolio's contract."""
+    marked = timeliness(portfolio_contract().service_levels["max_age_hours"])
+    return append_each_once(feed.withColumn("timeliness", marked), "update_id", target)
+
+
 def request_ledger(warehouse: Warehouse) -> KeyedTable:
     """Per item, the rank of the request that decided it. Deletes stay, to outrank late puts."""
     return warehouse.keyed_table("store_ledger", ITEM_KEY, _REQUEST_ORDER)
@@ -134,9 +140,8 @@ def stream_portfolio_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_dedup_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the feed into an append-only table that holds each update once, and return it."""
     target = Warehouse.scratch(spark).table("portfolio_updates")
-    marked = timeliness(portfolio_contract().service_levels["max_age_hours"]).alias("timeliness")
     feed = read_dataset(spark, data_dir, "portfolio_feed")
-    replay(feed, lambda stream: append_each_once(stream.select("*", marked), "update_id", target))
+    replay(feed, lambda stream: keep_each_update(stream, target))
     return target.read()
 
 

@@ -4,9 +4,8 @@ import json
 
 import pytest
 
-from millrace.cli import load_settings, main
-from millrace.plans.flow import Environment, Job, run_jobs
-from millrace.plans.recurring import FLOWS
+from millrace.cli import FLOWS, load_settings, main
+from millrace.plans.runner import Environment, Job, run_jobs
 from millrace.run import report
 from tests.support import scale_dir
 
@@ -77,19 +76,34 @@ def test_an_environment_is_laid_over_the_defaults(settings_file):
         load_settings(settings_file, "default")
 
 
+@pytest.fixture
+def load_types(spark, settings_file, capsys):
+    """Runs a flow from the command line, expects success and gives each job's kind of load."""
+
+    def run(flow, *options):
+        common = ["--env", "dev", "--settings", str(settings_file), "--clock", "2025-07-01"]
+        assert main([flow, *common, *options]) == 0
+        return [job["load_type"] for job in json.loads(capsys.readouterr().out)["jobs"]]
+
+    return run
+
+
 @pytest.mark.parametrize("flow", FLOWS)
-def test_every_flow_runs_from_the_command_line(spark, settings_file, capsys, flow):
-    assert (
-        main([flow, "--env", "dev", "--settings", str(settings_file), "--clock", "2025-07-01"]) == 0
-    )
-    assert {job["job"] for job in json.loads(capsys.readouterr().out)["jobs"]} == set(FLOWS[flow])
+def test_every_flow_runs_from_the_command_line(load_types, flow):
+    assert len(load_types(flow)) == len(FLOWS[flow])
 
 
-def test_a_second_run_skips_and_a_restart_reloads(spark, settings_file, capsys):
-    def load_types(*options):
-        main(["coverage", "--env", "dev", "--settings", str(settings_file), *options])
-        return [job["load_type"] for job in json.loads(capsys.readouterr().out)["jobs"]]
+def test_a_second_run_skips_and_a_restart_reloads(load_types):
+    assert load_types("coverage") == ["full", "initial", "initial"]
+    assert load_types("coverage") == ["full", "skipped", "skipped"]
+    assert load_types("coverage", "--jobs", "gold", "--restart") == ["initial"]
+
+
+def test_a_store_takes_each_load_once_unless_it_is_restarted(load_types):
+    runs = [load_types("store", "--jobs", "requests", *extra) for extra in ([], [], ["--restart"])]
+    assert runs == [["initial"], ["skipped"], ["initial"]]
+
 
-    assert load_types() == ["full", "initial", "initial"]
-    assert load_types() == ["full", "skipped", "skipped"]
-    assert load_types("--jobs", "gold", "--restart") == ["initial"]
+def test_a_stream_takes_each_file_once(load_types):
+    runs = [load_types("streams", "--jobs", "updates") for _ in range(2)]
+    assert runs == [["incremental"], ["skipped"]]

@@ -20,6 +20,7 @@ from millrace.plans.customers import cleaning
 from millrace.plans.monitoring import contract_reports, profiles, service_levels
 from millrace.plans.portfolio import analytics, commercial, loads
 from millrace.sources.live_api import PagedApi
+from millrace.sources.versioned import VersionedSource
 from tests.support import bag, physical_plan, settings
 
 NO_MERGING_OF_SMALL_TASKS = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
@@ -97,6 +98,19 @@ def test_few_changes_to_a_large_history_drop_the_rest_at_the_scan(spark, awkward
         assert (bag(source.deltas(*span)), bag(vanished_keys(source, *span))) == expected
 
 
+def test_a_changelog_partitioned_by_commit_is_pruned(spark, warehouse, awkward_dir):
+    given = portfolio_history(spark, awkward_dir)
+    table = warehouse.table("changelog", partition_by=["commit_snapshot_id"])
+    table.overwrite(given.changelog)
+    source = VersionedSource(table.read(), given.snapshots, balanced=True)
+    assert "dynamicpruning" in physical_plan(source.deltas(source.tagged("store"), source.latest()))
+
+
+def test_the_best_rows_of_a_group_are_chosen_before_the_shuffle(spark, sample_dir):
+    plan = physical_plan(analytics.best_net_price(spark, sample_dir))
+    assert re.search("WindowGroupLimit .* Partial", plan)
+
+
 def test_workers_need_no_installation_of_the_package():
     # The address and the token are made up.
     api = PagedApi("https://api.example", "made-up")
