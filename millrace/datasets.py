@@ -55,12 +55,22 @@ SCHEMAS = {
 }
 
 
+def dataset_path(data_dir: str, name: str) -> str:
+    """Where an input table lies, as one Parquet file or a folder of them."""
+    return f"{data_dir}/{name}.parquet"
+
+
 def read_dataset(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read ``<data_dir>/<name>.parquet``, a file or a folder, with its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+    """Read an input table with its declared schema."""
+    return spark.read.schema(SCHEMAS[name]).parquet(dataset_path(data_dir, name))
+
 
+def stream_dataset(spark: SparkSession, data_dir: str, name: str, **options: object) -> DataFrame:
+    """The same table as a stream of its files, those present and those added later.
 
-def stream_dataset(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The same table as a stream of the files that are added to it."""
+    File names must be free of pattern characters such as ``[``, or Spark repeats their rows.
+    """
+    # By default a stream would skip the files that are a week older than the newest it has seen.
+    reader = spark.readStream.schema(SCHEMAS[name]).options(maxFileAge="36500d", **options)
     # A stream accepts a single file only if the path is a pattern.
-    return spark.readStream.schema(SCHEMAS[name]).parquet(f"{data_dir}/{{{name}}}.parquet")
+    return reader.parquet(dataset_path(data_dir, "{" + name + "}"))

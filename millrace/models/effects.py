@@ -21,6 +21,7 @@ from millrace.storage.folder import Folder
 SCORE = "score"
 _EFFECT = "_effect"
 _DESCRIPTION = "model.json"
+_MEDIAN_ACCURACY = 1000
 
 Correction = Callable[[Column], Column]
 """Gives the aggregate by which a group's current scores should move."""
@@ -41,14 +42,9 @@ def log_odds_correction(label: Column, penalty: float = 2.0) -> Correction:
     return correction
 
 
-def median_correction(target: Column, penalty: float = 0.1) -> Correction:
-    """The median residual, which wild values cannot pull, shrunk a little for small groups."""
-
-    def correction(score: Column) -> Column:
-        trust = F.count("*") / (F.count("*") + penalty)
-        return F.percentile_approx(target - score, 0.5, 1000) * trust
-
-    return correction
+def median_correction(target: Column) -> Correction:
+    """The median residual, which wild values cannot pull."""
+    return lambda score: F.percentile_approx(target - score, 0.5, _MEDIAN_ACCURACY)
 
 
 @dataclass(frozen=True)

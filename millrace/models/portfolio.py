@@ -79,15 +79,16 @@ def score_prices(updates: DataFrame, materials: DataFrame, model: Folder) -> Dat
     return scored.select("update_id", "price", F.exp(SCORE).alias("expected_price"), "currency")
 
 
-def price_errors(scored: DataFrame, training: DataFrame) -> dict[str, float | None]:
-    """The model's median log error, and that of predicting each currency's median price."""
-    priced = training.where(F.col("price") > 0).select("update_id", "currency", "price").distinct()
-    median = F.percentile_approx("price", 0.5).alias("median_price")
-    compared = lookup(scored, priced.groupBy("currency").agg(median), "currency", ["median_price"])
-    baseline = F.coalesce("median_price", priced.select(median).scalar())
-    errors = compared.withColumn("baseline", baseline).agg(
+def price_errors(scored: DataFrame, model: Folder) -> dict[str, float | None]:
+    """The model's median log error, and that of predicting each currency's median price.
+
+    The model's intercept is the overall median and its first factor holds those of the currencies.
+    """
+    saved = EffectModel.load(model)
+    baseline = EffectModel(saved.intercept, [saved.effects[0].where(F.isnotnull("currency"))])
+    errors = baseline.score(scored).agg(
         median_log_error(F.col("expected_price"), F.col("price")).alias("model_error"),
-        median_log_error(F.col("baseline"), F.col("price")).alias("baseline_error"),
+        median_log_error(F.exp(SCORE), F.col("price")).alias("baseline_error"),
     )
     return errors.first().asDict()
 
@@ -114,5 +115,5 @@ def price_imputation_model(spark: SparkSession, data_dir: str) -> DataFrame:
     model, scores = warehouse.root / "price_model", warehouse.table("expected_prices")
     train_prices(past, materials, model)
     scores.overwrite(score_prices(recent, materials, model))
-    logger.info("price model: %s", price_errors(scores.read(), past))
+    logger.info("price model: %s", price_errors(scores.read(), model))
     return scores.read().drop("currency")

@@ -60,7 +60,10 @@ def repeat_rows(rows: DataFrame, copies: str) -> DataFrame:
 
 
 def deltas_between(old: DataFrame, new: DataFrame) -> DataFrame:
-    """The delta frame that turns ``old`` into ``new``, found with one shuffle. Nulls are equal."""
+    """The delta frame that turns ``old`` into ``new``, found with one shuffle.
+
+    Nulls are equal, and a column that ``old`` does not have yet counts as null there.
+    """
 
     def weighted(rows: DataFrame, weight: int) -> DataFrame:
         values = [comparable(rows, name) for name in new.columns]
@@ -69,7 +72,7 @@ def deltas_between(old: DataFrame, new: DataFrame) -> DataFrame:
     maps = [field.name for field in new.schema if isinstance(field.dataType, MapType)]
     return (
         weighted(new, 1)
-        .unionByName(weighted(old, -1))
+        .unionByName(weighted(old.unionByName(new.limit(0), allowMissingColumns=True), -1))
         .groupBy(new.columns)
         .agg(F.sum(DELTA).alias(DELTA))
         .where(F.col(DELTA) != 0)

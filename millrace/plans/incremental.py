@@ -11,7 +11,6 @@ from typing import Any
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from millrace.operators.changes import deltas_between
 from millrace.operators.dedup import earliest_per_key
 from millrace.operators.joins import with_match
 from millrace.run import JobReport, LoadType, report
@@ -112,7 +111,7 @@ def follow_table(
         return summarize(with_match(prepare(current), groups, groups.columns))
 
     def load_changes(processed: Any) -> Counts | None:
-        changed = prepare(deltas_between(source.read(processed), current))
+        changed = prepare(source.deltas(processed, version))
         return recompute_groups(consumer.target, changed, rebuild)
 
     return consumer.advance(version, load_all, load_changes, source.has_version)

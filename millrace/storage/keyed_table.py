@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 
 from millrace.frames import estimated_bytes
 from millrace.functions.predicates import is_true
+from millrace.operators.changes import deltas_between
+from millrace.operators.joins import with_match
 from millrace.operators.merge import upsert
 from millrace.storage.folder import Folder
 from millrace.storage.schema import evolve
@@ -61,14 +63,15 @@ class KeyedTable:
 
     def read(self, version: Sequence[int] | None = None) -> DataFrame:
         """The rows of a version, by default the current one."""
-        main_version, pending_version = version or self.version()
-        rows = self._main.read(main_version)
-        folded = self._main.commit(main_version).marker
-        if pending_version <= folded or not self._pending.commit(pending_version).folders:
-            return rows
-        batches = self._pending.read(pending_version).where(F.col(_BATCH_NO) > folded)
-        merged = upsert(rows, batches, self.keys, self.newest_by, batch_order=[_BATCH_NO])
-        return _without_removed(merged).drop(_BATCH_NO)
+        return self._read(version or self.version())
+
+    def deltas(self, old: Sequence[int], new: Sequence[int]) -> DataFrame:
+        """The delta frame between two versions. After mere merges, only their keys are compared."""
+        (old_main, old_pending), (new_main, new_pending) = old, new
+        if old_main != new_main or not new_pending:
+            return deltas_between(self.read(old), self.read(new))
+        merged = self._pending.read(new_pending).where(F.col(_BATCH_NO) > old_pending)
+        return deltas_between(self._read(old, merged), self._read(new, merged))
 
     def overwrite(self, rows: DataFrame) -> int:
         """Replace all rows with ``rows``, which has one row per key."""
@@ -111,6 +114,19 @@ class KeyedTable:
         self._main.expire_versions(keep)
         self._pending.expire_versions(keep)
 
+    def _read(self, version: Sequence[int], only_keys_of: DataFrame | None = None) -> DataFrame:
+        def wanted(rows: DataFrame) -> DataFrame:
+            return rows if only_keys_of is None else with_match(rows, only_keys_of, self.keys)
+
+        main_version, pending_version = version
+        rows = wanted(self._main.read(main_version))
+        folded = self._main.commit(main_version).marker
+        if pending_version <= folded or not self._pending.commit(pending_version).folders:
+            return rows
+        batches = wanted(self._pending.read(pending_version).where(F.col(_BATCH_NO) > folded))
+        merged = upsert(rows, batches, self.keys, self.newest_by, batch_order=[_BATCH_NO])
+        return _without_removed(merged).drop(_BATCH_NO)
+
     def _fold_is_due(self) -> bool:
         if len(self._pending.commit().folders) >= MAX_PENDING_BATCHES:
             return True

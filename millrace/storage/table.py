@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from millrace.frames import empty_frame
+from millrace.operators.changes import deltas_between
 from millrace.storage.folder import Folder, RecordLog, unique_name
 from millrace.storage.schema import evolve
 from millrace.storage.scratch import counted
@@ -92,7 +93,14 @@ class Table:
         if commit.schema is None:
             raise MissingTableError(f"table {self.name} does not exist")
         schema = StructType.fromJson(commit.schema)
-        return self._scan("parquet", schema, commit.folders).select(schema.names)
+        return self._scan("parquet", schema, commit.folders)
+
+    def deltas(self, old: int, new: int) -> DataFrame:
+        """The delta frame between two versions. The folders that they share are not read."""
+        schema = self.read(new).schema
+        before, after = (set(self.commit(version).folders) for version in (old, new))
+        gone, added = (sorted(folders) for folders in (before - after, after - before))
+        return deltas_between(*(self._scan("parquet", schema, part) for part in (gone, added)))
 
     def files(self) -> DataFrame:
         """The current data files: their partition columns, ``path`` and ``length`` in bytes."""
@@ -181,7 +189,8 @@ class Table:
         if not folders:
             return empty_frame(self.spark, schema)
         paths = [f"{self.data.path}/{folder}" for folder in folders]
-        return self.spark.read.load(paths, file_format, schema, basePath=self.data.path)
+        found = self.spark.read.load(paths, file_format, schema, basePath=self.data.path)
+        return found.select(schema.names)
 
     def _publish(
         self, previous: Commit, schema: StructType, folders: list[str], marker: Any = None

@@ -5,11 +5,11 @@ late rows always count. Each batch merges the groups that it changed into a tabl
 """
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from millrace.datasets import read_dataset
 from millrace.functions.times import duration
 from millrace.operators.changes import change_weight
 from millrace.quality.checks import is_valid
@@ -102,16 +102,15 @@ def _scratch_table(spark: SparkSession, name: str, keys: Sequence[str]) -> Keyed
 def stream_changelog_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the changelog into live totals per vendor and currency, and return them."""
     target = _scratch_table(spark, "vendor_totals", TOTALS_KEY)
-    changelog = read_dataset(spark, data_dir, "portfolio_changelog")
-    replay(changelog, lambda stream: keep_live_totals(stream, target))
+    replay(spark, data_dir, "portfolio_changelog", partial(keep_live_totals, target=target))
     return target.read()
 
 
 def stream_quality_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the feed into quality counts and alerts per vendor and window, and return them."""
     target = _scratch_table(spark, "quality_windows", WINDOW_KEY)
-    feed = read_dataset(spark, data_dir, "portfolio_feed")
-    replay(feed, lambda stream: keep_quality_windows(stream, portfolio_contract(), target))
+    load = partial(keep_quality_windows, contract=portfolio_contract(), target=target)
+    replay(spark, data_dir, "portfolio_feed", load)
     return target.read()
 
 
@@ -119,6 +118,6 @@ def stream_delivery_spells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the feed and return each vendor's spells of deliveries within the freshness limit."""
     max_silence = f"{portfolio_contract().service_levels['max_age_hours']} hours"
     activity = _scratch_table(spark, "vendor_activity", WINDOW_KEY)
-    feed = read_dataset(spark, data_dir, "portfolio_feed")
-    replay(feed, lambda stream: keep_activity(stream, max_silence, activity))
+    load = partial(keep_activity, max_silence=max_silence, target=activity)
+    replay(spark, data_dir, "portfolio_feed", load)
     return spells_of(activity.read(), max_silence)

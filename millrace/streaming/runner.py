@@ -1,15 +1,22 @@
 """Running a streaming load until its input is used up, and replaying a table as a stream."""
 
+import re
 from collections.abc import Callable
 from dataclasses import dataclass, replace
+from math import ceil
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from millrace.datasets import dataset_path, read_dataset, stream_dataset
 from millrace.storage.folder import Folder
 from millrace.storage.scratch import working_folder
 
+_PLAIN_NAME = re.compile(r"[\w.-]+")
+_FILES_PER_COPIED_BATCH = 4
+# The first batch's files are spelled out in a pattern, which has to stay short.
+_MAX_FILES_BEFORE_STOP = 200
+
 
 @dataclass(frozen=True)
 class StreamLoad:
@@ -40,25 +47,35 @@ class StreamLoad:
         return len(written)
 
 
-def replay(table: DataFrame, load: Callable[[DataFrame], StreamLoad], batches: int = 3) -> None:
-    """Feed a whole table through a streaming load, to backfill its target or to rehearse it.
+def replay(
+    spark: SparkSession,
+    data_dir: str,
+    name: str,
+    load: Callable[[DataFrame], StreamLoad],
+    batches: int = 3,
+) -> None:
+    """Feed a whole input table through a streaming load, to backfill its target or rehearse it.
 
-    The rows are dealt out in turn, so every batch holds early and late ones. The stream is stopped
-    before the last batch arrives and is then resumed from its checkpoint.
+    The stream is stopped after its first batch and then resumed from its checkpoint. It reads the
+    table's own files, unless they are too few or oddly named; then it reads a copy in small files.
     """
-    spark = table.sparkSession
+    if batches < 2:
+        raise ValueError("a replay has one batch before its stop and at least one after it")
+    table = read_dataset(spark, data_dir, name)
+    files = _file_names(table)
     with working_folder(spark) as folder:
-        waiting, inbox = folder / "waiting", folder / "inbox"
-        dealt = table.withColumn("delivery", F.monotonically_increasing_id() % batches)
-        dealt.write.partitionBy("delivery").parquet(waiting.path)
-        if not waiting.glob("delivery=*"):
-            table.limit(0).write.parquet((waiting / "delivery=0").path)
-        deliveries = waiting.glob("delivery=*")
-        files_per_batch = len(waiting.glob(f"{deliveries[0]}/*.parquet"))
-        reader = spark.readStream.schema(table.schema).options(
-            maxFilesPerTrigger=files_per_batch, recursiveFileLookup=True
-        )
-        for arrivals in filter(None, (deliveries[:-1], deliveries[-1:])):
-            for name in arrivals:
-                (waiting / name).move_to(inbox / name.replace("=", "_"))
-            load(reader.parquet(inbox.path)).catch_up(folder / "checkpoint")
+        if len(files) < batches or not all(map(_PLAIN_NAME.fullmatch, files)):
+            data_dir = folder.path
+            rows_per_file = table.count() // (batches * _FILES_PER_COPIED_BATCH) + 1
+            writer = table.write.option("maxRecordsPerFile", rows_per_file)
+            writer.parquet(dataset_path(data_dir, name))
+            files = _file_names(read_dataset(spark, data_dir, name))
+        first = files[: min(ceil(len(files) / batches), _MAX_FILES_BEFORE_STOP)]
+        before_stop = {"pathGlobFilter": "{" + ",".join(first) + "}"}
+        after_stop = {"maxFilesPerTrigger": ceil((len(files) - len(first)) / (batches - 1)) or 1}
+        for options in (before_stop, after_stop):
+            load(stream_dataset(spark, data_dir, name, **options)).catch_up(folder / "checkpoint")
+
+
+def _file_names(table: DataFrame) -> list[str]:
+    return sorted(uri.rpartition("/")[2] for uri in table.inputFiles())

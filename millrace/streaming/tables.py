@@ -4,6 +4,8 @@ No row may be dropped for lateness, so Spark's state store would have to hold ev
 These loads keep no such state: the target itself decides whether a row is news.
 """
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -122,8 +124,7 @@ def apply_requests(requests: DataFrame, loader: StoreLoader, ledger: KeyedTable)
 def stream_coverage_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the coverage reports into the clean monthly table and return it."""
     target = first_report_table(Warehouse.scratch(spark))
-    reports = read_dataset(spark, data_dir, "coverage_reports")
-    replay(reports, lambda stream: keep_first_reports(stream, target))
+    replay(spark, data_dir, "coverage_reports", partial(keep_first_reports, target=target))
     return target.read()
 
 
@@ -132,16 +133,15 @@ def stream_portfolio_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = Warehouse.scratch(spark)
     target, errors = newest_update_table(warehouse), warehouse.table("portfolio_errors")
     materials = read_dataset(spark, data_dir, "material_catalog")
-    feed = read_dataset(spark, data_dir, "portfolio_feed")
-    replay(feed, lambda stream: keep_newest_updates(stream, materials, target, errors))
+    load = partial(keep_newest_updates, materials=materials, target=target, errors=errors)
+    replay(spark, data_dir, "portfolio_feed", load)
     return target.read()
 
 
 def stream_dedup_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the feed into an append-only table that holds each update once, and return it."""
     target = Warehouse.scratch(spark).table("portfolio_updates")
-    feed = read_dataset(spark, data_dir, "portfolio_feed")
-    replay(feed, lambda stream: keep_each_update(stream, target))
+    replay(spark, data_dir, "portfolio_feed", partial(keep_each_update, target=target))
     return target.read()
 
 
@@ -150,5 +150,5 @@ def stream_store_sync(spark: SparkSession, data_dir: str) -> DataFrame:
     requests = read_dataset(spark, data_dir, "store_requests")
     warehouse = Warehouse.scratch(spark)
     loader, ledger = stand_in_loader(warehouse, requests), request_ledger(warehouse)
-    replay(requests, lambda stream: apply_requests(stream, loader, ledger))
+    replay(spark, data_dir, "store_requests", partial(apply_requests, loader=loader, ledger=ledger))
     return loader.read()

@@ -85,6 +85,14 @@ def test_appends_add_columns_but_never_change_types(spark, warehouse):
     assert bag(table.read()) == bag([(1, None), (3, 2)])
 
 
+def test_the_difference_after_an_append_reads_only_the_new_files(spark, warehouse):
+    table = warehouse.table("log")
+    table.append(small_frame(spark, [(1,)], "k int"))
+    table.append(small_frame(spark, [(1, 2), (1, 2)], PAIR))
+    assert bag(table.deltas(1, 2)) == bag([(1, 2, 2)])
+    assert not set(table.deltas(1, 2).inputFiles()) & set(table.read(1).inputFiles())
+
+
 def test_a_failed_load_leaves_the_old_rows_readable(spark, warehouse):
     table = warehouse.keyed_table("steady", ["k"])
     table.merge(small_frame(spark, [(1, 1)], PAIR))
@@ -109,6 +117,9 @@ def test_merges_match_a_dictionary_before_and_after_folding(spark, warehouse):
                 del expected[key]
         assert bag(table.read()) == bag(list(expected.items()))
         versions.append((table.version(), bag(list(expected.items()))))
+        (old, before), (new, after) = versions[max(len(versions) - 2, 0)], versions[-1]
+        changes = [(*row, 1) for row in after - before] + [(*row, -1) for row in before - after]
+        assert bag(table.deltas(old, new)) == bag(changes)
     table.fold()
     assert bag(table.read()) == versions[-1][1]
     assert bag(table.read(versions[-2][0])) == versions[-2][1]
