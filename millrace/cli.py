@@ -17,6 +17,7 @@ from millrace.plans.monitoring.flows import MONITORING_JOBS
 from millrace.plans.portfolio.flows import PORTFOLIO_JOBS
 from millrace.plans.runner import Environment, overall_status, run_jobs
 from millrace.plans.store.flows import STORE_JOBS
+from millrace.plans.upkeep.flows import UPKEEP_JOBS
 from millrace.run import Run, Status, utc_now
 from millrace.session import build_session
 from millrace.storage.scratch import clear_scratch
@@ -32,6 +33,7 @@ FLOWS = {
     "store": STORE_JOBS,
     "streams": STREAM_JOBS,
     "monitoring": MONITORING_JOBS,
+    "upkeep": UPKEEP_JOBS,
 }
 _REQUIRED_SETTINGS = ("data_dir", "warehouse")
 

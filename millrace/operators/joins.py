@@ -9,7 +9,7 @@ from pyspark.sql.types import MapType
 from millrace.frames import columns_except, fits_broadcast
 from millrace.operators.skew import hot_key_test, shuffle_partitions
 
-_KEY = "_join_key"
+_STRUCT_KEY = ["_join_hash", "_join_key"]
 _SALT = "_join_salt"
 # Salts are hashed to tasks, so with only one per task some tasks would get several and some none.
 _SALTS_PER_TASK = 4
@@ -39,11 +39,9 @@ def skew_safe_join(
     added = columns_except(right, *keys) if how in ("inner", "left") else []
     output = left.columns + added
     broadcast = fits_broadcast(right)
-    on = list(keys)
+    on = _STRUCT_KEY if nulls_match else list(keys)
     if nulls_match:
-        # Structs are equal when their fields are, with null equal to null.
-        left, right, on = _with_struct_key(left, keys), _with_struct_key(right, keys), [_KEY]
-        right = right.drop(*keys)
+        left, right = _with_struct_key(left, keys), _with_struct_key(right, keys).drop(*keys)
     # Hot keys are recognised by their hash, which differs between, say, an int and a bigint.
     if left.select(on).dtypes != right.select(on).dtypes:
         raise ValueError(f"the key columns {list(keys)} need the same types on both sides")
@@ -58,11 +56,13 @@ def skew_safe_join(
 def join_one_to_one(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Left-join two frames that have one row per key, nulls equal. No key can be hot here."""
     partners = _with_struct_key(right, keys).drop(*keys)
-    return _with_struct_key(left, keys).join(partners, _KEY, "left").drop(_KEY)
+    return _with_struct_key(left, keys).join(partners, _STRUCT_KEY, "left").drop(*_STRUCT_KEY)
 
 
 def _with_struct_key(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    return rows.withColumn(_KEY, F.struct(*(comparable(rows, key) for key in keys)))
+    """Structs are equal when their fields are, nulls included. The hash speeds up their sort."""
+    whole = F.struct(*(comparable(rows, key) for key in keys))
+    return rows.withColumns(dict(zip(_STRUCT_KEY, (F.xxhash64(whole), whole), strict=True)))
 
 
 def _salted(left: DataFrame, right: DataFrame, is_hot: Column) -> tuple[DataFrame, DataFrame]:

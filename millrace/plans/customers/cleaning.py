@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from millrace.datasets import read_dataset
 from millrace.operators.clean import parse_columns, strip_columns
 from millrace.operators.filters import filter_by_lists
-from millrace.run import JobReport, Status, report
+from millrace.run import JobReport, report
 from millrace.sinks.error_log import StepGuard
 from millrace.storage.warehouse import Warehouse
 
@@ -28,8 +28,7 @@ def require_filled_columns(rows: DataFrame, guard: StepGuard) -> JobReport:
 
     for name in rows.columns:
         guard.run(f"require_{name}", partial(require, name), context=rows.where(F.isnull(name)))
-    status = Status.FAILED if any(nulls) else Status.OK
-    return report("require_filled_columns", status=status, failed_steps=sum(map(bool, nulls)))
+    return report("require_filled_columns", status=guard.status(), failed_steps=len(guard.failures))
 
 
 def strip_whitespace(spark: SparkSession, data_dir: str) -> DataFrame:

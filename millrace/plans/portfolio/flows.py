@@ -6,7 +6,6 @@ from millrace.plans.portfolio.publishing import publish_portfolio, publishing_co
 from millrace.plans.runner import Environment, Job
 from millrace.run import JobReport, report
 from millrace.storage.table import Table
-from millrace.storage.upkeep import compact, tidy_after_load
 
 
 def _published(env: Environment) -> Table:
@@ -37,17 +36,9 @@ def _pricing(env: Environment) -> JobReport:
     return report(target.name, rows_loaded=target.overwrite(priced))
 
 
-def _compact_published(env: Environment) -> JobReport:
-    table = _published(env)
-    rewritten = compact(table)
-    orphans = env.warehouse.table("orphan_folders").overwrite(tidy_after_load(table))
-    return report(table.name, rows_rewritten=rewritten, orphan_folders=orphans)
-
-
 PORTFOLIO_JOBS = {
     "eligibility": Job(_eligibility),
     "publish": Job(_publish),
     "quality": Job(_check_quality, needs=["publish"]),
     "pricing": Job(_pricing, needs=["quality"]),
-    "compact": Job(_compact_published, needs=["publish"]),
 }

@@ -26,7 +26,7 @@ from millrace.sinks.rejects import divert_rejects
 from millrace.storage.keyed_table import KeyedTable
 from millrace.storage.schema import evolve
 from millrace.storage.table import Table
-from millrace.storage.upkeep import tidy_after_load
+from millrace.storage.upkeep import expire_and_sweep
 from millrace.storage.warehouse import Warehouse
 
 AUDIT_CLOCK = datetime(2025, 7, 1, microsecond=750_000)
@@ -60,7 +60,7 @@ def replace_days(delivery: DataFrame, target: Table, tidy: bool = True) -> JobRe
     load_type = LoadType.INCREMENTAL if target.exists() else LoadType.INITIAL
     loaded = target.overwrite_partitions(with_update_day(delivery))
     if tidy:
-        tidy_after_load(target)
+        expire_and_sweep(target)
     return report(target.name, load_type, rows_loaded=loaded)
 
 

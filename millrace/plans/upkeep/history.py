@@ -18,7 +18,7 @@ from millrace.operators.snapshots import (
 )
 from millrace.plans import REPORTING_TIME
 from millrace.plans.changes.source import portfolio_history
-from millrace.run import JobReport, Status, report
+from millrace.run import JobReport, report
 from millrace.sinks.error_log import StepGuard
 from millrace.sources.versioned import VersionedSource
 from millrace.storage.table import Table
@@ -66,9 +66,8 @@ def plan_file_deletions(
     with cached(stored), StepGuard(warehouse.error_log(), "file_entries", fail_fast=False) as guard:
         expired = guard.run("expire_snapshots", expire_snapshots)
         orphans = guard.run("find_orphans", find_orphans)
-    status = Status.FAILED if guard.failures else Status.OK
     return report(
-        DELETION_LIST, status=status, expired_files=expired or 0, orphan_files=orphans or 0
+        DELETION_LIST, status=guard.status(), expired_files=expired or 0, orphan_files=orphans or 0
     )
 
 

@@ -15,7 +15,7 @@ from millrace.frames import empty_frame, small_frame
 from millrace.functions.json_text import as_json
 from millrace.functions.predicates import all_of
 from millrace.functions.times import moment
-from millrace.run import utc_now
+from millrace.run import Status, utc_now
 from millrace.sinks.files import write_files
 from millrace.sinks.rejects import broken_rules
 from millrace.sources.files import read_files
@@ -89,6 +89,10 @@ class StepGuard:
                 small_frame(self.log.folder.spark, self.failures, LOG_SCHEMA).coalesce(1)
             )
 
+    def status(self) -> Status:
+        """FAILED if any step so far has raised."""
+        return Status.FAILED if self.failures else Status.OK
+
     def run(
         self, step: str | None, action: Callable[[], Result], context: DataFrame | None = None
     ) -> Result | None:

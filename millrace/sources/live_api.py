@@ -41,7 +41,10 @@ class Reply(NamedTuple):
 
 def post_json(url: str, headers: Mapping[str, str], payload: Mapping, timeout: float) -> Reply:
     """Send one POST request. Failures are returned, not raised."""
-    request = urllib.request.Request(url, json.dumps(payload).encode(), dict(headers))
+    request = urllib.request.Request(url, json.dumps(payload).encode())
+    for name, value in headers.items():
+        # A redirect must not carry the token to another host.
+        request.add_unredirected_header(name, value)
     try:
         with urllib.request.urlopen(request, timeout=timeout) as response:
             return Reply(response.status, response.read().decode(errors="replace"))
@@ -131,7 +134,8 @@ def fetch_pull(spark: SparkSession, api: PagedApi, pull_id: int = 1) -> DataFram
 
 def _record_count(body: str | None) -> int | None:
     try:
-        page = json.loads(body or "")
+        # NaN and Infinity are not JSON, and int refuses them.
+        page = json.loads(body or "", parse_constant=int)
     except ValueError:
         return None
     if not isinstance(page, dict):

@@ -5,9 +5,10 @@ batch to a side table, readers lay that over the main one, and the two are folde
 side table has grown as large as the main one.
 """
 
+import json
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from millrace.frames import estimated_bytes
@@ -19,6 +20,7 @@ from millrace.storage.folder import Folder
 from millrace.storage.schema import evolve
 from millrace.storage.table import Table
 
+DEFINITION = "definition.json"
 MAX_PENDING_BATCHES = 64
 VERSIONS_KEPT = 5
 _BATCH_NO = "_batch_no"
@@ -29,18 +31,28 @@ class KeyedTable:
     """A merge target. Keys compare with null equal to null.
 
     A merged row replaces its key's row whole. With ``newest_by``, it does so only if it is at
-    least as great by those columns, so that batches may arrive in any order.
+    least as great by those columns or SQL expressions, so that batches may arrive in any order.
     """
 
-    def __init__(self, folder: Folder, keys: Sequence[str], newest_by: Sequence[Column | str] = ()):
+    def __init__(self, folder: Folder, keys: Sequence[str], newest_by: Sequence[str] = ()):
         self.name = folder.name
         self.keys = list(keys)
-        self.newest_by = list(newest_by)
+        self.newest_by = list(map(F.expr, newest_by))
+        self._folder = folder
+        # Readers resolve the pending batches, so they have to do it by the writer's definition.
+        self._definition = json.dumps({"keys": self.keys, "newest_by": list(newest_by)})
+        if (folder / DEFINITION).exists() and folder.read_text(DEFINITION) != self._definition:
+            raise ValueError(f"table {self.name} is defined as {folder.read_text(DEFINITION)}")
         # The main table's marker is the number of the last batch that it already includes.
         # The side table's marker is the number of the last batch that could remove keys.
-        self._main = Table(folder)
+        self._main = Table(folder / "main")
         self._pending = Table(folder / "pending")
 
+    @classmethod
+    def open(cls, folder: Folder) -> "KeyedTable":
+        """An existing table, with the keys and the order that it was created with."""
+        return cls(folder, **json.loads(folder.read_text(DEFINITION)))
+
     def version(self) -> list[int]:
         """A value that changes with every load and that ``read`` accepts."""
         return [self._main.version(), self._pending.version()]
@@ -75,6 +87,8 @@ class KeyedTable:
 
     def overwrite(self, rows: DataFrame) -> int:
         """Replace all rows with ``rows``, which has one row per key."""
+        if not (self._folder / DEFINITION).exists():
+            self._folder.publish_text(DEFINITION, self._definition)
         written = self._main.overwrite(rows, marker=self._pending.version())
         self._pending.truncate()
         return written

@@ -45,6 +45,7 @@ class Commit:
     version: int = 0
     schema: dict | None = None
     folders: list[str] = field(default_factory=list)
+    partition_by: list[str] = field(default_factory=list)
     marker: Any = None
 
 
@@ -59,6 +60,11 @@ class Table:
         self._commits = RecordLog(folder / "commits")
         self._expiries = RecordLog(folder / "expiries")
 
+    @classmethod
+    def open(cls, folder: Folder) -> "Table":
+        """An existing table, partitioned as it was written."""
+        return cls(folder, cls(folder).commit().partition_by)
+
     def version(self) -> int:
         """The number of the current version; 0 before the first load."""
         return len(self._commits)
@@ -121,7 +127,7 @@ class Table:
     def append(self, rows: DataFrame, marker: Any = None) -> int:
         """Add rows, matching columns by name. New columns are added; changed types are refused."""
         previous = self.commit()
-        schema = _evolved(previous, rows)
+        schema = self._evolved(previous, rows)
         folders, written = self.write_uncommitted(self._clustered(rows))
         self._publish(previous, schema, previous.folders + folders, marker)
         return written
@@ -132,7 +138,7 @@ class Table:
         With ``arranged``, the caller has already decided which rows share a file.
         """
         previous = self.commit()
-        schema = _evolved(previous, rows)
+        schema = self._evolved(previous, rows)
         folders, written = self.write_uncommitted(rows if arranged else self._clustered(rows))
         replaced = {_partition_of(folder) for folder in folders}
         kept = [folder for folder in previous.folders if _partition_of(folder) not in replaced]
@@ -181,6 +187,13 @@ class Table:
         for folder in self.folders_of(expired) - self.folders_of(retained):
             (self.data / folder).discard()
 
+    def _evolved(self, previous: Commit, rows: DataFrame) -> StructType:
+        if previous.schema is None:
+            return rows.schema
+        if previous.partition_by != self.partition_by:
+            raise ValueError(f"table {self.name} is partitioned by {previous.partition_by}")
+        return evolve(StructType.fromJson(previous.schema), rows.schema)
+
     def _clustered(self, rows: DataFrame) -> DataFrame:
         # Rebalancing gives a small partition one file and splits a hot one over many tasks.
         return rows.hint("rebalance", *self.partition_by) if self.partition_by else rows
@@ -196,15 +209,11 @@ class Table:
         self, previous: Commit, schema: StructType, folders: list[str], marker: Any = None
     ) -> None:
         marker = previous.marker if marker is None else marker
-        commit = Commit(previous.version + 1, schema.jsonValue(), folders, marker)
+        commit = Commit(
+            previous.version + 1, schema.jsonValue(), folders, self.partition_by, marker
+        )
         self._commits.append(asdict(commit), commit.version)
 
 
 def _partition_of(folder: str) -> str:
     return folder.rpartition("/")[0]
-
-
-def _evolved(previous: Commit, rows: DataFrame) -> StructType:
-    if previous.schema is None:
-        return rows.schema
-    return evolve(StructType.fromJson(previous.schema), rows.schema)

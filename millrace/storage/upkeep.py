@@ -66,7 +66,8 @@ def _with_layout(rows: DataFrame, layout: DataFrame, partitions: Sequence[str])
     # Naming the crowded partitions in a filter keeps Spark from reading any of the others.
     label = F.xxhash64(*partitions)
     labels = [row[0] for row in layout.select(label).collect()]
-    return skew_safe_join(rows.where(label.isin(labels)), layout, partitions, "inner", True)
+    crowded = rows.where(label.isin(labels))
+    return skew_safe_join(crowded, layout, partitions, "inner", nulls_match=True)
 
 
 def sweep_orphans(
@@ -111,7 +112,7 @@ def sweep_orphans(
     return orphans
 
 
-def tidy_after_load(table: Table, keep: int = VERSIONS_KEPT_AFTER_LOAD) -> DataFrame:
+def expire_and_sweep(table: Table, keep: int = VERSIONS_KEPT_AFTER_LOAD) -> DataFrame:
     """Expire old versions, then sweep up the files that nothing refers to any more."""
     table.expire_versions(keep)
     return sweep_orphans(table)

@@ -3,11 +3,11 @@
 from collections.abc import Sequence
 from typing import Any
 
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from millrace.sinks.error_log import ErrorLog
 from millrace.storage.folder import Folder, RecordLog
-from millrace.storage.keyed_table import KeyedTable
+from millrace.storage.keyed_table import DEFINITION, KeyedTable
 from millrace.storage.scratch import scratch_folder
 from millrace.storage.table import Table
 
@@ -48,11 +48,27 @@ class Warehouse:
         return Table(self.root / name, partition_by)
 
     def keyed_table(
-        self, name: str, keys: Sequence[str], newest_by: Sequence[Column | str] = ()
+        self, name: str, keys: Sequence[str], newest_by: Sequence[str] = ()
     ) -> KeyedTable:
         """A table to merge into."""
         return KeyedTable(self.root / name, keys, newest_by)
 
+    def read(self, name: str) -> DataFrame:
+        """The current rows of a table of either kind."""
+        folder = self.root / name
+        return (KeyedTable if (folder / DEFINITION).exists() else Table).open(folder).read()
+
+    def merge_targets(self) -> dict[str, KeyedTable]:
+        """All tables that are merged into, by name."""
+        return {
+            name: KeyedTable.open(self.root / name) for name in self._holding(f"*/{DEFINITION}")
+        }
+
+    def stored_tables(self) -> dict[str, Table]:
+        """All plain tables by their path, the two parts of each merge target among them."""
+        names = self._holding("*/commits") + self._holding("*/{main,pending}/commits")
+        return {name: Table.open(self.root / name) for name in names}
+
     def progress(self, consumer: str) -> Progress:
         """The progress record of a consumer."""
         return Progress(self.root / "progress" / consumer)
@@ -60,3 +76,6 @@ class Warehouse:
     def error_log(self) -> ErrorLog:
         """The CSV log that all jobs of this warehouse append their failures to."""
         return ErrorLog(self.root / "error_log")
+
+    def _holding(self, pattern: str) -> list[str]:
+        return [found.rpartition("/")[0] for found in self.root.glob(pattern)]

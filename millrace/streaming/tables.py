@@ -35,7 +35,8 @@ def _merge_winners(batch: DataFrame, target: KeyedTable) -> None:
 
 def first_report_table(warehouse: Warehouse) -> KeyedTable:
     """The clean coverage table, in which the lowest report id wins however late it comes."""
-    return warehouse.keyed_table("coverage_stream", coverage.KEY, [F.bitwise_not("report_id")])
+    # Inverting the bits reverses the order and, unlike negation, cannot overflow.
+    return warehouse.keyed_table("coverage_stream", coverage.KEY, newest_by=["~report_id"])
 
 
 def keep_first_reports(reports: DataFrame, target: KeyedTable) -> StreamLoad:

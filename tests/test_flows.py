@@ -7,7 +7,7 @@ import pytest
 from millrace.cli import FLOWS, load_settings, main
 from millrace.plans.runner import Environment, Job, run_jobs
 from millrace.run import report
-from tests.support import scale_dir
+from tests.support import bag, scale_dir
 
 
 def succeed(env):
@@ -99,6 +99,22 @@ def test_a_second_run_skips_and_a_restart_reloads(load_types):
     assert load_types("coverage", "--jobs", "gold", "--restart") == ["initial"]
 
 
+def test_upkeep_changes_no_rows_and_leaves_plain_scans(load_types, spark, warehouse):
+    log, current = warehouse.table(
+        "log", partition_by=["k"]
+    ), warehouse.keyed_table("current", ["k"])
+    current.merge(spark.range(5000).selectExpr("id AS k", "0 AS v"))
+    for value in range(3):
+        rows = spark.range(1).selectExpr("id AS k", f"{value} AS v")
+        log.append(rows)
+        current.merge(rows)
+    before = {name: bag(warehouse.read(name)) for name in ("log", "current")}
+    load_types("upkeep")
+    assert {name: bag(warehouse.read(name)) for name in before} == before
+    assert (log.files().count(), len(log.versions())) == (1, 2)
+    assert not any("pending" in path for path in current.read().inputFiles())
+
+
 def test_a_store_takes_each_load_once_unless_it_is_restarted(load_types):
     runs = [load_types("store", "--jobs", "requests", *extra) for extra in ([], [], ["--restart"])]
     assert runs == [["initial"], ["skipped"], ["initial"]]

@@ -76,6 +76,16 @@ def test_a_missing_table_cannot_be_read(warehouse):
             table.read()
 
 
+def test_a_table_cannot_be_used_against_its_definition(spark, warehouse):
+    rows = small_frame(spark, [(1, 1)], PAIR)
+    warehouse.table("parted", partition_by=["k"]).append(rows)
+    with pytest.raises(ValueError, match="is partitioned by"):
+        warehouse.table("parted").overwrite_partitions(rows)
+    warehouse.keyed_table("keyed", ["k"], newest_by=["v"]).merge(rows)
+    with pytest.raises(ValueError, match="is defined as"):
+        warehouse.keyed_table("keyed", ["k"])
+
+
 def test_appends_add_columns_but_never_change_types(spark, warehouse):
     table = warehouse.table("growing")
     table.append(small_frame(spark, [(1,)], "k int"))
