@@ -15,7 +15,7 @@ from millrace.plans.coverage.layers import LAYER_JOBS
 from millrace.plans.customers.flows import CUSTOMER_JOBS
 from millrace.plans.monitoring.flows import MONITORING_JOBS
 from millrace.plans.portfolio.flows import PORTFOLIO_JOBS
-from millrace.plans.runner import Environment, overall_status, run_jobs
+from millrace.plans.runner import Environment, in_dependency_order, overall_status, run_jobs
 from millrace.plans.store.flows import STORE_JOBS
 from millrace.plans.upkeep.flows import UPKEEP_JOBS
 from millrace.run import Run, Status, utc_now
@@ -69,8 +69,13 @@ def _parser() -> argparse.ArgumentParser:
 
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run a flow, print its status as JSON, and return 0 if every job succeeded."""
-    options = _parser().parse_args(arguments)
-    settings = load_settings(options.settings, options.env)
+    parser = _parser()
+    options = parser.parse_args(arguments)
+    try:
+        settings = load_settings(options.settings, options.env)
+        names = in_dependency_order(FLOWS[options.flow], options.jobs)
+    except (OSError, ValueError) as error:
+        parser.error(str(error))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s %(message)s")
     logging.getLogger(__package__).setLevel(settings.get("log_level", "INFO"))
     spark = build_session(f"millrace-{options.flow}", settings.get("spark"))
@@ -83,7 +88,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
         settings=settings,
     )
     try:
-        reports = run_jobs(FLOWS[options.flow], environment, options.jobs)
+        reports = run_jobs(FLOWS[options.flow], environment, names)
     finally:
         clear_scratch(spark)
     return 0 if overall_status(reports) is Status.OK else 1

@@ -59,6 +59,16 @@ def join_one_to_one(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> D
     return _with_struct_key(left, keys).join(partners, _STRUCT_KEY, "left").drop(*_STRUCT_KEY)
 
 
+def with_unknown_key(reduced: DataFrame, known: DataFrame, key: str) -> DataFrame:
+    """Of rows just reduced to one per key, those whose key ``known`` lacks.
+
+    The optimiser may move an anti join below the reduction, where hot keys are still whole, and
+    then not broadcast after all. An outer join stays where it is written.
+    """
+    marked = reduced.join(known.select(key, F.lit(True).alias("_known")), key, "left")
+    return marked.where(F.isnull("_known")).select(reduced.columns)
+
+
 def _with_struct_key(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Structs are equal when their fields are, nulls included. The hash speeds up their sort."""
     whole = F.struct(*(comparable(rows, key) for key in keys))
@@ -67,10 +77,15 @@ def _with_struct_key(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def _salted(left: DataFrame, right: DataFrame, is_hot: Column) -> tuple[DataFrame, DataFrame]:
     salts = _SALTS_PER_TASK * shuffle_partitions(left.sparkSession)
-    # The input partition is the same when a task is retried, and it also separates equal rows.
-    one_salt = F.when(is_hot, F.spark_partition_id() % salts).otherwise(0)
+    # Hot rows are dealt out in turn, which also splits a group of equal rows. Sorting them first,
+    # as repartition does, makes a retried task deal the same rows to the same salts.
+    content = F.xxhash64(*(comparable(left, name) for name in left.columns))
+    in_turn = (F.monotonically_increasing_id() % salts).cast("int")
+    dealt = left.sortWithinPartitions(F.when(is_hot, content)).withColumn(
+        _SALT, F.when(is_hot, in_turn).otherwise(0)
+    )
     every_salt = F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))
-    return left.withColumn(_SALT, one_salt), right.withColumn(_SALT, F.explode(every_salt))
+    return dealt, right.withColumn(_SALT, F.explode(every_salt))
 
 
 def lookup(

@@ -52,7 +52,7 @@ def run_jobs(
     raises is written to the error log, and the jobs that depend on a failed one are blocked.
     """
     reports: dict[str, JobReport] = {}
-    for name in _in_dependency_order(jobs, names or list(jobs)):
+    for name in in_dependency_order(jobs, names):
         waited_for = [reports[need] for need in jobs[name].needs if need in reports]
         if overall_status(waited_for) is Status.OK:
             reports[name] = _run_job(name, jobs[name], environment)
@@ -70,7 +70,9 @@ def overall_status(reports: Sequence[JobReport]) -> Status:
     return Status.OK if all(each.status is Status.OK for each in reports) else Status.FAILED
 
 
-def _in_dependency_order(jobs: Mapping[str, Job], names: Sequence[str]) -> list[str]:
+def in_dependency_order(jobs: Mapping[str, Job], names: Sequence[str] = ()) -> list[str]:
+    """The named jobs, by default all, each after those that it needs; or raise ``ValueError``."""
+    names = names or list(jobs)
     if unknown := sorted(set(names) - set(jobs)):
         raise ValueError(f"unknown jobs {unknown}; choose from {list(jobs)}")
     needs = {name: job.needs for name, job in jobs.items()}

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from millrace.frames import as_rows, union_all
 from millrace.functions.predicates import all_of, is_true
 from millrace.functions.times import hours_between, moment
+from millrace.operators.joins import with_unknown_key
 from millrace.quality.contract import Check, DataContract
 
 # These checks measure a share, which has to reach the threshold. All others have to stay under it.
@@ -93,7 +94,7 @@ def missing_parents(
 
     def orphans(name: str) -> DataFrame:
         values = rows.where(F.col(name).isNotNull()).groupBy(name).agg(*measures)
-        return values.join(parents[name].select(name).distinct(), name, "left_anti").select(
+        return with_unknown_key(values, parents[name].select(name).distinct(), name).select(
             F.lit(name).alias("field_name"),
             F.col(name).cast("string").alias("missing_value"),
             *values.columns[1:],

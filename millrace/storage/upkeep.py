@@ -1,10 +1,10 @@
 """Keeping folder tables healthy: compaction, version expiry and the search for orphan files."""
 
 import logging
-from collections.abc import Sequence
 from datetime import UTC, datetime, timedelta
+from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millrace.frames import small_frame
@@ -32,44 +32,35 @@ def compact(table: Table, target_bytes: int = TARGET_FILE_BYTES) -> int:
     Each new file gets a task of its own, so a large partition is written by many. Readers see the
     old files until all new ones are complete.
     """
-    partitions = table.partition_by
+    partition = F.xxhash64(F.lit(0), *table.partition_by).alias("_partition")
+    # One row per partition comes back, which is no more than the table's commit record lists.
     crowded = (
         table.files()
-        .groupBy(partitions)
-        .agg(
-            F.count("*").alias("_found"), files_needed(F.sum("length"), target_bytes).alias("_due")
-        )
-        .where(F.col("_found") > F.col("_due"))
+        .groupBy(partition)
+        .agg(F.count("*").alias("found"), files_needed(F.sum("length"), target_bytes).alias("due"))
+        .where(F.col("found") > F.col("due"))
+        .collect()
     )
-    # This frame has one row per partition, so numbering the new files in one task is cheap.
-    files_so_far = F.sum("_due").over(Window.orderBy(*partitions, "_due"))
-    layout = materialize(crowded.select(*partitions, "_due", files_so_far.alias("_last_file")))
-    new_files = layout.agg(F.max("_last_file")).first()[0]
-    if not new_files:
+    if not crowded:
         return 0
-    # Hashing a row's place, not its values, also spreads a large group of equal rows.
-    rows = table.read().withColumn(
-        "_place", F.xxhash64("_metadata.file_path", "_metadata.row_index")
+    labels, _, due = zip(*crowded, strict=True)
+    layout = small_frame(
+        table.spark,
+        zip(labels, due, accumulate(due), strict=True),
+        "_partition long, _files long, _files_so_far long",
     )
-    file_no = F.col("_last_file") - 1 - F.pmod("_place", "_due")
+    # Hashing a row's place, not its values, also spreads a large group of equal rows.
+    place = F.xxhash64("_metadata.file_path", "_metadata.row_index").alias("_place")
+    rows = table.read().where(partition.isin(*labels)).select("*", partition, place)
+    file_no = F.col("_files_so_far") - 1 - F.pmod("_place", "_files")
     arranged = (
-        _with_layout(rows, layout, partitions)
-        .repartitionById(new_files, file_no.cast("int"))
-        .drop("_place", "_due", "_last_file")
+        skew_safe_join(rows, layout, ["_partition"], "inner")
+        .repartitionById(sum(due), file_no.cast("int"))
+        .drop("_place", *layout.columns)
     )
     return table.overwrite_partitions(arranged, arranged=True)
 
 
-def _with_layout(rows: DataFrame, layout: DataFrame, partitions: Sequence[str]) -> DataFrame:
-    if not partitions:
-        return rows.withColumns({name: layout.select(name).scalar() for name in layout.columns})
-    # Naming the crowded partitions in a filter keeps Spark from reading any of the others.
-    label = F.xxhash64(*partitions)
-    labels = [row[0] for row in layout.select(label).collect()]
-    crowded = rows.where(label.isin(labels))
-    return skew_safe_join(crowded, layout, partitions, "inner", nulls_match=True)
-
-
 def sweep_orphans(
     table: Table, grace: timedelta = ORPHAN_GRACE, now: datetime | None = None
 ) -> DataFrame:

@@ -15,7 +15,7 @@ from millrace.functions.times import duration
 from millrace.keyvalue.loader import IS_DELETE, StoreLoader
 from millrace.keyvalue.store import ITEM_KEY
 from millrace.operators.dedup import latest_per_key
-from millrace.operators.joins import lookup
+from millrace.operators.joins import lookup, with_unknown_key
 from millrace.plans.coverage import cleaning as coverage
 from millrace.plans.portfolio.current import DATA_COLUMNS, KEY, UPDATE_ORDER
 from millrace.plans.store.loads import stand_in_loader
@@ -89,7 +89,7 @@ def append_each_once(rows: DataFrame, id_column: str, target: Table) -> StreamLo
         if target.exists():
             low, high = batch.agg(F.min(ids), F.max(ids)).first()
             seen = target.read().select(ids).where(ids.between(low, high))
-            unseen = unseen.join(seen, id_column, "left_anti").select(batch.columns)
+            unseen = with_unknown_key(unseen, seen, id_column)
         target.append(unseen)
 
     return StreamLoad(rows, write_batch)

@@ -76,6 +76,12 @@ def test_an_environment_is_laid_over_the_defaults(settings_file):
         load_settings(settings_file, "default")
 
 
+def test_the_command_line_explains_an_unknown_job(settings_file, capsys):
+    with pytest.raises(SystemExit):
+        main(["coverage", "--env", "dev", "--settings", str(settings_file), "--jobs", "tin"])
+    assert "choose from ['bronze', 'silver', 'gold']" in capsys.readouterr().err
+
+
 @pytest.fixture
 def load_types(spark, settings_file, capsys):
     """Runs a flow from the command line, expects success and gives each job's kind of load."""

@@ -87,6 +87,23 @@ def test_a_hot_key_is_joined_by_many_tasks(spark, as_if_huge, hot_key):
         assert largest_task_share(skew_safe_join(facts, names, ["k"])) < 0.25
 
 
+def test_salts_do_not_depend_on_the_order_in_which_rows_arrive(spark, as_if_huge):
+    def tasks_of(values):
+        facts = spark.range(0, 500, numPartitions=1).selectExpr(f"{values} AS v", "id % 2 AS k")
+        joined = skew_safe_join(facts, spark.range(9).toDF("k"), ["k"])
+        return bag(joined.select("v", F.spark_partition_id()))
+
+    with settings(spark, NO_MERGING_OF_SMALL_TASKS):
+        assert tasks_of("id") == tasks_of("(id * 3) % 500")
+
+
+@pytest.mark.parametrize("value", ["id", "0"])
+def test_a_hot_key_that_lies_in_one_input_partition_is_spread_too(spark, as_if_huge, value):
+    facts = spark.range(0, 30_000, numPartitions=1).selectExpr(f"{value} AS v", "least(id, 7) AS k")
+    with settings(spark, NO_MERGING_OF_SMALL_TASKS):
+        assert largest_task_share(skew_safe_join(facts, spark.range(9).toDF("k"), ["k"])) < 0.25
+
+
 def test_few_changes_to_a_large_history_drop_the_rest_at_the_scan(spark, awkward_dir):
     source = portfolio_history(spark, awkward_dir)
     span = source.tagged("store"), source.latest()
@@ -111,6 +128,11 @@ def test_the_best_rows_of_a_group_are_chosen_before_the_shuffle(spark, sample_di
     assert re.search("WindowGroupLimit .* Partial", plan)
 
 
+def test_foreign_keys_are_reduced_before_they_meet_their_parents(spark, sample_dir):
+    plan = physical_plan(contract_reports.foreign_key_orphans(spark, sample_dir))
+    assert plan.index("Join") < plan.index("HashAggregate")
+
+
 def test_workers_need_no_installation_of_the_package():
     # The address and the token are made up.
     api = PagedApi("https://api.example", "made-up")
