@@ -12,14 +12,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import BinaryType, StringType, StructField, StructType
 
-from millrace.frames import cached
 from millrace.functions.predicates import all_non_empty
 from millrace.keyvalue.items import MAX_ITEM_BYTES, PAYLOAD, fits, gunzip_text, pack_items
 from millrace.keyvalue.store import ITEM_KEY, Backoff, KeyValueStore
 from millrace.operators.dedup import Order, latest_per_key
 from millrace.run import JobReport, LoadType, Status, report
 from millrace.sinks.rejects import divert_rejects
-from millrace.storage.scratch import materialize, working_folder
+from millrace.storage.scratch import staged
 from millrace.storage.table import Table
 
 IS_DELETE = "is_delete"
@@ -76,7 +75,7 @@ class StoreLoader:
     ) -> Iterator[tuple[DataFrame, int]]:
         """Pack the requests once, log the rejected ones, and yield the rest and that count."""
         valid = all_non_empty(ITEM_KEY) & (F.col(IS_DELETE) | fits(self.max_item_bytes))
-        with cached(pack_items(requests, self.attributes, self.payload)) as packed:
+        with staged(pack_items(requests, self.attributes, self.payload)) as packed:
             summary = packed.select(*ITEM_KEY, IS_DELETE, "item_bytes")
             reason = "empty key or oversized item"
             _, rejected = divert_rejects(summary, valid, self.rejects, reason, batch)
@@ -109,9 +108,8 @@ class StoreLoader:
 
     def truncate(self) -> JobReport:
         """Delete every item that a scan of the store finds, and check that none is left."""
-        with working_folder(self.spark) as folder:
-            # A scan repeated after a lost executor would miss what is deleted by then.
-            keys = materialize(self._scan(ITEM_KEY), folder)
+        # A scan repeated after a lost executor would miss what is deleted by then.
+        with staged(self._scan(ITEM_KEY)) as keys:
             deleted = self.send(keys.withColumn(IS_DELETE, F.lit(True)))["deleted"]
         left = self._scan(ITEM_KEY).count()
         status = Status.FAILED if left else Status.OK

@@ -19,7 +19,7 @@ from millrace.operators.joins import lookup
 from millrace.plans.portfolio.commercial import with_segment_and_category
 from millrace.plans.portfolio.current import KEY, deliveries
 from millrace.storage.folder import Folder
-from millrace.storage.scratch import materialize, working_folder
+from millrace.storage.scratch import staged
 from millrace.storage.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
@@ -42,8 +42,8 @@ def train_eligibility(
     """Learn the log odds of being eligible from the updates that say, and save the model."""
     labelled = _eligibility_features(updates.where(F.isnotnull("is_eligible")), records, materials)
     correction = log_odds_correction(F.col("is_eligible"))
-    with working_folder(model.spark) as folder:
-        train_effects(materialize(labelled, folder), ELIGIBILITY_FACTORS, correction, model)
+    with staged(labelled) as rows:
+        train_effects(rows, ELIGIBILITY_FACTORS, correction, model)
 
 
 def score_eligibility(
@@ -69,8 +69,8 @@ def train_prices(updates: DataFrame, materials: DataFrame, model: Folder) -> Non
     """
     priced = _price_features(updates.where(F.col("price") > 0), materials)
     correction = median_correction(F.log("price"))
-    with working_folder(model.spark) as folder:
-        train_effects(materialize(priced, folder), PRICE_FACTORS, correction, model)
+    with staged(priced) as rows:
+        train_effects(rows, PRICE_FACTORS, correction, model)
 
 
 def score_prices(updates: DataFrame, materials: DataFrame, model: Folder) -> DataFrame:

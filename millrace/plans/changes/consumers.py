@@ -5,7 +5,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millrace.frames import cached, require_columns
+from millrace.frames import require_columns
 from millrace.functions.predicates import all_present
 from millrace.functions.times import duration
 from millrace.operators.changes import DELTA, real_gains, rows_since
@@ -16,7 +16,7 @@ from millrace.plans.portfolio.current import KEY
 from millrace.run import JobReport
 from millrace.sinks.rejects import divert_rejects
 from millrace.sources.versioned import VersionedSource
-from millrace.storage.scratch import materialize, working_folder
+from millrace.storage.scratch import materialize, staged, working_folder
 from millrace.storage.table import Table
 from millrace.storage.warehouse import Warehouse
 
@@ -65,7 +65,7 @@ def _merge_rows(
     latest = source.latest()
 
     def load(gains: DataFrame, write: Callable[[DataFrame], int]) -> Counts:
-        with cached(gains.withColumnRenamed(DELTA, "copies")) as rows:
+        with staged(gains.withColumnRenamed(DELTA, "copies")) as rows:
             keyed, rejected = divert_rejects(
                 rows, all_present(KEY), errors, "null in the key", latest
             )

@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.datasets import read_dataset
-from millrace.frames import cached
 from millrace.functions.times import moment
 from millrace.operators.joins import with_match
 from millrace.plans.coverage.cleaning import COUNTS, FIELDS, first_reports, report_checks
@@ -13,7 +12,7 @@ from millrace.sinks.database import replace_database_table
 from millrace.sinks.error_log import ErrorLog
 from millrace.sources.database import Database, read_database_table
 from millrace.storage.catalog_table import CatalogTable
-from millrace.storage.scratch import materialize, working_folder
+from millrace.storage.scratch import materialize, staged, working_folder
 from millrace.storage.table import Table
 from millrace.storage.warehouse import Warehouse
 
@@ -22,7 +21,7 @@ EXPORT_TABLE_SETTING = "spark.millrace.coverageExportTable"
 
 def load_sound_reports(reports: DataFrame, target: Table, log: ErrorLog) -> JobReport:
     """Overwrite the target with the distinct reports that fail no check, and log the others."""
-    with cached(reports.distinct()) as distinct:
+    with staged(reports.distinct()) as distinct:
         sound = log.quarantine(distinct, "coverage_reports", report_checks())
         return report(target.name, rows_loaded=target.overwrite(sound))
 
@@ -70,7 +69,7 @@ def database_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     database = Database.from_settings(spark)
     table = spark.conf.get(EXPORT_TABLE_SETTING, "coverage_monthly")
-    with cached(first_reports(read_dataset(spark, data_dir, "coverage_reports"), *COUNTS)) as rows:
+    with staged(first_reports(read_dataset(spark, data_dir, "coverage_reports"), *COUNTS)) as rows:
         for _ in range(2):
             replace_database_table(rows, database, table)
     return materialize(read_database_table(spark, database, table, "report_id"))

@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.datasets import read_dataset
-from millrace.frames import cached
 from millrace.operators.clean import parse_columns, with_audit_columns
 from millrace.operators.dedup import earliest_per_key
 from millrace.plans.coverage.cleaning import (
@@ -18,6 +17,7 @@ from millrace.plans.coverage.cleaning import (
 )
 from millrace.run import JobReport, Run, Status, report
 from millrace.sources.pages import Pulls, field_types
+from millrace.storage.scratch import staged
 from millrace.storage.table import Table
 from millrace.storage.warehouse import Warehouse
 
@@ -45,7 +45,7 @@ def refresh_clean_table(pulls: Pulls, target: Table, failed_pulls: Table, run: R
 def _load(rows: DataFrame, pulls: Pulls, target: Table, failed_pulls: Table) -> JobReport:
     """Log the failed pulls and overwrite the target, unless an outage would thereby wipe it."""
     failed = F.col("outcome") == "failed"
-    with cached(pulls.audit()) as audit:
+    with staged(pulls.audit()) as audit:
         failures = failed_pulls.append(audit.where(failed))
         extracted = audit.where(~failed).agg(F.sum("record_count")).first()[0]
     every_pull_failed = failures > 0 and extracted is None

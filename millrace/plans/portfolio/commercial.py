@@ -17,7 +17,7 @@ from millrace.plans import REPORTING_TIME
 from millrace.plans.customers.current import current_customers, with_country
 from millrace.plans.portfolio.current import KEY, current_rows
 from millrace.run import JobReport, report
-from millrace.storage.scratch import materialize, working_folder
+from millrace.storage.scratch import staged
 from millrace.storage.warehouse import Warehouse
 
 ELIGIBILITY_TABLE = "portfolio_eligibility"
@@ -81,18 +81,17 @@ def build_eligibility(
 ) -> JobReport:
     """Stage the master data, then overwrite the table of every customer's offers and verdicts."""
 
-    def staged(name: str, rows: DataFrame) -> DataFrame:
+    def stage(name: str, rows: DataFrame) -> DataFrame:
         table = warehouse.table(f"staged_{name}")
         table.overwrite(rows)
         return table.read()
 
-    customers = staged("customers", current_customers(records, "sales_org", "segment"))
-    categories = staged("materials", materials.select("material_code", "category"))
-    offers = staged("offers", current_offers(vendor_products))
+    customers = stage("customers", current_customers(records, "sales_org", "segment"))
+    categories = stage("materials", materials.select("material_code", "category"))
+    offers = stage("offers", current_offers(vendor_products))
     known_offers = skew_safe_join(offers, categories, ["material_code"], "inner")
     audience = ["sales_org", "segment"]
-    with working_folder(warehouse.spark) as folder:
-        assortments = materialize(decide_assortments(customers, known_offers, rules, day), folder)
+    with staged(decide_assortments(customers, known_offers, rules, day)) as assortments:
         # Each customer turns into a whole assortment, so tasks sized by the input would be few.
         spread = customers.repartition(shuffle_partitions(warehouse.spark), "customer_id")
         rows = skew_safe_join(spread, assortments, audience, "inner", nulls_match=True)

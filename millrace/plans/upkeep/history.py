@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.datasets import read_dataset
-from millrace.frames import cached
 from millrace.functions.times import moment
 from millrace.operators.joins import lookup
 from millrace.operators.snapshots import (
@@ -21,6 +20,7 @@ from millrace.plans.changes.source import portfolio_history
 from millrace.run import JobReport, report
 from millrace.sinks.error_log import StepGuard
 from millrace.sources.versioned import VersionedSource
+from millrace.storage.scratch import staged
 from millrace.storage.table import Table
 from millrace.storage.upkeep import ORPHAN_GRACE, TARGET_FILE_BYTES, files_needed
 from millrace.storage.warehouse import Warehouse
@@ -40,7 +40,7 @@ def plan_file_deletions(
     The two searches are separate steps: if one fails, that is logged and the other still runs.
     """
     retained = is_retained(keep_last)
-    stored = (
+    listed = (
         entries.where(F.col("entry_kind") == "LISTED")
         .groupBy("file_path")
         .agg(F.max("size_bytes").alias("size_bytes"), F.max("modified_at").alias("modified_at"))
@@ -54,18 +54,19 @@ def plan_file_deletions(
             files.select("file_path", F.lit(reason).alias("reason"), "size_bytes")
         )
 
-    def expire_snapshots() -> int:
+    def expire_snapshots(stored: DataFrame) -> int:
         kept = numbered_snapshots(snapshots).where(retained).select(snapshots.columns)
         warehouse.table("retained_snapshots").overwrite(kept)
         return condemn(stored.where(~F.col("retained")), "expired")
 
-    def find_orphans() -> int:
+    def find_orphans(stored: DataFrame) -> int:
         abandoned = F.isnull("retained") & (F.col("modified_at") < moment(now - ORPHAN_GRACE))
         return condemn(stored.where(abandoned), "orphan")
 
-    with cached(stored), StepGuard(warehouse.error_log(), "file_entries", fail_fast=False) as guard:
-        expired = guard.run("expire_snapshots", expire_snapshots)
-        orphans = guard.run("find_orphans", find_orphans)
+    guard = StepGuard(warehouse.error_log(), "file_entries", fail_fast=False)
+    with guard, staged(listed) as files:
+        expired = guard.run("expire_snapshots", lambda: expire_snapshots(files))
+        orphans = guard.run("find_orphans", lambda: find_orphans(files))
     return report(
         DELETION_LIST, status=guard.status(), expired_files=expired or 0, orphan_files=orphans or 0
     )

@@ -2,7 +2,8 @@
 
 import os
 import sys
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark import cloudpickle
 from pyspark.sql import SparkSession
@@ -38,6 +39,22 @@ def build_session(
     return spark
 
 
+@contextmanager
+def overridden(spark: SparkSession, settings: Mapping[str, object]) -> Iterator[None]:
+    """Change settings of a running session for the length of a block."""
+    previous = {name: spark.conf.get(name, None) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in previous.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
 def is_local(spark: SparkSession) -> bool:
     """Tell whether every task of the session runs inside this machine's one JVM."""
     master = spark.sparkContext.master

@@ -30,6 +30,7 @@ def write_files(
     if file_format not in _WRITE_OPTIONS:
         raise ValueError(f"unknown file format {file_format!r}; use {sorted(_WRITE_OPTIONS)}")
     rows, observation = counted(rows)
-    settings = {**_WRITE_OPTIONS[file_format], **options}
+    # A session set to dynamic overwrite would leave the partitions of an earlier export behind.
+    settings = {"partitionOverwriteMode": "static", **_WRITE_OPTIONS[file_format], **options}
     rows.write.save(path, file_format, mode, list(partition_by) or None, **settings)
     return observation.get["rows"]

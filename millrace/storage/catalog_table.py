@@ -9,11 +9,11 @@ from millrace.frames import empty_frame
 from millrace.functions.predicates import all_of
 from millrace.operators.dedup import require_unique_keys
 from millrace.operators.merge import upsert
+from millrace.session import overridden
 from millrace.storage.schema import evolve
 from millrace.storage.scratch import counted, materialize, working_folder
 
 FORMATS_WITH_MERGE = ("delta", "hudi", "iceberg")
-_OVERWRITE_MODE = "spark.sql.sources.partitionOverwriteMode"
 
 
 class CatalogTable:
@@ -64,12 +64,8 @@ class CatalogTable:
         columns = evolve(schema, rows.schema, required=schema.names).names
         rows, observation = counted(self._clustered(rows.select(columns)))
         # insertInto ignores the writer option of the same name and would replace every partition.
-        previous_mode = self.spark.conf.get(_OVERWRITE_MODE)
-        self.spark.conf.set(_OVERWRITE_MODE, "dynamic")
-        try:
+        with overridden(self.spark, {"spark.sql.sources.partitionOverwriteMode": "dynamic"}):
             rows.write.insertInto(self.name, overwrite=True)
-        finally:
-            self.spark.conf.set(_OVERWRITE_MODE, previous_mode)
         return observation.get["rows"]
 
     def merge(self, batch: DataFrame, keys: Sequence[str]) -> None:

@@ -56,3 +56,10 @@ def working_folder(spark: SparkSession) -> Iterator[Folder]:
         yield folder
     finally:
         folder.discard()
+
+
+@contextmanager
+def staged(rows: DataFrame) -> Iterator[DataFrame]:
+    """A written copy of a frame for several actions to read, deleted when the block ends."""
+    with working_folder(rows.sparkSession) as folder:
+        yield materialize(rows, folder)

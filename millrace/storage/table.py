@@ -203,7 +203,7 @@ class Table:
             return empty_frame(self.spark, schema)
         paths = [f"{self.data.path}/{folder}" for folder in folders]
         found = self.spark.read.load(paths, file_format, schema, basePath=self.data.path)
-        return found.select(schema.names)
+        return found.select(schema.names) if self.partition_by else found.drop(WRITE_ID)
 
     def _publish(
         self, previous: Commit, schema: StructType, folders: list[str], marker: Any = None

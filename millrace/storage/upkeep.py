@@ -43,22 +43,27 @@ def compact(table: Table, target_bytes: int = TARGET_FILE_BYTES) -> int:
     )
     if not crowded:
         return 0
-    labels, _, due = zip(*crowded, strict=True)
-    layout = small_frame(
-        table.spark,
-        zip(labels, due, accumulate(due), strict=True),
-        "_partition long, _files long, _files_so_far long",
-    )
+    due = {row["_partition"]: row["due"] for row in crowded}
     # Hashing a row's place, not its values, also spreads a large group of equal rows.
     place = F.xxhash64("_metadata.file_path", "_metadata.row_index").alias("_place")
-    rows = table.read().where(partition.isin(*labels)).select("*", partition, place)
+    current = table.read()
+    rows = current.where(partition.isin(*due)).select("*", partition, place)
     file_no = F.col("_files_so_far") - 1 - F.pmod("_place", "_files")
-    arranged = (
-        skew_safe_join(rows, layout, ["_partition"], "inner")
-        .repartitionById(sum(due), file_no.cast("int"))
-        .drop("_place", *layout.columns)
+    arranged = _with_file_ranges(rows, due).repartitionById(sum(due.values()), file_no.cast("int"))
+    return table.overwrite_partitions(arranged.select(current.columns), arranged=True)
+
+
+def _with_file_ranges(rows: DataFrame, due: dict[int, int]) -> DataFrame:
+    """Give each row its partition's number of new files and the running total of those."""
+    if len(due) == 1:
+        files = F.lit(sum(due.values()))
+        return rows.withColumns({"_files": files, "_files_so_far": files})
+    ranges = small_frame(
+        rows.sparkSession,
+        zip(due, due.values(), accumulate(due.values()), strict=True),
+        "_partition long, _files long, _files_so_far long",
     )
-    return table.overwrite_partitions(arranged, arranged=True)
+    return skew_safe_join(rows, ranges, ["_partition"], "inner")
 
 
 def sweep_orphans(

@@ -24,6 +24,10 @@ WINDOW_KEY = ("window_start", "vendor_id")
 _DELIVERY_WINDOWS = {"windowDuration": "12 hours", "startTime": "2 hours"}
 
 
+def _merged_into(target: KeyedTable, groups: DataFrame, removed: str | None = None) -> StreamLoad:
+    return StreamLoad(groups, lambda batch, _: target.merge(batch, removed), small_state=True)
+
+
 def keep_live_totals(changelog: DataFrame, target: KeyedTable) -> StreamLoad:
     """Sum inserts and deletes per vendor and currency. A group whose rows cancel out is removed."""
     weight = change_weight()
@@ -38,7 +42,7 @@ def keep_live_totals(changelog: DataFrame, target: KeyedTable) -> StreamLoad:
         )
         .withColumn("cancelled", F.col("live_rows") == 0)
     )
-    return StreamLoad(totals, lambda batch, _: target.merge(batch, removed="cancelled"))
+    return _merged_into(target, totals, removed="cancelled")
 
 
 def keep_quality_windows(feed: DataFrame, contract: DataContract, target: KeyedTable) -> StreamLoad:
@@ -56,7 +60,7 @@ def keep_quality_windows(feed: DataFrame, contract: DataContract, target: KeyedT
         )
         .withColumn("alert", alert)
     )
-    return StreamLoad(windows, lambda batch, _: target.merge(batch))
+    return _merged_into(target, windows)
 
 
 def keep_activity(feed: DataFrame, max_silence: str, target: KeyedTable) -> StreamLoad:
@@ -75,7 +79,7 @@ def keep_activity(feed: DataFrame, max_silence: str, target: KeyedTable) -> Stre
             F.count("*").alias("row_count"),
         )
     )
-    return StreamLoad(activity, lambda batch, _: target.merge(batch))
+    return _merged_into(target, activity)
 
 
 def spells_of(activity: DataFrame, max_silence: str) -> DataFrame:

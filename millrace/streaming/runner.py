@@ -9,6 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from millrace.datasets import dataset_path, read_dataset, stream_dataset
+from millrace.operators.skew import shuffle_partitions
+from millrace.session import overridden
 from millrace.storage.folder import Folder
 from millrace.storage.scratch import working_folder
 
@@ -24,15 +26,22 @@ class StreamLoad:
 
     After a failure Spark hands over the last batch again, so ``write_batch`` must be idempotent.
     For an aggregated stream a batch holds the groups that changed, with their new totals.
+
+    Spark commits one state store per shuffle partition in every batch. A stream that has only
+    ``small_state`` is therefore given no more partitions than there are cores.
     """
 
     rows: DataFrame
     write_batch: Callable[[DataFrame, int], object]
+    small_state: bool = False
 
     def start(self, checkpoint: Folder, **trigger: object) -> StreamingQuery:
         """Start or resume the load, with a trigger such as ``processingTime="5 minutes"``."""
         writer = self.rows.writeStream.outputMode("update").foreachBatch(self.write_batch)
-        return writer.trigger(**trigger).start(checkpointLocation=checkpoint.path)
+        spark = self.rows.sparkSession
+        few = min(shuffle_partitions(spark), spark.sparkContext.defaultParallelism)
+        with overridden(spark, {"spark.sql.shuffle.partitions": few} if self.small_state else {}):
+            return writer.trigger(**trigger).start(checkpointLocation=checkpoint.path)
 
     def catch_up(self, checkpoint: Folder) -> int:
         """Process all that has arrived since the checkpoint, stop, and count the batches."""

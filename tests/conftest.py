@@ -2,10 +2,11 @@
 
 import pytest
 
+from millrace.session import overridden
 from millrace.storage.scratch import clear_scratch
 from millrace.storage.warehouse import Warehouse
 from tests.awkward_tables import awkward_tables, write_tables
-from tests.support import AS_IF_HUGE, local_session, scale_dir, settings
+from tests.support import AS_IF_HUGE, local_session, scale_dir
 
 
 @pytest.fixture(scope="session")
@@ -22,14 +23,14 @@ def warehouse(spark, tmp_path):
 
 @pytest.fixture
 def as_if_huge(spark):
-    with settings(spark, AS_IF_HUGE):
+    with overridden(spark, AS_IF_HUGE):
         yield
 
 
 @pytest.fixture(params=["small", "huge"])
 def either_size(request, spark):
     """Runs a test once with broadcasts and plain windows, and once with salts and slices."""
-    with settings(spark, AS_IF_HUGE if request.param == "huge" else {}):
+    with overridden(spark, AS_IF_HUGE if request.param == "huge" else {}):
         yield
 
 

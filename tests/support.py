@@ -1,10 +1,8 @@
-"""Helpers that the tests share: comparing rows, reading plans and changing session settings."""
+"""Helpers that the tests share: building and comparing rows, and reading plans."""
 
 import math
 import os
 from collections import Counter
-from collections.abc import Iterator
-from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
@@ -15,7 +13,7 @@ from pyspark.sql.types import StructType
 from millrace.datasets import SCHEMAS
 from millrace.frames import small_frame
 from millrace.operators.skew import TASK_ROWS_SETTING
-from millrace.session import build_session
+from millrace.session import build_session, overridden
 
 # With these, a handful of rows takes the paths meant for very large and very skewed tables.
 AS_IF_HUGE = {"spark.sql.autoBroadcastJoinThreshold": "-1", TASK_ROWS_SETTING: "3"}
@@ -44,22 +42,6 @@ def scale_dir(scale: str) -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
 
 
-@contextmanager
-def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
-    """Apply session settings for the length of a block."""
-    previous = {name: spark.conf.get(name, None) for name in values}
-    for name, value in values.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in previous.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
-
-
 def table_of(spark: SparkSession, name: str, *rows: dict) -> DataFrame:
     """Rows in the schema of an input table, with null for every column not given."""
     columns = StructType.fromDDL(SCHEMAS[name]).names
@@ -76,7 +58,7 @@ def bag(rows: DataFrame | list) -> Counter:
 
 def physical_plan(rows: DataFrame) -> str:
     """The text of the frame's physical plan."""
-    with settings(rows.sparkSession, {"spark.sql.maxMetadataStringLength": "5000"}):
+    with overridden(rows.sparkSession, {"spark.sql.maxMetadataStringLength": "5000"}):
         return rows._jdf.queryExecution().executedPlan().toString()
 
 

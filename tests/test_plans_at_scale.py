@@ -19,9 +19,10 @@ from millrace.plans.changes.source import portfolio_history
 from millrace.plans.customers import cleaning
 from millrace.plans.monitoring import contract_reports, profiles, service_levels
 from millrace.plans.portfolio import analytics, commercial, loads
+from millrace.session import overridden
 from millrace.sources.live_api import PagedApi
 from millrace.sources.versioned import VersionedSource
-from tests.support import bag, physical_plan, settings
+from tests.support import bag, physical_plan
 
 NO_MERGING_OF_SMALL_TASKS = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
 
@@ -82,7 +83,7 @@ def test_a_hot_key_is_joined_by_many_tasks(spark, as_if_huge, hot_key):
         f"if(id % 3 > 0, {hot_key}, id) AS k"
     )
     names = spark.range(30_000).selectExpr("id AS k", "string(id) AS name")
-    with settings(spark, NO_MERGING_OF_SMALL_TASKS):
+    with overridden(spark, NO_MERGING_OF_SMALL_TASKS):
         assert largest_task_share(facts.join(names, "k", "left")) > 0.66
         assert largest_task_share(skew_safe_join(facts, names, ["k"])) < 0.25
 
@@ -93,14 +94,14 @@ def test_salts_do_not_depend_on_the_order_in_which_rows_arrive(spark, as_if_huge
         joined = skew_safe_join(facts, spark.range(9).toDF("k"), ["k"])
         return bag(joined.select("v", F.spark_partition_id()))
 
-    with settings(spark, NO_MERGING_OF_SMALL_TASKS):
+    with overridden(spark, NO_MERGING_OF_SMALL_TASKS):
         assert tasks_of("id") == tasks_of("(id * 3) % 500")
 
 
 @pytest.mark.parametrize("value", ["id", "0"])
 def test_a_hot_key_that_lies_in_one_input_partition_is_spread_too(spark, as_if_huge, value):
     facts = spark.range(0, 30_000, numPartitions=1).selectExpr(f"{value} AS v", "least(id, 7) AS k")
-    with settings(spark, NO_MERGING_OF_SMALL_TASKS):
+    with overridden(spark, NO_MERGING_OF_SMALL_TASKS):
         assert largest_task_share(skew_safe_join(facts, spark.range(9).toDF("k"), ["k"])) < 0.25
 
 
@@ -108,7 +109,7 @@ def test_few_changes_to_a_large_history_drop_the_rest_at_the_scan(spark, awkward
     source = portfolio_history(spark, awkward_dir)
     span = source.tagged("store"), source.latest()
     expected = bag(source.deltas(*span)), bag(vanished_keys(source, *span))
-    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "4000"}):
+    with overridden(spark, {"spark.sql.autoBroadcastJoinThreshold": "4000"}):
         assert source.around_changes(
             *span, source.columns
         ).changelog.count() < source.changelog.count()
@@ -144,5 +145,5 @@ def test_workers_need_no_installation_of_the_package():
 
 
 def test_many_copies_of_one_row_are_emitted_by_many_tasks(spark):
-    with settings(spark, {TASK_ROWS_SETTING: "100"}):
+    with overridden(spark, {TASK_ROWS_SETTING: "100"}):
         assert largest_task_share(repeat_rows(spark.sql("SELECT 'x' AS v, 8000 AS n"), "n")) < 0.2

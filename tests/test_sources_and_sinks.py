@@ -13,13 +13,14 @@ from millrace.datasets import read_dataset
 from millrace.frames import small_frame
 from millrace.plans.coverage.delivery import error_quarantine_log
 from millrace.plans.customers.cleaning import failed_step_log
+from millrace.session import overridden
 from millrace.sinks.database import replace_database_table
 from millrace.sinks.error_log import StepGuard
 from millrace.sinks.files import write_files
 from millrace.sinks.rejects import divert_rejects
 from millrace.sources.database import SETTINGS_PREFIX, Database, read_database_table
 from millrace.sources.files import read_files
-from tests.support import bag, settings
+from tests.support import bag
 
 # Made-up texts that trip up naive quoting.
 TEXTS = [None, "", " ", "a\r\nb", "\r", "\n", "x\\", '"', "''", 'a"b,c', "\\N", "#x", "null", "é🚚"]
@@ -55,7 +56,7 @@ def test_unknown_file_formats_are_refused(spark, tmp_path):
 
 def test_database_readers_share_uneven_ids_evenly_and_lose_nothing(spark):
     rows = tricky_rows(spark, [-(2**62), *range(38), 2**62])
-    with settings(spark, {f"{SETTINGS_PREFIX}connections": "4"}):
+    with overridden(spark, {f"{SETTINGS_PREFIX}connections": "4"}):
         database = Database.from_settings(spark)
     for _ in range(2):
         replace_database_table(rows, database, "uneven")
