@@ -64,18 +64,18 @@ def _merge_rows(
 ) -> JobReport:
     latest = source.latest()
 
-    def load(gains: DataFrame, write: Callable[[DataFrame], int]) -> Counts:
+    def load(gains: DataFrame, snapshot: int | None, write: Callable[[DataFrame], int]) -> Counts:
         with staged(gains.withColumnRenamed(DELTA, "copies")) as rows:
             keyed, rejected = divert_rejects(
-                rows, all_present(KEY), errors, "null in the key", latest
+                rows, all_present(KEY), errors, "null in the key", batch=snapshot
             )
             merged = write(latest_per_key(keyed.drop("copies"), KEY, ROW_ORDER))
         return {"rows_merged": merged, "rows_rejected": rejected}
 
     return consumer.advance(
         latest,
-        lambda: load(source.deltas(None, latest), consumer.target.overwrite),
-        lambda processed: load(rows_to_merge(processed, latest), consumer.target.merge),
+        lambda: load(source.deltas(None, latest), latest, consumer.target.overwrite),
+        lambda old, new: load(rows_to_merge(old, new), new, consumer.target.merge),
         source.has_version,
         reload_if_empty,
     )
@@ -94,18 +94,18 @@ def follow_history(
     """
     latest = source.latest()
 
-    def summary(history: VersionedSource, refreshed: bool) -> DataFrame:
-        rows = summarize(history.deltas(None, latest).withColumnRenamed(DELTA, "copies"))
+    def summary(history: VersionedSource, snapshot: int | None, refreshed: bool) -> DataFrame:
+        rows = summarize(history.deltas(None, snapshot).withColumnRenamed(DELTA, "copies"))
         return rows.withColumn(mark_refreshed, F.lit(refreshed)) if mark_refreshed else rows
 
     def load_all() -> Counts:
-        return {"rows_loaded": consumer.target.overwrite(summary(source, refreshed=False))}
+        return {"rows_loaded": consumer.target.overwrite(summary(source, latest, refreshed=False))}
 
-    def load_changes(processed: int | None) -> Counts | None:
+    def load_changes(old: int | None, new: int | None) -> Counts | None:
         return recompute_groups(
             consumer.target,
-            source.deltas(processed, latest),
-            lambda groups: summary(source.within(groups), refreshed=True),
+            source.deltas(old, new),
+            lambda groups: summary(source.within(groups), new, refreshed=True),
         )
 
     return consumer.advance(

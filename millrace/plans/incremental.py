@@ -1,9 +1,10 @@
 """The course of an incremental job: load in full, load changes or skip, then save progress.
 
 Progress is saved last and names the version that was read, not whichever is newest by then. A job
-that stops in between repeats its load, which merges make harmless.
+that stops in between first repeats that same load, which merges make harmless, and then goes on.
 """
 
+from collections import Counter
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from typing import Any
@@ -44,27 +45,32 @@ class Consumer:
         self,
         version: Any,
         load_all: Callable[[], Counts],
-        load_changes: Callable[[Any], Counts | None],
+        load_changes: Callable[[Any, Any], Counts | None],
         still_readable: Callable[[Any], bool],
         reload_if_empty: bool = True,
     ) -> JobReport:
         """Bring the target up to a ``version`` of its source.
 
-        ``load_changes`` gets the version processed last, and gives ``None`` if no row has changed.
-        If that version is no longer readable, everything is loaded again.
+        ``load_changes`` gets an older and a newer version, and gives ``None`` if no row differs.
+        If a version that it would need is no longer readable, everything is loaded again.
         """
-        done = self.progress.position()
-        if done is None or (reload_if_empty and self.target.is_empty()):
-            load_type, counts = LoadType.INITIAL, load_all()
-        elif done["version"] == version:
+        done, goal = self.progress.position(), {"version": version}
+        stops = self.progress.stops_until(goal)
+        first_run = done is None or (reload_if_empty and self.target.is_empty())
+        if not first_run and stops == [done]:
             return report(self.target.name, LoadType.SKIPPED)
-        elif not still_readable(done["version"]):
-            load_type, counts = LoadType.FULL, load_all()
-        else:
-            counts = load_changes(done["version"])
-            load_type = LoadType.SKIPPED if counts is None else LoadType.INCREMENTAL
-        self.progress.save({"version": version})
-        return report(self.target.name, load_type, **(counts or {}))
+        if first_run or not all(still_readable(stop["version"]) for stop in [done, *stops]):
+            self.progress.reset()
+            counts = load_all()
+            self.progress.save(goal)
+            load_type = LoadType.INITIAL if first_run else LoadType.FULL
+            return report(self.target.name, load_type, **counts)
+        totals = Counter()
+        for stop in stops:
+            with self.progress.loading(stop) as start:
+                totals.update(load_changes(start["version"], stop["version"]))
+        load_type = LoadType.INCREMENTAL if totals else LoadType.SKIPPED
+        return report(self.target.name, load_type, **totals)
 
 
 def recompute_groups(
@@ -102,16 +108,14 @@ def follow_table(
     if not source.exists():
         raise MissingTableError(f"table {source.name} does not exist")
     version = source.version()
-    current = source.read(version)
 
     def load_all() -> Counts:
-        return {"rows_loaded": consumer.target.overwrite(summarize(prepare(current)))}
+        return {"rows_loaded": consumer.target.overwrite(summarize(prepare(source.read(version))))}
 
-    def rebuild(groups: DataFrame) -> DataFrame:
-        return summarize(with_match(prepare(current), groups, groups.columns))
+    def load_changes(old: Any, new: Any) -> Counts | None:
+        def rebuild(groups: DataFrame) -> DataFrame:
+            return summarize(with_match(prepare(source.read(new)), groups, groups.columns))
 
-    def load_changes(processed: Any) -> Counts | None:
-        changed = prepare(source.deltas(processed, version))
-        return recompute_groups(consumer.target, changed, rebuild)
+        return recompute_groups(consumer.target, prepare(source.deltas(old, new)), rebuild)
 
     return consumer.advance(version, load_all, load_changes, source.has_version)

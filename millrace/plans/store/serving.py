@@ -80,23 +80,26 @@ def sync_store(
 
     An item is keyed by its customer and by a JSON pair of its material and vendor.
     """
-    synced, latest = progress.position(), source.latest()
-    first_run = synced is None
-    if not outbox.overwrite(requests_between(source, synced, latest)):
-        outcome = report("store_load", LoadType.SKIPPED)
-    else:
-        items = outbox.read().select(
-            "request_kind",
-            F.col("customer_id").alias("pk"),
-            as_json(F.array("material_code", "vendor_id")).alias("sk"),
-            as_json(F.struct(*ROW_ORDER)).alias(PAYLOAD),
-        )
-        is_put = F.col("request_kind") == "put"
-        outcome = loader.load(items.where(is_put), items.where(~is_put), first_run)
-    progress.save(latest)
+    for snapshot in progress.stops_until(source.latest()):
+        with progress.loading(snapshot) as synced:
+            outbox.overwrite(requests_between(source, synced, snapshot))
+            outcome = _send_outbox(outbox, loader, first_run=synced is None)
     return outcome
 
 
+def _send_outbox(outbox: Table, loader: StoreLoader, first_run: bool) -> JobReport:
+    if outbox.is_empty():
+        return report("store_load", LoadType.SKIPPED)
+    items = outbox.read().select(
+        "request_kind",
+        F.col("customer_id").alias("pk"),
+        as_json(F.array("material_code", "vendor_id")).alias("sk"),
+        as_json(F.struct(*ROW_ORDER)).alias(PAYLOAD),
+    )
+    is_put = F.col("request_kind") == "put"
+    return loader.load(items.where(is_put), items.where(~is_put), first_run)
+
+
 def store_customer_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store each customer's eligible products as one compressed item; return all documents."""
     feed = read_dataset(spark, data_dir, "portfolio_feed")

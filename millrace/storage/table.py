@@ -154,6 +154,8 @@ class Table:
 
     def write_uncommitted(self, rows: DataFrame) -> tuple[list[str], int]:
         """Write data files that no reader sees yet; return their folders and their row count."""
+        if WRITE_ID in rows.columns:
+            raise ValueError(f"the column name {WRITE_ID} is taken by the table's folder names")
         write_id = unique_name()
         leaf = f"{WRITE_ID}={write_id}"
         rows, observation = counted(rows)

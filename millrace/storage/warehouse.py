@@ -1,6 +1,7 @@
 """A folder of named tables, and the progress records of the jobs that fill them."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,6 +23,23 @@ class Progress:
         """The position saved last, or ``None`` before the first run and after a reset."""
         return self._records.last().get("position")
 
+    def stops_until(self, goal: Any) -> list:
+        """The positions to load in turn: that of an interrupted load, if any, and then ``goal``.
+
+        An interrupted load may have written changes that the source has since undone. Going
+        straight to ``goal`` would show no difference for those, and they would stay for ever.
+        """
+        interrupted = self._records.last().get("loading")
+        return [goal] if interrupted in (None, goal) else [interrupted, goal]
+
+    @contextmanager
+    def loading(self, position: Any) -> Iterator[Any]:
+        """Note that a load up to ``position`` begins, yield its start, and save it when it ends."""
+        start = self.position()
+        self._records.append({"position": start, "loading": position})
+        yield start
+        self.save(position)
+
     def save(self, position: Any) -> None:
         """Record that everything up to ``position`` has been processed."""
         self._records.append({"position": position})

@@ -58,6 +58,23 @@ def test_a_follower_loads_then_refreshes_then_skips_then_reloads(spark, warehous
     assert run() == ("initial", {7: 7})
 
 
+def test_a_change_that_is_undone_after_an_interrupted_merge_does_not_linger(
+    spark, warehouse, monkeypatch
+):
+    raw, copy = warehouse.table("raw"), Consumer.named(warehouse, "copy", ["k"])
+
+    def run(value):
+        raw.overwrite(small_frame(spark, [(1, value)], PAIR))
+        follow_table(raw, copy, lambda rows: rows)
+
+    run(1)
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(Progress, "save", stop)
+        run(2)
+    run(1)
+    assert bag(copy.target.read()) == bag([(1, 1)])
+
+
 def test_restarting_a_consumer_that_never_ran_succeeds(warehouse):
     consumer = Consumer.named(warehouse, "absent", ["k"])
     consumer.restart()

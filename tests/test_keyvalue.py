@@ -146,11 +146,18 @@ def test_documents_that_fit_are_stored_and_the_others_logged(spark, warehouse, a
     assert outcome.counts["oversized"] == loader.rejects.read().count() > 0
 
 
-def test_a_synced_store_holds_the_terms_of_the_latest_snapshot(spark, warehouse, awkward_dir):
+@pytest.mark.parametrize("first_run_saves_progress", [True, False])
+def test_a_synced_store_holds_the_terms_of_the_latest_snapshot(
+    spark, warehouse, awkward_dir, monkeypatch, first_run_saves_progress
+):
     source, progress = portfolio_history(spark, awkward_dir), warehouse.progress("store")
     loader = loader_for(warehouse, batch_size=100)
-    for visible in (source.as_it_stood(source.tagged("store")), source):
-        serving.sync_store(visible, loader, progress, warehouse.table("outbox"))
+    outbox = warehouse.table("outbox")
+    with monkeypatch.context() as patch:
+        if not first_run_saves_progress:
+            patch.setattr(progress, "save", lambda position: None)
+        serving.sync_store(source.as_it_stood(source.tagged("store")), loader, progress, outbox)
+    serving.sync_store(source, loader, progress, outbox)
     stored = [
         (item.pk, *json.loads(item.sk), json.loads(item.payload)["currency"])
         for item in loader.read().collect()

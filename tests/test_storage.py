@@ -81,6 +81,8 @@ def test_a_table_cannot_be_used_against_its_definition(spark, warehouse):
     warehouse.table("parted", partition_by=["k"]).append(rows)
     with pytest.raises(ValueError, match="is partitioned by"):
         warehouse.table("parted").overwrite_partitions(rows)
+    with pytest.raises(ValueError, match="is taken"):
+        warehouse.table("clashing").append(rows.toDF("k", "write_id"))
     warehouse.keyed_table("keyed", ["k"], newest_by=["v"]).merge(rows)
     with pytest.raises(ValueError, match="is defined as"):
         warehouse.keyed_table("keyed", ["k"])
