@@ -28,11 +28,15 @@ def skew_safe_join(
     keys: Sequence[str],
     how: str = "left",
     nulls_match: bool = False,
+    counts: DataFrame | None = None,
 ) -> DataFrame:
     """An inner, left, left_semi or left_anti join on equally named key columns.
 
     A right side that passes the size check is broadcast. Otherwise the left side's hot keys, the
     null key among them, are spread over all tasks and their partners are copied to each.
+
+    Hot keys are found by a pass over ``left``. If that is costly to compute, give ``counts``: cheap
+    rows with the key columns and a ``count`` of the left rows that each stands for at most.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a {how} join cannot be split on its left side")
@@ -47,9 +51,13 @@ def skew_safe_join(
         raise ValueError(f"the key columns {list(keys)} need the same types on both sides")
     if broadcast:
         right = F.broadcast(right)
-    elif (is_hot := hot_key_test(left, on)) is not None:
-        left, right = _salted(left, right, is_hot)
-        on = [*on, _SALT]
+    else:
+        counted, weight = (left, None) if counts is None else (counts, F.col("count"))
+        if nulls_match:
+            counted = _with_struct_key(counted, keys)
+        if (is_hot := hot_key_test(counted, on, weight)) is not None:
+            left, right = _salted(left, right, is_hot)
+            on = [*on, _SALT]
     return left.join(right, on, how).select(output)
 
 

@@ -1,13 +1,15 @@
 """Finding the keys that hold too many rows for one task."""
 
+import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 TASK_ROWS_SETTING = "spark.millrace.maxRowsPerKeyInTask"
 DEFAULT_TASK_ROWS = 50_000
-MAX_HOT_KEYS = 1000
+# A key is hot if it alone is this share of what an average task gets.
+_HOT_SHARE_OF_TASK = 0.5
 
 
 def task_rows(spark: SparkSession) -> int:
@@ -20,19 +22,26 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def hot_key_test(rows: DataFrame, keys: Sequence[str]) -> Column | None:
+def hot_key_test(
+    rows: DataFrame, keys: Sequence[str], weight: Column | None = None
+) -> Column | None:
     """A predicate that is true for the rows of hot keys, or ``None`` if no key is hot.
 
-    Only hashes of the key columns are read and counted. The heaviest ``MAX_HOT_KEYS`` are named;
-    any other key holds under a thousandth of the rows. Callers only use the answer to choose how
-    a row travels, so neither that bound nor a hash collision can change a result.
+    A key is hot if it has more than ``task_rows`` rows and half as many as an average task, so
+    there are at most two hot keys per task. Only hashes of the key columns are read and counted;
+    a row counts ``weight`` times. Callers only use the answer to choose how a row travels, so a
+    hash collision cannot change a result.
     """
-    key_hash = F.xxhash64(*keys)
+    spark, key_hash = rows.sparkSession, F.xxhash64(*keys)
+    possible = math.ceil(shuffle_partitions(spark) / _HOT_SHARE_OF_TASK)
+    all_keys = Observation()
     heaviest = (
         rows.groupBy(key_hash.alias("key_hash"))
-        .count()
-        .where(F.col("count") > task_rows(rows.sparkSession))
-        .orderBy(F.desc("count"))
-        .take(MAX_HOT_KEYS)
+        .agg(F.sum(F.lit(1) if weight is None else weight).alias("rows"))
+        .observe(all_keys, F.sum("rows").alias("rows"))
+        .where(F.col("rows") > task_rows(spark))
+        .orderBy(F.desc("rows"))
+        .take(possible)
     )
-    return key_hash.isin([row.key_hash for row in heaviest]) if heaviest else None
+    hot = [key.key_hash for key in heaviest if key.rows * possible >= all_keys.get["rows"]]
+    return key_hash.isin(hot) if hot else None
