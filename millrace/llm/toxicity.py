@@ -22,7 +22,7 @@ from millrace.llm.logistic import fit_logistic, sigmoid
 from millrace.llm.text import valid_text
 from millrace.storage.scratch import staged
 
-STEM_LENGTHS = (4, 5, 6)
+STEM_LENGTHS = (4, 5, 6, 7)
 _ASCII_WORDS_ONLY = bytes(b if b > 127 or chr(b).isalpha() else ord(" ") for b in range(256))
 _OTHER_PUNCTUATION = r"[^\x00-\x7f\pL\pM]"
 
@@ -84,7 +84,7 @@ class ToxicityTrainer:
     def fit(self, docs: DataFrame, labels: DataFrame) -> ToxicityModel:
         """Learn from ``docs`` and their ``labels``. No text is shuffled but those of the sample.
 
-        An id with several rows is one example. Without a toxic example every text scores 0.
+        Equal texts are one example, toxic if any is. Without a toxic example every text scores 0.
         """
         costs = fit_character_costs(docs)
         with staged(self._examples(docs, labels, costs)) as examples:
@@ -105,7 +105,8 @@ class ToxicityTrainer:
         return (
             docs.select("doc_id", valid_text().alias("text"))
             .join(chosen, "doc_id")
-            .distinct()
+            .groupBy("text")
+            .agg(F.max("label").alias("label"))
             .select("label", _restored(F.col("text"), costs).alias("text"))
         )
 
