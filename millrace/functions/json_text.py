@@ -32,11 +32,3 @@ def is_json_object(text: Column) -> Column:
         {**_STANDARD_JSON, "columnNameOfCorruptRecord": "fault"},
     )
     return parsed.eqNullSafe(F.struct(F.struct(), F.lit(True), F.lit(None).cast("string")))
-
-
-def json_type(value: Column) -> Column:
-    """Name the JSON type of a variant: string, number, boolean, null, array or object."""
-    spark_type = F.substring(F.schema_of_variant(value), 1, 4)
-    names = {"STRI": "string", "BOOL": "boolean", "VOID": "null", "ARRA": "array", "OBJE": "object"}
-    by_type = F.create_map(*(F.lit(text) for pair in names.items() for text in pair))
-    return F.coalesce(F.try_element_at(by_type, spark_type), F.lit("number"))

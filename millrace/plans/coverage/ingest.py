@@ -56,6 +56,7 @@ def _load(rows: DataFrame, pulls: Pulls, target: Table, failed_pulls: Table) ->
         rows_extracted=extracted or 0,
         rows_loaded=loaded,
         failed_pulls=failures,
+        pulls_cut_at_page_limit=pulls.cut_short(),
     )
 
 

@@ -8,11 +8,11 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
 
-from millrace.functions.json_text import is_json_object, json_type
+from millrace.functions.json_text import is_json_object
 from millrace.functions.predicates import is_true
 from millrace.operators.joins import skew_safe_join
+from millrace.sources.page_json import field_type_counts, record_values
 from millrace.storage.scratch import materialize
 
 RESPONSE_SCHEMA = """
@@ -67,6 +67,7 @@ class Pulls:
 
     def __init__(self, responses: DataFrame, max_pages: int | None = None):
         self._responses = responses
+        self._max_pages = max_pages
         pages = materialize(_page_outcomes(responses))
         self._pages = skew_safe_join(pages, _pull_endings(pages, max_pages), ["pull_id"], "inner")
         self._tried = F.col("page_number").between(1, F.col("last_page"))
@@ -83,6 +84,11 @@ class Pulls:
             total("wait").alias("wait_seconds"),
         )
 
+    def cut_short(self) -> int:
+        """How many complete pulls ended at ``max_pages`` although their last page was full."""
+        is_last = F.col("page_number") == F.col("last_page")
+        return self._pages.where(is_last & F.col("full")).count() if self._max_pages else 0
+
     def records(self, fields: Sequence[str]) -> DataFrame:
         """The records of the complete pulls, with their origin and the named fields as text."""
         accepted = self._pages.where(self._tried & (F.col("outcome") == "complete"))
@@ -90,11 +96,9 @@ class Pulls:
             self._responses, accepted.select("response_id"), ["response_id"], "left_semi"
         )
         origin = ["response_id", "pull_id", "page_number"]
-        as_text = StructType([StructField(name, StringType()) for name in fields])
-        return (
-            bodies.select(*origin, F.posexplode(_record_texts()).alias("index", "text"))
-            .withColumn("record", F.from_json("text", as_text))
-            .select(*origin, (F.col("index") + 1).alias("record_no"), "record.*")
+        records = record_values(F.col("response_body"), fields)
+        return bodies.select(*origin, F.posexplode(records).alias("index", "record")).select(
+            *origin, (F.col("index") + 1).alias("record_no"), "record.*"
         )
 
 
@@ -131,31 +135,15 @@ def _pull_endings(pages: DataFrame, max_pages: int | None) -> DataFrame:
 def field_types(responses: DataFrame, declared: Sequence[str]) -> DataFrame:
     """Count the records and pulls per field name and JSON type, over all successful responses.
 
-    A declared field that a record lacks counts under the type 'absent'. Records are first grouped
-    by their shape, so fields are exploded once per shape and pull, not once per record.
+    A declared field that a record lacks counts under the type 'absent'. Each page is reduced to
+    its counts where it is parsed.
     """
-    expected = F.lit(list(declared))
-
-    def described(name: Column, kind: Column) -> Column:
-        return F.struct(name.alias("field_name"), kind.alias("json_type"))
-
-    shape = F.transform(
-        F.map_entries("record"), lambda entry: described(entry["key"], json_type(entry["value"]))
-    )
-    absent = F.transform(
-        F.array_except(expected, F.col("shape.field_name")),
-        lambda name: described(name, F.lit("absent")),
-    )
     return (
         responses.where(_is_success())
-        .select("pull_id", F.explode(_record_texts()).alias("text"))
-        .withColumn("record", F.from_json("text", "map<string,variant>"))
-        .groupBy("pull_id", shape.alias("shape"))
-        .agg(F.count("*").alias("records"))
-        .select("pull_id", "records", F.inline(F.array_union("shape", absent)))
+        .select("pull_id", F.inline(field_type_counts(F.col("response_body"), declared)))
         .groupBy("field_name", "json_type")
         .agg(
             F.sum("records").alias("record_count"), F.count_distinct("pull_id").alias("pull_count")
         )
-        .withColumn("declared", F.array_contains(expected, F.col("field_name")))
+        .withColumn("declared", F.col("field_name").isin(*declared))
     )
