@@ -16,6 +16,7 @@ from pyspark.sql.types import StructType
 
 from millrace.frames import columns_except
 from millrace.operators.joins import skew_safe_join
+from millrace.operators.skew import one_each
 from millrace.storage.folder import Folder
 
 SCORE = "score"
@@ -65,10 +66,10 @@ class EffectModel:
         return cls(description["intercept"], effects)
 
     def score(self, rows: DataFrame) -> DataFrame:
-        """Add ``score`` to rows that have the columns of all factors."""
+        """Add ``score`` to rows, best written down, that have the columns of all factors."""
         scored = rows.withColumn(SCORE, F.lit(self.intercept))
         for effects in self.effects:
-            scored = _add_effects(scored, effects)
+            scored = _add_effects(scored, effects, rows)
         return scored
 
 
@@ -83,7 +84,7 @@ def train_effects(
     scored, effects = EffectModel(intercept).score(rows), []
     for index, factor in enumerate(factors):
         if effects:
-            scored = _add_effects(scored, effects[-1])
+            scored = _add_effects(scored, effects[-1], rows)
         fitted = scored.groupBy(*factor).agg(correction(F.col(SCORE)).alias(_EFFECT))
         fitted.write.parquet((folder / f"effects_{index}").path)
         effects.append(_read_effects(folder, index, fitted.schema))
@@ -95,6 +96,7 @@ def _read_effects(folder: Folder, index: int, schema: StructType) -> DataFrame:
     return folder.spark.read.schema(schema).parquet((folder / f"effects_{index}").path)
 
 
-def _add_effects(scored: DataFrame, effects: DataFrame) -> DataFrame:
-    joined = skew_safe_join(scored, effects, columns_except(effects, _EFFECT), nulls_match=True)
+def _add_effects(scored: DataFrame, effects: DataFrame, rows: DataFrame) -> DataFrame:
+    factor = columns_except(effects, _EFFECT)
+    joined = skew_safe_join(scored, effects, factor, nulls_match=True, counts=one_each(rows))
     return joined.withColumn(SCORE, F.col(SCORE) + F.coalesce(_EFFECT, F.lit(0.0))).drop(_EFFECT)

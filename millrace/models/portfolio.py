@@ -1,7 +1,5 @@
 """Models of the portfolio feed: how likely an offer is to be eligible, and what it should cost."""
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,14 +14,14 @@ from millrace.models.effects import (
 )
 from millrace.models.metrics import area_under_roc, median_log_error
 from millrace.operators.joins import lookup
+from millrace.operators.skew import one_each
 from millrace.plans.portfolio.commercial import with_segment_and_category
 from millrace.plans.portfolio.current import KEY, deliveries
+from millrace.run import JobReport, report
 from millrace.storage.folder import Folder
-from millrace.storage.scratch import staged
+from millrace.storage.scratch import materialize, staged
 from millrace.storage.warehouse import Warehouse
 
-logger = logging.getLogger(__name__)
-
 TRAINING_CUTOFF = "2025-06-15"
 ELIGIBILITY_FACTORS = (["segment"], ["segment", "category"], ["vendor_id"], list(KEY))
 PRICE_FACTORS = (["currency"], ["category"], ["material_code"], ["currency"], ["vendor_id"])
@@ -33,7 +31,7 @@ def _eligibility_features(
     updates: DataFrame, records: DataFrame, materials: DataFrame
 ) -> DataFrame:
     distinct = updates.select("update_id", *KEY, "is_eligible").distinct()
-    return with_segment_and_category(distinct, records, materials)
+    return with_segment_and_category(distinct, updates, records, materials)
 
 
 def train_eligibility(
@@ -50,7 +48,8 @@ def score_eligibility(
     updates: DataFrame, records: DataFrame, materials: DataFrame, model: Folder
 ) -> DataFrame:
     """Each distinct update with its ``probability`` of being eligible under a saved model."""
-    scored = EffectModel.load(model).score(_eligibility_features(updates, records, materials))
+    features = materialize(_eligibility_features(updates, records, materials))
+    scored = EffectModel.load(model).score(features)
     return scored.select(
         "update_id", "is_eligible", probability_of(F.col(SCORE)).alias("probability")
     )
@@ -58,7 +57,7 @@ def score_eligibility(
 
 def _price_features(updates: DataFrame, materials: DataFrame) -> DataFrame:
     needed = updates.select("update_id", "material_code", "vendor_id", "currency", "price")
-    return lookup(needed.distinct(), materials, "material_code", ["category"])
+    return lookup(needed.distinct(), materials, "material_code", ["category"], one_each(updates))
 
 
 def train_prices(updates: DataFrame, materials: DataFrame, model: Folder) -> None:
@@ -75,12 +74,12 @@ def train_prices(updates: DataFrame, materials: DataFrame, model: Folder) -> Non
 
 def score_prices(updates: DataFrame, materials: DataFrame, model: Folder) -> DataFrame:
     """Each distinct update with the ``expected_price``, in its currency, under a saved model."""
-    scored = EffectModel.load(model).score(_price_features(updates, materials))
+    scored = EffectModel.load(model).score(materialize(_price_features(updates, materials)))
     return scored.select("update_id", "price", F.exp(SCORE).alias("expected_price"), "currency")
 
 
-def price_errors(scored: DataFrame, model: Folder) -> dict[str, float | None]:
-    """The model's median log error, and that of predicting each currency's median price.
+def report_price_errors(scored: DataFrame, model: Folder) -> JobReport:
+    """Report the model's median log error, and that of predicting each currency's median price.
 
     The model's intercept is the overall median and its first factor holds those of the currencies.
     """
@@ -90,7 +89,13 @@ def price_errors(scored: DataFrame, model: Folder) -> dict[str, float | None]:
         median_log_error(F.col("expected_price"), F.col("price")).alias("model_error"),
         median_log_error(F.exp(SCORE), F.col("price")).alias("baseline_error"),
     )
-    return errors.first().asDict()
+    return report(model.name, measures=errors.first().asDict())
+
+
+def report_eligibility_ranking(scored: DataFrame, model: Folder) -> JobReport:
+    """Report the area under the ROC curve of the scored rows that have a label."""
+    area = area_under_roc(scored, "is_eligible", "probability")
+    return report(model.name, measures={"area_under_roc": area})
 
 
 def eligibility_model(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -102,8 +107,7 @@ def eligibility_model(spark: SparkSession, data_dir: str) -> DataFrame:
     model, scores = warehouse.root / "eligibility_model", warehouse.table("eligibility_scores")
     train_eligibility(past, records, materials, model)
     scores.overwrite(score_eligibility(recent, records, materials, model))
-    area = area_under_roc(scores.read(), "is_eligible", "probability")
-    logger.info("eligibility model: area under the ROC curve of the scored rows is %s", area)
+    report_eligibility_ranking(scores.read(), model)
     return scores.read()
 
 
@@ -115,5 +119,5 @@ def price_imputation_model(spark: SparkSession, data_dir: str) -> DataFrame:
     model, scores = warehouse.root / "price_model", warehouse.table("expected_prices")
     train_prices(past, materials, model)
     scores.overwrite(score_prices(recent, materials, model))
-    logger.info("price model: %s", price_errors(scores.read(), model))
+    report_price_errors(scores.read(), model)
     return scores.read().drop("currency")

@@ -61,10 +61,12 @@ def skew_safe_join(
     return left.join(right, on, how).select(output)
 
 
-def join_one_to_one(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Left-join two frames that have one row per key, nulls equal. No key can be hot here."""
+def join_one_to_one(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "left"
+) -> DataFrame:
+    """Join two frames that have one row per key, nulls equal. No key is hot, so none is counted."""
     partners = _with_struct_key(right, keys).drop(*keys)
-    return _with_struct_key(left, keys).join(partners, _STRUCT_KEY, "left").drop(*_STRUCT_KEY)
+    return _with_struct_key(left, keys).join(partners, _STRUCT_KEY, how).drop(*_STRUCT_KEY)
 
 
 def with_unknown_key(reduced: DataFrame, known: DataFrame, key: str) -> DataFrame:
@@ -97,15 +99,20 @@ def _salted(left: DataFrame, right: DataFrame, is_hot: Column) -> tuple[DataFram
 
 
 def lookup(
-    rows: DataFrame, table: DataFrame, key: str, columns: Mapping[str, str] | Sequence[str]
+    rows: DataFrame,
+    table: DataFrame,
+    key: str,
+    columns: Mapping[str, str] | Sequence[str],
+    counts: DataFrame | None = None,
 ) -> DataFrame:
     """Add columns of a table that has one row per ``key``; a null or unknown key adds nulls.
 
-    ``columns`` lists the columns to add, or maps each to its name in the result.
+    ``columns`` lists the columns to add, or maps each to its name in the result. For ``counts``
+    see ``skew_safe_join``.
     """
     names = columns if isinstance(columns, Mapping) else {name: name for name in columns}
     wanted = table.select(key, *(F.col(old).alias(new) for old, new in names.items()))
-    return skew_safe_join(rows, wanted, [key])
+    return skew_safe_join(rows, wanted, [key], counts=counts)
 
 
 def with_match(rows: DataFrame, others: DataFrame, columns: Sequence[str]) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from millrace.frames import columns_except, fits_broadcast
 from millrace.operators.joins import skew_safe_join
+from millrace.storage.scratch import materialize
 
 
 def with_winning_rule(
@@ -27,6 +28,8 @@ def with_winning_rule(
     best = rules.groupBy(pattern).agg(F.min(candidate).alias("_best"))
     if fits_broadcast(best):
         return _look_up_patterns(rows, F.broadcast(best), dimensions)
+    # The rows are read for their dimensions, for their hot keys and for the join.
+    rows = materialize(rows)
     decided = _look_up_patterns(rows.select(*dimensions).distinct(), best, dimensions)
     return skew_safe_join(rows, decided, dimensions, nulls_match=True)
 

@@ -22,6 +22,11 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def one_each(rows: DataFrame) -> DataFrame:
+    """Raw rows as the ``counts`` of a join whose left side is derived from them."""
+    return rows.withColumn("count", F.lit(1))
+
+
 def hot_key_test(
     rows: DataFrame, keys: Sequence[str], weight: Column | None = None
 ) -> Column | None:

@@ -89,7 +89,7 @@ def eligibility_totals(feed: DataFrame, records: DataFrame, materials: DataFrame
     A cube with two distinct counts would multiply every row by twelve. Here rows are first reduced
     to one per customer and one per vendor in each cell, and only those are cubed.
     """
-    offers = with_segment_and_category(current_rows(feed, "is_eligible"), records, materials)
+    offers = with_segment_and_category(current_rows(feed, "is_eligible"), feed, records, materials)
     cell = ["segment", "category"]
     per_member = offers.groupingSets(
         [[*cell, "customer_id"], [*cell, "vendor_id"]], *cell, "customer_id", "vendor_id"

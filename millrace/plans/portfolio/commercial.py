@@ -12,7 +12,7 @@ from millrace.functions.pricing import net_price
 from millrace.operators.dedup import latest_per_key
 from millrace.operators.joins import lookup, skew_safe_join
 from millrace.operators.rules import with_winning_rule
-from millrace.operators.skew import shuffle_partitions
+from millrace.operators.skew import one_each, shuffle_partitions
 from millrace.plans import REPORTING_TIME
 from millrace.plans.customers.current import current_customers, with_country
 from millrace.plans.portfolio.current import KEY, current_rows
@@ -100,11 +100,15 @@ def build_eligibility(
 
 
 def with_segment_and_category(
-    rows: DataFrame, records: DataFrame, materials: DataFrame
+    rows: DataFrame, feed: DataFrame, records: DataFrame, materials: DataFrame
 ) -> DataFrame:
-    """Add the customer's ``segment`` and the material's ``category``; null where unknown."""
-    segmented = lookup(rows, current_customers(records, "segment"), "customer_id", ["segment"])
-    return lookup(segmented, materials, "material_code", ["category"])
+    """Add the customer's ``segment`` and the material's ``category``; null where unknown.
+
+    Hot keys are counted in the ``feed`` that the rows were reduced from, so they are computed once.
+    """
+    customers, counts = current_customers(records, "segment"), one_each(feed)
+    segmented = lookup(rows, customers, "customer_id", ["segment"], counts)
+    return lookup(segmented, materials, "material_code", ["category"], counts)
 
 
 def price_portfolio(
@@ -112,7 +116,7 @@ def price_portfolio(
 ) -> DataFrame:
     """The current rows with the winning pricing rule's discount, else their own, and net price."""
     current = current_rows(feed, "price", "currency", "discount_percentage", "tax_rate")
-    described = with_segment_and_category(current, records, materials)
+    described = with_segment_and_category(current, feed, records, materials)
     discounting = rules.where(F.isnotnull("discount_percentage"))
     return (
         _with_rule(described, discounting, "pricing", day, "discount_percentage")
@@ -138,7 +142,7 @@ def describe_updates(
     of_customer = {"segment": "customer_segment", "country": "country"}
     of_material = {"category": "material_category", "is_active": "material_active"}
     with_customer = lookup(feed, customers, "customer_id", of_customer)
-    return lookup(with_customer, materials, "material_code", of_material)
+    return lookup(with_customer, materials, "material_code", of_material, one_each(feed))
 
 
 def portfolio_eligibility_build(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -42,7 +42,7 @@ class LoadType(StrEnum):
 
 @dataclass(frozen=True)
 class JobReport:
-    """What a job did: its kind of load, its row counts and its status."""
+    """What a job did: its kind of load, its row counts, its status and what else it measured."""
 
     job: str
     load_type: LoadType
@@ -50,13 +50,18 @@ class JobReport:
     status: Status = Status.OK
     message: str = ""
     elapsed_ms: int = 0
+    measures: dict[str, float | None] = field(default_factory=dict)
 
 
 def report(
-    job: str, load_type: LoadType = LoadType.FULL, status: Status = Status.OK, **counts: int
+    job: str,
+    load_type: LoadType = LoadType.FULL,
+    status: Status = Status.OK,
+    measures: dict[str, float | None] | None = None,
+    **counts: int,
 ) -> JobReport:
     """Log a job's outcome as one line of JSON and return it."""
-    outcome = JobReport(job, load_type, counts, status)
+    outcome = JobReport(job, load_type, counts, status, measures=measures or {})
     level = logging.INFO if status is Status.OK else logging.WARNING
     logger.log(level, "%s", json.dumps(asdict(outcome)))
     return outcome

@@ -3,6 +3,7 @@
 import math
 import os
 from collections import Counter
+from collections.abc import Callable
 from pathlib import Path
 
 import duckdb
@@ -39,6 +40,8 @@ def local_session() -> SparkSession:
 
 def scale_dir(scale: str) -> str:
     """The folder of the test tables at one scale."""
+    if "TEST_DATA_DIR" not in os.environ:
+        raise RuntimeError("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
     return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
 
 
@@ -62,6 +65,20 @@ def physical_plan(rows: DataFrame) -> str:
         return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def plans_run_by(spark: SparkSession, action: Callable[[], object]) -> list[str]:
+    """The physical plans of all the queries that an action runs, from Spark's listener events."""
+    store = spark._jsparkSession.sharedState().statusStore()
+
+    def newest_id() -> int:
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        executions = store.executionsList()
+        return -1 if executions.isEmpty() else executions.last().executionId()
+
+    first = newest_id() + 1
+    action()
+    return [store.execution(n).get().physicalPlanDescription() for n in range(first, newest_id() + 1)]
+
+
 def run_sql(data_dir: str, sql: str) -> pa.Table:
     """Run a query in DuckDB with the input tables as views."""
     with duckdb.connect() as connection:
@@ -71,8 +88,9 @@ def run_sql(data_dir: str, sql: str) -> pa.Table:
 
 
 def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
-    """Compare two tables as multisets, allowing floats to differ in their last digits."""
+    """Compare two tables' types and rows in any order, allowing floats to differ in their last digits."""
     assert actual.column_names == expected.column_names
+    assert actual.schema.types == expected.schema.types
     assert actual.num_rows == expected.num_rows
     for found, wanted in zip(_sorted_rows(actual), _sorted_rows(expected), strict=True):
         assert found == wanted or all(map(_close, found, wanted)), f"{found} != {wanted}"

@@ -8,10 +8,10 @@ import numpy as np
 import pytest
 
 from millrace.frames import small_frame
-from millrace.models.metrics import area_under_roc
+from millrace.models import portfolio
 from millrace.models.portfolio import TRAINING_CUTOFF, eligibility_model, price_imputation_model
 from tests.awkward_tables import awkward_tables, write_tables
-from tests.support import bag, run_sql, scale_dir
+from tests.support import bag, run_sql, scale_dir, table_of
 
 RECENT = f"FROM portfolio_feed WHERE received_at >= '{TRAINING_CUTOFF}'"
 BASELINE_ERROR = f"""
@@ -72,8 +72,24 @@ def test_a_model_without_training_rows_gives_a_neutral_value(spark, tmp_path, mo
     ) == {(1, None, neutral): 1}
 
 
-def test_the_area_under_the_curve_counts_ties_as_half(spark):
+def test_the_area_under_the_curve_counts_ties_as_half(spark, warehouse):
     rows = [(True, 0.9), (True, 0.5), (False, 0.5), (False, 0.1), (None, 1.0)]
-    scored = small_frame(spark, rows, "label boolean, p double")
-    assert area_under_roc(scored, "label", "p") == 3.5 / 4
-    assert area_under_roc(scored.where("label"), "label", "p") is None
+    scored = small_frame(spark, rows, "is_eligible boolean, probability double")
+    for rows, area in ((scored, 3.5 / 4), (scored.where("is_eligible"), None)):
+        outcome = portfolio.report_eligibility_ranking(rows, warehouse.root)
+        assert outcome.measures == {"area_under_roc": area}
+
+
+def test_the_price_report_compares_the_model_with_currency_medians(spark, warehouse):
+    def updates(*prices):
+        rows = [
+            {"update_id": n, "material_code": str(n), "currency": "USD", "price": Decimal(price)}
+            for n, price in enumerate(prices)
+        ]
+        return table_of(spark, "portfolio_feed", *rows)
+
+    materials, model = table_of(spark, "material_catalog"), warehouse.root / "prices"
+    portfolio.train_prices(updates(1, 10, 100), materials, model)
+    scored = portfolio.score_prices(updates(2, 20, 200), materials, model)
+    expected = {"model_error": math.log(2), "baseline_error": math.log(5)}
+    assert portfolio.report_price_errors(scored, model).measures == pytest.approx(expected)

@@ -13,7 +13,7 @@ from millrace.keyvalue.folder_store import FolderStore
 from millrace.keyvalue.store import Backoff
 from millrace.operators.changes import repeat_rows
 from millrace.operators.joins import skew_safe_join
-from millrace.operators.skew import TASK_ROWS_SETTING
+from millrace.operators.skew import TASK_ROWS_SETTING, hot_key_test
 from millrace.plans.changes.reads import changes_since_date, vanished_keys
 from millrace.plans.changes.source import portfolio_history
 from millrace.plans.customers import cleaning
@@ -22,7 +22,7 @@ from millrace.plans.portfolio import analytics, commercial, loads
 from millrace.session import overridden
 from millrace.sources.live_api import PagedApi
 from millrace.sources.versioned import VersionedSource
-from tests.support import bag, physical_plan
+from tests.support import bag, physical_plan, plans_run_by
 
 NO_MERGING_OF_SMALL_TASKS = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
 
@@ -88,6 +88,21 @@ def test_a_hot_key_is_joined_by_many_tasks(spark, as_if_huge, hot_key):
         assert largest_task_share(skew_safe_join(facts, names, ["k"])) < 0.25
 
 
+def test_every_hot_key_is_found_however_many_tasks_there_are(spark, as_if_huge):
+    rows = spark.range(20_000).selectExpr("if(id < 15000, id % 1500, id) AS k")
+    with overridden(spark, {"spark.sql.shuffle.partitions": "2000"}):
+        assert rows.where(hot_key_test(rows, ["k"])).count() == 15_000
+    assert hot_key_test(rows, ["k"]) is None
+
+
+@pytest.mark.parametrize(
+    "job", [commercial.portfolio_commercial_enrichment, analytics.portfolio_dashboard_totals]
+)
+def test_without_broadcasts_the_feed_is_still_deduplicated_once(spark, sample_dir, as_if_huge, job):
+    plans = plans_run_by(spark, lambda: job(spark, sample_dir).collect())
+    assert sum(bool(re.search(r"max_by\(.*update_id", plan)) for plan in plans) == 1
+
+
 def test_salts_do_not_depend_on_the_order_in_which_rows_arrive(spark, as_if_huge):
     def tasks_of(values):
         facts = spark.range(0, 500, numPartitions=1).selectExpr(f"{values} AS v", "id % 2 AS k")
