@@ -47,7 +47,7 @@ def filter_by_lists(
 def apply_filter_spec(rows: DataFrame, spec: Mapping) -> DataFrame:
     """Keep the rows that meet every condition of a specification, validated before any is read.
 
-    A specification looks like this; the null tests take just the column names::
+    A specification looks like this; a null test takes column names, or true or false for each::
 
         {"version": "1.0.0",
          "filters": {"isin": {"currency": ["USD"]}, "gt": {"price": 0}, "isnull": ["note"]}}
@@ -68,7 +68,11 @@ def apply_filter_spec(rows: DataFrame, spec: Mapping) -> DataFrame:
 
 def _conditions(name: str, operands: Mapping | Sequence[str]) -> list[Column]:
     if name in _NULL_TESTS:
-        return [_NULL_TESTS[name](column) for column in operands]
+        wanted = operands if isinstance(operands, Mapping) else dict.fromkeys(operands, True)
+        if not all(isinstance(value, bool) for value in wanted.values()):
+            raise ValueError(f"the {name} filter takes column names, or true or false for each")
+        test = _NULL_TESTS[name]
+        return [test(column) if value else ~test(column) for column, value in wanted.items()]
     if not isinstance(operands, Mapping):
         raise ValueError(f"the {name} filter needs a value for each column")
     if name in _LIST_TESTS:
