@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from millrace.datasets import dataset_path, read_dataset, stream_dataset
+from millrace.frames import estimated_bytes
 from millrace.operators.skew import shuffle_partitions
 from millrace.session import overridden
 from millrace.storage.folder import Folder
@@ -62,11 +63,13 @@ def replay(
     name: str,
     load: Callable[[DataFrame], StreamLoad],
     batches: int = 3,
+    max_batch_bytes: int = 256 << 30,
 ) -> None:
     """Feed a whole input table through a streaming load, to backfill its target or rehearse it.
 
     The stream is stopped after its first batch and then resumed from its checkpoint. It reads the
     table's own files, unless they are too few or oddly named; then it reads a copy in small files.
+    A table too large for ``batches`` of ``max_batch_bytes`` gets as many more as it needs.
     """
     if batches < 2:
         raise ValueError("a replay has one batch before its stop and at least one after it")
@@ -81,7 +84,9 @@ def replay(
             files = _file_names(read_dataset(spark, data_dir, name))
         first = files[: min(ceil(len(files) / batches), _MAX_FILES_BEFORE_STOP)]
         before_stop = {"pathGlobFilter": "{" + ",".join(first) + "}"}
-        after_stop = {"maxFilesPerTrigger": ceil((len(files) - len(first)) / (batches - 1)) or 1}
+        share = ceil((len(files) - len(first)) / (batches - 1))
+        fitting = max_batch_bytes * len(files) // max(estimated_bytes(table), 1)
+        after_stop = {"maxFilesPerTrigger": min(share, fitting) or 1}
         for options in (before_stop, after_stop):
             load(stream_dataset(spark, data_dir, name, **options)).catch_up(folder / "checkpoint")
 
