@@ -1,7 +1,8 @@
-"""Holding the portfolio feed to its data contract."""
+"""Holding the portfolio feed and the customer extracts to their data contracts."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,8 +12,9 @@ from millrace.functions.json_text import as_json
 from millrace.operators.dedup import leaders_per_group
 from millrace.plans import REPORTING_TIME
 from millrace.plans.portfolio.current import KEY, TERMS
+from millrace.quality.audit import audit_contract
 from millrace.quality.checks import count_rule_violations, evaluate_checks, missing_parents
-from millrace.quality.contract import DataContract, portfolio_contract
+from millrace.quality.contract import DataContract, customer_contract, portfolio_contract
 from millrace.run import JobReport, Status, report
 from millrace.sinks.error_log import CONTEXT_ROWS
 from millrace.storage.table import Table
@@ -29,13 +31,28 @@ def write_quality_report(
     return report(target.name, status=status, checks=checks, failed_error_checks=failed)
 
 
+def write_audit(
+    rows: DataFrame, contract: DataContract, read: Callable[[str], DataFrame], target: Table
+) -> JobReport:
+    """Write how many rows break each of a contract's checks. The job fails if any check does."""
+    checks = target.overwrite(audit_contract(rows, contract, read))
+    failed = target.read().where(~F.col("passed")).count()
+    status = Status.FAILED if failed else Status.OK
+    return report(target.name, status=status, checks=checks, failed_checks=failed)
+
+
 def repeated_keys(feed: DataFrame, key: Sequence[str], compared: Sequence[str]) -> DataFrame:
-    """The keys with several rows, with their distinct updates and variants of ``compared``."""
+    """The keys with several rows, with their distinct updates and variants of ``compared``.
+
+    Rows with one ``update_id`` are copies. Reducing them first leaves a single distinct count,
+    which Spark computes without expanding the rows.
+    """
+    updates = feed.groupBy("update_id", "received_at", *key, *compared).count()
     return (
-        feed.groupBy(*key)
+        updates.groupBy(*key)
         .agg(
-            F.count("*").alias("row_count"),
-            F.count_distinct("update_id").alias("distinct_updates"),
+            F.sum("count").alias("row_count"),
+            F.count("*").alias("distinct_updates"),
             F.count_distinct(F.struct(*compared)).alias("variants"),
             F.min("received_at").alias("first_received"),
             F.max("received_at").alias("last_received"),
@@ -68,6 +85,13 @@ def portfolio_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return target.read()
 
 
+def customer_contract_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Audit the customer extracts against their contract document and return the report."""
+    read, target = partial(read_dataset, spark, data_dir), Warehouse.scratch(spark).table("audit")
+    write_audit(read("customer_master"), customer_contract(), read, target)
+    return target.read()
+
+
 def field_rule_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the rows that break each of the contract's field rules."""
     return count_rule_violations(
@@ -83,9 +107,9 @@ def duplicate_key_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def foreign_key_orphans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the customer, material and vendor codes that their parent datasets do not know."""
     parents = {
-        name: read_dataset(spark, data_dir, field.parent)
-        for name, field in portfolio_contract().fields.items()
-        if field.parent
+        name: read_dataset(spark, data_dir, key.parent).select(F.col(theirs).alias(name))
+        for key in portfolio_contract().foreign_keys
+        for name, theirs in zip(key.columns, key.parent_columns, strict=True)
     }
     return missing_parents(
         read_dataset(spark, data_dir, "portfolio_feed"),

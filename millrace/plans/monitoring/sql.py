@@ -147,3 +147,31 @@ SELECT vendor_id,
        list_sort(list(date_diff('microsecond', last_updated, received_at) / 1e6)) AS delays
 FROM portfolio_feed WHERE last_updated IS NOT NULL GROUP BY vendor_id
 """
+
+_BROKEN_CUSTOMER_CHECKS = {
+    ("customer_id", "not_null"): "customer_id IS NULL",
+    ("customer_id", "pattern"): "NOT regexp_full_match(customer_id, 'CUST-[0-9]{5,}')",
+    ("full_name", "not_null"): "full_name IS NULL",
+    ("birth_date", "format"): """birth_date IS NOT NULL AND (
+        NOT regexp_full_match(birth_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+        OR birth_date < '0001' OR TRY_CAST(birth_date AS DATE) IS NULL)""",
+    ("account_status", "enum"): "account_status NOT IN ('ACTIVE','INACTIVE','BLOCKED','DELETED')",
+    ("notes", "max_length"): "length(notes) > 500",
+    ("country_code", "length"): "length(country_code) <> 2",
+    ("country_code", "foreign_key"): """country_code IS NOT NULL
+        AND country_code NOT IN (SELECT country_code FROM countries)""",
+    ("parent_customer_id", "foreign_key"): """parent_customer_id IS NOT NULL AND parent_customer_id
+        NOT IN (SELECT customer_id FROM customer_master WHERE customer_id IS NOT NULL)""",
+    ("email", "completeness"): "email IS NULL",
+    ("dataset", "primary_key"): "copy_no > 1",
+    ("dataset", "custom"): "parent_customer_id = customer_id",
+}
+
+CUSTOMER_CONTRACT_AUDIT_SQL = " UNION ALL ".join(
+    f"""SELECT '{name}' AS field_name, '{kind}' AS check_type,
+               count(*) FILTER ({broken}) AS violations,
+               100 * violations <= if(check_type = 'completeness', count(*), 0) AS passed
+        FROM (SELECT *, row_number() OVER (PARTITION BY customer_id, extracted_at) AS copy_no
+              FROM customer_master)"""
+    for (name, kind), broken in _BROKEN_CUSTOMER_CHECKS.items()
+)

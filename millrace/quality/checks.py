@@ -22,6 +22,12 @@ def is_valid(contract: DataContract, name: str) -> Column:
     return F.when(value.isNotNull(), all_of(contract.fields[name].conditions(value).values()))
 
 
+def meets_validity(check: Check, contract: DataContract) -> Column:
+    """Whether a value passes a validity check; null for a null value."""
+    (name,) = check.columns
+    return F.col(name).isin(*check.values) if check.values else is_valid(contract, name)
+
+
 def count_rule_violations(rows: DataFrame, contract: DataContract) -> DataFrame:
     """One row per field rule with the number of rows that break it, from a single pass."""
     results = [
@@ -44,7 +50,7 @@ def evaluate_checks(rows: DataFrame, contract: DataContract, as_of: datetime) ->
     for name, check in contract.checks.items():
         if check.kind == "sql":
             own_passes.append(
-                as_rows(_run_sql(rows, check.sql), [_verdict(name, check, F.max("n"))])
+                as_rows(run_check_sql(rows, check.sql), [_verdict(name, check, F.max("n"))])
             )
         elif check.kind == "uniqueness":
             share = F.try_divide(F.count("*"), F.sum("count"))
@@ -60,11 +66,11 @@ def _column_measure(check: Check, contract: DataContract, as_of: datetime) -> Co
     if check.kind == "completeness":
         return F.try_divide(F.count(name), F.count("*"))
     if check.kind == "validity":
-        return F.try_divide(F.count_if(is_valid(contract, name)), F.count(name))
+        return F.try_divide(F.count_if(meets_validity(check, contract)), F.count(name))
     return hours_between(F.max(name), moment(as_of))
 
 
-def _run_sql(rows: DataFrame, sql: str) -> DataFrame:
+def run_check_sql(rows: DataFrame, sql: str) -> DataFrame:
     """Run a check's query, which gives one number and knows the table as ``dataset``."""
     literal_braces = sql.strip().rstrip(";").replace("{", "{{").replace("}", "}}")
     query = f"WITH dataset AS (SELECT * FROM {{rows}}) SELECT * FROM (\n{literal_braces}\n)"

@@ -13,7 +13,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from millrace.functions.casts import parse_text
 from millrace.functions.text import matches_whole
+from millrace.quality.list_layout import is_list_layout, to_mapping_layout
 from millrace.storage.schema import evolve
 
 _ISO_8601 = r"\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(\.\d+)?(Z|[+-]\d\d:\d\d)?"
@@ -22,6 +24,8 @@ _ISO_8601 = r"\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(\.\d+)?(Z|[+-]\d\d:\d\d)?"
 def _has_time_format(value: Column, layout: str) -> Column:
     if layout == "iso8601":
         valid = matches_whole(value, _ISO_8601) & value.try_cast("timestamp").isNotNull()
+    elif layout in ("date", "yyyy-MM-dd"):
+        valid = parse_text(value, "date", padding="").isNotNull()
     else:
         valid = F.try_to_timestamp(value, F.lit(layout)).isNotNull()
     return F.when(value.isNotNull(), valid)
@@ -43,12 +47,11 @@ CHECK_KINDS = ("completeness", "validity", "uniqueness", "freshness", "sql")
 
 @dataclass(frozen=True)
 class Field:
-    """A column: its type, its rules and the ``parent`` dataset that must know each value."""
+    """A column: its type and its rules."""
 
     type: str
     required: bool = True
     rules: Mapping[str, Any] = field(default_factory=dict)
-    parent: str | None = None
 
     def __post_init__(self):
         if unknown := sorted(set(self.rules) - set(_RULE_KINDS)):
@@ -60,15 +63,28 @@ class Field:
         return presence | {kind: _RULE_KINDS[kind](value, arg) for kind, arg in self.rules.items()}
 
 
+@dataclass(frozen=True)
+class ForeignKey:
+    """Columns whose values, unless one is null, the ``parent`` dataset must know."""
+
+    columns: Sequence[str]
+    parent: str
+    parent_columns: Sequence[str]
+
+
 @dataclass(frozen=True)
 class Check:
-    """A measurement of the whole table and the threshold that it has to meet."""
+    """A measurement of the whole table and the threshold that it has to meet.
+
+    A validity check goes by its own ``values`` or, without any, by the rules of its field.
+    """
 
     kind: str
     threshold: float
     columns: Sequence[str] = ()
     sql: str = ""
     severity: str = "error"
+    values: Sequence[Any] = ()
 
     def __post_init__(self):
         if self.kind not in CHECK_KINDS:
@@ -82,16 +98,26 @@ class DataContract:
     name: str
     fields: Mapping[str, Field]
     key: Sequence[str] = ()
+    foreign_keys: Sequence[ForeignKey] = ()
     row_rules: Mapping[str, str] = field(default_factory=dict)
     checks: Mapping[str, Check] = field(default_factory=dict)
     service_levels: Mapping[str, float] = field(default_factory=dict)
 
+    def __post_init__(self):
+        users = [*self.foreign_keys, *self.checks.values()]
+        named = {*self.key, *(name for user in users for name in user.columns)}
+        if unknown := sorted(named - set(self.fields)):
+            raise ValueError(f"the contract {self.name} checks the unknown fields {unknown}")
+
     @classmethod
     def from_document(cls, document: Mapping) -> "DataContract":
-        """Build a contract from nested mappings, refusing rules and checks of unknown kinds."""
+        """Build a contract from a document of either layout, refusing unknown kinds and fields."""
+        if is_list_layout(document):
+            document = to_mapping_layout(document)
         fields = {name: Field(**entry) for name, entry in document["fields"].items()}
         checks = {name: Check(**entry) for name, entry in document.get("checks", {}).items()}
-        return cls(**{**document, "fields": fields, "checks": checks})
+        foreign_keys = [ForeignKey(**entry) for entry in document.get("foreign_keys", [])]
+        return cls(**{**document, "fields": fields, "checks": checks, "foreign_keys": foreign_keys})
 
     @classmethod
     def load(cls, path: str | Path) -> "DataContract":
@@ -139,3 +165,10 @@ def portfolio_contract() -> DataContract:
     """The contract of the portfolio, which ships with the library."""
     document = resources.files(__package__).joinpath("portfolio_contract.toml")
     return DataContract.from_document(tomllib.loads(document.read_text(encoding="utf-8")))
+
+
+def customer_contract() -> DataContract:
+    """The contract of the customer extracts, which ships with the library. It needs PyYAML."""
+    document = resources.files(__package__).joinpath("customer_contract.yaml")
+    parsed = import_module("yaml").safe_load(document.read_text(encoding="utf-8"))
+    return DataContract.from_document(parsed)
