@@ -8,13 +8,15 @@ from datetime import datetime
 from functools import partial
 from pathlib import Path
 
+from pyspark.sql import DataFrame, SparkSession
+
 from millrace.datasets import read_dataset
 from millrace.plans.changes.flows import CHANGE_JOBS
 from millrace.plans.coverage.flows import API_JOBS
 from millrace.plans.coverage.layers import LAYER_JOBS
 from millrace.plans.customers.flows import CUSTOMER_JOBS
-from millrace.plans.monitoring.flows import MONITORING_JOBS
-from millrace.plans.portfolio.flows import PORTFOLIO_JOBS
+from millrace.plans.monitoring.flows import AUDIT_JOBS, MONITORING_JOBS
+from millrace.plans.portfolio.flows import CATALOG_JOBS, PORTFOLIO_JOBS
 from millrace.plans.runner import Environment, in_dependency_order, overall_status, run_jobs
 from millrace.plans.store.flows import STORE_JOBS
 from millrace.plans.upkeep.flows import UPKEEP_JOBS
@@ -29,10 +31,12 @@ FLOWS = {
     "coverage": LAYER_JOBS,
     "customers": CUSTOMER_JOBS,
     "portfolio": PORTFOLIO_JOBS,
+    "catalog": CATALOG_JOBS,
     "changes": CHANGE_JOBS,
     "store": STORE_JOBS,
     "streams": STREAM_JOBS,
     "monitoring": MONITORING_JOBS,
+    "audit": AUDIT_JOBS,
     "upkeep": UPKEEP_JOBS,
 }
 _REQUIRED_SETTINGS = ("data_dir", "warehouse")
@@ -56,6 +60,12 @@ def _overlaid(base: Mapping, overrides: Mapping) -> dict:
     return merged
 
 
+def _read_input(spark: SparkSession, settings: Mapping, name: str) -> DataFrame:
+    if name in settings.get("catalog_tables", {}):
+        return spark.table(settings["catalog_tables"][name])
+    return read_dataset(spark, settings["data_dir"], name)
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="millrace", description=__doc__)
     parser.add_argument("flow", choices=FLOWS)
@@ -81,8 +91,8 @@ def main(arguments: Sequence[str] | None = None) -> int:
     spark = build_session(f"millrace-{options.flow}", settings.get("spark"))
     environment = Environment(
         name=options.env,
-        read=partial(read_dataset, spark, settings["data_dir"]),
-        warehouse=Warehouse(spark, settings["warehouse"]),
+        read=partial(_read_input, spark, settings),
+        warehouse=Warehouse(spark, settings["warehouse"], settings.get("write_partitions")),
         run=Run(clock=options.clock or utc_now()),
         restart=options.restart,
         settings=settings,

@@ -2,12 +2,14 @@
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
+from datetime import date
+from decimal import Decimal
 from functools import cached_property, partial
 from typing import Any
 
 import pyarrow as pa
 
-from millrace.keyvalue.store import ITEM_KEY, Backoff, Throttled
+from millrace.keyvalue.store import Backoff, Throttled
 from millrace.session import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -34,6 +36,16 @@ class DynamoDbStore:
     def _client(self) -> Any:
         return self.connect()
 
+    @cached_property
+    def _description(self) -> dict:
+        # Not through ``_client``: once that is set, the store can no longer be sent to tasks.
+        return self.connect().describe_table(TableName=self.table)["Table"]
+
+    @property
+    def key_names(self) -> list[str]:
+        """The table's partition key, and its sort key if it has one."""
+        return [key["AttributeName"] for key in self._description["KeySchema"]]
+
     def put(self, items: pa.RecordBatch) -> None:
         """Replace whole items."""
         self._write(items, "PutRequest", "Item")
@@ -55,18 +67,21 @@ class DynamoDbStore:
         }
         while request:
             page = self.scan_backoff.send(partial(_call, self._client.scan), request)
-            yield pa.RecordBatch.from_pylist([_decoded(item) for item in page["Items"]], schema)
+            yield _decoded(page["Items"], schema)
             cursor = page.get("LastEvaluatedKey")
             request = {**request, "ExclusiveStartKey": cursor} if cursor else None
 
     def _write(self, batch: pa.RecordBatch, kind: str, part: str) -> None:
-        items = batch.to_pylist()
-        requests = {self.table: [{kind: {part: _encoded(item)}} for item in items]}
+        # The service refuses a typed null as the key of an index, so there it is left out.
+        indexed = {each["AttributeName"] for each in self._description["AttributeDefinitions"]}
+        items = (
+            {name: _typed(v) for name, v in item.items() if v is not None or name not in indexed}
+            for item in batch.to_pylist()
+        )
+        requests = {self.table: [{kind: {part: item}} for item in items]}
         answer = _call(self._client.batch_write_item, {"RequestItems": requests})
-        left_over = answer.get("UnprocessedItems", {}).get(self.table)
-        if left_over:
-            waiting = {_key_of(_decoded(request[kind][part])) for request in left_over}
-            raise Throttled(batch.filter(pa.array([_key_of(item) in waiting for item in items])))
+        if left_over := answer.get("UnprocessedItems", {}).get(self.table):
+            raise Throttled(_decoded([request[kind][part] for request in left_over], batch.schema))
 
 
 def _call(operation: Callable[..., dict], request: dict) -> dict:
@@ -79,17 +94,28 @@ def _call(operation: Callable[..., dict], request: dict) -> dict:
         raise
 
 
-def _encoded(item: dict) -> dict:
-    return {
-        name: {"B" if isinstance(value, bytes) else "S": value}
-        for name, value in item.items()
-        if value is not None
-    }
-
-
-def _decoded(item: dict) -> dict:
-    return {name: typed.get("S", typed.get("B")) for name, typed in item.items()}
-
-
-def _key_of(item: dict) -> tuple:
-    return tuple(item[name] for name in ITEM_KEY)
+def _typed(value: object) -> dict:
+    """A value in the service's notation. Numbers travel as exact text, and times as ISO text."""
+    match value:
+        case None:
+            return {"NULL": True}
+        case bool():
+            return {"BOOL": value}
+        case int() | float() | Decimal():
+            return {"N": str(value)}
+        case bytes():
+            return {"B": value}
+        case date():
+            return {"S": value.isoformat()}
+        case str():
+            return {"S": value}
+    raise TypeError(f"cannot store a {type(value).__name__} as an attribute")
+
+
+def _decoded(items: list[dict], schema: pa.Schema) -> pa.RecordBatch:
+    def column(attribute: pa.Field) -> pa.Array:
+        typed = (item.get(attribute.name, {"NULL": True}) for item in items)
+        values = [None if "NULL" in value else next(iter(value.values())) for value in typed]
+        return pa.array(values).cast(attribute.type)
+
+    return pa.record_batch(list(map(column, schema)), schema=schema)

@@ -7,16 +7,16 @@ from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import BinaryType, StringType, StructField, StructType
 
-from millrace.functions.predicates import all_non_empty
+from millrace.functions.predicates import all_of, is_true
 from millrace.keyvalue.items import MAX_ITEM_BYTES, PAYLOAD, fits, gunzip_text, pack_items
-from millrace.keyvalue.store import ITEM_KEY, Backoff, KeyValueStore
+from millrace.keyvalue.store import Backoff, KeyValueStore
 from millrace.operators.dedup import Order, latest_per_key
-from millrace.run import JobReport, LoadType, Status, report
+from millrace.run import JobReport, LoadType, report
 from millrace.sinks.rejects import divert_rejects
 from millrace.storage.scratch import staged
 from millrace.storage.table import Table
@@ -25,8 +25,10 @@ IS_DELETE = "is_delete"
 
 
 class StoreLoader:
-    """Loads items made of the text ``attributes``, of which ``payload`` is stored as gzip.
+    """Loads items made of ``attributes``: a schema, or the names of attributes that hold text.
 
+    The store says which of them form the key. ``payload``, if among them, is stored as gzip. An
+    item's size is that of its names and values, unless ``item_size`` measures it otherwise.
     A request with a null or empty key and a put above ``max_item_bytes`` are rejected: they change
     nothing, and their keys and size, but not their payload, are appended to ``rejects``.
     """
@@ -34,15 +36,21 @@ class StoreLoader:
     def __init__(
         self,
         store: KeyValueStore,
-        attributes: Sequence[str],
+        attributes: StructType | Sequence[str],
         rejects: Table,
         payload: str = PAYLOAD,
         max_item_bytes: int = MAX_ITEM_BYTES,
         backoff: Backoff | None = None,
+        item_size: Column | None = None,
     ):
+        if not isinstance(attributes, StructType):
+            attributes = StructType([StructField(name, StringType()) for name in attributes])
         self.spark: SparkSession = rejects.spark
         self.store = store
-        self.attributes = list(attributes)
+        self.keys = list(store.key_names)
+        self.schema = attributes
+        self.attributes = attributes.names
+        self.item_size = item_size
         self.rejects = rejects
         self.payload = payload
         self.max_item_bytes = max_item_bytes
@@ -61,11 +69,11 @@ class StoreLoader:
             )
         requests = puts.withColumn(IS_DELETE, F.lit(False))
         if not first_run:
-            removals = deletes.select(*ITEM_KEY, F.lit(True).alias(IS_DELETE))
+            removals = deletes.select(*self.keys, F.lit(True).alias(IS_DELETE))
             requests = requests.unionByName(removals, allowMissingColumns=True)
         with self.screened(requests) as (accepted, rejected):
             order = [IS_DELETE, *(put_order or self.attributes)]
-            counts = self.send(latest_per_key(accepted, ITEM_KEY, order))
+            counts = self.send(latest_per_key(accepted, self.keys, order))
         load_type = LoadType.INITIAL if first_run else LoadType.INCREMENTAL
         return report("store_load", load_type, **counts, rejected=rejected)
 
@@ -74,9 +82,13 @@ class StoreLoader:
         self, requests: DataFrame, batch: int | None = None
     ) -> Iterator[tuple[DataFrame, int]]:
         """Pack the requests once, log the rejected ones, and yield the rest and that count."""
-        valid = all_non_empty(ITEM_KEY) & (F.col(IS_DELETE) | fits(self.max_item_bytes))
-        with staged(pack_items(requests, self.attributes, self.payload)) as packed:
-            summary = packed.select(*ITEM_KEY, IS_DELETE, "item_bytes")
+        has_key = is_true(all_of(part != "" for part in self._key_texts()))
+        valid = has_key & (F.col(IS_DELETE) | fits(self.max_item_bytes))
+        items = pack_items(requests, self.attributes, self.payload)
+        if self.item_size is not None:
+            items = items.withColumn("item_bytes", self.item_size)
+        with staged(items) as packed:
+            summary = packed.select(*self.keys, IS_DELETE, "item_bytes")
             reason = "empty key or oversized item"
             _, rejected = divert_rejects(summary, valid, self.rejects, reason, batch)
             yield packed.where(valid), rejected
@@ -84,10 +96,10 @@ class StoreLoader:
     def send(self, requests: DataFrame) -> dict[str, int]:
         """Send packed requests, at most one per key, and count those written and deleted.
 
-        Requests are spread by their whole key, so a hot ``pk`` is shared among all writers. Each
-        writer sends its puts before its deletes.
+        Requests are spread by their whole key, so a hot partition key is shared among all writers.
+        Each writer sends its puts before its deletes.
         """
-        segment = F.crc32(F.concat(*ITEM_KEY).cast("binary")) % self.store.segments
+        segment = F.crc32(F.concat(*self._key_texts()).cast("binary")) % self.store.segments
         sent = (
             requests.select(
                 IS_DELETE, *(name for name in self.attributes if name in requests.columns)
@@ -107,18 +119,20 @@ class StoreLoader:
         return items.withColumn(self.payload, gunzip_text(F.col(self.payload)))
 
     def truncate(self) -> JobReport:
-        """Delete every item that a scan of the store finds, and check that none is left."""
+        """Delete every item that a scan of the store finds, and raise if any is left."""
         # A scan repeated after a lost executor would miss what is deleted by then.
-        with staged(self._scan(ITEM_KEY)) as keys:
+        with staged(self._scan(self.keys)) as keys:
             deleted = self.send(keys.withColumn(IS_DELETE, F.lit(True)))["deleted"]
-        left = self._scan(ITEM_KEY).count()
-        status = Status.FAILED if left else Status.OK
-        return report("store_truncate", status=status, deleted=deleted, items_left=left)
+        if left := self._scan(self.keys).count():
+            raise RuntimeError(f"the store still holds {left} items after deleting {deleted}")
+        return report("store_truncate", deleted=deleted)
+
+    def _key_texts(self) -> list[Column]:
+        return [F.col(name).cast("string") for name in self.keys]
 
     def _scan(self, names: Sequence[str]) -> DataFrame:
-        schema = StructType(
-            [StructField(n, BinaryType() if n == self.payload else StringType()) for n in names]
-        )
+        types = {each.name: each.dataType for each in self.schema} | {self.payload: BinaryType()}
+        schema = StructType([StructField(name, types[name]) for name in names])
         store, arrow_schema = self.store, to_arrow_schema(schema)
 
         def scan(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -135,7 +149,7 @@ def _sender(store: KeyValueStore, backoff: Backoff) -> Callable:
         for batch in batches:
             first_delete = batch[IS_DELETE].false_count
             puts = batch.slice(0, first_delete).drop_columns(IS_DELETE)
-            deletes = batch.slice(first_delete).select(ITEM_KEY)
+            deletes = batch.slice(first_delete).select(list(store.key_names))
             for operation, requests in ((store.put, puts), (store.delete, deletes)):
                 for start in range(0, len(requests), store.batch_size):
                     backoff.send(operation, requests.slice(start, store.batch_size))

@@ -1,7 +1,7 @@
 """What the loader needs from a key-value store, and how it waits when the store pushes back."""
 
 import time
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from typing import Protocol, TypeVar
 
@@ -27,6 +27,9 @@ class Throttled(Exception):
 class KeyValueStore(Protocol):
     """A store that tasks can use directly. It is pickled, so it should connect lazily."""
 
+    key_names: Sequence[str]
+    """The attributes that the store's table declares as its partition key and its sort key."""
+
     batch_size: int
     """The most items that one put or delete may carry."""
 
@@ -34,7 +37,7 @@ class KeyValueStore(Protocol):
     """Into how many disjoint parts a scan divides, and how many tasks write at once."""
 
     def put(self, items: pa.RecordBatch) -> None:
-        """Replace whole items. A null attribute is absent. May raise ``Throttled``."""
+        """Replace whole items, keeping the type of each value. May raise ``Throttled``."""
 
     def delete(self, keys: pa.RecordBatch) -> None:
         """Remove the items that are present. May raise ``Throttled``."""

@@ -5,9 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from millrace.frames import fits_broadcast
+from millrace.functions.predicates import is_true
 from millrace.operators.dedup import Order, latest_per_key
-from millrace.operators.joins import join_one_to_one, with_match, without_match
+from millrace.operators.joins import join_one_to_one
 
 _INCOMING = "_incoming"
 
@@ -17,25 +17,38 @@ def upsert(
     batch: DataFrame,
     keys: Sequence[str],
     newest_by: Order = (),
-    batch_order: Order = (),
+    removed: str | None = None,
 ) -> DataFrame:
-    """Replace the rows of ``target`` whose key is in ``batch`` and add the rest; delete nothing.
+    """Replace the rows of ``target`` whose key is in ``batch``, and add the rest of the batch.
 
-    With ``newest_by``, a target row stays if it is greater by those columns. ``batch_order``
-    decides between batch rows of one key; the greatest wins. A column that one side lacks is null.
+    The batch has one row per key, nulls equal, and is read more than once. Target rows of other
+    keys pass through as they are, repeated keys included. With ``newest_by``, a target row stays if
+    it is greater by those columns. A column that one side lacks is null. Nothing is deleted, unless
+    ``removed`` names a boolean column of the batch that marks keys to delete.
     """
-    incoming = batch.withColumn(_INCOMING, F.lit(True))
-
-    def winners(rivals: DataFrame) -> DataFrame:
-        both = rivals.unionByName(incoming, allowMissingColumns=True)
-        return latest_per_key(both, keys, [*newest_by, _INCOMING, *batch_order]).drop(_INCOMING)
-
-    if not fits_broadcast(batch.select(*keys)):
-        return winners(target)
-    # With a small batch, the rows it does not touch need no shuffle.
-    rivals = with_match(target, batch, keys) if newest_by else target.limit(0)
-    untouched = without_match(target, batch, keys)
-    return untouched.unionByName(winners(rivals), allowMissingColumns=True)
+    untouched = join_one_to_one(target, batch.select(*keys), keys, "left_anti")
+    winners = _winners(target, batch, keys, newest_by).drop(_INCOMING) if newest_by else batch
+    return untouched.unionByName(without_removed(winners, removed), allowMissingColumns=True)
+
+
+def winning_rows(
+    target: DataFrame, batch: DataFrame, keys: Sequence[str], newest_by: Order
+) -> DataFrame:
+    """The rows of a batch that no target row of their key outranks by ``newest_by``."""
+    if not newest_by:
+        return batch
+    return _winners(target, batch, keys, newest_by).where(_INCOMING).select(batch.columns)
+
+
+def without_removed(batch: DataFrame, removed: str | None) -> DataFrame:
+    """The rows that the column ``removed`` does not mark, without that column."""
+    return batch.where(~is_true(F.col(removed))).drop(removed) if removed else batch
+
+
+def _winners(target: DataFrame, batch: DataFrame, keys: Sequence[str], order: Order) -> DataFrame:
+    rivals = join_one_to_one(target, batch.select(*keys), keys, "left_semi")
+    both = rivals.unionByName(batch.withColumn(_INCOMING, F.lit(True)), allowMissingColumns=True)
+    return latest_per_key(both, keys, [*order, _INCOMING])
 
 
 def label_merge_outcome(

@@ -7,6 +7,7 @@ own commit also notes the last snapshot that it holds, and that note outranks th
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from millrace.plans.changes.balances import RowBalances, history_for
 from millrace.plans.changes.source import portfolio_history
 from millrace.run import JobReport, LoadType, report
 from millrace.sources.versioned import VersionedSource
@@ -14,7 +15,9 @@ from millrace.storage.table import Table
 from millrace.storage.warehouse import Progress, Warehouse
 
 
-def append_new_commits(source: VersionedSource, log: Table, progress: Progress) -> int:
+def append_new_commits(
+    source: VersionedSource, log: Table, progress: Progress, balances: RowBalances | None = None
+) -> int:
     """Append what each snapshot that the log lacks has changed, and count the rows appended."""
     noted = log.commit().marker
     delivered = progress.position() if noted is None else noted
@@ -22,13 +25,17 @@ def append_new_commits(source: VersionedSource, log: Table, progress: Progress)
     if log.exists() and delivered == latest:
         return 0
     is_start = F.col("snapshot_id").eqNullSafe(delivered)
-    changes = source.changes_at(is_start | ~source.up_to(delivered))
-    return log.append(changes.where(~is_start), marker=latest)
+    with history_for(source, delivered, latest, balances) as history:
+        nearby = history.around_changes(delivered, latest, source.columns)
+        changes = nearby.changes_at(is_start | ~source.up_to(delivered))
+        return log.append(changes.where(~is_start), marker=latest)
 
 
-def deliver_commits(source: VersionedSource, log: Table, progress: Progress) -> JobReport:
+def deliver_commits(
+    source: VersionedSource, log: Table, progress: Progress, balances: RowBalances | None = None
+) -> JobReport:
     """Bring the log up to date, then save its position as progress."""
-    appended = append_new_commits(source, log, progress)
+    appended = append_new_commits(source, log, progress, balances)
     position = log.commit().marker
     if position != progress.position():
         progress.save(position)
@@ -41,13 +48,14 @@ def resume_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     source = portfolio_history(spark, data_dir)
     warehouse = Warehouse.scratch(spark)
 
-    def from_storage() -> tuple[Table, Progress]:
-        return warehouse.table("portfolio_audit"), warehouse.progress("portfolio_audit")
+    def from_storage() -> tuple[Table, Progress, RowBalances]:
+        log = warehouse.table("portfolio_audit")
+        return log, warehouse.progress(log.name), RowBalances.of(warehouse, log.name, source)
 
     start = source.tagged("store")
-    log, progress = from_storage()
+    log, progress, balances = from_storage()
     progress.save(start)
-    append_new_commits(source.as_it_stood(source.next_after(start)), log, progress)
+    append_new_commits(source.as_it_stood(source.next_after(start)), log, progress, balances)
     for _ in range(2):
         deliver_commits(source, *from_storage())
     return log.read()

@@ -10,6 +10,7 @@ from millrace.functions.predicates import all_present
 from millrace.functions.times import duration
 from millrace.operators.changes import DELTA, real_gains, rows_since
 from millrace.operators.dedup import latest_per_key
+from millrace.plans.changes.balances import RowBalances, held_rows, history_for
 from millrace.plans.changes.source import AUDIT_COLUMNS, ROW_ORDER, portfolio_history
 from millrace.plans.incremental import Consumer, Counts, recompute_groups
 from millrace.plans.portfolio.current import KEY
@@ -27,15 +28,22 @@ def merge_real_changes(
     source: VersionedSource,
     consumer: Consumer,
     errors: Table,
+    balances: RowBalances | None = None,
     ignore: Sequence[str] = AUDIT_COLUMNS,
 ) -> JobReport:
-    """Merge the rows that are new or changed beyond the ignored columns. Nothing is deleted."""
+    """Merge the rows that are new or changed beyond the ignored columns. Nothing is deleted.
+
+    With ``balances``, or from a balanced source, a run reads only the commits since the last.
+    """
     with working_folder(errors.spark) as folder:
 
         def changed_rows(processed: int | None, latest: int | None) -> DataFrame:
-            return real_gains(materialize(source.deltas(processed, latest), folder), ignore)
+            if processed is None:
+                return held_rows(source, latest, balances)
+            with history_for(source, processed, latest, balances) as history:
+                return real_gains(materialize(history.deltas(processed, latest), folder), ignore)
 
-        return _merge_rows(source, consumer, errors, changed_rows, reload_if_empty=True)
+        return _merge_rows(source, consumer, errors, changed_rows)
 
 
 def merge_recent_rows(
@@ -43,7 +51,7 @@ def merge_recent_rows(
 ) -> JobReport:
     """Merge the rows dated since the commit processed last, less a look-back for late rows.
 
-    Only the first run, or the first after a restart, loads everything.
+    An empty target is loaded in full.
     """
     require_columns(source.changelog, [date_column], "reading by date")
     duration(lookback)
@@ -52,7 +60,7 @@ def merge_recent_rows(
         held = source.deltas(None, latest)
         return rows_since(held, date_column, source.committed_at(processed), lookback)
 
-    return _merge_rows(source, consumer, errors, recent_rows, reload_if_empty=False)
+    return _merge_rows(source, consumer, errors, recent_rows)
 
 
 def _merge_rows(
@@ -60,7 +68,6 @@ def _merge_rows(
     consumer: Consumer,
     errors: Table,
     rows_to_merge: Callable[[int | None, int | None], DataFrame],
-    reload_if_empty: bool,
 ) -> JobReport:
     latest = source.latest()
 
@@ -74,10 +81,9 @@ def _merge_rows(
 
     return consumer.advance(
         latest,
-        lambda: load(source.deltas(None, latest), latest, consumer.target.overwrite),
+        lambda: load(rows_to_merge(None, latest), latest, consumer.target.overwrite),
         lambda old, new: load(rows_to_merge(old, new), new, consumer.target.merge),
         source.has_version,
-        reload_if_empty,
     )
 
 
@@ -85,28 +91,32 @@ def follow_history(
     source: VersionedSource,
     consumer: Consumer,
     summarize: Callable[[DataFrame], DataFrame],
+    balances: RowBalances | None = None,
     mark_refreshed: str | None = None,
 ) -> JobReport:
     """Keep the target equal to a summary of the latest snapshot, recomputing only changed keys.
 
     ``summarize`` gets distinct rows with their ``copies``. The optional ``mark_refreshed`` column
-    says whether a row was recomputed after the target was first built.
+    says whether a row was recomputed after the target was first built. With ``balances``, a run
+    reads only the commits since the last.
     """
     latest = source.latest()
 
-    def summary(history: VersionedSource, snapshot: int | None, refreshed: bool) -> DataFrame:
-        rows = summarize(history.deltas(None, snapshot).withColumnRenamed(DELTA, "copies"))
+    def summary(held: DataFrame, refreshed: bool) -> DataFrame:
+        rows = summarize(held.withColumnRenamed(DELTA, "copies"))
         return rows.withColumn(mark_refreshed, F.lit(refreshed)) if mark_refreshed else rows
 
     def load_all() -> Counts:
-        return {"rows_loaded": consumer.target.overwrite(summary(source, latest, refreshed=False))}
+        rows = summary(held_rows(source, latest, balances), refreshed=False)
+        return {"rows_loaded": consumer.target.overwrite(rows)}
 
     def load_changes(old: int | None, new: int | None) -> Counts | None:
-        return recompute_groups(
-            consumer.target,
-            source.deltas(old, new),
-            lambda groups: summary(source.within(groups), new, refreshed=True),
-        )
+        with history_for(source, old, new, balances) as history:
+            return recompute_groups(
+                consumer.target,
+                history.deltas(old, new),
+                lambda groups: summary(history.within(groups).deltas(None, new), refreshed=True),
+            )
 
     return consumer.advance(
         latest, load_all, load_changes, source.has_version, reload_if_empty=False
@@ -129,24 +139,25 @@ def row_per_key(rows: DataFrame) -> DataFrame:
     return latest_per_key(rows.where(all_present(KEY)).drop("copies"), KEY, ROW_ORDER)
 
 
-def _silver(spark: SparkSession) -> tuple[Consumer, Table]:
-    warehouse = Warehouse.scratch(spark)
-    return Consumer.named(warehouse, "portfolio_silver", KEY), warehouse.table("portfolio_errors")
+def _silver(spark: SparkSession, source: VersionedSource) -> tuple[Consumer, Table, RowBalances]:
+    warehouse, name = Warehouse.scratch(spark), "portfolio_silver"
+    errors = warehouse.table("portfolio_errors")
+    return Consumer.named(warehouse, name, KEY), errors, RowBalances.of(warehouse, name, source)
 
 
 def silver_incremental_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the silver tag's snapshot, merge the real changes since, then skip an idle run."""
     source = portfolio_history(spark, data_dir)
-    consumer, errors = _silver(spark)
+    consumer, errors, balances = _silver(spark, source)
     for visible in (source.as_it_stood(source.tagged("silver")), source, source):
-        merge_real_changes(visible, consumer, errors)
+        merge_real_changes(visible, consumer, errors, balances)
     return consumer.target.read()
 
 
 def silver_incremental_by_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the silver tag's snapshot, then merge by date with a day's look-back."""
     source = portfolio_history(spark, data_dir)
-    consumer, errors = _silver(spark)
+    consumer, errors, _ = _silver(spark, source)
     for visible in (source.as_it_stood(source.tagged("silver")), source):
         merge_recent_rows(visible, consumer, errors, "last_updated", lookback="1 day")
     return consumer.target.read()
@@ -155,16 +166,16 @@ def silver_incremental_by_date(spark: SparkSession, data_dir: str) -> DataFrame:
 def silver_mirror_with_deletes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow the table from the silver tag, deletes included, so that it equals a full reload."""
     source = portfolio_history(spark, data_dir)
-    consumer = Consumer.named(Warehouse.scratch(spark), "portfolio_mirror", KEY)
+    consumer, _, balances = _silver(spark, source)
     for visible in (source.as_it_stood(source.tagged("silver")), source):
-        follow_history(visible, consumer, row_per_key)
+        follow_history(visible, consumer, row_per_key, balances)
     return consumer.target.read()
 
 
 def restart_and_reload(spark: SparkSession, data_dir: str) -> DataFrame:
     """Restart a target that is stuck at the archive tag, reload it, and return it."""
     source = portfolio_history(spark, data_dir)
-    consumer, errors = _silver(spark)
+    consumer, errors, _ = _silver(spark, source)
     merge_real_changes(source.as_it_stood(source.tagged("archive")), consumer, errors)
     consumer.restart()
     outcome = merge_real_changes(source, consumer, errors)
@@ -173,8 +184,9 @@ def restart_and_reload(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gold_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the offer totals at the gold tag, refresh the changed groups, and return the table."""
-    source = portfolio_history(spark, data_dir)
-    consumer = Consumer.named(Warehouse.scratch(spark), "portfolio_gold", OFFER_GROUP)
+    source, warehouse = portfolio_history(spark, data_dir), Warehouse.scratch(spark)
+    consumer = Consumer.named(warehouse, "portfolio_gold", OFFER_GROUP)
+    balances = RowBalances.of(warehouse, "portfolio_gold", source)
     for visible in (source.as_it_stood(source.tagged("gold")), source):
-        follow_history(visible, consumer, offer_totals, mark_refreshed="refreshed")
+        follow_history(visible, consumer, offer_totals, balances, mark_refreshed="refreshed")
     return consumer.target.read()

@@ -1,6 +1,7 @@
 """The recurring consumers of the versioned portfolio table, and its daily upkeep."""
 
 from millrace.plans.changes.audit_log import deliver_commits
+from millrace.plans.changes.balances import RowBalances
 from millrace.plans.changes.consumers import (
     OFFER_GROUP,
     follow_history,
@@ -9,31 +10,46 @@ from millrace.plans.changes.consumers import (
     offer_totals,
 )
 from millrace.plans.changes.source import open_history
-from millrace.plans.incremental import Consumer
 from millrace.plans.portfolio.current import KEY
 from millrace.plans.runner import Environment, Job
 from millrace.plans.upkeep.history import plan_file_deletions
 from millrace.run import JobReport
+from millrace.sources.versioned import VersionedSource
+
+
+def configured_history(env: Environment) -> VersionedSource:
+    """The table's history, taken as balanced if the ``balanced_changelog`` setting says so."""
+    return open_history(env.read, env.settings.get("balanced_changelog", False))
+
+
+def prepared_balances(env: Environment, consumer: str, source: VersionedSource) -> RowBalances:
+    """A consumer's balances, forgotten if this run asks for a restart."""
+    balances = RowBalances.of(env.warehouse, consumer, source)
+    if env.restart:
+        balances.table.restart()
+    return balances
 
 
 def _sync_silver(env: Environment) -> JobReport:
     """Merge real changes, or go by date if the ``silver_lookback`` setting is present."""
-    consumer = env.prepared(Consumer.named(env.warehouse, "portfolio_silver", KEY))
-    errors = env.warehouse.table("portfolio_errors")
-    source, lookback = open_history(env.read), env.settings.get("silver_lookback")
-    if lookback is not None:
+    source, name = configured_history(env), "portfolio_silver"
+    consumer, errors = env.consumer(name, KEY), env.warehouse.table("portfolio_errors")
+    if (lookback := env.settings.get("silver_lookback")) is not None:
         return merge_recent_rows(source, consumer, errors, "last_updated", lookback)
-    return merge_real_changes(source, consumer, errors)
+    balances = None if source.balanced else prepared_balances(env, name, source)
+    return merge_real_changes(source, consumer, errors, balances)
 
 
 def _sync_gold(env: Environment) -> JobReport:
-    consumer = env.prepared(Consumer.named(env.warehouse, "portfolio_gold", OFFER_GROUP))
-    return follow_history(open_history(env.read), consumer, offer_totals)
+    source, name = configured_history(env), "portfolio_gold"
+    balances = prepared_balances(env, name, source)
+    return follow_history(source, env.consumer(name, OFFER_GROUP), offer_totals, balances)
 
 
 def _sync_audit_log(env: Environment) -> JobReport:
-    log = env.warehouse.table("portfolio_audit")
-    return deliver_commits(open_history(env.read), log, env.warehouse.progress(log.name))
+    source, log = configured_history(env), env.warehouse.table("portfolio_audit")
+    balances = prepared_balances(env, log.name, source)
+    return deliver_commits(source, log, env.warehouse.progress(log.name), balances)
 
 
 def _list_deletions(env: Environment) -> JobReport:

@@ -15,9 +15,9 @@ AUDIT_COLUMNS = ("last_updated",)
 ROW_ORDER = ("last_updated", *TERMS)
 
 
-def open_history(read: Callable[[str], DataFrame]) -> VersionedSource:
+def open_history(read: Callable[[str], DataFrame], balanced: bool = False) -> VersionedSource:
     """The table's history, given a reader of input tables. A missing table raises."""
-    return VersionedSource(read("portfolio_changelog"), read("portfolio_snapshots"))
+    return VersionedSource(read("portfolio_changelog"), read("portfolio_snapshots"), balanced)
 
 
 def portfolio_history(spark: SparkSession, data_dir: str) -> VersionedSource:

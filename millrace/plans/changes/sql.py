@@ -176,7 +176,7 @@ SILVER_INCREMENTAL_MERGE_SQL = f"{since_tag('silver')} {_merged('upserts')}"
 SILVER_INCREMENTAL_BY_DATE_SQL = f"""
 {since_tag("silver")},
 recent AS (
-    FROM latest WHERE {_tagged("silver")} = 0
+    FROM latest WHERE NOT EXISTS (FROM earlier WHERE {WHOLE_KEY})
     OR ({_tagged("silver")} < {_LATEST} AND last_updated >= {_tag_time("silver")} - INTERVAL 1 DAY)
 )
 {_merged("recent")}
@@ -204,3 +204,21 @@ FROM totals
 RESUME_AFTER_STOP_SQL = changes_between(
     f"SELECT snapshot_id, v, v - 1 AS v0 FROM versions WHERE v > {_tagged('store')}"
 )
+
+
+def _with_customers(rows: str, seen: str) -> str:
+    return f"""(
+    SELECT held.*, segment, sales_org, account_status
+    FROM (SELECT {DATA}, count(*) AS copies FROM {rows} GROUP BY ALL) held
+    LEFT JOIN (FROM customer_master WHERE {seen} QUALIFY row_number() OVER (
+        PARTITION BY customer_id ORDER BY extracted_at DESC, record_id DESC) = 1
+    ) USING (customer_id))"""
+
+
+GOLD_TWO_SOURCE_REFRESH_SQL = f"""
+{since_tag("gold")},
+first_run AS {_with_customers("earlier", "extracted_at < '2025-06-22'")},
+second_run AS {_with_customers("latest", "true")}
+SELECT *, false AS refreshed FROM (FROM second_run INTERSECT FROM first_run)
+UNION ALL SELECT *, true FROM (FROM second_run EXCEPT FROM first_run)
+"""

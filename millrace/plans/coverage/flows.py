@@ -28,12 +28,12 @@ def _fetched_pulls(env: Environment) -> Pulls:
 
 
 def _land_pages(env: Environment) -> JobReport:
-    tables = map(env.warehouse.table, ("coverage_raw", "coverage_raw_failed_pulls"))
+    tables = map(env.table, ("coverage_raw", "coverage_raw_failed_pulls"))
     return land_records(_fetched_pulls(env), *tables)
 
 
 def _clean_pages(env: Environment) -> JobReport:
-    tables = map(env.warehouse.table, ("coverage_clean", "coverage_clean_failed_pulls"))
+    tables = map(env.table, ("coverage_clean", "coverage_clean_failed_pulls"))
     return refresh_clean_table(_fetched_pulls(env), *tables, env.run)
 
 

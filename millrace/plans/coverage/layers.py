@@ -27,16 +27,10 @@ def _silver(warehouse: Warehouse) -> Consumer:
     return Consumer.named(warehouse, "coverage_silver", KEY)
 
 
-def _gold(warehouse: Warehouse) -> Consumer:
-    return Consumer.named(warehouse, "coverage_gold", MONTH)
-
-
 def load_bronze(env: Environment) -> JobReport:
     """Overwrite the raw layer with the distinct reports."""
-    target = _bronze(env.warehouse)
-    return report(
-        target.name, rows_loaded=target.overwrite(env.read("coverage_reports").distinct())
-    )
+    target, reports = _bronze(env.warehouse), env.read("coverage_reports").distinct()
+    return report(target.name, rows_loaded=target.overwrite(reports, with_digest=True))
 
 
 def merge_silver(env: Environment) -> JobReport:
@@ -55,7 +49,7 @@ def merge_gold(env: Environment) -> JobReport:
     def monthly_total(reports: DataFrame) -> DataFrame:
         return reports.groupBy(*MONTH).agg(F.sum("total_covered").alias("total_covered"))
 
-    gold = env.prepared(_gold(env.warehouse))
+    gold = env.consumer("coverage_gold", MONTH)
     return follow_table(_silver(env.warehouse).target, gold, monthly_total)
 
 
@@ -72,15 +66,8 @@ def layered_run_entry(spark: SparkSession, data_dir: str) -> DataFrame:
     complete = Environment("scratch", partial(read_dataset, spark, data_dir), warehouse)
     in_time = F.col("received_at") < moment("2025-01-01")
     early = replace(complete, read=lambda name: complete.read(name).where(in_time))
-    tables = {
-        "bronze": _bronze(warehouse),
-        "silver": _silver(warehouse).target,
-        "gold": _gold(warehouse).target,
-    }
     return union_all(
-        tables[outcome.job]
-        .read()
-        .agg(
+        warehouse.read(f"coverage_{outcome.job}").agg(
             F.lit(run_no).alias("run_no"),
             F.lit(outcome.job).alias("job_name"),
             F.lit(outcome.load_type.value).alias("load_type"),
@@ -89,5 +76,5 @@ def layered_run_entry(spark: SparkSession, data_dir: str) -> DataFrame:
             F.lit(outcome.elapsed_ms).cast("long").alias("elapsed_ms"),
         )
         for run_no, environment in enumerate((early, complete, complete), start=1)
-        for outcome in run_jobs(LAYER_JOBS, environment, list(tables))
+        for outcome in run_jobs(LAYER_JOBS, environment, list(LAYER_JOBS))
     )

@@ -21,14 +21,9 @@ def _customer_bronze(env: Environment) -> JobReport:
 
 
 def _customer_silver(env: Environment) -> JobReport:
-    table = env.warehouse.table
-    return merge_clean_customers(
-        table("customer_bronze").read(),
-        env.read("countries"),
-        env.prepared(clean_customer_table(env.warehouse)),
-        table("customer_errors"),
-        env.settings.get("customer_lookback"),
-    )
+    records = env.warehouse.read("customer_bronze")
+    consumer = env.prepared(clean_customer_table(env.warehouse))
+    return merge_clean_customers(records, env.read("countries"), consumer, env.warehouse)
 
 
 def _customer_gold(env: Environment) -> JobReport:

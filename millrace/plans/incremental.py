@@ -5,20 +5,22 @@ that stops in between first repeats that same load, which merges make harmless,
 """
 
 from collections import Counter
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from millrace.operators.changes import deltas_between
 from millrace.operators.dedup import earliest_per_key
-from millrace.operators.joins import with_match
+from millrace.operators.joins import skew_safe_join, with_match, with_unknown_key
 from millrace.run import JobReport, LoadType, report
-from millrace.storage.keyed_table import KeyedTable
-from millrace.storage.scratch import materialize, working_folder
+from millrace.storage.keyed_table import KeyedTable, MergeTarget
+from millrace.storage.scratch import materialize, staged, working_folder
 from millrace.storage.table import MissingTableError, Table
-from millrace.storage.warehouse import Progress, Warehouse
+from millrace.storage.warehouse import PINS, Progress, Warehouse
 
 Counts = dict[str, int]
 
@@ -27,7 +29,7 @@ Counts = dict[str, int]
 class Consumer:
     """A merge target together with the record of how far it has followed its source."""
 
-    target: KeyedTable
+    target: MergeTarget
     progress: Progress
 
     @classmethod
@@ -38,8 +40,7 @@ class Consumer:
     def restart(self) -> None:
         """Forget all progress and empty the target, keeping only that empty version."""
         self.progress.reset()
-        self.target.truncate()
-        self.target.expire_versions(keep=1)
+        self.target.restart()
 
     def advance(
         self,
@@ -48,13 +49,15 @@ class Consumer:
         load_changes: Callable[[Any, Any], Counts | None],
         still_readable: Callable[[Any], bool],
         reload_if_empty: bool = True,
+        pins: dict[str, int] | None = None,
     ) -> JobReport:
         """Bring the target up to a ``version`` of its source.
 
         ``load_changes`` gets an older and a newer version, and gives ``None`` if no row differs.
         If a version that it would need is no longer readable, everything is loaded again.
+        ``pins`` names the versions of warehouse tables that upkeep must keep for the next run.
         """
-        done, goal = self.progress.position(), {"version": version}
+        done, goal = self.progress.position(), {"version": version} | ({PINS: pins} if pins else {})
         stops = self.progress.stops_until(goal)
         first_run = done is None or (reload_if_empty and self.target.is_empty())
         if not first_run and stops == [done]:
@@ -74,7 +77,7 @@ class Consumer:
 
 
 def recompute_groups(
-    target: KeyedTable, changed_rows: DataFrame, rebuild: Callable[[DataFrame], DataFrame]
+    target: MergeTarget, changed_rows: DataFrame, rebuild: Callable[[DataFrame], DataFrame]
 ) -> Counts | None:
     """Replace the target's rows for the keys in ``changed_rows``, and remove the keys left empty.
 
@@ -84,7 +87,7 @@ def recompute_groups(
         groups = materialize(changed_rows.select(target.keys).distinct(), folder)
         if groups.isEmpty():
             return None
-        # Every changed key gets a tombstone, which loses to its rebuilt row if it has one.
+        # Every changed key is marked for removal, which loses to its rebuilt row if it has one.
         candidates = (
             rebuild(groups)
             .withColumn("emptied", F.lit(False))
@@ -116,6 +119,30 @@ def follow_table(
         def rebuild(groups: DataFrame) -> DataFrame:
             return summarize(with_match(prepare(source.read(new)), groups, groups.columns))
 
-        return recompute_groups(consumer.target, prepare(source.deltas(old, new)), rebuild)
+        changed = deltas_between(*source.differing_rows(old, new))
+        return recompute_groups(consumer.target, prepare(changed), rebuild)
 
-    return consumer.advance(version, load_all, load_changes, source.has_version)
+    pins = {source.name: version}
+    return consumer.advance(version, load_all, load_changes, source.has_version, pins=pins)
+
+
+@contextmanager
+def unprocessed_rows(
+    rows: DataFrame, id_column: str, processed: Table, afresh: bool = False
+) -> Iterator[DataFrame | None]:
+    """Yield the rows whose id is not in ``processed``, or ``None``, and add their ids at the end.
+
+    Unlike a cut-off date, this finds a row however late it lands. Only ids are compared. With
+    ``afresh``, all rows are yielded and what was processed before is forgotten.
+    """
+    ids = rows.select(id_column).distinct()
+    if afresh or not processed.exists():
+        yield rows
+        processed.overwrite(ids)
+        return
+    with staged(with_unknown_key(ids, processed.read(), id_column)) as new_ids:
+        if new_ids.isEmpty():
+            yield None
+        else:
+            yield skew_safe_join(rows, new_ids, [id_column], "left_semi")
+            processed.append(new_ids)

@@ -5,6 +5,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
+from millrace.plans.monitoring.contract_reports import write_audit
 from millrace.plans.monitoring.service_levels import (
     delays_by_vendor,
     quality_by_day,
@@ -13,7 +14,7 @@ from millrace.plans.monitoring.service_levels import (
 )
 from millrace.plans.runner import Environment, Job
 from millrace.quality.checks import count_rule_violations
-from millrace.quality.contract import DataContract, portfolio_contract
+from millrace.quality.contract import DataContract, customer_contract, portfolio_contract
 from millrace.run import JobReport, report
 
 _REPORTS = {
@@ -36,6 +37,15 @@ def _write_report(
     return report(target.name, rows_loaded=loaded)
 
 
+def _audit(env: Environment) -> JobReport:
+    """Audit the ``dataset`` of the ``audit`` settings against their ``contract`` document."""
+    options = env.settings.get("audit", {})
+    dataset, path = options.get("dataset", "customer_master"), options.get("contract")
+    contract = DataContract.load(path) if path else customer_contract()
+    return write_audit(env.read(dataset), contract, env.read, env.table(f"{dataset}_audit"))
+
+
+AUDIT_JOBS = {"audit": Job(_audit)}
 MONITORING_JOBS = {
     name: Job(partial(_write_report, name, measure)) for name, measure in _REPORTS.items()
 }

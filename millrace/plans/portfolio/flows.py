@@ -1,15 +1,17 @@
 """The recurring build and publication of the portfolio."""
 
 from millrace.plans.monitoring.contract_reports import write_quality_report
+from millrace.plans.portfolio.catalog import merge_new_deliveries, portfolio_by_day
 from millrace.plans.portfolio.commercial import build_eligibility, price_portfolio
 from millrace.plans.portfolio.publishing import publish_portfolio, publishing_contract
 from millrace.plans.runner import Environment, Job
 from millrace.run import JobReport, report
+from millrace.storage.catalog_table import CatalogTable
 from millrace.storage.table import Table
 
 
-def _published(env: Environment) -> Table:
-    return env.warehouse.table("portfolio_published", partition_by=["update_day"])
+def _published(env: Environment) -> Table | CatalogTable:
+    return env.table("portfolio_published", partition_by=["update_day"])
 
 
 def _publish(env: Environment) -> JobReport:
@@ -32,10 +34,22 @@ def _eligibility(env: Environment) -> JobReport:
 def _pricing(env: Environment) -> JobReport:
     inputs = ("customer_master", "material_catalog", "commercial_rules")
     priced = price_portfolio(_published(env).read(), *map(env.read, inputs), env.run.clock.date())
-    target = env.warehouse.table("portfolio_priced")
+    target = env.table("portfolio_priced")
     return report(target.name, rows_loaded=target.overwrite(priced))
 
 
+def _merge_deliveries(env: Environment) -> JobReport:
+    """Merge from the ``source`` into the ``target`` that the ``catalog_merge`` settings name."""
+    options = dict(env.settings.get("catalog_merge", {}))
+    if not {"source", "target"} <= options.keys():
+        raise ValueError("the catalog flow needs catalog_merge.source and catalog_merge.target")
+    source = CatalogTable(env.warehouse.spark, options.pop("source"))
+    consumer = portfolio_by_day(env.warehouse, options.pop("target"), **options)
+    errors = env.warehouse.table("delivery_errors")
+    return merge_new_deliveries(source, env.prepared(consumer), errors)
+
+
+CATALOG_JOBS = {"merge": Job(_merge_deliveries)}
 PORTFOLIO_JOBS = {
     "eligibility": Job(_eligibility),
     "publish": Job(_publish),

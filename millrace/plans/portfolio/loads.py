@@ -55,12 +55,14 @@ def append_if_compatible(
     return report(target.name, LoadType.INCREMENTAL, rows_loaded=target.append(delivery))
 
 
-def replace_days(delivery: DataFrame, target: Table, tidy: bool = True) -> JobReport:
-    """Replace the days that a delivery covers; ``tidy`` then clears old versions and files."""
+def replace_days(
+    delivery: DataFrame, target: Table, tidy: bool = True, pinned: Collection[int] = ()
+) -> JobReport:
+    """Replace the days that a delivery covers; ``tidy`` then clears old, unpinned versions."""
     load_type = LoadType.INCREMENTAL if target.exists() else LoadType.INITIAL
     loaded = target.overwrite_partitions(with_update_day(delivery))
     if tidy:
-        expire_and_sweep(target)
+        expire_and_sweep(target, pinned=pinned, delete=True)
     return report(target.name, load_type, rows_loaded=loaded)
 
 

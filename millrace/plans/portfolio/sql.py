@@ -175,3 +175,9 @@ SELECT ['segment_category', 'segment', 'category', 'total'][grouping(segment, ca
        count(DISTINCT vendor_id) AS vendor_count
 FROM {_DESCRIBED} GROUP BY CUBE (segment, category) HAVING offers > 0
 """
+
+CATALOG_INCREMENTAL_MERGE_SQL = f"""
+SELECT * EXCLUDE (received_at), if(received_at < '2025-06-30', 1, 2) AS delivery_no,
+       last_updated::DATE AS update_day
+FROM {CURRENT_ROWS}
+"""

@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame
 from millrace.plans.incremental import Consumer
 from millrace.run import JobReport, LoadType, Run, Status
 from millrace.sinks.error_log import StepGuard
+from millrace.storage.catalog_table import CatalogTable
+from millrace.storage.table import Table
 from millrace.storage.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
@@ -34,6 +36,29 @@ class Environment:
             consumer.restart()
         return consumer
 
+    def consumer(self, name: str, keys: Sequence[str]) -> Consumer:
+        """A prepared consumer, whose target is in the catalog if ``catalog_tables`` names it."""
+        table = self._catalog_table(name)
+        if table is None:
+            return self.prepared(Consumer.named(self.warehouse, name, keys))
+        target = self.warehouse.catalog_target(table, keys)
+        return self.prepared(Consumer(target, self.warehouse.progress(table.name)))
+
+    def table(self, name: str, partition_by: Sequence[str] = ()) -> Table | CatalogTable:
+        """A table to overwrite: in the catalog if ``catalog_tables`` names it, else a folder."""
+        return self._catalog_table(name, partition_by) or self.warehouse.table(name, partition_by)
+
+    def _catalog_table(self, name: str, partition_by: Sequence[str] = ()) -> CatalogTable | None:
+        if name not in self.settings.get("catalog_tables", {}):
+            return None
+        return CatalogTable(
+            self.warehouse.spark,
+            self.settings["catalog_tables"][name],
+            partition_by,
+            provider=self.settings.get("catalog_provider", "parquet"),
+            write_partitions=self.warehouse.write_partitions.get(name),
+        )
+
 
 @dataclass(frozen=True)
 class Job:

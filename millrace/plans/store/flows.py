@@ -4,30 +4,33 @@ from collections.abc import Sequence
 from functools import partial
 from importlib import import_module
 
+from pyspark.sql import DataFrame
+
 from millrace.keyvalue.dynamodb import DynamoDbStore
-from millrace.keyvalue.folder_store import FolderStore
+from millrace.keyvalue.folder_store import folder_store_for
 from millrace.keyvalue.loader import StoreLoader
 from millrace.keyvalue.store import KeyValueStore
-from millrace.plans.changes.source import open_history
+from millrace.plans.changes.flows import configured_history, prepared_balances
 from millrace.plans.runner import Environment, Job
 from millrace.plans.store.loads import ATTRIBUTES, apply_new_loads
 from millrace.plans.store.serving import DOCUMENT_ATTRIBUTES, sync_store
 from millrace.run import JobReport
 from millrace.storage.warehouse import Progress
 
-_STAND_IN_SEGMENTS = 16
-
 
-def _store(env: Environment, name: str) -> KeyValueStore:
+def _store(env: Environment, name: str, source: DataFrame) -> KeyValueStore:
     """The DynamoDB table that the ``stores`` settings give for a name, else a stand-in."""
     table = env.settings.get("stores", {}).get(name)
     if table is None:
-        return FolderStore((env.warehouse.root / f"{name}_store").uri(), _STAND_IN_SEGMENTS)
+        return folder_store_for(source, env.warehouse.root / f"{name}_store")
     return DynamoDbStore(table, partial(import_module("boto3").client, "dynamodb"))
 
 
-def _open(env: Environment, name: str, attributes: Sequence[str]) -> tuple[StoreLoader, Progress]:
-    loader = StoreLoader(_store(env, name), attributes, env.warehouse.table(f"{name}_rejects"))
+def _open(
+    env: Environment, name: str, source: DataFrame, attributes: Sequence[str]
+) -> tuple[StoreLoader, Progress]:
+    rejects = env.warehouse.table(f"{name}_rejects")
+    loader = StoreLoader(_store(env, name, source), attributes, rejects)
     progress = env.warehouse.progress(f"{name}_store")
     if env.restart:
         progress.reset()
@@ -36,13 +39,14 @@ def _open(env: Environment, name: str, attributes: Sequence[str]) -> tuple[Store
 
 
 def _load_requests(env: Environment) -> JobReport:
-    return apply_new_loads(env.read("store_requests"), *_open(env, "requests", ATTRIBUTES))
+    requests = env.read("store_requests")
+    return apply_new_loads(requests, *_open(env, "requests", requests, ATTRIBUTES))
 
 
 def _sync_offers(env: Environment) -> JobReport:
-    loader, progress = _open(env, "offers", DOCUMENT_ATTRIBUTES)
-    outbox = env.warehouse.table("offers_outbox")
-    return sync_store(open_history(env.read), loader, progress, outbox)
+    source, outbox = configured_history(env), env.warehouse.table("offers_outbox")
+    loader, progress = _open(env, "offers", source.changelog, DOCUMENT_ATTRIBUTES)
+    return sync_store(source, loader, progress, outbox, prepared_balances(env, "offers", source))
 
 
 STORE_JOBS = {"requests": Job(_load_requests), "offers": Job(_sync_offers)}

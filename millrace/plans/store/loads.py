@@ -9,7 +9,8 @@ from millrace.datasets import read_dataset
 from millrace.keyvalue.folder_store import folder_store_for
 from millrace.keyvalue.items import PAYLOAD, fits, pack_items
 from millrace.keyvalue.loader import StoreLoader
-from millrace.keyvalue.store import ITEM_KEY
+from millrace.keyvalue.store import ITEM_KEY, KeyValueStore
+from millrace.plans.portfolio.current import DATA_COLUMNS
 from millrace.run import JobReport, LoadType, report
 from millrace.sinks.rejects import divert_rejects
 from millrace.storage.table import Table
@@ -91,3 +92,23 @@ def store_item_sizing(spark: SparkSession, data_dir: str) -> DataFrame:
         read_dataset(spark, data_dir, "store_requests"), sized, warehouse.table("store_rejects")
     )
     return sized.read()
+
+
+def put_update_history(feed: DataFrame, store: KeyValueStore, rejects: Table) -> StoreLoader:
+    """Put each update as one item of typed attributes, and return the loader that reads them.
+
+    An update is too large if its text values alone exceed the store's limit.
+    """
+    updates = feed.select("update_id", *DATA_COLUMNS)
+    texts = [name for name, kind in updates.dtypes if kind == "string"]
+    text_bytes = sum(F.zeroifnull(F.octet_length(name).cast("long")) for name in texts)
+    loader = StoreLoader(store, updates.schema, rejects, item_size=text_bytes)
+    loader.load(updates, updates.limit(0), first_run=True, put_order=["update_id"])
+    return loader
+
+
+def store_typed_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Serve every customer's updates from a table keyed by customer and id; return its items."""
+    feed, warehouse = read_dataset(spark, data_dir, "portfolio_feed"), Warehouse.scratch(spark)
+    store = folder_store_for(feed, warehouse.root / "store", ["customer_id", "update_id"])
+    return put_update_history(feed, store, warehouse.table("store_rejects")).read()

@@ -10,6 +10,7 @@ from millrace.keyvalue.items import PAYLOAD, fits, pack_items
 from millrace.keyvalue.loader import IS_DELETE, StoreLoader
 from millrace.keyvalue.store import ITEM_KEY
 from millrace.operators.dedup import hash_first
+from millrace.plans.changes.balances import RowBalances, history_for
 from millrace.plans.changes.source import AUDIT_COLUMNS, ROW_ORDER, portfolio_history
 from millrace.plans.portfolio.current import KEY, TERMS, current_rows
 from millrace.plans.store.loads import stand_in_loader
@@ -74,7 +75,11 @@ def requests_between(source: VersionedSource, old: int | None, new: int | None)
 
 
 def sync_store(
-    source: VersionedSource, loader: StoreLoader, progress: Progress, outbox: Table
+    source: VersionedSource,
+    loader: StoreLoader,
+    progress: Progress,
+    outbox: Table,
+    balances: RowBalances | None = None,
 ) -> JobReport:
     """Send the store what is due since its saved snapshot, keeping the requests in ``outbox``.
 
@@ -82,7 +87,8 @@ def sync_store(
     """
     for snapshot in progress.stops_until(source.latest()):
         with progress.loading(snapshot) as synced:
-            outbox.overwrite(requests_between(source, synced, snapshot))
+            with history_for(source, synced, snapshot, balances) as history:
+                outbox.overwrite(requests_between(history, synced, snapshot))
             outcome = _send_outbox(outbox, loader, first_run=synced is None)
     return outcome
 
@@ -114,7 +120,7 @@ def changes_to_store_sync(spark: SparkSession, data_dir: str) -> DataFrame:
     source = portfolio_history(spark, data_dir)
     warehouse = Warehouse.scratch(spark)
     loader = stand_in_loader(warehouse, source.changelog, DOCUMENT_ATTRIBUTES)
-    outbox = warehouse.table("store_outbox")
+    outbox, balances = warehouse.table("store_outbox"), RowBalances.of(warehouse, "store", source)
     for visible in (source.as_it_stood(source.tagged("store")), source):
-        sync_store(visible, loader, warehouse.progress("store"), outbox)
+        sync_store(visible, loader, warehouse.progress("store"), outbox, balances)
     return outbox.read()

@@ -26,3 +26,9 @@ requests AS (
 )
 FROM requests WHERE '' NOT IN ({KEY})
 """
+
+STORE_TYPED_HISTORY_SQL = """
+SELECT DISTINCT * EXCLUDE (received_at) FROM portfolio_feed
+WHERE customer_id <> ''
+  AND strlen(concat(customer_id, material_code, vendor_id, eligibility_reason, currency)) <= 389120
+"""

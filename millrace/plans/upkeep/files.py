@@ -1,11 +1,17 @@
 """Upkeep of a partitioned table's data files, with the evidence that its rows came through."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from millrace.datasets import read_dataset
+from millrace.frames import small_frame
 from millrace.operators.joins import join_one_to_one
+from millrace.plans.portfolio.current import deliveries, with_update_day
 from millrace.storage.table import Table
-from millrace.storage.upkeep import TARGET_FILE_BYTES, compact, sweep_orphans
+from millrace.storage.upkeep import TARGET_FILE_BYTES, compact, expire_and_sweep, sweep_files
+from millrace.storage.warehouse import PINS, Warehouse
+
+_LOAD_STARTS = ("2025-05-15", "2025-06-01", "2025-06-15", "2025-06-25")
 
 
 def compact_and_measure(
@@ -26,7 +32,7 @@ def compact_and_measure(
 
 def sweep_and_measure(table: Table, *controls: Column) -> DataFrame:
     """Sweep up orphans; give each partition's deleted and spared files and its ``controls``."""
-    orphans = sweep_orphans(table)
+    orphans = sweep_files(table, delete=True)
     rows = table.read()
     partitions = [
         F.regexp_extract("folder", f"(?:^|/){field.name}=([^/]*)", 1)
@@ -47,3 +53,37 @@ def sweep_and_measure(table: Table, *controls: Column) -> DataFrame:
         .fillna(0, list(outcomes))
         .select(*swept.columns, *measured.columns[len(partitions) :])
     )
+
+
+def storage_reclaim(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the feed five times by day, then free all that two versions and a consumer don't need.
+
+    Returns per load whether its version is retained, and what is left of its rows and files.
+    """
+    warehouse = Warehouse.scratch(spark)
+    table = warehouse.table("portfolio_by_day", partition_by=["update_day"])
+    feed = read_dataset(spark, data_dir, "portfolio_feed")
+    written, load_of = {}, {}
+    for number, delivery in enumerate(deliveries(feed, *_LOAD_STARTS), start=1):
+        numbered = delivery.withColumn("load_no", F.lit(number))
+        written[number] = table.overwrite_partitions(with_update_day(numbered))
+        load_of = dict.fromkeys(table.commit().folders, number) | load_of
+    warehouse.progress("lagging_consumer").save({"version": 2, PINS: {table.name: 2}})
+    swept = expire_and_sweep(table, 2, warehouse.pinned_versions(table.name), delete=True)
+
+    version_rows = {version: table.read(version).count() for version in table.versions()}
+    loads = small_frame(
+        spark,
+        [(n, n in version_rows, version_rows.get(n), rows) for n, rows in written.items()],
+        "load_no int, retained boolean, version_rows long, rows_written long",
+    )
+    found = spark.read.schema("load_no int").parquet(table.data.path, recursiveFileLookup=True)
+    stored = found.groupBy("load_no").agg(F.count("*").alias("rows_stored"))
+    freed = (
+        swept.where(F.col("action") == "deleted")
+        .join(small_frame(spark, load_of.items(), "folder string, load_no int"), "folder")
+        .groupBy("load_no")
+        .agg(F.sum("size_bytes").alias("bytes_freed"))
+    )
+    measured = loads.join(stored, "load_no", "left").join(freed, "load_no", "left")
+    return measured.fillna(0, ["rows_stored", "bytes_freed"])

@@ -10,31 +10,30 @@ from millrace.sinks.error_log import StepGuard
 from millrace.storage.table import Table
 from millrace.storage.upkeep import compact, expire_and_sweep
 
-ORPHAN_LIST = "orphan_folders"
+UNNEEDED_FILES = "unneeded_files"
 _VERSIONS_KEPT = 2
 
 
 def _daily(env: Environment) -> JobReport:
-    """Expire all but the last two versions of every table, and list the folders that can go."""
-    tables, orphans = env.warehouse.stored_tables(), env.warehouse.table(ORPHAN_LIST)
-    orphans.truncate()
+    """Expire all but the last two and the consumers' versions, and list the files that can go."""
+    tables, unneeded = env.warehouse.stored_tables(), env.warehouse.table(UNNEEDED_FILES)
+    unneeded.truncate()
 
     def tidy(name: str, table: Table) -> int:
-        found = expire_and_sweep(table, _VERSIONS_KEPT)
-        return orphans.append(found.withColumn("table_name", F.lit(name)))
+        found = expire_and_sweep(table, _VERSIONS_KEPT, env.warehouse.pinned_versions(name))
+        path = F.concat_ws("/", F.lit(table.data.uri()), F.nullif("folder", F.lit("")), "file")
+        return unneeded.append(found.withColumns({"table_name": F.lit(name), "path": path}))
 
     with StepGuard(env.warehouse.error_log(), "daily_upkeep", fail_fast=False) as guard:
         listed = [
             guard.run(name, partial(tidy, name, table)) or 0 for name, table in tables.items()
         ]
-    return report(ORPHAN_LIST, status=guard.status(), orphan_folders=sum(listed))
+    return report(UNNEEDED_FILES, status=guard.status(), files_listed=sum(listed))
 
 
 def _weekly(env: Environment) -> JobReport:
-    """Fold the pending batches into every merge target, then compact small files everywhere."""
+    """Compact the small files of every table."""
     with StepGuard(env.warehouse.error_log(), "weekly_upkeep", fail_fast=False) as guard:
-        for name, target in env.warehouse.merge_targets().items():
-            guard.run(name, target.fold)
         tables = env.warehouse.stored_tables()
         rewritten = [
             guard.run(name, partial(compact, table)) or 0 for name, table in tables.items()

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from millrace.datasets import read_dataset
 from millrace.functions.times import moment
-from millrace.operators.joins import lookup
+from millrace.operators.joins import lookup, with_unknown_key
 from millrace.operators.snapshots import (
     file_usage,
     is_retained,
@@ -20,7 +20,6 @@ from millrace.plans.changes.source import portfolio_history
 from millrace.run import JobReport, report
 from millrace.sinks.error_log import StepGuard
 from millrace.sources.versioned import VersionedSource
-from millrace.storage.scratch import staged
 from millrace.storage.table import Table
 from millrace.storage.upkeep import ORPHAN_GRACE, TARGET_FILE_BYTES, files_needed
 from millrace.storage.warehouse import Warehouse
@@ -38,13 +37,12 @@ def plan_file_deletions(
     """List the snapshots to retain, and the stored files that are 'expired' or an 'orphan'.
 
     The two searches are separate steps: if one fails, that is logged and the other still runs.
+    Only expiry reads the consumers' tags, and only the orphan search reads the files' times.
     """
-    retained = is_retained(keep_last)
     listed = (
         entries.where(F.col("entry_kind") == "LISTED")
         .groupBy("file_path")
         .agg(F.max("size_bytes").alias("size_bytes"), F.max("modified_at").alias("modified_at"))
-        .join(file_usage(entries, snapshots, retained), "file_path", "left")
     )
     deletions = warehouse.table(DELETION_LIST)
     deletions.truncate()
@@ -54,19 +52,21 @@ def plan_file_deletions(
             files.select("file_path", F.lit(reason).alias("reason"), "size_bytes")
         )
 
-    def expire_snapshots(stored: DataFrame) -> int:
+    def expire_snapshots() -> int:
+        retained = is_retained(keep_last)
         kept = numbered_snapshots(snapshots).where(retained).select(snapshots.columns)
         warehouse.table("retained_snapshots").overwrite(kept)
-        return condemn(stored.where(~F.col("retained")), "expired")
+        freed = file_usage(entries, snapshots, retained).where(~F.col("retained"))
+        return condemn(listed.join(freed, "file_path"), "expired")
 
-    def find_orphans(stored: DataFrame) -> int:
-        abandoned = F.isnull("retained") & (F.col("modified_at") < moment(now - ORPHAN_GRACE))
-        return condemn(stored.where(abandoned), "orphan")
+    def find_orphans() -> int:
+        old = listed.where(F.col("modified_at") < moment(now - ORPHAN_GRACE))
+        ever_used = file_usage(entries, snapshots, retained=F.lit(True))
+        return condemn(with_unknown_key(old, ever_used, "file_path"), "orphan")
 
-    guard = StepGuard(warehouse.error_log(), "file_entries", fail_fast=False)
-    with guard, staged(listed) as files:
-        expired = guard.run("expire_snapshots", lambda: expire_snapshots(files))
-        orphans = guard.run("find_orphans", lambda: find_orphans(files))
+    with StepGuard(warehouse.error_log(), "file_entries", fail_fast=False) as guard:
+        expired = guard.run("expire_snapshots", expire_snapshots)
+        orphans = guard.run("find_orphans", find_orphans)
     return report(
         DELETION_LIST, status=guard.status(), expired_files=expired or 0, orphan_files=orphans or 0
     )

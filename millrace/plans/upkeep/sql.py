@@ -52,3 +52,21 @@ SELECT partition_day, count(*) AS live_files, sum(greatest(size_bytes, 0))::BIGI
        live_files > target_files AS needs_compaction
 FROM live JOIN file_entries USING (entry_id) GROUP BY partition_day
 """
+
+STORAGE_RECLAIM_SQL = """
+WITH written AS (
+    SELECT 1 + (received_at >= '2025-05-15')::INT + (received_at >= '2025-06-01')::INT
+             + (received_at >= '2025-06-15')::INT + (received_at >= '2025-06-25')::INT AS load,
+           last_updated::DATE AS update_day, count(*) AS n
+    FROM portfolio_feed GROUP BY ALL),
+held AS (
+    FROM written JOIN (VALUES (2), (4), (5)) kept(version) ON load <= version
+    QUALIFY load = max(load) OVER (PARTITION BY version, update_day))
+SELECT load_no::INT AS load_no, load_no IN (2, 4, 5) AS retained,
+       if(retained, (SELECT coalesce(sum(n), 0) FROM held WHERE version = load_no), NULL)::BIGINT
+           AS version_rows,
+       (SELECT coalesce(sum(n), 0) FROM written WHERE load = load_no)::BIGINT AS rows_written,
+       (SELECT coalesce(sum(n), 0) FROM (SELECT DISTINCT load, update_day, n FROM held)
+        WHERE load = load_no)::BIGINT AS rows_stored
+FROM range(1, 6) loads(load_no)
+"""

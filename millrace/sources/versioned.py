@@ -77,6 +77,12 @@ class VersionedSource:
             raise LookupError(f"snapshot {snapshot} is not in the table's history")
         return self._commit_times[snapshot]
 
+    def precedes(self, one: int | None, other: int | None) -> bool:
+        """Tell whether one snapshot was committed before another."""
+        if one is None or other is None:
+            return other is not None
+        return (self.committed_at(one), one) < (self.committed_at(other), other)
+
     def up_to(self, snapshot: int | None) -> Column:
         """A predicate on the snapshot list: committed no later than this snapshot."""
         if snapshot is None:
@@ -101,16 +107,26 @@ class VersionedSource:
         If the changes are few enough for their hashes to be broadcast, the rest of a large history
         is dropped at the scan and never shuffled. Otherwise the whole history is returned.
         """
+        self._require_order(old, new)
         if old is None or fits_broadcast(self.changelog):
             return self
-        commits = self.snapshots.where(self.up_to(new) & ~self.up_to(old)).select("snapshot_id")
         hashed = self.changelog.withColumn(_ROW_HASH, F.xxhash64(*columns))
-        changed = skew_safe_join(hashed, commits.toDF(_COMMIT), [_COMMIT], "left_semi")
+        changed = hashed.where(self._in_commits(self.up_to(new) & ~self.up_to(old)))
         if changed.count() * _HASH_BYTES > broadcast_limit(changed.sparkSession):
             return self
         nearby = hashed.join(F.broadcast(changed.select(_ROW_HASH)), _ROW_HASH, "left_semi")
         return self._narrowed(nearby.drop(_ROW_HASH))
 
+    def opened_with(self, snapshot: int, balances: DataFrame) -> "VersionedSource":
+        """The history from a snapshot on, with its ``balances`` in place of all commits so far."""
+        opening = as_changes(balances).withColumn(_COMMIT, F.lit(snapshot).cast("long"))
+        later = self.changelog.where(self._in_commits(~self.up_to(snapshot)))
+        return self._narrowed(later.unionByName(opening, allowMissingColumns=True))
+
+    def balances(self, snapshot: int | None) -> DataFrame:
+        """A delta frame of each data row's inserts less its deletes, zero and below included."""
+        return self._net_changes({DELTA: self.up_to(snapshot)}).fillna(0, [DELTA])
+
     def copies(self, **snapshots: int | None) -> DataFrame:
         """Each distinct data row with, per keyword, its number of copies in that snapshot."""
         counts_in = {name: self.up_to(snapshot) for name, snapshot in snapshots.items()}
@@ -123,7 +139,8 @@ class VersionedSource:
         return repeat_rows(self.copies(_copies=snapshot), "_copies")
 
     def deltas(self, old: int | None, new: int | None) -> DataFrame:
-        """The delta frame that turns one snapshot into a later one."""
+        """The delta frame that turns one snapshot into a later one. A reversed range is refused."""
+        self._require_order(old, new)
         if self.balanced:
             changes = self._net_changes({DELTA: self.up_to(new) & ~self.up_to(old)})
         else:
@@ -172,6 +189,15 @@ class VersionedSource:
         """A window over one data row's timeline. It needs no further shuffle."""
         return Window.partitionBy(_ROW_HASH, *self.columns).orderBy("step")
 
+    def _require_order(self, old: int | None, new: int | None) -> None:
+        if self.precedes(new, old):
+            raise ValueError(f"the range is reversed: snapshot {new} precedes snapshot {old}")
+
+    def _in_commits(self, chosen: Column) -> Column:
+        """A predicate on the changelog that names its commits, so the scan skips all others."""
+        ids = self.snapshots.where(chosen).select("snapshot_id").collect()
+        return F.col(_COMMIT).isin([row.snapshot_id for row in ids])
+
     def _narrowed(self, changelog: DataFrame) -> "VersionedSource":
         narrowed = copy(self)
         narrowed.changelog = changelog

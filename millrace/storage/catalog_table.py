@@ -1,40 +1,39 @@
 """Tables of the Spark catalog, with the same load methods as folder tables."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millrace.frames import empty_frame
-from millrace.functions.predicates import all_of
+from millrace.frames import columns_except, empty_frame
+from millrace.functions.predicates import all_of, is_true
 from millrace.operators.dedup import require_unique_keys
-from millrace.operators.merge import upsert
+from millrace.operators.joins import join_one_to_one
+from millrace.operators.merge import upsert, winning_rows, without_removed
 from millrace.session import overridden
 from millrace.storage.schema import evolve
 from millrace.storage.scratch import counted, materialize, working_folder
+from millrace.storage.table import Table, arranged_for_writing
 
 FORMATS_WITH_MERGE = ("delta", "hudi", "iceberg")
+_OVERWRITE_MODE = "spark.sql.sources.partitionOverwriteMode"
 
 
+@dataclass(frozen=True)
 class CatalogTable:
     """A table named ``[catalog.]schema.table``. Writes return the number of rows written.
 
-    Loads are as atomic as the table's ``provider`` makes them; plain Parquet's are not.
+    ``write_partitions`` fixes the number of writing tasks. Loads are as atomic as the table's
+    ``provider`` makes them; plain Parquet's are not.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        name: str,
-        partition_by: Sequence[str] = (),
-        location: str | None = None,
-        provider: str = "parquet",
-    ):
-        self.spark = spark
-        self.name = name
-        self.partition_by = list(partition_by)
-        self.location = location
-        self.provider = provider
+    spark: SparkSession
+    name: str
+    partition_by: Sequence[str] = ()
+    location: str | None = None
+    provider: str = "parquet"
+    write_partitions: int | None = None
 
     def exists(self) -> bool:
         """Tell whether the catalog knows the table."""
@@ -62,40 +61,135 @@ class CatalogTable:
             return self.overwrite(rows)
         schema = self.read().schema
         columns = evolve(schema, rows.schema, required=schema.names).names
-        rows, observation = counted(self._clustered(rows.select(columns)))
+        rows, observation = counted(self._arranged(rows.select(columns)))
         # insertInto ignores the writer option of the same name and would replace every partition.
-        with overridden(self.spark, {"spark.sql.sources.partitionOverwriteMode": "dynamic"}):
+        with overridden(self.spark, {_OVERWRITE_MODE: "dynamic"}):
             rows.write.insertInto(self.name, overwrite=True)
         return observation.get["rows"]
 
-    def merge(self, batch: DataFrame, keys: Sequence[str]) -> None:
-        """Update every column where the key matches, insert otherwise, and never delete.
-
-        A table format does that itself. Any other table is rewritten from a staged copy.
-        """
-        require_unique_keys(batch, keys)
-        if not self.exists():
-            self.overwrite(batch)
-        elif self.provider in FORMATS_WITH_MERGE:
-            same_key = all_of(
-                F.col(f"batch.{key}").eqNullSafe(F.col(f"{self.name}.{key}")) for key in keys
-            )
-            merge = batch.alias("batch").mergeInto(self.name, same_key)
-            merge.whenMatched().updateAll().whenNotMatched().insertAll().merge()
-        else:
-            with working_folder(self.spark) as folder:
-                self.overwrite(materialize(upsert(self.read(), batch, keys), folder))
+    def empty_partition(self, values: Sequence[str | None]) -> None:
+        """Remove the rows of one partition, given its values as text."""
+        literals = ("NULL" if value is None else _quoted(value) for value in values)
+        spec = ", ".join(map("`{}` = {}".format, self.partition_by, literals))
+        nulls = ", ".join("NULL" for _ in columns_except(self.read(), *self.partition_by))
+        nothing = f"SELECT {nulls} WHERE false"
+        with overridden(self.spark, {_OVERWRITE_MODE: "static"}):
+            self.spark.sql(f"INSERT OVERWRITE {self.name} PARTITION ({spec}) {nothing}")
 
     def truncate(self) -> None:
         """Remove all rows. A missing table is left missing."""
         if self.exists():
             self.overwrite(empty_frame(self.spark, self.read().schema))
 
-    def _clustered(self, rows: DataFrame) -> DataFrame:
-        return rows.hint("rebalance", *self.partition_by) if self.partition_by else rows
+    def _arranged(self, rows: DataFrame) -> DataFrame:
+        return arranged_for_writing(rows, self.partition_by, self.write_partitions)
 
     def _save(self, rows: DataFrame, mode: str) -> int:
-        rows, observation = counted(self._clustered(rows))
+        rows, observation = counted(self._arranged(rows))
         options = {"path": self.location} if self.location else {}
-        rows.write.saveAsTable(self.name, self.provider, mode, self.partition_by or None, **options)
+        partition_by = list(self.partition_by) or None
+        rows.write.saveAsTable(self.name, self.provider, mode, partition_by, **options)
+        return observation.get["rows"]
+
+
+@dataclass(frozen=True)
+class CatalogTarget:
+    """A catalog table as a merge target, with the rules of ``KeyedTable``.
+
+    A table format merges by itself. For any other provider, the new rows of the partitions that
+    change are first committed to the folder table ``journal`` and only then written over the old
+    ones. If that write fails, the next merge begins by repeating it, so no row is lost.
+    """
+
+    table: CatalogTable
+    keys: Sequence[str]
+    journal: Table
+    newest_by: Sequence[str] = ()
+
+    @property
+    def name(self) -> str:
+        """The table's name in the catalog."""
+        return self.table.name
+
+    def is_empty(self) -> bool:
+        """True if the table is missing or has no rows, and no merge is unfinished."""
+        return not self.journal.commit().marker and self.table.is_empty()
+
+    def read(self) -> DataFrame:
+        """The current rows, as any reader of the catalog gets them."""
+        return self.table.read()
+
+    def overwrite(self, rows: DataFrame) -> int:
+        """Replace all rows."""
+        self._close_journal()
+        return self.table.overwrite(rows)
+
+    def restart(self) -> None:
+        """Remove all rows. A missing table is left missing."""
+        self._close_journal()
+        self.table.truncate()
+
+    def merge(self, batch: DataFrame, removed: str | None = None) -> int:
+        """Merge a batch and count its rows. A batch with a repeated key is refused."""
+        with working_folder(self.table.spark) as folder:
+            batch, observation = counted(batch)
+            batch = materialize(batch, folder)
+            require_unique_keys(batch, self.keys)
+            if not self.table.exists():
+                return self.overwrite(without_removed(batch, removed))
+            self._apply_journal()
+            if self.newest_by:
+                winners = winning_rows(self.read(), batch, self.keys, self.newest_by)
+                batch = materialize(winners, folder)
+            if self.table.provider in FORMATS_WITH_MERGE:
+                self._merge_by_format(batch, removed)
+            else:
+                self._write_journal(batch, removed)
+                self._apply_journal()
         return observation.get["rows"]
+
+    def _merge_by_format(self, batch: DataFrame, removed: str | None) -> None:
+        same_key = all_of(
+            F.col(f"batch.{key}").eqNullSafe(F.col(f"{self.name}.{key}")) for key in self.keys
+        )
+        is_removed = is_true(F.col(f"batch.{removed}")) if removed else F.lit(False)
+        merge = batch.alias("batch").mergeInto(self.name, same_key).whenMatched(is_removed).delete()
+        merge.whenMatched().updateAll().whenNotMatched(~is_removed).insertAll().merge()
+
+    def _write_journal(self, batch: DataFrame, removed: str | None) -> None:
+        """Commit the new rows of the partitions that a batch row enters or that its key leaves."""
+        current = self.read()
+        if extra := set(batch.columns) - {*current.columns, removed}:
+            raise ValueError(f"table {self.name} lacks the columns {sorted(extra)}")
+        texts = (F.col(name).cast("string") for name in self.table.partition_by)
+        partition = F.array(*texts).cast("array<string>")
+        replaced = join_one_to_one(current, batch.select(*self.keys), self.keys, "left_semi")
+        entered = without_removed(batch, removed)
+        touched = replaced.select(partition).union(entered.select(partition)).distinct().toDF("of")
+        # One row per partition comes back, which is no more than the catalog itself lists.
+        by_text = dict(touched.select(F.to_json("of"), "of").collect())
+        if by_text:
+            affected = current.where(F.to_json(partition).isin(*by_text))
+            merged = upsert(affected, batch, self.keys, removed=removed)
+            self.journal.overwrite(merged, marker=list(by_text.values()))
+
+    def _apply_journal(self) -> None:
+        touched = self.journal.commit().marker
+        if not touched:
+            return
+        rows = self.journal.read()
+        self.table.overwrite_partitions(rows)
+        if self.table.partition_by:
+            texts = [F.col(name).cast("string") for name in self.table.partition_by]
+            filled = set(map(tuple, rows.select(texts).distinct().collect()))
+            for values in set(map(tuple, touched)) - filled:
+                self.table.empty_partition(values)
+        self._close_journal()
+
+    def _close_journal(self) -> None:
+        self.journal.truncate(marker=[])
+        self.journal.expire_versions(keep=1)
+
+
+def _quoted(text: str) -> str:
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

@@ -4,6 +4,7 @@ import json
 import uuid
 from bisect import bisect_left
 from functools import cached_property, lru_cache
+from urllib.parse import quote
 
 from pyspark.sql import SparkSession
 
@@ -46,6 +47,11 @@ class Folder:
         """The path with its scheme and authority spelled out."""
         return self._file_system.makeQualified(self._location).toString()
 
+    def arrow_uri(self) -> str:
+        """The same in the form from which PyArrow opens a file system inside a task."""
+        scheme, _, rest = self.uri().partition(":")
+        return f"{'s3' if scheme == 's3a' else scheme}:{quote(rest, safe='/:@')}"
+
     def exists(self) -> bool:
         """Tell whether anything is stored at the path."""
         return self._file_system.exists(self._location)
@@ -85,7 +91,7 @@ class Folder:
     def discard(self) -> bool:
         """Delete the folder if this process made it, and say whether it did.
 
-        This is the library's only deletion. Whatever else is due for removal is reported instead.
+        The library deletes nothing that it did not make in the same run; it reports that instead.
         """
         return PROCESS_TOKEN in self.name and self._file_system.delete(self._location, True)
 

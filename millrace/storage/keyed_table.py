@@ -1,30 +1,48 @@
-"""Tables with one row per key, kept current by merges whose cost follows the batch.
+"""Folder tables with one row per key, kept current by merges.
 
-Rewriting a large Parquet table for every batch would dwarf the batch. So a merge only appends its
-batch to a side table, readers lay that over the main one, and the two are folded together once the
-side table has grown as large as the main one.
+The table is partitioned by a hash of its key. A merge rewrites the buckets that its batch touches
+and publishes them in one commit, so reading the table is always a plain scan.
 """
 
-import json
+import math
 from collections.abc import Sequence
+from typing import Any, Protocol
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from millrace.frames import estimated_bytes
-from millrace.functions.predicates import is_true
-from millrace.operators.changes import deltas_between
-from millrace.operators.joins import with_match
-from millrace.operators.merge import upsert
+from millrace.operators.merge import upsert, without_removed
 from millrace.storage.folder import Folder
 from millrace.storage.schema import evolve
+from millrace.storage.scratch import staged
 from millrace.storage.table import Table
 
-DEFINITION = "definition.json"
-MAX_PENDING_BATCHES = 64
-VERSIONS_KEPT = 5
-_BATCH_NO = "_batch_no"
-_REMOVED = "_removed"
+KEY_BUCKET = "key_bucket"
+BUCKET_BYTES_SETTING = "spark.millrace.mergeBucketBytes"
+DEFAULT_BUCKET_BYTES = 256 * 1024 * 1024
+
+
+class MergeTarget(Protocol):
+    """What an incremental job needs from the table that it keeps current."""
+
+    name: str
+    keys: Sequence[str]
+
+    def is_empty(self) -> bool:
+        """True if the table is missing or has no rows."""
+
+    def read(self) -> DataFrame:
+        """The current rows."""
+
+    def overwrite(self, rows: DataFrame) -> int:
+        """Replace all rows, and count them."""
+
+    def merge(self, batch: DataFrame, removed: str | None = None) -> int:
+        """Merge a batch of one row per key, deleting the keys that ``removed`` marks."""
+
+    def restart(self) -> None:
+        """Remove all rows, for good. A missing table is left missing."""
 
 
 class KeyedTable:
@@ -32,120 +50,91 @@ class KeyedTable:
 
     A merged row replaces its key's row whole. With ``newest_by``, it does so only if it is at
     least as great by those columns or SQL expressions, so that batches may arrive in any order.
+    A load may note a ``position``, which is committed together with its rows.
     """
 
     def __init__(self, folder: Folder, keys: Sequence[str], newest_by: Sequence[str] = ()):
         self.name = folder.name
         self.keys = list(keys)
         self.newest_by = list(map(F.expr, newest_by))
-        self._folder = folder
-        # Readers resolve the pending batches, so they have to do it by the writer's definition.
-        self._definition = json.dumps({"keys": self.keys, "newest_by": list(newest_by)})
-        if (folder / DEFINITION).exists() and folder.read_text(DEFINITION) != self._definition:
-            raise ValueError(f"table {self.name} is defined as {folder.read_text(DEFINITION)}")
-        # The main table's marker is the number of the last batch that it already includes.
-        # The side table's marker is the number of the last batch that could remove keys.
-        self._main = Table(folder / "main")
-        self._pending = Table(folder / "pending")
-
-    @classmethod
-    def open(cls, folder: Folder) -> "KeyedTable":
-        """An existing table, with the keys and the order that it was created with."""
-        return cls(folder, **json.loads(folder.read_text(DEFINITION)))
-
-    def version(self) -> list[int]:
-        """A value that changes with every load and that ``read`` accepts."""
-        return [self._main.version(), self._pending.version()]
-
-    def has_version(self, version: Sequence[int]) -> bool:
-        """Tell whether a version can still be read."""
-        main, pending = version
-        return self._main.has_version(main) and (not pending or self._pending.has_version(pending))
+        self._table = Table(folder, [KEY_BUCKET])
+        if self._layout().get("keys", self.keys) != self.keys:
+            raise ValueError(f"table {self.name} is keyed by {self._layout()['keys']}")
+
+    def version(self) -> int:
+        """The number of the current version; 0 before the first load."""
+        return self._table.version()
+
+    def has_version(self, version: int) -> bool:
+        """Tell whether a version can still be read. No merge ever expires one."""
+        return self._table.has_version(version)
+
+    def position(self) -> Any:
+        """What the last load noted."""
+        return self._layout().get("position")
 
     def exists(self) -> bool:
         """Tell whether the table was ever loaded."""
-        return self._main.exists()
+        return self._table.exists()
 
     def is_empty(self) -> bool:
-        """True if the table is missing or has no rows."""
-        if self._pending.is_empty():
-            return self._main.is_empty()
-        removals_pending = (self._pending.commit().marker or 0) > self._main.commit().marker
-        return removals_pending and self.read().isEmpty()
+        """True if the table is missing or has no rows. No data is read."""
+        return self._table.is_empty()
 
-    def read(self, version: Sequence[int] | None = None) -> DataFrame:
+    def read(self, version: int | None = None) -> DataFrame:
         """The rows of a version, by default the current one."""
-        return self._read(version or self.version())
+        return self._table.read(version).drop(KEY_BUCKET)
 
-    def deltas(self, old: Sequence[int], new: Sequence[int]) -> DataFrame:
-        """The delta frame between two versions. After mere merges, only their keys are compared."""
-        (old_main, old_pending), (new_main, new_pending) = old, new
-        if old_main != new_main or not new_pending:
-            return deltas_between(self.read(old), self.read(new))
-        merged = self._pending.read(new_pending).where(F.col(_BATCH_NO) > old_pending)
-        return deltas_between(self._read(old, merged), self._read(new, merged))
+    def differing_rows(self, old: int, new: int) -> list[DataFrame]:
+        """The rows of two versions, without the buckets that they share."""
+        return [rows.drop(KEY_BUCKET) for rows in self._table.differing_rows(old, new)]
 
-    def overwrite(self, rows: DataFrame) -> int:
-        """Replace all rows with ``rows``, which has one row per key."""
-        if not (self._folder / DEFINITION).exists():
-            self._folder.publish_text(DEFINITION, self._definition)
-        written = self._main.overwrite(rows, marker=self._pending.version())
-        self._pending.truncate()
-        return written
+    def overwrite(self, rows: DataFrame, position: Any = None) -> int:
+        """Replace all rows with ``rows``, which has one row per key. They form a single bucket."""
+        bucketed = rows.withColumn(KEY_BUCKET, self._bucket(1))
+        return self._table.overwrite(bucketed, self._marker(1, position), arranged=True)
 
-    def merge(self, batch: DataFrame, removed: str | None = None) -> int:
-        """Merge a batch that has one row per key, creating the table if it is absent.
+    def merge(self, batch: DataFrame, removed: str | None = None, position: Any = None) -> int:
+        """Merge a batch that has one row per key, creating the table if absent; count its rows.
 
-        ``removed`` names a boolean column that marks the keys to delete. It is not stored.
+        ``removed`` names a boolean column that marks the keys to delete. It is not stored. Once
+        the buckets have grown to twice their intended size, a merge divides the table anew.
         """
-        if removed:
-            changes = batch.withColumnRenamed(removed, _REMOVED)
-        else:
-            changes = batch.withColumn(_REMOVED, F.lit(False))
         if not self.exists():
-            return self.overwrite(_without_removed(changes))
-        evolve(self._main.read().schema, changes.schema, required=self.keys)
-        batch_no = self._pending.version() + 1
-        numbered = changes.withColumn(_BATCH_NO, F.lit(batch_no))
-        written = self._pending.append(numbered, marker=batch_no if removed else None)
-        if self._fold_is_due():
-            self.fold()
-        return written
-
-    def fold(self) -> None:
-        """Rewrite the table with its pending batches applied, so that reads are plain scans."""
-        if not self._pending.is_empty():
-            self.overwrite(self.read())
-            self.expire_versions(VERSIONS_KEPT)
-
-    def truncate(self) -> None:
-        """Publish a version without rows. A missing table is left missing."""
-        self._main.truncate(marker=self._pending.version())
-        self._pending.truncate()
-
-    def expire_versions(self, keep: int) -> None:
-        """Give up all but the last ``keep`` versions of the main and the side table."""
-        self._main.expire_versions(keep)
-        self._pending.expire_versions(keep)
-
-    def _read(self, version: Sequence[int], only_keys_of: DataFrame | None = None) -> DataFrame:
-        def wanted(rows: DataFrame) -> DataFrame:
-            return rows if only_keys_of is None else with_match(rows, only_keys_of, self.keys)
-
-        main_version, pending_version = version
-        rows = wanted(self._main.read(main_version))
-        folded = self._main.commit(main_version).marker
-        if pending_version <= folded or not self._pending.commit(pending_version).folders:
-            return rows
-        batches = wanted(self._pending.read(pending_version).where(F.col(_BATCH_NO) > folded))
-        merged = upsert(rows, batches, self.keys, self.newest_by, batch_order=[_BATCH_NO])
-        return _without_removed(merged).drop(_BATCH_NO)
-
-    def _fold_is_due(self) -> bool:
-        if len(self._pending.commit().folders) >= MAX_PENDING_BATCHES:
-            return True
-        return estimated_bytes(self._pending.read()) > estimated_bytes(self._main.read())
-
-
-def _without_removed(rows: DataFrame) -> DataFrame:
-    return rows.where(~is_true(F.col(_REMOVED))).drop(_REMOVED)
+            return self.overwrite(without_removed(batch, removed), position)
+        current, buckets = self._table.read(), self._layout()["buckets"]
+        evolve(current.schema, batch.schema, required=self.keys)
+        seen = Observation()
+        measures = F.count("*").alias("rows"), F.collect_set(self._bucket(buckets)).alias("buckets")
+        with staged(batch.observe(seen, *measures)) as changes:
+            touched, needed = seen.get["buckets"], self._buckets_needed(current)
+            if needed > 2 * buckets:
+                touched, buckets = range(buckets), needed
+            affected = current.where(F.col(KEY_BUCKET).isin(*touched)).drop(KEY_BUCKET)
+            merged = upsert(affected, changes, self.keys, self.newest_by, removed)
+            self._table.overwrite_partitions(
+                merged.withColumn(KEY_BUCKET, self._bucket(buckets)),
+                arranged=buckets == 1,
+                even_if_empty=[f"{KEY_BUCKET}={bucket}" for bucket in touched],
+                marker=self._marker(buckets, position),
+            )
+        return seen.get["rows"]
+
+    def restart(self) -> None:
+        """Publish a version without rows and keep only that. A missing table is left missing."""
+        self._table.truncate(marker=self._layout() | {"position": None})
+        self._table.expire_versions(keep=1)
+
+    def _layout(self) -> dict:
+        return self._table.commit().marker or {}
+
+    def _bucket(self, buckets: int) -> Column:
+        by_hash = F.pmod(F.xxhash64(*self.keys), F.lit(buckets)).cast("int")
+        return by_hash if buckets > 1 else F.lit(0)
+
+    def _buckets_needed(self, rows: DataFrame) -> int:
+        bucket_bytes = rows.sparkSession.conf.get(BUCKET_BYTES_SETTING, str(DEFAULT_BUCKET_BYTES))
+        return math.ceil(estimated_bytes(rows) / int(bucket_bytes))
+
+    def _marker(self, buckets: int, position: Any) -> dict:
+        return {"keys": self.keys, "buckets": buckets, "position": position}

@@ -9,16 +9,16 @@ So every load writes new folders and then publishes a record that names the tabl
 A table has one writer at a time.
 """
 
-from collections.abc import Sequence
-from dataclasses import asdict, dataclass, field, replace
+from collections.abc import Collection, Iterable, Sequence
+from dataclasses import asdict, dataclass, field
 from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from millrace.frames import empty_frame
-from millrace.operators.changes import deltas_between
+from millrace.operators.joins import comparable
 from millrace.storage.folder import Folder, RecordLog, unique_name
 from millrace.storage.schema import evolve
 from millrace.storage.scratch import counted
@@ -47,16 +47,23 @@ class Commit:
     folders: list[str] = field(default_factory=list)
     partition_by: list[str] = field(default_factory=list)
     marker: Any = None
+    digest: str | None = None
 
 
 class Table:
-    """A named, optionally partitioned table. Each load returns the number of rows it wrote."""
+    """A named, optionally partitioned table. Each load returns the number of rows it wrote.
 
-    def __init__(self, folder: Folder, partition_by: Sequence[str] = ()):
+    ``write_partitions`` fixes the number of writing tasks.
+    """
+
+    def __init__(
+        self, folder: Folder, partition_by: Sequence[str] = (), write_partitions: int | None = None
+    ):
         self.spark = folder.spark
         self.name = folder.name
         self.data = folder / "data"
         self.partition_by = list(partition_by)
+        self.write_partitions = write_partitions
         self._commits = RecordLog(folder / "commits")
         self._expiries = RecordLog(folder / "expiries")
 
@@ -69,9 +76,10 @@ class Table:
         """The number of the current version; 0 before the first load."""
         return len(self._commits)
 
-    def versions(self) -> range:
+    def versions(self) -> list[int]:
         """The versions that can still be read."""
-        return range(self._expiries.last().get("oldest", 1), self.version() + 1)
+        expiry = self._expiries.last()
+        return [*expiry.get("pinned", []), *range(expiry.get("oldest", 1), self.version() + 1)]
 
     def has_version(self, version: int) -> bool:
         """Tell whether a version can still be read."""
@@ -101,12 +109,14 @@ class Table:
         schema = StructType.fromJson(commit.schema)
         return self._scan("parquet", schema, commit.folders)
 
-    def deltas(self, old: int, new: int) -> DataFrame:
-        """The delta frame between two versions. The folders that they share are not read."""
-        schema = self.read(new).schema
-        before, after = (set(self.commit(version).folders) for version in (old, new))
-        gone, added = (sorted(folders) for folders in (before - after, after - before))
-        return deltas_between(*(self._scan("parquet", schema, part) for part in (gone, added)))
+    def differing_rows(self, old: int, new: int) -> list[DataFrame]:
+        """The rows of two versions, without the folders they share; none if their digests agree."""
+        before, after = self.commit(old), self.commit(new)
+        schema = StructType.fromJson(after.schema)
+        if after.digest and (before.digest, before.schema) == (after.digest, after.schema):
+            before = after
+        gone, added = ({*a.folders} - {*b.folders} for a, b in ((before, after), (after, before)))
+        return [self._scan("parquet", schema, sorted(folders)) for folders in (gone, added)]
 
     def files(self) -> DataFrame:
         """The current data files: their partition columns, ``path`` and ``length`` in bytes."""
@@ -117,39 +127,55 @@ class Table:
         tasks = self.spark.sparkContext.defaultParallelism
         return listing.select(*self.partition_by, "path", "length").coalesce(tasks)
 
-    def overwrite(self, rows: DataFrame, marker: Any = None) -> int:
-        """Replace all rows, and the schema with them."""
-        previous = self.commit()
-        folders, written = self.write_uncommitted(self._clustered(rows))
-        self._publish(previous, rows.schema, folders, marker)
+    def overwrite(
+        self, rows: DataFrame, marker: Any = None, arranged: bool = False, with_digest: bool = False
+    ) -> int:
+        """Replace all rows, and the schema with them.
+
+        ``with_digest`` sums a hash of the rows as they are written. Followers of the table then see
+        without reading it that a load brought the same rows again.
+        """
+        previous, summed = self.commit(), Observation()
+        rows = rows if arranged else self._arranged(rows)
+        if with_digest:
+            rows = rows.observe(summed, F.sum(_row_hash(rows).cast("decimal(20,0)")).alias("sum"))
+        folders, written = self.write_uncommitted(rows)
+        digest = f"{written}:{summed.get['sum']}" if with_digest and written else None
+        self._publish(previous, rows.schema, folders, marker, digest)
         return written
 
     def append(self, rows: DataFrame, marker: Any = None) -> int:
         """Add rows, matching columns by name. New columns are added; changed types are refused."""
         previous = self.commit()
         schema = self._evolved(previous, rows)
-        folders, written = self.write_uncommitted(self._clustered(rows))
+        folders, written = self.write_uncommitted(self._arranged(rows))
         self._publish(previous, schema, previous.folders + folders, marker)
         return written
 
-    def overwrite_partitions(self, rows: DataFrame, arranged: bool = False) -> int:
-        """Replace exactly the partitions in which ``rows`` has a row.
+    def overwrite_partitions(
+        self,
+        rows: DataFrame,
+        arranged: bool = False,
+        even_if_empty: Collection[str] = (),
+        marker: Any = None,
+    ) -> int:
+        """Replace the partitions in which ``rows`` has a row, and the folders ``even_if_empty``.
 
         With ``arranged``, the caller has already decided which rows share a file.
         """
         previous = self.commit()
         schema = self._evolved(previous, rows)
-        folders, written = self.write_uncommitted(rows if arranged else self._clustered(rows))
-        replaced = {_partition_of(folder) for folder in folders}
+        folders, written = self.write_uncommitted(rows if arranged else self._arranged(rows))
+        replaced = {*map(_partition_of, folders), *even_if_empty}
         kept = [folder for folder in previous.folders if _partition_of(folder) not in replaced]
-        self._publish(previous, schema, kept + folders)
+        self._publish(previous, schema, kept + folders, marker)
         return written
 
     def truncate(self, marker: Any = None) -> None:
         """Publish a version without rows. A missing table is left missing."""
         previous = self.commit()
         if previous.version:
-            emptied = replace(previous, version=previous.version + 1, folders=[], marker=marker)
+            emptied = Commit(previous.version + 1, previous.schema, [], previous.partition_by, marker)
             self._commits.append(asdict(emptied), emptied.version)
 
     def write_uncommitted(self, rows: DataFrame) -> tuple[list[str], int]:
@@ -168,26 +194,24 @@ class Table:
         written = observation.get["rows"]
         return (self.data.glob("*/" * len(self.partition_by) + leaf) if written else []), written
 
-    def folders_of(self, versions: range) -> set[str]:
+    def folders_of(self, versions: Iterable[int]) -> set[str]:
         """The data folders that any of these versions reads."""
         return {name for version in versions for name in self._commits.get(version)["folders"]}
 
-    def expire_versions(self, keep: int, pinned: Sequence[int] = ()) -> None:
-        """Give up the versions before the last ``keep`` and before the oldest pinned one.
-
-        Folders that only they read are deleted if this process wrote them. The others turn up in
-        the next search for orphans.
-        """
+    def expire_versions(self, keep: int, pinned: Collection[int] = ()) -> None:
+        """Give up all versions but the last ``keep`` and the pinned ones. No file is deleted."""
         if keep < 1:
             raise ValueError("at least the current version must be kept")
-        readable = self.versions()
-        oldest = min([readable.stop - keep, *pinned])
-        if oldest <= readable.start:
-            return
-        self._expiries.append({"oldest": oldest})
-        expired, retained = range(readable.start, oldest), range(oldest, readable.stop)
-        for folder in self.folders_of(expired) - self.folders_of(retained):
-            (self.data / folder).discard()
+        recent = self.version() + 1 - keep
+        oldest = max(recent, self._expiries.last().get("oldest", 1))
+        earlier = {version for version in self.versions() if version < oldest}
+        if expired := sorted(earlier.difference(pinned)):
+            still_needed = sorted(earlier.intersection(pinned))
+            self._expiries.append({"oldest": oldest, "pinned": still_needed, "expired": expired})
+
+    def last_expired(self) -> list[int]:
+        """The versions that the latest expiry gave up."""
+        return self._expiries.last().get("expired", [])
 
     def _evolved(self, previous: Commit, rows: DataFrame) -> StructType:
         if previous.schema is None:
@@ -196,9 +220,8 @@ class Table:
             raise ValueError(f"table {self.name} is partitioned by {previous.partition_by}")
         return evolve(StructType.fromJson(previous.schema), rows.schema)
 
-    def _clustered(self, rows: DataFrame) -> DataFrame:
-        # Rebalancing gives a small partition one file and splits a hot one over many tasks.
-        return rows.hint("rebalance", *self.partition_by) if self.partition_by else rows
+    def _arranged(self, rows: DataFrame) -> DataFrame:
+        return arranged_for_writing(rows, self.partition_by, self.write_partitions)
 
     def _scan(self, file_format: str, schema: StructType, folders: list[str]) -> DataFrame:
         if not folders:
@@ -208,14 +231,35 @@ class Table:
         return found.select(schema.names) if self.partition_by else found.drop(WRITE_ID)
 
     def _publish(
-        self, previous: Commit, schema: StructType, folders: list[str], marker: Any = None
+        self,
+        previous: Commit,
+        schema: StructType,
+        folders: list[str],
+        marker: Any = None,
+        digest: str | None = None,
     ) -> None:
         marker = previous.marker if marker is None else marker
         commit = Commit(
-            previous.version + 1, schema.jsonValue(), folders, self.partition_by, marker
+            previous.version + 1, schema.jsonValue(), folders, self.partition_by, marker, digest
         )
         self._commits.append(asdict(commit), commit.version)
 
 
+def arranged_for_writing(
+    rows: DataFrame, partition_by: Sequence[str], tasks: int | None = None
+) -> DataFrame:
+    """Deal rows to writing tasks: a small partition gets one file, and a hot one many tasks."""
+    if not partition_by:
+        return rows.repartition(tasks) if tasks else rows
+    if tasks:
+        return rows.repartitionByRange(tasks, *partition_by, _row_hash(rows))
+    return rows.hint("rebalance", *partition_by)
+
+
+def _row_hash(rows: DataFrame) -> Column:
+    # Spark's hash skips nulls, so a value could else move to a neighbouring column unnoticed.
+    return F.xxhash64(*(part for c in rows.columns for part in (F.isnull(c), comparable(rows, c))))
+
+
 def _partition_of(folder: str) -> str:
     return folder.rpartition("/")[0]

@@ -1,6 +1,6 @@
 """Keeping folder tables healthy: compaction, version expiry and the search for orphan files."""
 
-import logging
+from collections.abc import Collection
 from datetime import UTC, datetime, timedelta
 from itertools import accumulate
 
@@ -8,12 +8,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millrace.frames import small_frame
-from millrace.operators.joins import skew_safe_join, without_match
-from millrace.storage.folder import PROCESS_TOKEN
+from millrace.functions.predicates import is_true
+from millrace.operators.joins import skew_safe_join
+from millrace.storage.listing import discard_files, is_own_folder, list_data_files
 from millrace.storage.scratch import materialize
-from millrace.storage.table import WRITE_ID, Table
-
-logger = logging.getLogger(__name__)
+from millrace.storage.table import Table
 
 TARGET_FILE_BYTES = 256 * 1024 * 1024
 ORPHAN_GRACE = timedelta(days=1)
@@ -66,49 +65,44 @@ def _with_file_ranges(rows: DataFrame, due: dict[int, int]) -> DataFrame:
     return skew_safe_join(rows, ranges, ["_partition"], "inner")
 
 
-def sweep_orphans(
-    table: Table, grace: timedelta = ORPHAN_GRACE, now: datetime | None = None
+def sweep_files(
+    table: Table, delete: bool = False, grace: timedelta = ORPHAN_GRACE, now: datetime | None = None
 ) -> DataFrame:
-    """Find the folders with data files that no readable version names, and clear what may go.
+    """Find, from what is stored alone, each file of the table that no readable version needs.
 
-    Returns ``folder``, ``files``, ``size_bytes`` and an ``action`` per folder: 'spared' while its
-    newest file is within the grace period, since a load may still be writing; 'deleted' if this
-    process wrote it; otherwise 'reported', for the owner of the storage to remove.
+    Returns ``folder``, ``file``, ``size_bytes``, a ``reason`` and an ``action``. The reason is
+    'expired' if the latest expiry freed the file, else 'orphan'. An orphan within the grace period
+    is 'spared', since a load may still be writing. With ``delete``, the other files that this
+    process wrote are 'deleted'. The rest are 'reported', for the owner of the storage to remove.
     """
-    spark = table.spark
     cutoff = (now or datetime.now(UTC)) - grace
-    reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
-    inside_table = F.substr("path", F.lit(len(table.data.uri()) + 2))
-    listing = (
-        reader.load(table.data.path)
-        .coalesce(spark.sparkContext.defaultParallelism)
-        .groupBy(F.regexp_replace(inside_table, "/?[^/]*$", "").alias("folder"))
-        .agg(
-            F.count("*").alias("files"),
-            F.sum("length").alias("size_bytes"),
-            F.max("modificationTime").alias("modified_at"),
-        )
-    )
-    named = small_frame(spark, zip(table.folders_of(table.versions())), "folder string")
+    needed = dict.fromkeys(table.folders_of(table.last_expired()), False)
+    needed |= dict.fromkeys(table.folders_of(table.versions()), True)
+    committed = small_frame(table.spark, needed.items(), "folder string, needed boolean")
+    is_orphan = F.isnull("needed")
+    reason = F.when(is_orphan, "orphan").otherwise("expired")
     action = (
-        F.when(F.col("modified_at") >= F.lit(cutoff), "spared")
-        .when(F.col("folder").rlike(f"{WRITE_ID}={PROCESS_TOKEN}[^/]*$"), "deleted")
+        F.when(is_orphan & (F.col("modified_at") >= F.lit(cutoff)), "spared")
+        .when(F.lit(delete) & is_own_folder(), "deleted")
         .otherwise("reported")
     )
-    orphans = materialize(
-        without_match(listing, named, ["folder"]).select(
-            "folder", "files", "size_bytes", action.alias("action")
-        )
+    unneeded = materialize(
+        skew_safe_join(list_data_files(table.data), committed, ["folder"])
+        .where(~is_true(F.col("needed")))
+        .select("folder", "file", "size_bytes", reason.alias("reason"), action.alias("action"))
     )
-    for orphan in orphans.where(F.col("action") != "spared").toLocalIterator():
-        if orphan.action == "deleted":
-            (table.data / orphan.folder).discard()
-        else:
-            logger.warning("table %s no longer needs the files in %r", table.name, orphan.folder)
-    return orphans
-
-
-def expire_and_sweep(table: Table, keep: int = VERSIONS_KEPT_AFTER_LOAD) -> DataFrame:
-    """Expire old versions, then sweep up the files that nothing refers to any more."""
-    table.expire_versions(keep)
-    return sweep_orphans(table)
+    doomed = unneeded.where(F.col("action") == "deleted")
+    if delete and not doomed.isEmpty():
+        discard_files(table.data, doomed)
+    return unneeded
+
+
+def expire_and_sweep(
+    table: Table,
+    keep: int = VERSIONS_KEPT_AFTER_LOAD,
+    pinned: Collection[int] = (),
+    delete: bool = False,
+) -> DataFrame:
+    """Expire all but the last and the pinned versions, then sweep up what nothing needs."""
+    table.expire_versions(keep, pinned)
+    return sweep_files(table, delete)

@@ -1,17 +1,21 @@
 """A folder of named tables, and the progress records of the jobs that fill them."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
 from millrace.sinks.error_log import ErrorLog
+from millrace.storage.catalog_table import CatalogTable, CatalogTarget
 from millrace.storage.folder import Folder, RecordLog
-from millrace.storage.keyed_table import DEFINITION, KeyedTable
+from millrace.storage.keyed_table import KEY_BUCKET, KeyedTable
 from millrace.storage.scratch import scratch_folder
 from millrace.storage.table import Table
 
+# The entry of a position that maps table names to the versions on which it rests.
+PINS = "pins"
+
 
 class Progress:
     """How far one consumer has read its source. A position is any JSON value."""
@@ -23,6 +27,11 @@ class Progress:
         """The position saved last, or ``None`` before the first run and after a reset."""
         return self._records.last().get("position")
 
+    def pinned_versions(self, table: str) -> set[int]:
+        """The versions of a table that the saved position and an interrupted load still need."""
+        positions = (each for each in self._records.last().values() if isinstance(each, dict))
+        return {each[PINS][table] for each in positions if table in each.get(PINS, {})}
+
     def stops_until(self, goal: Any) -> list:
         """The positions to load in turn: that of an interrupted load, if any, and then ``goal``.
 
@@ -50,10 +59,16 @@ class Progress:
 
 
 class Warehouse:
-    """Hands out the tables under one root folder by name."""
+    """Hands out the tables under one root folder by name.
 
-    def __init__(self, spark: SparkSession, root: str):
+    ``write_partitions`` maps the names of tables to a fixed number of tasks that write them.
+    """
+
+    def __init__(
+        self, spark: SparkSession, root: str, write_partitions: Mapping[str, int] | None = None
+    ):
         self.spark = spark
+        self.write_partitions = write_partitions or {}
         self.root = Folder(spark, root)
 
     @classmethod
@@ -63,7 +78,7 @@ class Warehouse:
 
     def table(self, name: str, partition_by: Sequence[str] = ()) -> Table:
         """A table to overwrite or append to."""
-        return Table(self.root / name, partition_by)
+        return Table(self.root / name, partition_by, self.write_partitions.get(name))
 
     def keyed_table(
         self, name: str, keys: Sequence[str], newest_by: Sequence[str] = ()
@@ -71,22 +86,26 @@ class Warehouse:
         """A table to merge into."""
         return KeyedTable(self.root / name, keys, newest_by)
 
+    def catalog_target(
+        self, table: CatalogTable, keys: Sequence[str], newest_by: Sequence[str] = ()
+    ) -> CatalogTarget:
+        """A catalog table to merge into, whose unfinished merges this warehouse keeps safe."""
+        return CatalogTarget(table, keys, self.table(f"{table.name}_journal"), newest_by)
+
     def read(self, name: str) -> DataFrame:
         """The current rows of a table of either kind."""
-        folder = self.root / name
-        return (KeyedTable if (folder / DEFINITION).exists() else Table).open(folder).read()
-
-    def merge_targets(self) -> dict[str, KeyedTable]:
-        """All tables that are merged into, by name."""
-        return {
-            name: KeyedTable.open(self.root / name) for name in self._holding(f"*/{DEFINITION}")
-        }
+        return Table.open(self.root / name).read().drop(KEY_BUCKET)
 
     def stored_tables(self) -> dict[str, Table]:
-        """All plain tables by their path, the two parts of each merge target among them."""
-        names = self._holding("*/commits") + self._holding("*/{main,pending}/commits")
+        """All tables by name, merge targets among them."""
+        names = (found.rpartition("/")[0] for found in self.root.glob("*/commits"))
         return {name: Table.open(self.root / name) for name in names}
 
+    def pinned_versions(self, table: str) -> set[int]:
+        """The versions of a table from which some consumer of this warehouse has yet to go on."""
+        consumers = map(self.progress, (self.root / "progress").glob("*"))
+        return {version for progress in consumers for version in progress.pinned_versions(table)}
+
     def progress(self, consumer: str) -> Progress:
         """The progress record of a consumer."""
         return Progress(self.root / "progress" / consumer)
@@ -94,6 +113,3 @@ class Warehouse:
     def error_log(self) -> ErrorLog:
         """The CSV log that all jobs of this warehouse append their failures to."""
         return ErrorLog(self.root / "error_log")
-
-    def _holding(self, pattern: str) -> list[str]:
-        return [found.rpartition("/")[0] for found in self.root.glob(pattern)]

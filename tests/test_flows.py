@@ -3,11 +3,14 @@
 import json
 
 import pytest
+from pyspark.sql import functions as F
 
 from millrace.cli import FLOWS, load_settings, main
+from millrace.plans.incremental import Consumer, follow_table
+from millrace.plans.portfolio.current import KEY
 from millrace.plans.runner import Environment, Job, run_jobs
 from millrace.run import report
-from tests.support import bag, scale_dir
+from tests.support import bag, scale_dir, table_of
 
 
 def succeed(env):
@@ -84,17 +87,17 @@ def test_the_command_line_explains_an_unknown_job(settings_file, capsys):
 
 @pytest.fixture
 def load_types(spark, settings_file, capsys):
-    """Runs a flow from the command line, expects success and gives each job's kind of load."""
+    """Runs a flow from the command line, checks its exit code and gives each job's kind of load."""
 
-    def run(flow, *options):
+    def run(flow, *options, exit_code=0):
         common = ["--env", "dev", "--settings", str(settings_file), "--clock", "2025-07-01"]
-        assert main([flow, *common, *options]) == 0
+        assert main([flow, *common, *options]) == exit_code
         return [job["load_type"] for job in json.loads(capsys.readouterr().out)["jobs"]]
 
     return run
 
 
-@pytest.mark.parametrize("flow", FLOWS)
+@pytest.mark.parametrize("flow", sorted(FLOWS.keys() - {"audit", "catalog"}))
 def test_every_flow_runs_from_the_command_line(load_types, flow):
     assert len(load_types(flow)) == len(FLOWS[flow])
 
@@ -105,11 +108,11 @@ def test_a_second_run_skips_and_a_restart_reloads(load_types):
     assert load_types("coverage", "--jobs", "gold", "--restart") == ["initial"]
 
 
-def test_upkeep_changes_no_rows_and_leaves_plain_scans(load_types, spark, warehouse):
-    log, current = warehouse.table(
-        "log", partition_by=["k"]
-    ), warehouse.keyed_table("current", ["k"])
+def test_upkeep_changes_no_rows_and_keeps_what_a_consumer_needs(load_types, spark, warehouse):
+    log, current = warehouse.table("log", ["k"]), warehouse.keyed_table("current", ["k"])
     current.merge(spark.range(5000).selectExpr("id AS k", "0 AS v"))
+    lagging = Consumer.named(warehouse, "copy", ["k"])
+    follow_table(current, lagging, lambda rows: rows)
     for value in range(3):
         rows = spark.range(1).selectExpr("id AS k", f"{value} AS v")
         log.append(rows)
@@ -118,7 +121,48 @@ def test_upkeep_changes_no_rows_and_leaves_plain_scans(load_types, spark, wareho
     load_types("upkeep")
     assert {name: bag(warehouse.read(name)) for name in before} == before
     assert (log.files().count(), len(log.versions())) == (1, 2)
-    assert not any("pending" in path for path in current.read().inputFiles())
+    assert current.has_version(1) and not current.has_version(2)
+    assert follow_table(current, lagging, lambda rows: rows).load_type == "incremental"
+    listed = warehouse.read("unneeded_files").select("table_name", "reason")
+    assert set(bag(listed)) == {("current", "expired")}
+
+
+@pytest.fixture
+def catalog(spark, tmp_path, settings_file):
+    """A schema in the catalog, and settings that send flows to it."""
+    spark.sql(f"CREATE SCHEMA sales LOCATION '{tmp_path / 'sales'}'")
+    with settings_file.open("a") as settings:
+        settings.write(
+            """
+            catalog_tables = { coverage_gold = "sales.coverage" }
+            catalog_merge = { source = "sales.feed", target = "sales.current" }
+            """
+        )
+    yield
+    spark.sql("DROP SCHEMA sales CASCADE")
+
+
+def test_a_layer_can_be_kept_in_the_catalog(load_types, spark, warehouse, catalog):
+    assert load_types("coverage") == ["full", "initial", "initial"]
+    months = warehouse.read("coverage_silver").groupBy("report_year", "report_month")
+    assert bag(spark.table("sales.coverage")) == bag(months.sum("total_covered"))
+
+
+def test_deliveries_are_merged_between_catalog_tables(load_types, spark, catalog):
+    def deliver(number):
+        update = {"update_id": number, **dict.fromkeys(KEY, "x")}
+        rows = table_of(spark, "portfolio_feed", update).withColumn("delivery_no", F.lit(number))
+        rows.write.saveAsTable("sales.feed", mode="append")
+        return load_types("catalog")
+
+    load_types("catalog", exit_code=1)
+    assert deliver(1) + deliver(2) + load_types("catalog") == ["initial", "incremental", "skipped"]
+    assert [row.update_id for row in spark.table("sales.current").collect()] == [2]
+
+
+def test_an_audit_with_violations_fails_but_writes_its_report(load_types, warehouse):
+    load_types("audit", exit_code=1)
+    assert warehouse.read("customer_master_audit").count() == 12
 
 
 def test_a_store_takes_each_load_once_unless_it_is_restarted(load_types):

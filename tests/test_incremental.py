@@ -1,6 +1,7 @@
 """What jobs do from one run to the next, and what they report and set aside on the way."""
 
 from datetime import datetime
+from pathlib import Path
 
 import pytest
 from pyspark.errors import AnalysisException
@@ -8,9 +9,12 @@ from pyspark.sql import functions as F
 
 from millrace.datasets import read_dataset
 from millrace.frames import small_frame
+from millrace.operators.changes import DELTA
 from millrace.plans import REPORTING_TIME
 from millrace.plans.changes import audit_log, consumers
+from millrace.plans.changes.balances import RowBalances
 from millrace.plans.changes.source import portfolio_history
+from millrace.plans.changes.two_sources import CustomerPortfolio
 from millrace.plans.customers import layers
 from millrace.plans.incremental import Consumer, follow_table
 from millrace.plans.portfolio.current import KEY
@@ -19,6 +23,7 @@ from millrace.plans.portfolio.publishing import publish_portfolio, publishing_co
 from millrace.plans.upkeep import history as upkeep
 from millrace.run import LoadType, Run, Status
 from millrace.sinks.files import write_files
+from millrace.sources.versioned import VersionedSource
 from millrace.storage.warehouse import Progress
 from tests.support import bag, table_of
 
@@ -130,15 +135,54 @@ def test_a_shortened_history_keeps_each_retained_snapshot_and_tag(source, wareho
     assert bag(short.deltas(gold, latest)) == bag(source.deltas(gold, latest))
 
 
-def test_the_orphan_search_runs_although_expiry_fails(
-    spark, warehouse, source, awkward_dir, monkeypatch
+@pytest.mark.parametrize(
+    ("unreadable", "failed_step", "still_listed"),
+    [("consumer_tags", "expire_snapshots", "orphan"), ("modified_at", "find_orphans", "expired")],
+)
+def test_either_step_of_the_daily_upkeep_runs_although_the_other_fails(
+    spark, warehouse, source, awkward_dir, unreadable, failed_step, still_listed
 ):
-    monkeypatch.setattr(upkeep, "numbered_snapshots", stop)
-    entries = read_dataset(spark, awkward_dir, "file_entries")
-    outcome = upkeep.plan_file_deletions(entries, source.snapshots, warehouse, REPORTING_TIME)
-    assert outcome.status is Status.FAILED
-    assert set(bag(warehouse.table(upkeep.DELETION_LIST).read().select("reason"))) == {("orphan",)}
-    assert [entry.step for entry in warehouse.error_log().read().collect()] == ["expire_snapshots"]
+    inputs = read_dataset(spark, awkward_dir, "file_entries"), source.snapshots
+    broken = (rows.drop(unreadable) for rows in inputs)
+    assert upkeep.plan_file_deletions(*broken, warehouse, REPORTING_TIME).status is Status.FAILED
+    complete = upkeep.daily_maintenance(spark, awkward_dir).where(F.col("reason") == still_listed)
+    assert bag(warehouse.read(upkeep.DELETION_LIST)) == bag(complete) != {}
+    assert [entry.step for entry in warehouse.error_log().read().collect()] == [failed_step]
+
+
+def test_a_reversed_range_is_refused_at_every_size(source, either_size):
+    for older in (source.tagged("gold"), None):
+        with pytest.raises(ValueError, match="reversed"):
+            source.deltas(source.latest(), older)
+
+
+def test_with_balances_a_run_reads_no_commit_that_an_earlier_run_read(source, warehouse):
+    stored = warehouse.table("changelog", partition_by=["commit_snapshot_id"])
+    stored.overwrite(source.changelog)
+    parted, tagged = VersionedSource(stored.read(), source.snapshots), source.tagged("gold")
+    consumer = Consumer.named(warehouse, "gold", consumers.OFFER_GROUP)
+    balances = RowBalances.of(warehouse, "gold", source)
+    consumers.follow_history(parted.as_it_stood(tagged), consumer, consumers.offer_totals, balances)
+    for (commit,) in source.snapshots.where(source.up_to(tagged)).select("snapshot_id").collect():
+        for path in Path(stored.data.path).glob(f"commit_snapshot_id={commit}/*/*.parquet"):
+            path.write_text("made unreadable for the test")
+
+    consumers.follow_history(parted, consumer, consumers.offer_totals, balances)
+    held = source.deltas(None, source.latest()).withColumnRenamed(DELTA, "copies")
+    assert bag(consumer.target.read()) == bag(consumers.offer_totals(held))
+    assert bag(balances.table.read()) == bag(source.balances(source.latest()).where(f"{DELTA} != 0"))
+    assert not balances.table.read().where(f"{DELTA} < 0").isEmpty()
+
+
+def test_a_join_of_two_sources_writes_nothing_while_neither_changes(
+    spark, source, warehouse, awkward_dir
+):
+    target = CustomerPortfolio(warehouse)
+    records = read_dataset(spark, awkward_dir, "customer_master")
+    assert target.refresh(source, records).load_type is LoadType.INITIAL
+    files = set(Path(warehouse.root.path).rglob("*"))
+    assert target.refresh(source, records).load_type is LoadType.SKIPPED
+    assert set(Path(warehouse.root.path).rglob("*")) == files
 
 
 def test_delivered_customer_files_load_unchanged_and_only_once(
@@ -154,24 +198,24 @@ def test_delivered_customer_files_load_unchanged_and_only_once(
     assert outcome.counts == {"rows_extracted": records.count(), "rows_loaded": len(expected)}
 
 
-def test_a_look_back_finds_customers_that_landed_late(spark, warehouse):
-    consumer, errors = layers.clean_customer_table(warehouse), warehouse.table("errors")
-    landed = [("a", 10), ("b", 9), ("a", 9), ("c", 1)]
+def test_customers_that_land_late_are_merged_once(spark, warehouse):
+    consumer = layers.clean_customer_table(warehouse)
+    landed = [("a", 10), ("b", 10), ("a", 9), ("c", 1), (" ", 1)]
     records = [
-        {"record_id": number, "customer_id": name, "extracted_at": datetime(2025, 6, day)}
+        {"record_id": -number, "customer_id": name, "extracted_at": datetime(2025, 6, day)}
         for number, (name, day) in enumerate(landed)
     ]
 
-    def run(rows, lookback=None):
+    def run(rows):
         inputs = table_of(spark, "customer_master", *rows), table_of(spark, "countries")
-        return layers.merge_clean_customers(*inputs, consumer, errors, lookback).load_type
+        return layers.merge_clean_customers(*inputs, consumer, warehouse).load_type
 
-    assert [
-        run(records[:1]), run(records), run(records, "2 days")
-    ] == ["initial", "skipped", "incremental"]
-    assert dict(
-        consumer.target.read().select("customer_id", "record_id").collect()
-    ) == {"a": 0, "b": 1}
+    assert [run(records[:1]), run(records), run(records)] == ["initial", "incremental", "skipped"]
+    merged = consumer.target.read().select("customer_id", "record_id")
+    assert dict(merged.collect()) == {"a": 0, "b": -1, "c": -3}
+    assert (consumer.target.version(), warehouse.read("customer_errors").count()) == (2, 1)
+    consumer.restart()
+    assert (run(records), consumer.target.read().count()) == ("initial", 3)
 
 
 def test_the_curated_customers_are_merged_or_on_request_rebuilt(spark, warehouse):
@@ -191,14 +235,12 @@ def test_publishing_accounts_for_every_row_and_names_the_broken_rules(
     spark, warehouse, awkward_dir
 ):
     feed = read_dataset(spark, awkward_dir, "portfolio_feed")
-    published, quarantine = warehouse.table(
-        "published", ["update_day"]
-    ), warehouse.table("quarantine")
+    published = warehouse.table("published", ["update_day"])
+    quarantine = warehouse.table("quarantine")
     counts = publish_portfolio(feed, publishing_contract(), published, quarantine).counts
     rejected = quarantine.read().collect()
-    assert (
-        counts["rows_rejected"], counts["rows_published"]
-    ) == (len(rejected), published.read().count())
+    assert counts["rows_rejected"] == len(rejected)
+    assert counts["rows_published"] == published.read().count()
     assert counts.pop("rows_read") == feed.count() == sum(counts.values())
     assert all(row.broken_rules for row in rejected)
     assert all(("price.not_null" in row.broken_rules) == (row.price is None) for row in rejected)
@@ -221,5 +263,5 @@ def test_loads_by_day_keep_five_versions(spark, warehouse):
     target = warehouse.table("by_day", ["update_day"])
     for number in range(7):
         replace_days(table_of(spark, "portfolio_feed", {"update_id": number}), target)
-    assert target.versions() == range(3, 8)
+    assert target.versions() == [3, 4, 5, 6, 7]
     assert len(target.data.glob("*/*")) == 5

@@ -3,6 +3,8 @@
 import gzip
 import json
 from dataclasses import dataclass, field
+from datetime import datetime
+from decimal import Decimal
 
 import pyarrow as pa
 import pytest
@@ -10,7 +12,7 @@ import pytest
 from millrace.datasets import read_dataset
 from millrace.frames import small_frame
 from millrace.keyvalue.dynamodb import DynamoDbStore
-from millrace.keyvalue.folder_store import FolderStore
+from millrace.keyvalue.folder_store import FolderStore, folder_store_for
 from millrace.keyvalue.items import MAX_ITEM_BYTES
 from millrace.keyvalue.loader import StoreLoader
 from millrace.keyvalue.store import Backoff, Throttled
@@ -112,7 +114,31 @@ def test_throttling_loses_no_item_and_every_request_is_counted(spark, warehouse)
     assert outcome.counts == {"written": 25, "deleted": 6, "rejected": 3}
     assert bag(loader.read()) == bag(items[5:])
     assert "payload" not in loader.rejects.read().columns
-    assert loader.truncate().counts == {"deleted": 25, "items_left": 0}
+    assert loader.truncate().counts == {"deleted": 25}
+
+
+@dataclass(frozen=True)
+class UnforgettingStore(FolderStore):
+    def delete(self, keys):
+        pass
+
+
+def test_a_store_that_cannot_be_emptied_stops_the_reload(spark, warehouse):
+    loader, items = loader_for(warehouse, UnforgettingStore), small_frame(spark, ["psx"], ITEM)
+    loader.load(items, items.limit(0))
+    with pytest.raises(RuntimeError, match="still holds 1 items"):
+        loader.truncate()
+
+
+def test_puts_deletes_and_emptying_use_the_key_names_of_the_store(spark, warehouse):
+    rows = [(2**62 + 1, False), (0, None), (5, True), (None, True)]
+    items = small_frame(spark, rows, "id long, active boolean")
+    folder_store_for(items, warehouse.root / "store", ["id"])
+    store = folder_store_for(items, warehouse.root / "store")
+    loader = StoreLoader(store, items.schema, warehouse.table("rejects"))
+    assert loader.load(items, items.where("id = 5")).counts["rejected"] == 1
+    assert bag(loader.read()) == bag(rows[:2])
+    assert loader.truncate().counts == {"deleted": 2}
 
 
 def test_a_load_fails_once_its_attempts_are_used_up(spark, warehouse):
@@ -178,6 +204,10 @@ class FakeDynamoDb:
     def __init__(self, first_error="ThrottlingException"):
         self.items, self.errors = {}, [ServiceError(first_error)]
 
+    def describe_table(self, **call):
+        names = [{"AttributeName": name} for name in ("pk", "sk", "index_key")]
+        return {"Table": {"KeySchema": names[:2], "AttributeDefinitions": names}}
+
     def batch_write_item(self, **call):
         if self.errors:
             raise self.errors.pop()
@@ -206,6 +236,26 @@ def test_the_dynamodb_adapter_resends_what_was_left_over_and_pages_through_scans
     assert pa.Table.from_batches(pages).to_pylist() == items.slice(1).to_pylist()
 
 
+def test_the_dynamodb_adapter_keeps_every_value_typed():
+    client = FakeDynamoDb()
+    store = DynamoDbStore("items", lambda: client, segments=1)
+    typed = {
+        "pk": ("", {"S": ""}),
+        "sk": ("5", {"S": "5"}),
+        "count": (2**62 + 1, {"N": "4611686018427387905"}),
+        "price": (Decimal("7.50"), {"N": "7.50"}),
+        "active": (False, {"BOOL": False}),
+        "note": (None, {"NULL": True}),
+        "seen": (datetime(2025, 7, 1, microsecond=5), {"S": "2025-07-01T00:00:00.000005"}),
+    }
+    item = {name: value for name, (value, _) in typed.items()} | {"index_key": None}
+    items = pa.RecordBatch.from_pylist([item])
+    NO_WAITING.send(store.put, items)
+    assert client.items["5"] == {name: stored for name, (_, stored) in typed.items()}
+    assert list(store.scan(0, items.schema)) == [items]
+    assert store.key_names == ["pk", "sk"]
+
+
 def test_the_dynamodb_adapter_does_not_retry_other_errors():
     store = DynamoDbStore("items", lambda: FakeDynamoDb("ValidationException"))
     with pytest.raises(ServiceError):

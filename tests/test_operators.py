@@ -154,6 +154,27 @@ def test_an_upsert_replaces_whole_rows_and_is_idempotent(spark, either_size):
     assert bag(newest) == bag([(1, 5), (2, 9), (3, 5), (4, 1), (None, 6)])
 
 
+@pytest.mark.parametrize("newest_by", [[], ["v"]])
+def test_an_upsert_keeps_repeated_and_null_keys_that_it_does_not_touch(
+    spark, either_size, newest_by
+):
+    untouched = [(-1, 1), (-1, 2), (None, 3), (None, 3), (None, 4)]
+    target, batch = (small_frame(spark, rows, PAIR) for rows in ([*untouched, (1, 1)], [(1, 2)]))
+    assert bag(upsert(target, batch, ["k"], newest_by)) == bag([*untouched, (1, 2)])
+
+
+def test_a_null_test_that_is_set_to_false_asks_for_the_opposite(spark):
+    rows = small_frame(spark, [(1, 1), (None, 2)], PAIR)
+
+    def filtered(operand):
+        return apply_filter_spec(rows, {"version": "1.0.0", "filters": {"isnull": operand}})
+
+    assert bag(filtered({"k": False})) == bag([(1, 1)])
+    assert bag(filtered({"k": True})) == bag(filtered(["k"])) == bag([(None, 2)])
+    with pytest.raises(ValueError, match="true or false"):
+        filtered({"k": "no"})
+
+
 def test_running_aggregates_match_a_walk_through_each_key(spark, either_size):
     dice = random.Random(3)
     keys = [*[1] * 60, *[None] * 30, 2, 2, 3]

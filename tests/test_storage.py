@@ -1,7 +1,6 @@
 """Folder tables, merge targets, catalog tables and their upkeep."""
 
 import random
-import shutil
 from datetime import UTC, date, datetime, timedelta
 from pathlib import Path
 
@@ -9,13 +8,17 @@ import pytest
 from pyspark.sql import functions as F
 
 from millrace.frames import small_frame
+from millrace.operators.changes import deltas_between
+from millrace.session import overridden
 from millrace.storage import scratch
 from millrace.storage.catalog_table import CatalogTable
 from millrace.storage.folder import Folder, RecordLog
+from millrace.storage.keyed_table import BUCKET_BYTES_SETTING
 from millrace.storage.schema import SchemaError
 from millrace.storage.table import MissingTableError
-from millrace.storage.upkeep import compact, sweep_orphans
-from tests.support import bag
+from millrace.storage.upkeep import compact, expire_and_sweep, sweep_files
+from millrace.storage.warehouse import Warehouse
+from tests.support import bag, physical_plan
 
 DATED = "v int, day date"
 PAIR = "k int, v int"
@@ -55,19 +58,49 @@ def test_every_load_strategy(spark, dated_table):
     assert dated_table.read().dtypes == [("v", "int"), ("day", "date")]
 
 
-def test_a_catalog_table_is_merged_by_its_format_or_else_rewritten(spark, tmp_path):
-    table = CatalogTable(spark, "merged", location=str(tmp_path / "merged"))
-    for batch in ([(1, 1), (2, 2), (None, 3)], [(2, None), (None, 4), (5, 5)]):
-        table.merge(small_frame(spark, batch, PAIR), ["k"])
-    assert bag(table.read()) == bag([(1, 1), (2, None), (None, 4), (5, 5)])
+@pytest.fixture
+def catalog_table(request, spark, tmp_path):
+    yield CatalogTable(spark, "merged", getattr(request, "param", []), str(tmp_path / "merged"))
+    spark.sql("DROP TABLE IF EXISTS merged")
+
+
+def test_a_catalog_table_is_merged_by_its_format_or_else_rewritten(
+    spark, warehouse, catalog_table, either_size
+):
+    untouched = [(-1, 1), (-1, 1), (-1, 2)]
+    target = warehouse.catalog_target(catalog_table, ["k"])
+    target.overwrite(small_frame(spark, [(1, 1), (2, 2), (None, 3), *untouched], PAIR))
+    batch = small_frame(spark, [(2, None), (None, 4), (5, 5)], PAIR)
+    assert target.merge(batch) == 3
+    assert bag(spark.table("merged")) == bag([(1, 1), (2, None), (None, 4), (5, 5), *untouched])
     with pytest.raises(ValueError, match="must be unique"):
-        table.merge(small_frame(spark, [(1, 1), (1, 2)], PAIR), ["k"])
+        target.merge(small_frame(spark, [(1, 1), (1, 2)], PAIR))
     # No table format is installed, so this shows only that Spark resolves the statement.
+    by_format = warehouse.catalog_target(CatalogTable(spark, "merged", provider="delta"), ["k"])
     with pytest.raises(Exception, match="does not support MERGE INTO"):
-        CatalogTable(spark, "merged", provider="delta").merge(
-            small_frame(spark, batch, PAIR), ["k"]
-        )
-    spark.sql("DROP TABLE merged")
+        by_format.merge(batch)
+
+
+@pytest.mark.parametrize("catalog_table", [["day"]], indirect=True)
+def test_a_catalog_merge_rewrites_only_what_changes_and_survives_a_failure(
+    spark, warehouse, catalog_table, monkeypatch
+):
+    ddl, friday = "k int, v int, day date", date(2025, 6, 6)
+    target = warehouse.catalog_target(catalog_table, ["k"], newest_by=["v"])
+    first = [(1, 5, MONDAY), (2, 5, None), (3, 5, TUESDAY), (4, 5, friday)]
+    target.merge(small_frame(spark, first, ddl))
+    of_friday = {path for path in target.read().inputFiles() if str(friday) in path}
+
+    def fail_halfway(table, rows):
+        table.empty_partition([str(TUESDAY)])
+        raise InterruptedError("made to fail")
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(CatalogTable, "overwrite_partitions", fail_halfway)
+        target.merge(small_frame(spark, [(1, 6, TUESDAY), (2, 6, TUESDAY), (4, 0, MONDAY)], ddl))
+    warehouse.catalog_target(catalog_table, ["k"]).merge(small_frame(spark, [], ddl))
+    assert bag(spark.table("merged")) == bag([(1, 6, TUESDAY), (2, 6, TUESDAY), *first[2:]])
+    assert of_friday < set(target.read().inputFiles())
 
 
 def test_a_missing_table_cannot_be_read(warehouse):
@@ -84,8 +117,8 @@ def test_a_table_cannot_be_used_against_its_definition(spark, warehouse):
     with pytest.raises(ValueError, match="is taken"):
         warehouse.table("clashing").append(rows.toDF("k", "write_id"))
     warehouse.keyed_table("keyed", ["k"], newest_by=["v"]).merge(rows)
-    with pytest.raises(ValueError, match="is defined as"):
-        warehouse.keyed_table("keyed", ["k"])
+    with pytest.raises(ValueError, match="is keyed by"):
+        warehouse.keyed_table("keyed", ["v"])
 
 
 def test_appends_add_columns_but_never_change_types(spark, warehouse):
@@ -101,8 +134,25 @@ def test_the_difference_after_an_append_reads_only_the_new_files(spark, warehous
     table = warehouse.table("log")
     table.append(small_frame(spark, [(1,)], "k int"))
     table.append(small_frame(spark, [(1, 2), (1, 2)], PAIR))
-    assert bag(table.deltas(1, 2)) == bag([(1, 2, 2)])
-    assert not set(table.deltas(1, 2).inputFiles()) & set(table.read(1).inputFiles())
+    deltas = deltas_between(*table.differing_rows(1, 2))
+    assert bag(deltas) == bag([(1, 2, 2)])
+    assert not set(deltas.inputFiles()) & set(table.read(1).inputFiles())
+
+
+def test_digests_show_without_a_read_that_a_load_brought_the_same_rows(spark, warehouse):
+    table = warehouse.table("raw")
+    for rows in ([(1, None), (2, 2)], [(2, 2), (1, None)], [(2, 2), (None, 1)]):
+        table.overwrite(small_frame(spark, rows, PAIR), with_digest=True)
+    assert not deltas_between(*table.differing_rows(1, 2)).inputFiles()
+    assert bag(deltas_between(*table.differing_rows(2, 3))) == bag([(1, None, -1), (None, 1, 1)])
+
+
+@pytest.mark.parametrize("partition_by", [["day"], []])
+def test_a_load_can_be_given_its_number_of_writing_tasks(spark, tmp_path, partition_by):
+    rows = spark.range(900).select(F.col("id").alias("v"), F.lit(MONDAY).alias("day"))
+    table = Warehouse(spark, str(tmp_path), {"spread": 3}).table("spread", partition_by)
+    assert table.overwrite(rows) == 900
+    assert table.files().count() == 3
 
 
 def test_a_failed_load_leaves_the_old_rows_readable(spark, warehouse):
@@ -114,7 +164,8 @@ def test_a_failed_load_leaves_the_old_rows_readable(spark, warehouse):
         assert bag(table.read()) == bag([(1, 1)])
 
 
-def test_merges_match_a_dictionary_before_and_after_folding(spark, warehouse):
+@pytest.mark.parametrize("bucket_bytes", [500, 10**9])
+def test_merges_match_a_dictionary_and_keep_every_version(spark, warehouse, bucket_bytes):
     dice, expected, versions = random.Random(5), {}, []
     for size in (30, 3, 5, 0, 25, 4):
         table = warehouse.keyed_table("merged", ["k"])
@@ -122,27 +173,29 @@ def test_merges_match_a_dictionary_before_and_after_folding(spark, warehouse):
             (k, dice.randrange(9), dice.random() < 0.3)
             for k in dice.sample([None, *range(40)], size)
         ]
-        table.merge(small_frame(spark, batch, f"{PAIR}, gone boolean"), removed="gone")
+        with overridden(spark, {BUCKET_BYTES_SETTING: bucket_bytes}):
+            table.merge(small_frame(spark, batch, f"{PAIR}, gone boolean"), removed="gone")
         for key, value, gone in batch:
             expected[key] = value
             if gone:
                 del expected[key]
-        assert bag(table.read()) == bag(list(expected.items()))
-        versions.append((table.version(), bag(list(expected.items()))))
-        (old, before), (new, after) = versions[max(len(versions) - 2, 0)], versions[-1]
-        changes = [(*row, 1) for row in after - before] + [(*row, -1) for row in before - after]
-        assert bag(table.deltas(old, new)) == bag(changes)
-    table.fold()
-    assert bag(table.read()) == versions[-1][1]
-    assert bag(table.read(versions[-2][0])) == versions[-2][1]
+        versions.append(bag(list(expected.items())))
+    assert [bag(table.read(version)) for version in range(1, 7)] == versions
+    before, after = versions[-2:]
+    changes = [(*row, 1) for row in after - before] + [(*row, -1) for row in before - after]
+    assert bag(deltas_between(*table.differing_rows(5, 6))) == bag(changes)
 
 
-def test_a_small_merge_does_not_rewrite_the_table(spark, warehouse):
+def test_a_small_merge_rewrites_one_bucket_and_leaves_a_plain_scan(spark, warehouse):
     table = warehouse.keyed_table("large", ["k"])
     table.merge(spark.range(5000).selectExpr("int(id) AS k", "0 AS v"))
-    files = set(table.read().inputFiles())
-    assert table.merge(small_frame(spark, [(1, 1)], PAIR)) == 1
-    assert files < set(table.read().inputFiles())
+    with overridden(spark, {BUCKET_BYTES_SETTING: 2000}):
+        table.merge(small_frame(spark, [(0, 1)], PAIR))
+        files = set(table.read().inputFiles())
+        assert table.merge(small_frame(spark, [(1, 1)], PAIR)) == 1
+    assert len(files) > 4 and len(files - set(table.read().inputFiles())) == 1
+    assert table.read().agg(F.count("*"), F.sum("v")).first() == (5000, 2)
+    assert "Exchange" not in physical_plan(table.read())
 
 
 def test_a_table_whose_last_key_was_removed_is_empty(spark, warehouse):
@@ -156,11 +209,17 @@ def test_expiry_keeps_the_last_and_the_pinned_versions(spark, warehouse):
     table = warehouse.table("versioned")
     for value in range(1, 6):
         table.overwrite(small_frame(spark, [(value,)], "v int"))
-    table.expire_versions(keep=2, pinned=[3])
-    assert [table.read(version).first().v for version in table.versions()] == [3, 4, 5]
+    listed = expire_and_sweep(table, keep=2, pinned=[2])
+    assert set(bag(listed.select("reason", "action"))) == {("expired", "reported")}
+    assert len(table.data.glob("*")) == 5
+    assert sweep_files(table, delete=True).count() == listed.count()
     assert len(table.data.glob("*")) == 3
+    assert expire_and_sweep(table, keep=2, pinned=[2], delete=True).isEmpty()
+    assert [table.read(version).first().v for version in table.versions()] == [2, 4, 5]
     with pytest.raises(MissingTableError):
-        table.read(2)
+        table.read(3)
+    table.expire_versions(keep=9)
+    assert table.versions() == [4, 5]
 
 
 @pytest.mark.parametrize("partition_by", [["day"], []])
@@ -186,21 +245,23 @@ def test_compaction_splits_a_large_partition_of_equal_rows_evenly(spark, warehou
     assert sizes == pytest.approx([3000] * 3, rel=0.1)
 
 
-def test_a_sweep_deletes_only_old_orphans_of_its_own_process(spark, warehouse):
+def test_a_sweep_finds_every_orphan_but_deletes_only_old_ones_that_it_wrote(spark, warehouse):
     table = warehouse.table("littered with 100% waste", ["day"])
     rows = small_frame(spark, [(1, MONDAY)], DATED)
     table.overwrite(rows)
     (abandoned,), _ = table.write_uncommitted(rows)
-    data, foreign = Path(table.data.path), f"day={MONDAY}/write_id=another-process"
-    shutil.copytree(data / abandoned, data / foreign)
+    foreign = [f"day={MONDAY}/write_id=another-process", f"day={MONDAY}", "_temporary/0/task", ""]
+    for folder in foreign:
+        Path(table.data.path, folder).mkdir(parents=True, exist_ok=True)
+        Path(table.data.path, folder, "part-0.parquet").write_text("made up for the test")
 
     def sweep(hours_later):
         now = datetime.now(UTC) + timedelta(hours=hours_later)
-        return {row.folder: row.action for row in sweep_orphans(table, now=now).collect()}
+        return dict(sweep_files(table, delete=True, now=now).select("folder", "action").collect())
 
-    assert sweep(hours_later=23) == {abandoned: "spared", foreign: "spared"}
-    assert sweep(hours_later=25) == {abandoned: "deleted", foreign: "reported"}
-    assert sweep(hours_later=25) == {foreign: "reported"}
+    assert sweep(hours_later=23) == dict.fromkeys([abandoned, *foreign], "spared")
+    assert sweep(hours_later=25) == {abandoned: "deleted"} | dict.fromkeys(foreign, "reported")
+    assert sweep(hours_later=25) == dict.fromkeys(foreign, "reported")
     assert bag(table.read()) == bag(rows)
 
 
