@@ -12,7 +12,6 @@ from datetime import UTC, datetime
 from functools import partial
 from itertools import chain, groupby, islice
 from operator import itemgetter
-from urllib.parse import quote
 
 import pyarrow as pa
 import pyarrow.fs
@@ -113,8 +112,7 @@ class WebArchive:
         )
 
     def _bundles_uri(self) -> str:
-        scheme, _, rest = (self.folder / "bundles").uri().partition(":")
-        return f"{'s3' if scheme == 's3a' else scheme}:{quote(rest, safe='/:@')}"
+        return (self.folder / "bundles").arrow_uri()
 
 
 def _described(pages: DataFrame) -> DataFrame:
