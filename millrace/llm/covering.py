@@ -53,7 +53,8 @@ def link_close_values(values: DataFrame, radius: int, max_bucket: int, folder: F
         entries = _refined(pending, masks, radius)
         sizes = entries.groupBy(_BUCKET).count()
         shared = materialize(sizes.where(F.col("count") > 1), folder)
-        members = materialize(skew_safe_join(entries, shared, _BUCKET, "inner", counts=shared), folder)
+        sharing = skew_safe_join(entries, shared, _BUCKET, "inner", counts=shared)
+        members = materialize(sharing, folder)
         is_crowded = F.col("count") > max_bucket
         settled.append(members.where(~is_crowded))
         pending = members.where(is_crowded)
@@ -67,15 +68,16 @@ def link_close_values(values: DataFrame, radius: int, max_bucket: int, folder: F
 def _refined(entries: DataFrame, masks: Sequence[int], radius: int) -> DataFrame:
     families = json.dumps({str(mask): covering_masks(radius, mask) for mask in masks})
     finer = F.from_json(F.lit(families), "map<string,array<long>>")[F.col("mask").cast("string")]
-    masked = F.col("fingerprint").bitwiseAND(F.col("mask"))
-    return entries.select("fingerprint", F.explode(finer).alias("mask")).withColumn("masked", masked)
+    covered = entries.select("fingerprint", F.explode(finer).alias("mask"))
+    return covered.withColumn("masked", F.col("fingerprint").bitwiseAND(F.col("mask")))
 
 
 def _bucket_edges(batches: Iterator[pa.RecordBatch], radius: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         values = batch["members"].flatten().to_numpy()
         ends = np.cumsum(batch["members"].value_lengths().to_numpy())
-        least = np.concatenate([_least_reachable(part, radius) for part in np.split(values, ends[:-1])])
+        buckets = np.split(values, ends[:-1])
+        least = np.concatenate([_least_reachable(bucket, radius) for bucket in buckets])
         linked = least != values
         yield pa.record_batch({"node": values[linked], "other": least[linked]})
 

@@ -112,7 +112,8 @@ class Deobfuscator:
         bridge = gap & (np.roll(gap, 2) | np.roll(gap, -2)) | between & (points != ord(" "))
         # After a word, "!", "*" and three of anything are decoration rather than letters.
         trailing = np.flatnonzero((kinds == _LOOKALIKE) & _before(letter))
-        is_decoration = np.isin(points[trailing], code_points("!*")) | _tripled(points, trailing + 1)
+        is_mark = np.isin(points[trailing], code_points("!*"))
+        is_decoration = is_mark | _tripled(points, trailing + 1)
         signs = [
             np.flatnonzero(bridge | (kinds == _LOOKALIKE) & _after(letter)),
             trailing[~is_decoration],

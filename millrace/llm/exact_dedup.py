@@ -131,7 +131,7 @@ class ExactDeduplicator:
             )
 
         is_long = F.octet_length(whole_text()) > self.chunk_bytes
-        spread = chunks_of(texts.where(is_long)).repartition(*KEY, "offset")
+        spread = chunks_of(texts.where(is_long)).hint("rebalance")
         terms = union_all(
             chunks.withColumn("term", term).drop("chunk")
             for chunks in (chunks_of(texts.where(~is_long)), spread)

@@ -36,7 +36,7 @@ STATISTICS = (
 )
 _ROWS_PER_STEP = 2048
 _BINS_PER_UNIT = 500
-# A statistic that hardly varies must not have its noise blown up, nor one outlier rule the distance.
+# Neither the noise of a statistic that hardly varies nor one outlier may rule the distance.
 _MIN_DEVIATION = 0.05
 _MAX_DEVIATIONS = 6.0
 

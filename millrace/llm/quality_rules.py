@@ -131,7 +131,9 @@ def _verdict(data: bytes, rules: Sequence[Rule]) -> tuple:
     return *_base_counts(profile), False, failed, failed is None
 
 
-def _try_rules(batches: Iterator[pa.RecordBatch], rules: Sequence[Rule]) -> Iterator[pa.RecordBatch]:
+def _try_rules(
+    batches: Iterator[pa.RecordBatch], rules: Sequence[Rule]
+) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         trials = []
         for profile in map(TextProfile, each_utf8(batch["text"])):

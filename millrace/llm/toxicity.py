@@ -188,5 +188,6 @@ def _example_terms(batches: Iterator[pa.RecordBatch], terms: list[str]) -> Itera
         for part in slice_ranges(batch["text"]):
             texts = batch["text"][part]
             rows, found = _find_terms(texts, known)
-            lists = pa.ListArray.from_arrays(np.searchsorted(rows, np.arange(len(texts) + 1)), found)
+            offsets = np.searchsorted(rows, np.arange(len(texts) + 1))
+            lists = pa.ListArray.from_arrays(offsets, found)
             yield pa.record_batch({"label": batch["label"][part], "terms": lists})

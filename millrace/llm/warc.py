@@ -154,7 +154,8 @@ def _write_bundles(
             for page in islice(chain([first], pages), _MAX_BUNDLE_RECORDS):
                 record = format_record(page, date)
                 identifier = record_id(page["page_id"], page["url"], page["payload_digest"])
-                entries.append((identifier, page["page_id"], name, *writer.add(record), len(record)))
+                frame, offset = writer.add(record)
+                entries.append((identifier, page["page_id"], name, frame, offset, len(record)))
                 if writer.written_bytes >= bundle_format.bundle_bytes:
                     break
             writer.finish()
