@@ -36,6 +36,10 @@ SCHEMAS = {
     "material_catalog": """
         material_code string, description string, category string, is_active boolean
     """,
+    "partner_feed": """
+        update_id bigint, received_at timestamp_ntz, vendor_id string, material_code string,
+        price decimal(10,2), last_updated timestamp_ntz
+    """,
     "portfolio_changelog": f"""
         commit_snapshot_id bigint, change_ordinal int, change_type string, {_PORTFOLIO_DATA}
     """,

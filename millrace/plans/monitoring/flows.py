@@ -10,6 +10,7 @@ from millrace.plans.monitoring.service_levels import (
     delays_by_vendor,
     quality_by_day,
     unusual_deliveries,
+    unusual_partner_deliveries,
     volume_by_day,
 )
 from millrace.plans.runner import Environment, Job
@@ -32,11 +33,17 @@ def _write_report(
     """Measure the feed against the document that ``contract`` names, else the bundled one."""
     path = env.settings.get("contract")
     contract = DataContract.load(path) if path else portfolio_contract()
-    target = env.warehouse.table(f"feed_{name}")
+    target = env.table(f"feed_{name}")
     loaded = target.overwrite(measure(env.read("portfolio_feed"), contract))
     return report(target.name, rows_loaded=loaded)
 
 
+def _partner_anomalies(env: Environment) -> JobReport:
+    target = env.table("partner_anomalies")
+    loaded = target.overwrite(unusual_partner_deliveries(env.read("partner_feed")))
+    return report(target.name, rows_loaded=loaded)
+
+
 def _audit(env: Environment) -> JobReport:
     """Audit the ``dataset`` of the ``audit`` settings against their ``contract`` document."""
     options = env.settings.get("audit", {})
@@ -48,4 +55,4 @@ def _audit(env: Environment) -> JobReport:
 AUDIT_JOBS = {"audit": Job(_audit)}
 MONITORING_JOBS = {
     name: Job(partial(_write_report, name, measure)) for name, measure in _REPORTS.items()
-}
+} | {"partners": Job(_partner_anomalies)}

@@ -28,7 +28,9 @@ def audit_contract(
         _finding(name, kind, F.count_if(~holds))
         for (name, kind), holds in contract.field_conditions().items()
     ]
-    own_passes = [_unknown_keys(rows, key, read_parent(key.parent)) for key in contract.foreign_keys]
+    own_passes = [
+        _unknown_keys(rows, key, read_parent(key.parent)) for key in contract.foreign_keys
+    ]
     if contract.key:
         own_passes.append(_repeated_keys(rows, contract.key, "primary_key", share=1))
     for check in contract.checks.values():

@@ -11,6 +11,7 @@ import pytest
 from millrace.datasets import read_dataset
 from millrace.frames import small_frame
 from millrace.plans.monitoring import contract_reports, profiles, service_levels, sql
+from millrace.quality.audit import audit_contract
 from millrace.quality.checks import count_rule_violations
 from millrace.quality.contract import DataContract, portfolio_contract
 from millrace.run import Status
@@ -51,6 +52,65 @@ def test_unknown_kinds_of_rule_and_check_are_refused():
         DataContract.from_document(DOCUMENT | {"checks": {"x": {"kind": "mood", "threshold": 1}}})
 
 
+def listed_contract(field_check="not_null", table_check="uniqueness", checked="id"):
+    return {
+        "terms": {"usage": "only describes the data"},
+        "schema": {
+            "fields": [
+                {"name": "id", "type": "int", "quality": {"checks": [{"type": field_check}]}},
+                {"name": "code", "type": "string", "description": "optional"},
+            ],
+            "constraints": {
+                "foreignKeys": [
+                    {"fields": ["id", "code"], "reference": {"dataset": "p", "fields": ["a", "b"]}}
+                ]
+            },
+        },
+        "quality": {
+            "checks": [
+                {"type": "completeness", "field": "code", "threshold": 0.99},
+                {"type": "validity", "field": "code", "validValues": ["x"], "threshold": 0.99},
+                {"type": table_check, "fields": [checked], "threshold": 0.5},
+            ]
+        },
+    }
+
+
+def test_any_dataset_is_audited_against_a_contract_in_the_list_layout(spark):
+    rows = [(0, None), (0, "y"), *((number, "x") for number in range(98))]
+    parent = small_frame(spark, rows[3:], "a int, b string")
+    contract = DataContract.from_document(listed_contract())
+    dataset = small_frame(spark, rows, "id int, code string")
+    found = audit_contract(dataset, contract, {"p": parent}.get)
+    assert bag(found) == bag(
+        [
+            ("id", "not_null", 0, True),
+            ("code", "completeness", 1, True),
+            ("code", "validity", 1, False),
+            ("dataset", "uniqueness", 2, True),
+            ("id, code", "foreign_key", 2, False),
+        ]
+    )
+
+
+@pytest.mark.parametrize("part", ["field_check", "table_check", "checked"])
+def test_a_listed_contract_with_an_unknown_check_or_field_is_refused(part):
+    with pytest.raises(ValueError, match="unknown"):
+        DataContract.from_document(listed_contract(**{part: "mood"}))
+
+
+def test_a_partner_that_falls_silent_or_loses_its_prices_is_flagged(spark):
+    updates = [
+        {"vendor_id": "P", "received_at": datetime(2025, 6, day), "price": Decimal(1)}
+        | ({"price": None} if day == 25 else {})
+        for day in range(1, 28)
+        for _ in range(0 if day == 18 else 60)
+    ]
+    alerts = service_levels.unusual_partner_deliveries(table_of(spark, "partner_feed", *updates))
+    expected = [(date(2025, 6, 18), "volume"), (date(2025, 6, 25), "null_rate")]
+    assert bag(alerts.select("received_day", "metric")) == bag(expected)
+
+
 def test_a_schema_must_have_the_required_columns_in_their_types(spark):
     feed, contract = table_of(spark, "portfolio_feed"), portfolio_contract()
     contract.check_schema(feed.drop("eligibility_reason"))
