@@ -18,7 +18,7 @@ from millrace.run import JobReport, report
 from millrace.sinks.files import write_files
 from millrace.sinks.rejects import broken_rules
 from millrace.sources.files import read_files
-from millrace.storage.scratch import scratch_folder
+from millrace.storage.scratch import counted, scratch_folder
 from millrace.storage.table import Table
 from millrace.storage.warehouse import Warehouse
 
@@ -35,14 +35,15 @@ def publish_portfolio(
     contract.check_schema(feed)
     rules = contract.row_conditions()
     offends = all_of(rules.values()).eqNullSafe(False)
+    watched, seen = counted(feed)
     rejected = quarantine.overwrite(
-        feed.where(offends).withColumn("broken_rules", broken_rules(rules))
+        watched.where(offends).withColumn("broken_rules", broken_rules(rules))
     )
     accepted = feed.where(~offends).select("update_id", *contract.fields)
     written = published.overwrite(
         with_update_day(latest_per_key(accepted, contract.key, UPDATE_ORDER))
     )
-    read = feed.count()
+    read = seen.get["rows"]
     return report(
         published.name,
         rows_read=read,

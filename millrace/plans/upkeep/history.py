@@ -39,14 +39,13 @@ def plan_file_deletions(
     The two searches are separate steps: if one fails, that is logged and the other still runs.
     Only expiry reads the consumers' tags, and only the orphan search reads the files' times.
     """
-    listed = (
-        entries.where(F.col("entry_kind") == "LISTED")
-        .groupBy("file_path")
-        .agg(F.max("size_bytes").alias("size_bytes"), F.max("modified_at").alias("modified_at"))
-    )
     deletions = warehouse.table(DELETION_LIST)
     deletions.truncate()
 
+    def listed(*columns: str) -> DataFrame:
+        stored = entries.where(F.col("entry_kind") == "LISTED").groupBy("file_path")
+        return stored.agg(*(F.max(name).alias(name) for name in ("size_bytes", *columns)))
+
     def condemn(files: DataFrame, reason: str) -> int:
         return deletions.append(
             files.select("file_path", F.lit(reason).alias("reason"), "size_bytes")
@@ -57,10 +56,10 @@ def plan_file_deletions(
         kept = numbered_snapshots(snapshots).where(retained).select(snapshots.columns)
         warehouse.table("retained_snapshots").overwrite(kept)
         freed = file_usage(entries, snapshots, retained).where(~F.col("retained"))
-        return condemn(listed.join(freed, "file_path"), "expired")
+        return condemn(listed().join(freed, "file_path"), "expired")
 
     def find_orphans() -> int:
-        old = listed.where(F.col("modified_at") < moment(now - ORPHAN_GRACE))
+        old = listed("modified_at").where(F.col("modified_at") < moment(now - ORPHAN_GRACE))
         ever_used = file_usage(entries, snapshots, retained=F.lit(True))
         return condemn(with_unknown_key(old, ever_used, "file_path"), "orphan")
 

@@ -175,8 +175,8 @@ class Table:
         """Publish a version without rows. A missing table is left missing."""
         previous = self.commit()
         if previous.version:
-            emptied = Commit(previous.version + 1, previous.schema, [], previous.partition_by, marker)
-            self._commits.append(asdict(emptied), emptied.version)
+            empty = Commit(previous.version + 1, previous.schema, [], previous.partition_by, marker)
+            self._commits.append(asdict(empty), empty.version)
 
     def write_uncommitted(self, rows: DataFrame) -> tuple[list[str], int]:
         """Write data files that no reader sees yet; return their folders and their row count."""

@@ -76,7 +76,8 @@ def plans_run_by(spark: SparkSession, action: Callable[[], object]) -> list[str]
 
     first = newest_id() + 1
     action()
-    return [store.execution(n).get().physicalPlanDescription() for n in range(first, newest_id() + 1)]
+    executions = (store.execution(number).get() for number in range(first, newest_id() + 1))
+    return [execution.physicalPlanDescription() for execution in executions]
 
 
 def run_sql(data_dir: str, sql: str) -> pa.Table:
@@ -88,7 +89,7 @@ def run_sql(data_dir: str, sql: str) -> pa.Table:
 
 
 def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
-    """Compare two tables' types and rows in any order, allowing floats to differ in their last digits."""
+    """Compare two tables' types and rows in any order, with a tolerance for floats."""
     assert actual.column_names == expected.column_names
     assert actual.schema.types == expected.schema.types
     assert actual.num_rows == expected.num_rows

@@ -21,6 +21,7 @@ from millrace.plans.portfolio.current import KEY
 from millrace.plans.portfolio.loads import append_if_compatible, replace_days
 from millrace.plans.portfolio.publishing import publish_portfolio, publishing_contract
 from millrace.plans.upkeep import history as upkeep
+from millrace.plans.upkeep.files import storage_reclaim
 from millrace.run import LoadType, Run, Status
 from millrace.sinks.files import write_files
 from millrace.sources.versioned import VersionedSource
@@ -170,7 +171,8 @@ def test_with_balances_a_run_reads_no_commit_that_an_earlier_run_read(source, wa
     consumers.follow_history(parted, consumer, consumers.offer_totals, balances)
     held = source.deltas(None, source.latest()).withColumnRenamed(DELTA, "copies")
     assert bag(consumer.target.read()) == bag(consumers.offer_totals(held))
-    assert bag(balances.table.read()) == bag(source.balances(source.latest()).where(f"{DELTA} != 0"))
+    unsettled = source.balances(source.latest()).where(f"{DELTA} != 0")
+    assert bag(balances.table.read()) == bag(unsettled)
     assert not balances.table.read().where(f"{DELTA} < 0").isEmpty()
 
 
@@ -259,6 +261,12 @@ def test_a_refused_delivery_is_logged_with_its_offending_columns(spark, warehous
     )
 
 
+def test_reclaiming_frees_bytes_exactly_where_rows_are_gone(spark, awkward_dir):
+    loads = storage_reclaim(spark, awkward_dir).collect()
+    assert all((load.bytes_freed > 0) == (load.rows_stored < load.rows_written) for load in loads)
+    assert any(load.bytes_freed for load in loads)
+
+
 def test_loads_by_day_keep_five_versions(spark, warehouse):
     target = warehouse.table("by_day", ["update_day"])
     for number in range(7):
