@@ -11,9 +11,10 @@ ID_BYTES = 4
 TOKENIZER_DIR_VARIABLE = "TOKENIZER_DIR"
 _MAX_REMEMBERED_WORDS = 700_000
 _MAX_REMEMBERED_BYTES = 64
-_CLOSING_MARKS = b".,;:!?#$%&*)]\""
-# A capital before a combining accent is left alone: the two cases may compose differently.
-_PLAIN_CAPITALS = re.compile(rb"[A-Z]+(?![\x80-\xff])")
+# Latin and Russian letters: composing accents changes none, and each lower-cases to one other.
+_LETTERS = "A-Za-zÀ-ÖØ-öø-ÿЁА-яё"
+_CLOSING_MARKS = r'.,;:!?#$%&*)"'
+_PLAIN_WORD = re.compile(f"([{_LETTERS}]+)([{_CLOSING_MARKS}]*)")
 _PROBE = " Two  WORDS,\n\tit's x2.5 (Été)!! Naïve: unpronounceable;#\r\n中文 e.g. ".encode()
 
 
@@ -36,9 +37,9 @@ def packed_ids(ids: list[int]) -> bytes:
 class TextEncoder(dict):
     """Gives exactly the tokenizer's ids, without special tokens added. Make one per task.
 
-    Most words of a corpus have occurred before. For a tokenizer that lower-cases and splits at white
-    space and punctuation, each distinct word is therefore encoded once and remembered. A probe text
-    shows whether the tokenizer is of that kind; any other gets whole texts.
+    Most words of a corpus have occurred before. For a tokenizer that lower-cases and splits at
+    white space and punctuation, each distinct word is therefore encoded once and remembered. A
+    probe text shows whether the tokenizer is of that kind; any other gets whole texts.
     """
 
     def __init__(self, definition: str):
@@ -46,11 +47,13 @@ class TextEncoder(dict):
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._tokenize_plain_word = self._tokenizer.model.tokenize
+        splitter = self._tokenizer.pre_tokenizer
+        letters = filter(_PLAIN_WORD.fullmatch, map(chr, range(0x80, 0x500))) if splitter else ()
+        self._spellings = {ord(each): splitter.pre_tokenize_str(each)[0][0] for each in letters}
+        self._tokenize = self._tokenizer.model.tokenize
         added = self._tokenizer.get_added_tokens_decoder().values()
-        spellings = [re.escape(token.content.encode()) for token in added]
-        self._added_token = re.compile(b"|".join(spellings) or rb"(?!)", re.IGNORECASE)
-        self.by_word = self._encode_words(_PROBE) == self._encode_whole(_PROBE)
+        in_words = any(_PLAIN_WORD.fullmatch(f"a{token.content}") for token in added)
+        self.by_word = not in_words and self._encode_words(_PROBE) == self._encode_whole(_PROBE)
 
     def encode(self, data: bytes) -> bytes:
         """The packed ids of a UTF-8 text."""
@@ -65,18 +68,16 @@ class TextEncoder(dict):
         return b"".join(map(self.__getitem__, data.split()))
 
     def __missing__(self, word: bytes) -> bytes:
-        if len(word) > _MAX_REMEMBERED_BYTES or self._added_token.search(word):
-            return self._encode_whole(word)
-        self[word] = ids = self._encode_word(word)
+        """Encode a new word. A run of plain letters skips straight to the tokenizer's model."""
+        text = word.decode()
+        plain = _PLAIN_WORD.fullmatch(text)
+        if not plain:
+            ids = self._encode_whole(word)
+        elif (letters := plain[1].lower()) != text:
+            ids = self[letters.encode()] + self[plain[2].encode()]
+        else:
+            spelled = text if text.isascii() else text.translate(self._spellings)
+            ids = packed_ids([token.id for token in self._tokenize(spelled)])
+        if len(word) <= _MAX_REMEMBERED_BYTES:
+            self[word] = ids
         return ids
-
-    def _encode_word(self, word: bytes) -> bytes:
-        if word.isalpha():
-            if not word.islower():
-                return self[word.lower()]
-            return packed_ids([token.id for token in self._tokenize_plain_word(word.decode())])
-        core = word.rstrip(_CLOSING_MARKS)
-        if core != word and core[-1:].isalnum():
-            return self[core] + self[word[len(core) :]]
-        lowered = _PLAIN_CAPITALS.sub(lambda capitals: capitals[0].lower(), word)
-        return self._encode_whole(word) if lowered == word else self[lowered]
