@@ -103,7 +103,8 @@ def test_a_failed_pull_is_logged_and_does_not_wipe_the_table(spark, warehouse):
         api = PagedApi(URL, "made-up", page_size=2, readers=2, send=send)
         return refresh_clean_table(Pulls(fetch_pull(spark, api)), target, failures, run)
 
-    assert refresh(serving(5)).counts == {"rows_extracted": 5, "rows_loaded": 5, "failed_pulls": 0}
+    counts = {"rows_extracted": 5, "rows_loaded": 5, "failed_pulls": 0}
+    assert refresh(serving(5)).counts == counts | {"pulls_cut_at_page_limit": 0}
     assert refresh(serving(9, broken_page=3)).status is Status.FAILED
     assert [(row.outcome, row.last_page) for row in failures.read().collect()] == [("failed", 3)]
     assert [row.job_run_id for row in target.read().collect()] == ["run-1"] * 5
