@@ -41,7 +41,7 @@ def sweep_and_measure(table: Table, *controls: Column) -> DataFrame:
         for field in rows.select(table.partition_by).schema
     ]
     outcomes = {
-        f"{action}_files": F.sum(F.when(F.col("action") == action, F.col("files")))
+        f"{action}_files": F.count_if(F.col("action") == action)
         for action in ("deleted", "spared")
     }
     swept = orphans.groupBy(partitions).agg(
