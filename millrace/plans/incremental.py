@@ -59,7 +59,8 @@ class Consumer:
         """
         done, goal = self.progress.position(), {"version": version} | ({PINS: pins} if pins else {})
         stops = self.progress.stops_until(goal)
-        first_run = done is None or (reload_if_empty and self.target.is_empty())
+        is_lost = self.target.is_empty() if reload_if_empty else not self.target.exists()
+        first_run = done is None or is_lost
         if not first_run and stops == [done]:
             return report(self.target.name, LoadType.SKIPPED)
         if first_run or not all(still_readable(stop["version"]) for stop in [done, *stops]):

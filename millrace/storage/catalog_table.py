@@ -111,9 +111,13 @@ class CatalogTarget:
         """The table's name in the catalog."""
         return self.table.name
 
+    def exists(self) -> bool:
+        """Tell whether the catalog knows the table."""
+        return self.table.exists()
+
     def is_empty(self) -> bool:
-        """True if the table is missing or has no rows, and no merge is unfinished."""
-        return not self.journal.commit().marker and self.table.is_empty()
+        """True if the table is missing, or has neither rows nor an unfinished merge."""
+        return not self.exists() or (not self.journal.commit().marker and self.table.is_empty())
 
     def read(self) -> DataFrame:
         """The current rows, as any reader of the catalog gets them."""
@@ -135,7 +139,7 @@ class CatalogTarget:
             batch, observation = counted(batch)
             batch = materialize(batch, folder)
             require_unique_keys(batch, self.keys)
-            if not self.table.exists():
+            if not self.exists():
                 return self.overwrite(without_removed(batch, removed))
             self._apply_journal()
             if self.newest_by:

@@ -29,6 +29,9 @@ class MergeTarget(Protocol):
     name: str
     keys: Sequence[str]
 
+    def exists(self) -> bool:
+        """Tell whether the table is there at all."""
+
     def is_empty(self) -> bool:
         """True if the table is missing or has no rows."""
 

@@ -81,10 +81,11 @@ def plans_run_by(spark: SparkSession, action: Callable[[], object]) -> list[str]
 
 
 def run_sql(data_dir: str, sql: str) -> pa.Table:
-    """Run a query in DuckDB with the input tables as views."""
+    """Run a query in DuckDB with the folder's tables as views."""
     with duckdb.connect() as connection:
-        for name in SCHEMAS:
-            connection.read_parquet(f"{data_dir}/{name}.parquet").create_view(name)
+        for path in Path(data_dir).glob("*.parquet"):
+            if path.stem in sql:
+                connection.read_parquet(str(path)).create_view(path.stem)
         return connection.sql(sql).to_arrow_table()
 
 
