@@ -5,7 +5,6 @@ import re
 from pathlib import Path
 from string import ascii_lowercase, ascii_uppercase
 
-import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
@@ -92,9 +91,3 @@ def write_corpus_tables(folder: Path, tables: dict[str, list[tuple]]) -> str:
 def table_rows(data_dir: str, name: str, *columns: str) -> list[tuple]:
     table = pq.read_table(f"{data_dir}/{name}.parquet", columns=list(columns))
     return [tuple(row.values()) for row in table.to_pylist()]
-
-
-def query_documents(data_dir: str, sql: str) -> pa.Table:
-    with duckdb.connect() as connection:
-        connection.read_parquet(f"{data_dir}/documents.parquet").create_view("documents")
-        return connection.sql(sql).to_arrow_table()

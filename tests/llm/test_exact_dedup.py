@@ -9,12 +9,12 @@ from hypothesis import strategies as st
 from millrace.llm.exact_dedup import ExactDeduplicator, Polynomial
 from millrace.llm.queries import exact_copies
 from millrace.llm.sql import EXACT_COPIES_SQL
-from tests.llm.corpora import ODD_TEXTS, corpus, lowered, query_documents, with_clashing_columns
-from tests.support import assert_same_rows, bag
+from tests.llm.corpora import ODD_TEXTS, corpus, lowered, with_clashing_columns
+from tests.support import assert_same_rows, bag, run_sql
 
 
 def test_the_report_matches_its_sql(spark, corpus_dir):
-    expected = query_documents(corpus_dir, EXACT_COPIES_SQL)
+    expected = run_sql(corpus_dir, EXACT_COPIES_SQL)
     assert_same_rows(exact_copies(spark, corpus_dir).toArrow(), expected)
 
 

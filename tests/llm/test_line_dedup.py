@@ -3,8 +3,8 @@
 from millrace.llm.line_dedup import drop_shared_lines
 from millrace.llm.queries import shared_line_removal
 from millrace.llm.sql import SHARED_LINE_REMOVAL_SQL
-from tests.llm.corpora import corpus, query_documents, with_clashing_columns
-from tests.support import assert_same_rows, bag, physical_plan
+from tests.llm.corpora import corpus, with_clashing_columns
+from tests.support import assert_same_rows, bag, physical_plan, run_sql
 
 NOTICE = "é twenty code points"
 RESULT = ("doc_id", "text", "n_lines", "n_dropped")
@@ -13,7 +13,7 @@ RESULT = ("doc_id", "text", "n_lines", "n_dropped")
 def test_the_report_matches_its_sql(spark, corpus_dir, either_size):
     report = shared_line_removal(spark, corpus_dir)
     assert "Python" not in physical_plan(report)
-    assert_same_rows(report.toArrow(), query_documents(corpus_dir, SHARED_LINE_REMOVAL_SQL))
+    assert_same_rows(report.toArrow(), run_sql(corpus_dir, SHARED_LINE_REMOVAL_SQL))
 
 
 def test_documents_are_counted_by_id_and_the_largest_keeps_all_its_lines(spark):

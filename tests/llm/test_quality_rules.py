@@ -10,8 +10,8 @@ from millrace.llm.profile import TextProfile
 from millrace.llm.quality_rules import DEFAULT_RULES, Rule, apply_quality_rules, estimate_rules
 from millrace.llm.queries import quality_rule_verdicts
 from millrace.llm.sql import BASE_QUALITY_COUNTS_SQL
-from tests.llm.corpora import corpus, prose, query_documents, table_rows, with_clashing_columns
-from tests.support import assert_same_rows, bag
+from tests.llm.corpora import corpus, prose, table_rows, with_clashing_columns
+from tests.support import assert_same_rows, bag, run_sql
 
 WORDS = prose(3, 60).split()
 OFFENDERS = {
@@ -29,7 +29,7 @@ OFFENDERS = {
 
 def test_base_counts_match_sql_and_the_cascade_matches_all_rules_at_once(spark, corpus_dir):
     verdicts = quality_rule_verdicts(spark, corpus_dir).toArrow()
-    expected = query_documents(corpus_dir, BASE_QUALITY_COUNTS_SQL)
+    expected = run_sql(corpus_dir, BASE_QUALITY_COUNTS_SQL)
     assert_same_rows(verdicts.drop_columns("kept"), expected)
     texts = dict(table_rows(corpus_dir, "documents", "doc_id", "text"))
     for verdict in verdicts.to_pylist():
