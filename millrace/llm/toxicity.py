@@ -23,6 +23,8 @@ from millrace.llm.text import valid_text
 from millrace.storage.scratch import staged
 
 STEM_LENGTHS = (4, 5, 6, 7)
+# A document vouches for a stem once per word that has it, so that few examples can establish one.
+_MAX_VOTES = 3
 _ASCII_WORDS_ONLY = bytes(b if b > 127 or chr(b).isalpha() else ord(" ") for b in range(256))
 _OTHER_PUNCTUATION = r"[^\x00-\x7f\pL\pM]"
 
@@ -152,18 +154,21 @@ def _word_terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, list[pa.Array]
 
 def _matches(
     rows: np.ndarray, words: np.ndarray, forms: list[pa.Array], terms: pa.Array
-) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct pairs of a row and the place in ``terms`` of a term that it holds."""
+) -> tuple[np.ndarray, ...]:
+    """Each row with the place in ``terms`` of each term in it, and the distinct words with it."""
     places = pc.index_in(pa.concat_arrays(forms), terms).fill_null(-1).to_numpy()
-    places = places.reshape(len(forms), len(forms[0]))
-    telling = (places >= 0).any(axis=0)[words]
-    found = places[:, words[telling]]
-    pairs = (rows[telling] * len(terms) + found)[found >= 0]
-    return np.divmod(np.sort(pc.unique(pairs).to_numpy()), max(len(terms), 1))
+    places = places.reshape(len(forms), len(forms[0])).copy()
+    # The longer stems of a short word are just the whole word again.
+    places[1:][places[1:] == places[0]] = -1
+    telling, width = (places >= 0).any(axis=0)[words], max(len(forms[0]), len(terms), 1)
+    rows, words = np.divmod(pc.unique(rows[telling] * width + words[telling]).to_numpy(), width)
+    found = places[:, words]
+    pairs, distinct_words = np.unique((rows * width + found)[found >= 0], return_counts=True)
+    return *np.divmod(pairs, width), distinct_words
 
 
 def _find_terms(texts: pa.Array, terms: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    return _matches(*_word_terms(texts), terms)
+    return _matches(*_word_terms(texts), terms)[:2]
 
 
 def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -171,13 +176,14 @@ def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slice_ranges(batch["text"]):
             rows, words, forms = _word_terms(batch["text"][part])
             terms = pa.concat_arrays(forms).unique()
-            rows, found = _matches(rows, words, forms, terms)
-            is_toxic = batch["label"].to_numpy()[part][rows] == 1
+            rows, found, distinct_words = _matches(rows, words, forms, terms)
+            votes = np.minimum(distinct_words, _MAX_VOTES)
+            is_toxic = batch["label"].to_numpy()[part][rows]
             yield pa.record_batch(
                 {
                     "term": terms,
-                    "toxic": np.bincount(found[is_toxic], minlength=len(terms)),
-                    "total": np.bincount(found, minlength=len(terms)),
+                    "toxic": np.bincount(found.repeat(votes * is_toxic), minlength=len(terms)),
+                    "total": np.bincount(found.repeat(votes), minlength=len(terms)),
                 }
             )
 
