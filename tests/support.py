@@ -9,6 +9,7 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
 from millrace.datasets import SCHEMAS
@@ -91,13 +92,16 @@ def run_sql(data_dir: str, sql: str) -> pa.Table:
 
 def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
     """Compare two tables' types and rows in any order, with a tolerance for floats."""
-    assert actual.column_names == expected.column_names
-    assert actual.schema.types == expected.schema.types
+    assert _columns_of(actual) == _columns_of(expected)
     assert actual.num_rows == expected.num_rows
     for found, wanted in zip(_sorted_rows(actual), _sorted_rows(expected), strict=True):
         assert found == wanted or all(map(_close, found, wanted)), f"{found} != {wanted}"
 
 
+def _columns_of(table: pa.Table) -> str:
+    return from_arrow_schema(table.schema, prefer_timestamp_ntz=True).simpleString()
+
+
 def _sorted_rows(table: pa.Table) -> list[tuple]:
     rows = zip(*(column.to_pylist() for column in table.columns), strict=True)
     return sorted(rows, key=lambda row: repr([v for v in row if not isinstance(v, float)]))
