@@ -6,6 +6,7 @@ a character language model. All costs are in nats.
 """
 
 import math
+import re
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -49,6 +50,9 @@ UNDOUBLING_COST = 5.0
 SHORTENING_COST = 0.5
 # A doubled letter is worth decoding if it and the character after it together cost this much.
 _ODD_DOUBLE_COST = 12.0
+# No reading keeps more than eight of a run, and a longer one would only make the lattice larger.
+_ENDLESS_RUN = re.compile(r"((.)\2{7})\2+")
+_MAX_REMEMBERED_CHARS = 64
 _OTHER, _SPACER, _LETTER, _LOOKALIKE = range(4)
 _TEXT_END = "\0"
 _PADDING = _TEXT_END * ORDER
@@ -71,7 +75,8 @@ class Deobfuscator:
         joined = "".join([_PADDING, *plain, _PADDING]).lower()
         parts, done = [], len(_PADDING)
         for start, stop in self._suspect_stretches(code_points(joined)):
-            parts += joined[done:start], self._decoded(joined[start:stop])
+            decode = self._decoded if stop - start <= _MAX_REMEMBERED_CHARS else self.decode
+            parts += joined[done:start], decode(joined[start:stop])
             done = stop
         parts.append(joined[done:])
         return pa.array("".join(parts).split(_TEXT_END)[: len(texts)], pa.string())
@@ -80,7 +85,7 @@ class Deobfuscator:
         """The likeliest original of a lower-case stretch of text that begins and ends a word."""
         # For each context of the language model: the cheapest path's cost, and its text backwards.
         paths = {BOUNDARY: (0.0, None)}
-        for choices in [*lattice(stretch), [(" ", 0.0)]]:
+        for choices in [*lattice(_ENDLESS_RUN.sub(r"\1", stretch)), [(" ", 0.0)]]:
             extended = {}
             for output, channel_cost in choices:
                 for context, (cost, trail) in paths.items():

@@ -28,6 +28,7 @@ DISGUISES = {
     "l-o-s-3-r": "loser",
     "stu_pid": "stupid",
     "stuuuuupid": "stupid",
+    "st" + "u" * 100_000 + "pid": "stupid",
     "iddiot": "idiot",
     "m0000r0n": "moron",
     "worthle$$": "worthless",
