@@ -14,6 +14,7 @@ from millrace.frames import columns_except, fits_broadcast
 from millrace.llm.text import whole_text
 
 KEY = ("doc_id", "text_hash")
+_FILTER_WORDS = 1 << 21
 
 
 def text_hash(name: str = "text") -> Column:
@@ -36,6 +37,20 @@ def join_decisions(
     return joined.select("rows.*", *(f"decisions.{name}" for name in added))
 
 
+def possibly_among(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """All the rows whose key is ``wanted``, and as few others as a Bloom filter lets through.
+
+    This spares most texts a shuffle when few are wanted. The filter has a fixed number of bits, so
+    it can always be broadcast; with hundreds of millions of keys it just stops filtering.
+    """
+    key_hash = F.xxhash64(*KEY)
+    word = (F.shiftrightunsigned(key_hash, 6) % _FILTER_WORDS).alias("filter_word")
+    bit = F.lit([1 << place for place in range(63)] + [-(1 << 63)])[F.pmod(key_hash, F.lit(64))]
+    words = wanted.groupBy(word).agg(F.bit_or(bit).alias("filter_bits"))
+    probed = rows.select("*", word).join(F.broadcast(words), "filter_word")
+    return probed.where(F.col("filter_bits").bitwiseAND(bit) != 0).select(rows.columns)
+
+
 def wrapped(docs: DataFrame, *more: str) -> DataFrame:
     """Each row as one struct, ``document``, beside its key. No name inside it can clash."""
     return docs.select("doc_id", text_hash(), *more, F.struct("*").alias("document"))

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from millrace.frames import union_all
 from millrace.llm.batches import each_utf8
-from millrace.llm.corpus import KEY, join_decisions, keep_documents, text_hash
+from millrace.llm.corpus import KEY, join_decisions, keep_documents, possibly_among, text_hash
 from millrace.llm.groups import Total, with_group_totals
 from millrace.llm.text import ascii_lower, let, whole_text
 from millrace.operators.joins import skew_safe_join
@@ -146,7 +146,7 @@ class ExactDeduplicator:
     def _differing_groups(self, texts: DataFrame, members: DataFrame) -> DataFrame:
         """Chunks are all equal if the least equals the greatest, which a task finds as it reads."""
         return (
-            join_decisions(texts, members.select(*KEY, *_CLASS), "inner")
+            join_decisions(possibly_among(texts, members), members.select(*KEY, *_CLASS), "inner")
             .select(*_CLASS, F.inline(let(self._content(), self._chunks)))
             .groupBy(*_CLASS, "offset")
             .agg((F.min("chunk") != F.max("chunk")).alias("differs"))
