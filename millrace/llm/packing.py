@@ -10,7 +10,7 @@ from collections.abc import Iterator
 from functools import partial
 
 import pyarrow as pa
-from pyspark import TaskContext
+from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -38,7 +38,8 @@ def pack_documents(
     and ``offset``, without gaps from 0. Every input row is packed, a repeated one each time, and
     ids are only passed on. Equal sizes keep their input order, so places follow the partitioning.
     """
-    pack_partition = partial(_pack_partition, tokenizer=tokenizer, end_id=end_id, policy=policy)
+    shared = docs.sparkSession.sparkContext.broadcast({"definition": tokenizer})
+    pack_partition = partial(_pack_partition, tokenizer=shared, end_id=end_id, policy=policy)
     texts = docs.select(F.col("doc_id").cast("long"), valid_text().alias("text"))
     pieces = materialize(texts.mapInArrow(pack_partition, PIECE_SCHEMA))
     with working_folder(docs.sparkSession) as folder:
@@ -69,9 +70,12 @@ def assemble_sequences(pieces: DataFrame) -> DataFrame:
 
 
 def _pack_partition(
-    batches: Iterator[pa.RecordBatch], tokenizer: str, end_id: int, policy: BinPolicy
+    batches: Iterator[pa.RecordBatch], tokenizer: Broadcast, end_id: int, policy: BinPolicy
 ) -> Iterator[pa.RecordBatch]:
-    encoder, end = TextEncoder(tokenizer), packed_ids([end_id])
+    # A worker keeps its copy of a broadcast between tasks, and so the words that it has encoded.
+    if "encoder" not in tokenizer.value:
+        tokenizer.value["encoder"] = TextEncoder(tokenizer.value["definition"])
+    encoder, end = tokenizer.value["encoder"], packed_ids([end_id])
     pieces = (
         piece
         for batch in batches

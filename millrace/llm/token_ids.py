@@ -9,7 +9,7 @@ from tokenizers import Tokenizer
 
 ID_BYTES = 4
 TOKENIZER_DIR_VARIABLE = "TOKENIZER_DIR"
-_MAX_REMEMBERED_WORDS = 700_000
+_MAX_REMEMBERED_WORDS = 1_000_000
 _MAX_REMEMBERED_BYTES = 64
 # Latin and Russian letters: composing accents changes none, and each lower-cases to one other.
 _LETTERS = "A-Za-zÀ-ÖØ-öø-ÿЁА-яё"
@@ -35,7 +35,7 @@ def packed_ids(ids: list[int]) -> bytes:
 
 
 class TextEncoder(dict):
-    """Gives exactly the tokenizer's ids, without special tokens added. Make one per task.
+    """Gives exactly the tokenizer's ids, without special tokens added. Make one per worker.
 
     Most words of a corpus have occurred before. For a tokenizer that lower-cases and splits at
     white space and punctuation, each distinct word is therefore encoded once and remembered. A
@@ -63,8 +63,10 @@ class TextEncoder(dict):
         return packed_ids(self._tokenizer.encode(data.decode(), add_special_tokens=False).ids)
 
     def _encode_words(self, data: bytes) -> bytes:
+        # Common words turn up first, so the newest entries are those least likely to be missed.
         if len(self) > _MAX_REMEMBERED_WORDS:
-            self.clear()
+            for _ in range(len(self) // 4):
+                self.popitem()
         return b"".join(map(self.__getitem__, data.split()))
 
     def __missing__(self, word: bytes) -> bytes:
