@@ -45,6 +45,9 @@ LOOKALIKES = {
 SPACERS = " .-_~\N{SOFT HYPHEN}\N{ZERO WIDTH SPACE}"
 SUBSTITUTION_COST = 1.5
 SPACER_COST = 1.0
+# A gap such as " - " is one disguise, so its further spacers cost little.
+WIDER_GAP_COST = 0.1
+_MAX_GAP_CHARS = 3
 # A doubled letter is usually meant; three in a row rarely are.
 UNDOUBLING_COST = 5.0
 SHORTENING_COST = 0.5
@@ -111,10 +114,9 @@ class Deobfuscator:
         """The words, and runs of spaced letters, whose lattice may hold a better reading."""
         kinds = self._kinds.take(points, mode="clip")
         letter, glyph = kinds == _LETTER, kinds >= _LETTER
-        alone = glyph & ~_before(glyph) & ~_after(glyph)
-        between = (kinds == _SPACER) & _before(glyph) & _after(glyph)
-        gap = between & _before(alone) & _after(alone)
-        bridge = gap & (np.roll(gap, 2) | np.roll(gap, -2)) | between & (points != ord(" "))
+        spacer = kinds == _SPACER
+        bridge = spacer & _before(glyph) & _after(glyph) & (points != ord(" "))
+        bridge[_gaps_of_spaced_words(glyph, spacer)] = True
         # After a word, "!", "*" and three of anything are decoration rather than letters.
         trailing = np.flatnonzero((kinds == _LOOKALIKE) & _before(letter))
         is_mark = np.isin(points[trailing], code_points("!*"))
@@ -143,13 +145,24 @@ def lattice(stretch: str) -> Iterator[list[tuple[str, float]]]:
         choices = [(character, 0.0)]
         choices += [(letter, SUBSTITUTION_COST + math.log(len(letters))) for letter in letters]
         if character in SPACERS or character == "*":
-            choices.append(("", SPACER_COST))
+            widens_gap = character != "*" and place > 0 and stretch[place - 1] in SPACERS
+            choices.append(("", WIDER_GAP_COST if widens_gap else SPACER_COST))
         elif place and character == stretch[place - 1]:
             in_long_run = character * 3 in stretch[max(place - 2, 0) : place + 2]
             choices.append(("", SHORTENING_COST if in_long_run else UNDOUBLING_COST))
         yield choices
 
 
+def _gaps_of_spaced_words(glyph: np.ndarray, spacer: np.ndarray) -> np.ndarray:
+    """The places of the spacers between three or more glyphs in a row that each stand alone."""
+    lone = np.flatnonzero(glyph & ~_before(glyph) & ~_after(glyph))
+    widths = np.diff(lone) - 1
+    # One row per gap. That of a narrow gap repeats its last place.
+    places = lone[:-1, None] + np.minimum(np.arange(1, _MAX_GAP_CHARS + 1), widths[:, None])
+    is_gap = np.pad((widths <= _MAX_GAP_CHARS) & spacer[places].all(axis=1), 1)
+    return places[is_gap[1:-1] & (is_gap[:-2] | is_gap[2:])].ravel()
+
+
 def _before(values: np.ndarray) -> np.ndarray:
     return np.roll(values, 1)
 

@@ -24,6 +24,10 @@ DISGUISES = {
     "$tup1d": "stupid",
     "st*pid": "stupid",
     "m o r o n": "moron",
+    "m  o  r  o  n": "moron",
+    "i. d. i. o. t": "idiot",
+    "s - 7 - u - p - 1 - d": "stupid",
+    "l o  s - e.r": "loser",
     "m.0.r.0.n": "moron",
     "l-o-s-3-r": "loser",
     "stu_pid": "stupid",
@@ -52,7 +56,9 @@ def text_cost(text, costs):
     return costs[char_model.gram_numbers(columns)].sum()
 
 
-@pytest.mark.parametrize("stretch", ["1d10t", "m.0.r.0n", "l*s3rrr", "a b c", "7h3", "b2b", "xx1"])
+@pytest.mark.parametrize(
+    "stretch", ["1d10t", "m.0.r.0n", "l*s3rrr", "a b c", "t - h. 3", "7h3", "b2b", "xx1"]
+)
 def test_viterbi_finds_the_cheapest_of_all_paths(model, stretch):
     readings = {}
     for path in product(*lattice(stretch)):
@@ -65,6 +71,7 @@ def test_viterbi_finds_the_cheapest_of_all_paths(model, stretch):
 
 def test_disguises_are_undone_and_plain_text_is_left_alone(spark, model):
     plain = [prose(1000, 300), "a little better!! in 2024, $15 + 30% *** good***", ""]
+    plain += ["steps 1. 2. 3. follow", "plan a - b", "m    o    r    o    n"]
     expected = {f"The {shown} was": f"the {meant} was" for shown, meant in DISGUISES.items()}
     expected |= {text: text for text in plain}
     docs = corpus(spark, enumerate(expected))
