@@ -3,6 +3,7 @@
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -11,6 +12,7 @@ from millrace.session import is_local
 from millrace.storage.folder import PROCESS_TOKEN, Folder, unique_name
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+_SCOPE: ContextVar[Folder | None] = ContextVar("scratch_scope", default=None)
 
 
 def _scratch_root(spark: SparkSession) -> Folder:
@@ -26,7 +28,7 @@ def _scratch_root(spark: SparkSession) -> Folder:
 
 def scratch_folder(spark: SparkSession) -> Folder:
     """A new, unused folder under the shared one."""
-    return _scratch_root(spark) / unique_name()
+    return (_SCOPE.get() or _scratch_root(spark)) / unique_name()
 
 
 def clear_scratch(spark: SparkSession) -> None:
@@ -58,6 +60,17 @@ def working_folder(spark: SparkSession) -> Iterator[Folder]:
         folder.discard()
 
 
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Delete every intermediate result made inside the block when it ends. Earlier ones stay."""
+    with working_folder(spark) as folder:
+        outer = _SCOPE.set(folder)
+        try:
+            yield
+        finally:
+            _SCOPE.reset(outer)
+
+
 @contextmanager
 def staged(rows: DataFrame) -> Iterator[DataFrame]:
     """A written copy of a frame for several actions to read, deleted when the block ends."""

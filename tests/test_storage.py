@@ -285,3 +285,14 @@ def test_records_are_found_without_listing_and_never_replaced(warehouse):
         assert RecordLog(warehouse.root).last() == {"n": number}
     with pytest.raises(FileExistsError):
         writer.append({}, number=19)
+
+
+def test_a_scope_deletes_its_own_intermediate_results_and_no_others(spark):
+    earlier = scratch.materialize(spark.range(3))
+    with pytest.raises(ZeroDivisionError), scratch.scratch_scope(spark):
+        inner = Folder(spark, scratch.materialize(earlier).inputFiles()[0])
+        assert inner.exists()
+        raise ZeroDivisionError
+    later = scratch.materialize(earlier)
+    assert not inner.exists()
+    assert bag(later) == bag(earlier) == bag([(0,), (1,), (2,)])
