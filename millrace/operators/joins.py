@@ -89,7 +89,8 @@ def _salted(left: DataFrame, right: DataFrame, is_hot: Column) -> tuple[DataFram
     salts = _SALTS_PER_TASK * shuffle_partitions(left.sparkSession)
     # Hot rows are dealt out in turn, which also splits a group of equal rows. Sorting them first,
     # as repartition does, makes a retried task deal the same rows to the same salts.
-    content = F.xxhash64(*(comparable(left, name) for name in left.columns))
+    # Spark hashes no maps, however deeply they are nested, so those columns count by their JSON.
+    content = F.xxhash64(*(F.to_json(n) if "map<" in kind else n for n, kind in left.dtypes))
     in_turn = (F.monotonically_increasing_id() % salts).cast("int")
     dealt = left.sortWithinPartitions(F.when(is_hot, content)).withColumn(
         _SALT, F.when(is_hot, in_turn).otherwise(0)

@@ -44,21 +44,25 @@ def count_rule_violations(rows: DataFrame, contract: DataContract) -> DataFrame:
 def evaluate_checks(rows: DataFrame, contract: DataContract, as_of: datetime) -> DataFrame:
     """One row per check: ``observed``, ``threshold``, ``severity`` and whether it ``passed``.
 
-    A check with nothing to measure observes null and does not pass.
+    A check with nothing to measure observes null and does not pass. Each check is a scalar
+    subquery, and Catalyst merges all that neither group nor filter the rows into one scan.
     """
-    shared_pass, own_passes = [], []
-    for name, check in contract.checks.items():
-        if check.kind == "sql":
-            own_passes.append(
-                as_rows(run_check_sql(rows, check.sql), [_verdict(name, check, F.max("n"))])
-            )
-        elif check.kind == "uniqueness":
-            share = F.try_divide(F.count("*"), F.sum("count"))
-            per_key = rows.groupBy(*check.columns).count()
-            own_passes.append(as_rows(per_key, [_verdict(name, check, share)]))
-        else:
-            shared_pass.append(_verdict(name, check, _column_measure(check, contract, as_of)))
-    return union_all(own_passes + ([as_rows(rows, shared_pass)] if shared_pass else []))
+    observed = [_measurement(rows, check, contract, as_of) for check in contract.checks.values()]
+    one_row = rows.sparkSession.range(0, 1, numPartitions=1)
+    verdicts = map(_verdict, contract.checks, contract.checks.values(), observed)
+    return one_row.select(F.array(*verdicts).alias("verdicts")).select(F.inline("verdicts"))
+
+
+def _measurement(rows: DataFrame, check: Check, contract: DataContract, as_of: datetime) -> Column:
+    if check.kind == "sql":
+        measured = run_check_sql(rows, check.sql)
+    elif check.kind == "uniqueness":
+        per_key = rows.groupBy(*check.columns).count()
+        measured = per_key.agg(F.try_divide(F.count("*"), F.sum("count")))
+    else:
+        measured = rows.agg(_column_measure(check, contract, as_of))
+    # Of several rows from a custom query the largest counts. Only plans of one shape are merged.
+    return measured.toDF("n").agg(F.max("n")).scalar()
 
 
 def _column_measure(check: Check, contract: DataContract, as_of: datetime) -> Column:

@@ -3,11 +3,13 @@
 import re
 import subprocess
 import sys
+from datetime import datetime
 
 import pytest
 from pyspark import cloudpickle
 from pyspark.sql import functions as F
 
+from millrace.datasets import read_dataset
 from millrace.keyvalue.dynamodb import DynamoDbStore
 from millrace.keyvalue.folder_store import FolderStore
 from millrace.keyvalue.store import Backoff
@@ -19,6 +21,8 @@ from millrace.plans.changes.source import portfolio_history
 from millrace.plans.customers import cleaning
 from millrace.plans.monitoring import contract_reports, profiles, service_levels
 from millrace.plans.portfolio import analytics, commercial, loads
+from millrace.quality.checks import evaluate_checks
+from millrace.quality.contract import portfolio_contract
 from millrace.session import overridden
 from millrace.sources.live_api import PagedApi
 from millrace.sources.versioned import VersionedSource
@@ -162,3 +166,18 @@ def test_workers_need_no_installation_of_the_package():
 def test_many_copies_of_one_row_are_emitted_by_many_tasks(spark):
     with overridden(spark, {TASK_ROWS_SETTING: "100"}):
         assert largest_task_share(repeat_rows(spark.sql("SELECT 'x' AS v, 8000 AS n"), "n")) < 0.2
+
+
+def test_hot_rows_with_nested_maps_are_spread_too(spark, as_if_huge):
+    rows = spark.range(2000).selectExpr("0L AS k", "struct(map('id', id) AS tags) AS details")
+    with overridden(spark, NO_MERGING_OF_SMALL_TASKS):
+        joined = skew_safe_join(rows, spark.range(1).toDF("k"), ["k"], "inner")
+        assert largest_task_share(joined) < 0.5
+    assert sorted(row.details.tags["id"] for row in joined.collect()) == list(range(2000))
+
+
+def test_custom_checks_share_the_scan_of_the_column_checks(spark, sample_dir):
+    feed = read_dataset(spark, sample_dir, "portfolio_feed")
+    verdicts = evaluate_checks(feed, portfolio_contract(), datetime(2025, 7, 1))
+    # Only the check of the key, which has to group the rows, reads the table again.
+    assert len(set(re.findall("ReadSchema: (.*)", physical_plan(verdicts)))) == 2

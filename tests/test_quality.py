@@ -12,7 +12,7 @@ from millrace.datasets import read_dataset
 from millrace.frames import small_frame
 from millrace.plans.monitoring import contract_reports, profiles, service_levels, sql
 from millrace.quality.audit import audit_contract
-from millrace.quality.checks import count_rule_violations
+from millrace.quality.checks import count_rule_violations, evaluate_checks
 from millrace.quality.contract import DataContract, portfolio_contract
 from millrace.run import Status
 from millrace.storage.schema import SchemaError
@@ -218,3 +218,19 @@ def test_alerts_find_planted_anomalies_but_not_weekends_or_noise(spark):
     alerts = service_levels.unusual_deliveries(feed, portfolio_contract())
     expected = [(day, metric) for day, (metric, _) in planted.items()]
     assert bag(alerts.select("received_day", "metric")) == bag(expected)
+
+
+def test_a_custom_check_observes_the_largest_of_its_rows_or_null(spark):
+    queries = {
+        "several": "SELECT count(*) FROM dataset GROUP BY at",
+        "none": "SELECT 1 FROM dataset WHERE at = 'never'",
+        "filtered": "SELECT count(*) FROM dataset WHERE at = 'noon'",
+        "whole": "SELECT count(*) FROM dataset",
+    }
+    checks = {name: {"kind": "sql", "sql": text, "threshold": 2} for name, text in queries.items()}
+    contract = DataContract.from_document(DOCUMENT | {"checks": checks})
+    rows = small_frame(spark, [("dawn",), ("dawn",), ("noon",)], "at string")
+    verdicts = evaluate_checks(rows, contract, datetime(2025, 7, 1))
+    assert bag(verdicts.select("check_name", "observed", "passed")) == bag(
+        [("several", 2, True), ("none", None, False), ("filtered", 1, True), ("whole", 3, False)]
+    )
