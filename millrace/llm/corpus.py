@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 
 from millrace.frames import columns_except, fits_broadcast
 from millrace.llm.text import whole_text
+from millrace.operators.joins import skew_safe_join
+from millrace.operators.skew import hot_key_test, one_each
 
 KEY = ("doc_id", "text_hash")
 _FILTER_WORDS = 1 << 21
@@ -23,14 +25,28 @@ def text_hash(name: str = "text") -> Column:
 
 
 def join_decisions(
-    rows: DataFrame, decisions: DataFrame, how: str, keys: Sequence[str] = KEY
+    rows: DataFrame,
+    decisions: DataFrame,
+    how: str,
+    keys: Sequence[str] = KEY,
+    chosen_from: DataFrame | None = None,
 ) -> DataFrame:
     """Join narrow ``decisions``, one per key, to rows that may hold long texts. Nulls are equal.
 
     If the decisions pass the size check they are broadcast and no text moves. Otherwise the texts
     are shuffled once and streamed past a hash table, never sorted.
+
+    A document repeated too often for one task, such as many copies without an id, is salted. Only
+    the ids, which are the first key, are read to rule that out. If ``rows`` is a costly selection,
+    they are read from the frame that it was ``chosen_from``.
     """
-    side = F.broadcast(decisions) if fits_broadcast(decisions) else decisions.hint("shuffle_hash")
+    if fits_broadcast(decisions):
+        side = F.broadcast(decisions)
+    else:
+        side, everyone = decisions.hint("shuffle_hash"), chosen_from or rows
+        if (has_hot_id := hot_key_test(everyone, keys[:1])) is not None:
+            suspects = one_each(everyone.where(has_hot_id).select(*keys))
+            return skew_safe_join(rows, side, keys, how, nulls_match=True, counts=suspects)
     same_key = [F.col(f"rows.{key}").eqNullSafe(F.col(f"decisions.{key}")) for key in keys]
     added = [] if how == "left_semi" else columns_except(decisions, *keys)
     joined = rows.alias("rows").join(side.alias("decisions"), same_key, how)

@@ -145,8 +145,9 @@ class ExactDeduplicator:
 
     def _differing_groups(self, texts: DataFrame, members: DataFrame) -> DataFrame:
         """Chunks are all equal if the least equals the greatest, which a task finds as it reads."""
+        suspects = possibly_among(texts, members)
         return (
-            join_decisions(possibly_among(texts, members), members.select(*KEY, *_CLASS), "inner")
+            join_decisions(suspects, members.select(*KEY, *_CLASS), "inner", chosen_from=texts)
             .select(*_CLASS, F.inline(let(self._content(), self._chunks)))
             .groupBy(*_CLASS, "offset")
             .agg((F.min("chunk") != F.max("chunk")).alias("differs"))
