@@ -5,6 +5,10 @@ works on all that the stage before it kept. All but the last return the columns
 A null text counts as empty, no rows give no rows, and any further columns are dropped.
 """
 
+import argparse
+import json
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,7 +20,9 @@ from millrace.llm.simhash import SimHashDeduplicator
 from millrace.llm.tables import on_all_cores, read_table, training_labels
 from millrace.llm.token_ids import read_tokenizer
 from millrace.llm.toxicity import ToxicityTrainer
-from millrace.storage.scratch import materialize, scratch_folder
+from millrace.session import build_session
+from millrace.storage.folder import Folder, RecordLog, unique_name
+from millrace.storage.scratch import counted, materialize, scratch_folder, scratch_scope
 
 DOCUMENT_COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
@@ -76,5 +82,44 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
+def run_resumably(spark: SparkSession, sf_dir: str, output_dir: str) -> list[dict]:
+    """Apply the stages that ``output_dir`` still lacks, and give each one's path and row count.
+
+    A stage is recorded only once its result is complete, so a job that died goes on from its last
+    finished stage. Results are kept, while a stage's working files are deleted as it ends. The
+    input must not change between attempts, and a folder begun for another input is refused.
+    """
+    output, source = Folder(spark, output_dir), Folder(spark, sf_dir).uri()
+    finished = RecordLog(output / "finished")
+    docs, records = read_table(spark, sf_dir, "documents"), []
+    for number, (name, stage) in enumerate(STAGES, start=1):
+        if len(finished) < number:
+            path = (output / name / unique_name()).uri()
+            with scratch_scope(spark):
+                rows, written = counted(stage(spark, docs, sf_dir))
+                rows.write.parquet(path)
+            finished.append({"input": source, "stage": name, "path": path, **written.get}, number)
+        record = finished.get(number)
+        if (record["input"], record["stage"]) != (source, name):
+            raise ValueError(f"{output_dir} holds stage {record['stage']} of {record['input']}")
+        docs = spark.read.parquet(record["path"])
+        records.append(record)
+    return records
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Run or resume the pipeline, and print the record of each stage as JSON."""
+    parser = argparse.ArgumentParser(description="Turn raw documents into training sequences.")
+    parser.add_argument("data_dir", help="holds documents.parquet and labels.parquet")
+    parser.add_argument("output_dir", help="gets each stage's result; name it again to resume")
+    given = parser.parse_args(arguments)
+    spark = build_session("corpus-pipeline")
+    print(json.dumps(run_resumably(spark, given.data_dir, given.output_dir)))
+
+
 def _documents(docs: DataFrame) -> DataFrame:
     return on_all_cores(docs).select(DOCUMENT_COLUMNS)
+
+
+if __name__ == "__main__":
+    main()

@@ -1,7 +1,9 @@
 """The corpus pipeline, stage by stage and as a whole."""
 
+import json
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
@@ -46,6 +48,40 @@ def test_no_documents_give_no_pieces(spark, empty_corpus_dir):
     assert {"doc_id", "ids", "sequence_id", "offset"} < set(pieces.columns)
 
 
+def test_a_job_that_died_goes_on_from_its_last_finished_stage(
+    spark, sample_corpus_dir, tmp_path, monkeypatch, capsys
+):
+    def broken(spark, docs, sf_dir):
+        return docs.withColumn("text", F.raise_error("the job dies").cast("string"))
+
+    stages, arguments = corpus_pipeline.STAGES, [sample_corpus_dir, str(tmp_path / "the output")]
+    failing = [(name, broken) for name, _ in stages]
+    content = ["doc_id", "piece", "ids_crc32"]
+    uninterrupted = corpus_pipeline.run(spark, sample_corpus_dir).select(content)
+
+    monkeypatch.setattr(corpus_pipeline, "build_session", lambda name: spark)
+    monkeypatch.setattr(corpus_pipeline, "STAGES", stages[:2] + failing[2:])
+    with pytest.raises(Exception, match="the job dies"):
+        corpus_pipeline.main(arguments)
+    monkeypatch.setattr(corpus_pipeline, "STAGES", failing[:2] + stages[2:])
+    corpus_pipeline.main(arguments)
+
+    records = json.loads(capsys.readouterr().out)
+    pieces = spark.read.parquet(records[-1]["path"])
+    assert [record["stage"] for record in records] == [name for name, _ in stages]
+    assert bag(pieces.select(content)) == bag(uninterrupted)
+    assert records[-1]["rows"] == pieces.count() > 0
+
+
+def test_the_output_of_another_input_is_refused(
+    spark, empty_corpus_dir, sample_corpus_dir, tmp_path
+):
+    records = corpus_pipeline.run_resumably(spark, empty_corpus_dir, str(tmp_path))
+    assert [record["rows"] for record in records] == [0] * len(corpus_pipeline.STAGES)
+    with pytest.raises(ValueError, match="holds stage toxicity"):
+        corpus_pipeline.run_resumably(spark, sample_corpus_dir, str(tmp_path))
+
+
 def test_a_group_with_most_of_the_rows_gets_its_totals_in_many_tasks(spark, as_if_huge):
     rows = spark.range(30_000).selectExpr("id", "if(id % 10 > 0, -1, id) AS k")
     settings = {
