@@ -34,7 +34,7 @@ PATTERNED = [
 
 def known_spans(text):
     found = [
-        (match.start(group), place, kind, match.end(group))
+        (match.start(), place, kind, match.end())
         for place, (kind, pattern, group, least) in enumerate(RULES)
         for match in pattern.finditer(text or "")
         if len(match[group]) >= least
@@ -67,6 +67,13 @@ def test_the_report_matches_plain_regular_expressions(spark, corpus_dir):
         assert [span for span in row.spans.split(",") if span and "random" not in span] == listed
 
 
+def test_an_assignment_spans_its_name_too_but_only_its_value_must_be_long(spark):
+    texts = ["é password = 'made-up-1'", "password = 'made-up'", "token=" + "a" * 32]
+    found = SecretScanner().scan(corpus(spark, enumerate(texts)))
+    spans = found.select("doc_id", F.inline("spans")).where("kind != 'random'")
+    assert bag(spans) == bag([(0, "assign", 2, 23), (2, "assign", 0, 38), (2, "hex", 6, 38)])
+
+
 def test_spans_of_tangled_and_very_many_secrets_are_exact(spark):
     dice = random.Random(5)
     parts = [
