@@ -16,6 +16,7 @@ from millrace.plans.coverage.cleaning import (
     year_month,
 )
 from millrace.run import JobReport, Run, Status, report
+from millrace.session import small_python_batches
 from millrace.sources.pages import Pulls, field_types
 from millrace.storage.scratch import staged
 from millrace.storage.table import Table
@@ -49,7 +50,8 @@ def _load(rows: DataFrame, pulls: Pulls, target: Table, failed_pulls: Table) ->
         failures = failed_pulls.append(audit.where(failed))
         extracted = audit.where(~failed).agg(F.sum("record_count")).first()[0]
     every_pull_failed = failures > 0 and extracted is None
-    loaded = 0 if every_pull_failed and target.exists() else target.overwrite(rows)
+    with small_python_batches(rows.sparkSession):
+        loaded = 0 if every_pull_failed and target.exists() else target.overwrite(rows)
     return report(
         target.name,
         status=Status.FAILED if every_pull_failed else Status.OK,

@@ -1,6 +1,8 @@
 """Fixtures that the tests share."""
 
+import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from millrace.session import overridden
 from millrace.storage.scratch import clear_scratch
@@ -34,6 +36,22 @@ def either_size(request, spark):
         yield
 
 
+@pytest.fixture
+def small_udf_batches_only(monkeypatch):
+    """Makes an Arrow function fail if it is handed more than 4 MB at once."""
+    arrow_udf = F.arrow_udf
+
+    def guarded_udf(function, return_type):
+        def guarded(values: pa.Array) -> pa.Array:
+            if values.nbytes > 4_000_000:
+                raise ValueError(f"a batch of {values.nbytes} bytes")
+            return function(values)
+
+        return arrow_udf(guarded, return_type)
+
+    monkeypatch.setattr(F, "arrow_udf", guarded_udf)
+
+
 @pytest.fixture(scope="session")
 def sample_dir():
     return scale_dir("sf0.01")

@@ -1,5 +1,10 @@
 """Unpacking API pages, with the expected values written out by hand."""
 
+import pytest
+from pyspark.sql import functions as F
+
+from millrace.plans.coverage.ingest import land_records, refresh_clean_table
+from millrace.run import Run
 from millrace.sources.pages import Pulls, field_types
 from tests.support import bag, table_of
 
@@ -38,3 +43,29 @@ def test_every_number_counts_as_a_number_and_only_objects_as_records(spark):
 def test_a_pull_that_the_page_limit_ends_early_is_counted(spark):
     full, short = (responses(spark, ["{}", "{}"], page_size) for page_size in (2, 3))
     assert [Pulls(full, 1).cut_short(), Pulls(short, 1).cut_short()] == [1, 0]
+
+
+@pytest.fixture
+def long_pages(spark):
+    """Sixty pulls of one page of 200 kB each, all in one task."""
+    body = F.format_string(
+        '{"data": [{"fund": "%d", "filler": "%s"}]}', "id", F.repeat(F.lit("x"), 200_000)
+    )
+    fixed = responses(spark, []).drop("response_id", "pull_id", "response_body")
+    varying = {"response_id": F.col("id"), "pull_id": F.col("id"), "response_body": body}
+    pages = spark.range(60, numPartitions=1).crossJoin(F.broadcast(fixed))
+    return pages.withColumns(varying).drop("id")
+
+
+def test_loads_parse_few_bodies_at_a_time(long_pages, warehouse, small_udf_batches_only):
+    pulls, failed = Pulls(long_pages), warehouse.table("failed")
+    raw, clean = warehouse.table("raw"), warehouse.table("clean")
+    land_records(pulls, raw, failed)
+    refresh_clean_table(pulls, clean, failed, Run())
+    for table in (raw, clean):
+        assert bag(table.read().select("fund")) == bag([(str(number),) for number in range(60)])
+
+
+def test_field_types_are_counted_on_few_bodies_at_a_time(long_pages, small_udf_batches_only):
+    expected = [("fund", "string", 60, 60, True), ("filler", "string", 60, 60, False)]
+    assert bag(field_types(long_pages, ["fund"])) == bag(expected)
