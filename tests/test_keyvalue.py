@@ -2,6 +2,7 @@
 
 import gzip
 import json
+import random
 from dataclasses import dataclass, field
 from datetime import datetime
 from decimal import Decimal
@@ -141,6 +142,40 @@ def test_puts_deletes_and_emptying_use_the_key_names_of_the_store(spark, warehou
     assert loader.truncate().counts == {"deleted": 2}
 
 
+def test_a_scan_does_not_hold_its_whole_segment(tmp_path):
+    store = FolderStore(tmp_path.as_uri(), segments=1)
+    for page in range(40):
+        keys = {"pk": [str(page)] * 50, "sk": list(map(str, range(50)))}
+        items = pa.record_batch(keys | {"payload": [bytes(10_000)] * 50})
+        store.put(items)
+    idle, scanned = pa.total_allocated_bytes(), 0
+    for page in store.scan(0, items.schema):
+        scanned += len(page)
+        assert pa.total_allocated_bytes() - idle < 10 * items.nbytes
+    assert scanned == 2000
+
+
+@pytest.mark.parametrize("keys_per_pass", [7, 1000])
+def test_a_scan_finds_the_last_request_of_each_key_in_any_number_of_passes(tmp_path, keys_per_pass):
+    store = FolderStore(tmp_path.as_uri(), segments=2, keys_per_pass=keys_per_pass)
+    schema = pa.schema({"pk": pa.string(), "sk": pa.string(), "step": pa.int64()})
+    # Keys such as ("1", "11") and ("11", "1") have the same hash.
+    all_keys = [(pk, sk) for pk in ("1", "11", "4", "é") for sk in ("1", "11", "4", "é")]
+    dice, expected = random.Random(1), {}
+    for step in range(20):
+        keys = dice.choices(all_keys, k=5)
+        requests = pa.record_batch([*map(list, zip(*keys, strict=True)), [step] * 5], schema=schema)
+        if step % 3:
+            store.put(requests)
+            expected |= dict.fromkeys(keys, step)
+        else:
+            store.delete(requests.select(["pk", "sk"]))
+            expected = {key: value for key, value in expected.items() if key not in keys}
+    pages = [page for segment in range(2) for page in store.scan(segment, schema)]
+    found = [item.values() for page in pages for item in page.to_pylist()]
+    assert bag(found) == bag([(*key, step) for key, step in expected.items()])
+
+
 def test_a_load_fails_once_its_attempts_are_used_up(spark, warehouse):
     items = small_frame(spark, [("p", str(number), None) for number in range(40)], ITEM)
     with pytest.raises(Exception, match="throttling"):
