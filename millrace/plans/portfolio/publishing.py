@@ -22,6 +22,9 @@ from millrace.storage.scratch import counted, scratch_folder
 from millrace.storage.table import Table
 from millrace.storage.warehouse import Warehouse
 
+# One task has to read a whole gzip file, so a large day is cut into several.
+_TEXT_FILE_OPTIONS = {"maxRecordsPerFile": 1_000_000, "zlib.compress.level": "BEST_SPEED"}
+
 
 def publishing_contract() -> DataContract:
     """The portfolio contract, but admitting the longer customer ids issued after CUST-99999."""
@@ -53,19 +56,24 @@ def publish_portfolio(
     )
 
 
-def export_by_day(feed: DataFrame, path: str) -> DataFrame:
+def export_by_day(feed: DataFrame, path: str, text_compression: str = "gzip") -> DataFrame:
     """Export the feed under ``path`` in every file format; return totals read from the files.
 
     Only the first export shuffles the rows into days. The others are written from its files.
+    Plain CSV and JSON are many times the size of the Parquet files, so they are compressed unless
+    ``text_compression`` is 'none'.
     """
     dated, by_day = with_received_day(feed), ["received_day"]
 
-    def exported(rows: DataFrame, file_format: str) -> DataFrame:
-        write_files(rows, f"{path}/{file_format}", file_format, by_day)
+    def exported(rows: DataFrame, file_format: str, **options: object) -> DataFrame:
+        write_files(rows, f"{path}/{file_format}", file_format, by_day, **options)
         return read_files(feed.sparkSession, f"{path}/{file_format}", file_format, dated.schema)
 
     parquet = exported(dated.hint("rebalance", *by_day), "parquet")
-    found = {"parquet": parquet, "csv": exported(parquet, "csv"), "json": exported(parquet, "json")}
+    found = {"parquet": parquet} | {
+        name: exported(parquet, name, compression=text_compression, **_TEXT_FILE_OPTIONS)
+        for name in ("csv", "json")
+    }
     reason = F.col("eligibility_reason")
     return (
         union_all(rows.withColumn("file_format", F.lit(name)) for name, rows in found.items())

@@ -1,5 +1,6 @@
 """Exact round trips through files, a database and the error log."""
 
+import gzip
 import json
 from datetime import datetime
 from decimal import Decimal
@@ -13,6 +14,7 @@ from millrace.datasets import read_dataset
 from millrace.frames import small_frame
 from millrace.plans.coverage.delivery import error_quarantine_log
 from millrace.plans.customers.cleaning import failed_step_log
+from millrace.plans.portfolio.publishing import export_by_day
 from millrace.session import overridden
 from millrace.sinks.database import replace_database_table
 from millrace.sinks.error_log import StepGuard
@@ -20,7 +22,7 @@ from millrace.sinks.files import write_files
 from millrace.sinks.rejects import divert_rejects
 from millrace.sources.database import SETTINGS_PREFIX, Database, read_database_table
 from millrace.sources.files import read_files
-from tests.support import bag
+from tests.support import bag, table_of
 
 # Made-up texts that trip up naive quoting.
 TEXTS = [None, "", " ", "a\r\nb", "\r", "\n", "x\\", '"', "''", 'a"b,c', "\\N", "#x", "null", "é🚚"]
@@ -41,6 +43,26 @@ def test_files_give_back_every_value_and_replace_an_earlier_export(spark, tmp_pa
     assert bag(read_files(spark, path, file_format, SCHEMA)) == bag(rows)
 
 
+@pytest.mark.parametrize(
+    ("options", "suffix", "unpack"),
+    [({}, ".gz", gzip.decompress), ({"text_compression": "none"}, "", bytes)],
+)
+def test_daily_text_exports_are_gzip_unless_asked_plain(spark, tmp_path, options, suffix, unpack):
+    updates = [{"update_id": n, "received_at": datetime(2025, 6, 1, 12)} for n in range(50)]
+    feed = table_of(spark, "portfolio_feed", *updates)
+    totals = export_by_day(feed, str(tmp_path), **options).select("file_format", "row_count")
+    assert bag(totals) == bag([("parquet", 50), ("csv", 50), ("json", 50)])
+
+    def lines(file_format):
+        (file,) = tmp_path.glob(f"{file_format}/received_day=2025-06-01/*.{file_format}{suffix}")
+        return unpack(file.read_bytes()).decode().splitlines()
+
+    header, *rows = lines("csv")
+    assert header == ",".join(feed.columns)
+    assert sorted(int(row.split(",")[0]) for row in rows) == list(range(50))
+    assert sorted(json.loads(row)["update_id"] for row in lines("json")) == list(range(50))
+
+
 def test_a_csv_header_that_defies_the_schema_fails_the_read(spark, tmp_path):
     (tmp_path / "swapped.csv").write_text("b,a\n1,2\n")
     with pytest.raises(Exception, match="header does not conform"):
