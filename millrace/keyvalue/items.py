@@ -1,7 +1,7 @@
 """Compressing the payloads of items and measuring items against the store's size limit."""
 
 import zlib
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -16,6 +16,7 @@ MAX_ITEM_BYTES = 389_120
 PAYLOAD = "payload"
 _GZIP_LEVEL = 9
 _GZIP_CONTAINER = 16 + zlib.MAX_WBITS
+_UNPACKED_PAGE_BYTES = 2 * 1024 * 1024
 
 
 def _compress(values: pa.Array) -> pa.Array:
@@ -26,12 +27,12 @@ def _compress(values: pa.Array) -> pa.Array:
     return pa.array(packed, pa.binary())
 
 
+def _gunzip(value: bytes | None) -> bytes | None:
+    return None if value is None else zlib.decompress(value, _GZIP_CONTAINER)
+
+
 def _decompress(values: pa.Array) -> pa.Array:
-    unpacked = [
-        None if value is None else zlib.decompress(value, _GZIP_CONTAINER)
-        for value in values.to_pylist()
-    ]
-    return pa.array(unpacked, pa.binary())
+    return pa.array([_gunzip(value) for value in values.to_pylist()], pa.binary())
 
 
 def gzip_text(text: Column) -> Column:
@@ -55,6 +56,24 @@ def pack_items(rows: DataFrame, attributes: Sequence[str], payload: str = PAYLOA
     return rows.withColumn("item_bytes", sum(sizes, F.lit(0)))
 
 
+def unpack_items(page: pa.RecordBatch, payload: str = PAYLOAD) -> Iterator[pa.RecordBatch]:
+    """The items with their payload, if they have one, decompressed, a few megabytes at a time.
+
+    A payload can be a thousand times its stored size, so even a small page has to be divided.
+    """
+    if payload not in page.schema.names:
+        yield page
+        return
+    place, values, size = page.schema.get_field_index(payload), [], 0
+    for end, packed in enumerate(page[payload], 1):
+        values.append(_gunzip(packed.as_py()))
+        size += len(values[-1] or b"")
+        if size >= _UNPACKED_PAGE_BYTES or end == len(page):
+            items = page.slice(end - len(values), len(values))
+            yield items.set_column(place, payload, pa.array(values, pa.binary()))
+            values, size = [], 0
+
+
 def fits(max_bytes: int = MAX_ITEM_BYTES) -> Column:
     """True for a packed item that is within the size limit."""
     return F.col("item_bytes") <= max_bytes

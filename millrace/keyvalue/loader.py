@@ -13,10 +13,11 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import BinaryType, StringType, StructField, StructType
 
 from millrace.functions.predicates import all_of, is_true
-from millrace.keyvalue.items import MAX_ITEM_BYTES, PAYLOAD, fits, gunzip_text, pack_items
+from millrace.keyvalue.items import MAX_ITEM_BYTES, PAYLOAD, fits, pack_items, unpack_items
 from millrace.keyvalue.store import Backoff, KeyValueStore
 from millrace.operators.dedup import Order, latest_per_key
 from millrace.run import JobReport, LoadType, report
+from millrace.session import small_python_batches
 from millrace.sinks.rejects import divert_rejects
 from millrace.storage.scratch import staged
 from millrace.storage.table import Table
@@ -87,7 +88,7 @@ class StoreLoader:
         items = pack_items(requests, self.attributes, self.payload)
         if self.item_size is not None:
             items = items.withColumn("item_bytes", self.item_size)
-        with staged(items) as packed:
+        with small_python_batches(items.sparkSession), staged(items) as packed:
             summary = packed.select(*self.keys, IS_DELETE, "item_bytes")
             reason = "empty key or oversized item"
             _, rejected = divert_rejects(summary, valid, self.rejects, reason, batch)
@@ -109,14 +110,15 @@ class StoreLoader:
             .mapInArrow(_sender(self.store, self.backoff), "written long, deleted long")
         )
         totals = sent.agg(*(F.sum(name).alias(name) for name in sent.columns)).fillna(0)
-        return totals.first().asDict()
+        with small_python_batches(totals.sparkSession):
+            return totals.first().asDict()
 
     def read(self) -> DataFrame:
         """All items of the store, with the payload decompressed."""
         items = self._scan(self.attributes)
         if self.payload not in self.attributes:
             return items
-        return items.withColumn(self.payload, gunzip_text(F.col(self.payload)))
+        return items.withColumn(self.payload, F.col(self.payload).cast("string"))
 
     def truncate(self) -> JobReport:
         """Delete every item that a scan of the store finds, and raise if any is left."""
@@ -133,12 +135,13 @@ class StoreLoader:
     def _scan(self, names: Sequence[str]) -> DataFrame:
         types = {each.name: each.dataType for each in self.schema} | {self.payload: BinaryType()}
         schema = StructType([StructField(name, types[name]) for name in names])
-        store, arrow_schema = self.store, to_arrow_schema(schema)
+        store, payload, arrow_schema = self.store, self.payload, to_arrow_schema(schema)
 
         def scan(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 for segment in batch["id"].to_pylist():
-                    yield from store.scan(segment, arrow_schema)
+                    for page in store.scan(segment, arrow_schema):
+                        yield from unpack_items(page, payload)
 
         segments = self.spark.range(store.segments, numPartitions=store.segments)
         return segments.mapInArrow(scan, schema)

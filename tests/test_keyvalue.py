@@ -14,7 +14,7 @@ from millrace.datasets import read_dataset
 from millrace.frames import small_frame
 from millrace.keyvalue.dynamodb import DynamoDbStore
 from millrace.keyvalue.folder_store import FolderStore, folder_store_for
-from millrace.keyvalue.items import MAX_ITEM_BYTES
+from millrace.keyvalue.items import MAX_ITEM_BYTES, unpack_items
 from millrace.keyvalue.loader import StoreLoader
 from millrace.keyvalue.store import Backoff, Throttled
 from millrace.plans.changes.source import portfolio_history
@@ -22,7 +22,7 @@ from millrace.plans.store import loads, serving
 from millrace.plans.store.loads import ATTRIBUTES
 from millrace.session import ship_with_tasks
 from millrace.streaming.tables import stream_store_sync
-from tests.support import bag
+from tests.support import bag, physical_plan
 
 ship_with_tasks(__name__)
 
@@ -176,6 +176,27 @@ def test_a_scan_finds_the_last_request_of_each_key_in_any_number_of_passes(tmp_p
     assert bag(found) == bag([(*key, step) for key, step in expected.items()])
 
 
+def test_a_restart_works_on_few_payloads_at_a_time(spark, warehouse, small_udf_batches_only):
+    items = spark.range(60, numPartitions=1).selectExpr(
+        "'p' AS pk", "string(id) AS sk", "concat(id, repeat('x', 200000)) AS payload"
+    )
+    loader = loader_for(warehouse, batch_size=100)
+    loader.load(items, items.limit(0))
+    assert loader.truncate().counts == {"deleted": 60}
+    loader.load(items, items.limit(0))
+    assert bag(loader.read()) == bag(items)
+    assert "ArrowEvalPython" not in physical_plan(loader.read())
+
+
+def test_a_page_of_highly_compressed_payloads_is_unpacked_in_small_parts():
+    payloads = [None, b"", *[bytes(500_000)] * 30, None]
+    packed = [None if payload is None else gzip.compress(payload) for payload in payloads]
+    numbers = list(range(len(payloads)))
+    parts = list(unpack_items(pa.record_batch({"payload": packed, "sk": numbers})))
+    assert max(part.nbytes for part in parts) < 4_000_000
+    assert pa.Table.from_batches(parts).to_pydict() == {"payload": payloads, "sk": numbers}
+
+
 def test_a_load_fails_once_its_attempts_are_used_up(spark, warehouse):
     items = small_frame(spark, [("p", str(number), None) for number in range(40)], ITEM)
     with pytest.raises(Exception, match="throttling"):
